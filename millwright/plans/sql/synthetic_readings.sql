@@ -1,0 +1,19 @@
+-- The history's machines and times with made-up values. Each draw is a hash of the reading's id.
+WITH draws AS (
+  SELECT reading_id, ts, machine_id,
+         ('0x' || md5('42:sensor_1:' || reading_id)[:8])::BIGINT / 2 ** 32 AS u1,
+         ('0x' || md5('42:sensor_2:' || reading_id)[:8])::BIGINT / 2 ** 32 AS u2,
+         ('0x' || md5('42:sensor_3:' || reading_id)[:8])::BIGINT / 2 ** 32 AS u3,
+         ('0x' || md5('42:pressure_setting:' || reading_id)[:8])::BIGINT / 2 ** 32 AS u4,
+         ('0x' || md5('42:temperature_setting:' || reading_id)[:8])::BIGINT / 2 ** 32 AS u5,
+         ('0x' || md5('42:failure_event_occurred:' || reading_id)[:8])::BIGINT / 2 ** 32 AS u6
+  FROM sensor_readings
+)
+SELECT reading_id, ts, machine_id,
+       100 * u1 + 20 * sin(reading_id / 100) AS sensor_1,
+       20 + 50 * u2 + 15 * cos(reading_id / 50) AS sensor_2,
+       5 + 10 * u3 AS sensor_3,
+       1 + 10 * u4 AS pressure_setting,
+       150 + 30 * u5 AS temperature_setting,
+       (u6 < 0.05)::INT AS failure_event_occurred
+FROM draws
