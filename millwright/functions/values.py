@@ -28,6 +28,11 @@ def all_known(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(_is_finite(column) for column in columns))
 
 
+def present(*columns: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def is_labelled(label: str) -> Column:
     """True for 0 and 1, false for anything else including null."""
     return F.expr(f"{label} IS NOT NULL AND {label} IN (0, 1)")

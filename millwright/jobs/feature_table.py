@@ -106,14 +106,12 @@ def _summaries(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
     in_tail = F.col("_size") - F.col("_position") < spec.look_back
     tail = F.collect_list(F.when(in_tail, F.struct("_position", *spec.order, *spec.measured)))
+    summary = """struct(max(_first_{0}) AS first, max(IF(_position = _size, {0}, NULL)) AS last,
+                        coalesce(sum({0}), 0) AS total, count_if({0} IS NULL) AS gap) AS {0}"""
     return filled.rows.groupBy(cell).agg(
         F.count("*").alias("size"),
         F.sort_array(tail).alias("tail"),
-        *(
-            F.expr(f"""struct(max(_first_{c}) AS first, max(IF(_position = _size, {c}, NULL)) AS last,
-                              coalesce(sum({c}), 0) AS total, count_if({c} IS NULL) AS gap) AS {c}""")
-            for c in spec.measured
-        ),
+        *(F.expr(summary.format(column)) for column in spec.measured),
     )
 
 
@@ -161,8 +159,8 @@ def _update_cells(draft: Draft, touched: DataFrame, spec: FeatureSpec) -> None:
     old = draft.read("cells")
     untouched = old.join(touched, cell, "left_anti").select(summaries.columns)
     current = _with_context(summaries.unionByName(untouched), spec)
-    earlier = old.selectExpr(*cell, "size AS old_size", "context AS old_context", "part AS old_part")
-    compared = current.join(earlier, cell, "left").selectExpr(
+    before = old.selectExpr(*cell, "size AS old_size", "context AS old_context", "part AS old_part")
+    compared = current.join(before, cell, "left").selectExpr(
         *current.columns,
         "coalesce(old_part, part) AS old_part",
         "NOT (size <=> old_size AND context <=> old_context) AS stale",

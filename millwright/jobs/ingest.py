@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.values import is_labelled, known_values
+from millwright.functions.values import is_labelled, known_values, present
 from millwright.operators.skew import join_lookup
 from millwright.sources.csv import (
     LINE_KEYS,
@@ -60,7 +60,7 @@ def load_history(readings: DataFrame, output_folder: str, spec: FeatureSpec = ST
     store = Store(readings.sparkSession, output_folder)
     if "readings" in store:
         return store
-    has_key = F.isnotnull(spec.key) & F.isnotnull(spec.time)
+    has_key = present(spec.key, spec.time)
     label = F.when(is_labelled(spec.label), F.col(spec.label))
     latest = (
         readings.where(has_key)

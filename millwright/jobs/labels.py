@@ -61,8 +61,8 @@ def apply_reports(store: Store, reports: DataFrame) -> None:
     if "unmatched_reports" in store:
         reports = reports.unionByName(store.read("unmatched_reports"))
     reports = materialize(reports.distinct())
-    named = reports.select("reading_id").distinct()
-    found = materialize(store.read("readings").select("reading_id", "date").join(named, "reading_id"))
+    stored = store.read("readings").select("reading_id", "date")
+    found = materialize(stored.join(reports.select("reading_id").distinct(), "reading_id"))
     dates = partition_values(found, "date")
     unmatched = join_lookup(reports, found, ["reading_id"], "left_anti").select(reports.columns)
     with store.update() as draft:

@@ -100,6 +100,7 @@ class _Forest:
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
+            cacheNodeIds=True,
         )
         with cached(vectors.select(VECTOR, "_target", "_weight")) as examples:
             return cls(spec, settings, preprocessor, estimator.fit(examples))

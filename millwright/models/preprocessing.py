@@ -11,6 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.codegen import with_many_columns
 from millwright.operators.skew import join_lookup
 from millwright.operators.split import with_position
 from millwright.sources.scratch import materialize
@@ -76,9 +77,8 @@ def require_both_classes(rows: DataFrame, label: str, what: str) -> dict[int, in
 
 def balanced_weight(label: str, counts: dict[int, int]) -> Column:
     """A row weight under which every class counts the same and the total stays the row count."""
-    total = sum(counts.values())
-    weights = [total / (len(counts) * counts[value]) if value in counts else 0.0 for value in (0, 1)]
-    return F.get(F.lit(weights), F.col(label).cast("int"))
+    weights = {value: sum(counts.values()) / (len(counts) * size) for value, size in counts.items()}
+    return F.when(F.col(label) == 1, weights.get(1, 0.0)).otherwise(weights.get(0, 0.0))
 
 
 @dataclass(frozen=True)
@@ -168,7 +168,7 @@ class Preprocessor:
                 digits[name] = digit.cast("double").alias(name, metadata=nominal)
 
         indicators = [f"_indicators{name}" for name in digits]
-        parts = self.with_category_numbers(rows).withColumns(numbers | flags)
+        parts = with_many_columns(self.with_category_numbers(rows), numbers | flags)
         if digits:
             parts = parts.select("*", *digits.values())
             encoder = OneHotEncoder(inputCols=list(digits), outputCols=indicators)
@@ -221,7 +221,7 @@ def indicator_digits(categories: int, max_indicators: int | None) -> tuple[int,
 
 def design_matrix(rows: DataFrame, preprocessor: Preprocessor, spec: FeatureSpec) -> DataFrame:
     """``rows`` with scaled features, the slot of the machine's indicator and the whole vector."""
-    encoded = preprocessor.with_vector(rows).withColumns(preprocessor.scaled())
+    encoded = with_many_columns(preprocessor.with_vector(rows), preprocessor.scaled())
     return encoded.selectExpr(
         *rows.columns,
         f"_number_{spec.key} + {len(preprocessor.scaling)} AS machine_slot",

@@ -93,7 +93,7 @@ def feature_correlations(features: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def autocorrelation(readings: DataFrame, spec: FeatureSpec, max_lag: int = 20) -> DataFrame:
-    """Each signal's correlation with itself 1 to ``max_lag`` readings earlier, over all machines."""
+    """Each signal's correlation with itself 1 to ``max_lag`` readings earlier, fleet-wide."""
     lagged = {f"_{lag}_{s}": (s, lag) for s in spec.signals for lag in range(1, max_lag + 1)}
     series = timed_series(readings, spec).look_back(
         max_lag,

@@ -1,67 +1,34 @@
 """Real history features for scoring requests, looked up in the stored readings."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.values import all_known
+from millwright.functions.values import all_known, present
+from millwright.operators.features import add_history, frame_size_name
 from millwright.operators.series import Series
 from millwright.sources.requests import REQUEST_ID
 from millwright.sources.scratch import materialize
-from millwright.spec import FeatureSpec, lag_name, rolling_name
+from millwright.spec import FeatureSpec
 
 
 def with_stored_history(requests: DataFrame, readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Rolling statistics and lags of each valid request, as if it were the machine's next reading.
 
     Its history is the machine's last complete readings strictly before it, however old;
-    ``history_rows`` says how many were found. This as-of join sorts requests in among the readings
-    and looks back, so no request is ever paired with all of a machine's readings.
+    ``history_rows`` says how many are in its frame. This as-of join sorts requests in among the
+    readings and looks back, so no request is ever paired with all of a machine's readings.
     """
     asking = materialize(requests.select(REQUEST_ID, spec.time, spec.key, *spec.signals))
-    stored = (
-        readings.dropna(subset=[spec.key, spec.time])
-        .where(all_known(spec.signals))
-        .select(*spec.row_keys, *spec.signals)
-    )
+    complete = readings.where(present(spec.key, spec.time) & all_known(spec.signals))
+    mixed = asking.unionByName(complete.select(*spec.row_keys, *spec.signals), True)
     # Nulls sort last, so at the same instant requests come before readings.
-    series = Series.of(
-        asking.unionByName(stored, allowMissingColumns=True),
-        [spec.key],
-        [spec.time, REQUEST_ID, *spec.ids],
-    )
-    reading = f"IF({REQUEST_ID} IS NULL, struct({', '.join(spec.signals)}), NULL)"
-
-    def newest_first(window: WindowSpec) -> dict[str, Column]:
-        steps = range(1, spec.look_back + 1)
-        earlier = (F.expr(f"lag(_reading, {step}) IGNORE NULLS").over(window) for step in steps)
-        return {"_history": F.array(*earlier)}
-
-    found = (
-        series.with_columns({"_reading": F.expr(reading)})
-        .look_back(spec.look_back, newest_first, counting=F.isnull(REQUEST_ID))
-        .rows.where(F.isnotnull(REQUEST_ID))
-        .withColumn("_history", F.array_compact("_history"))
-    )
-
-    frames, features, deviations = {}, {}, {}
-    for signal in spec.signals:
-        frame = f"_frame_{signal}"
-        mean, std, low, high = (rolling_name(signal, s) for s in ("mean", "std", "min", "max"))
-        frames[frame] = f"array_prepend(slice(_history.{signal}, 1, {spec.window - 1}), {signal})"
-        # Measured from the request's own value, equal values have a deviation of exactly 0.
-        offset = f"aggregate({frame}, 0D, (total, value) -> total + (value - {signal}))"
-        features[mean] = f"{signal} + {offset} / size({frame})"
-        features |= {low: f"array_min({frame})", high: f"array_max({frame})"}
-        features |= {lag_name(signal, k): f"get(_history, {k - 1}).{signal}" for k in spec.lags}
-        squares = f"aggregate({frame}, 0D, (total, value) -> total + pow(value - {mean}, 2))"
-        deviations[std] = f"sqrt(try_divide({squares}, size({frame}) - 1))"
-    for step in (frames, features, deviations):
-        found = found.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    series = Series.of(mixed, [spec.key], [spec.time, REQUEST_ID, *spec.ids])
+    found = add_history(series, spec, only=F.isnull(REQUEST_ID)).where(present(REQUEST_ID))
     return found.selectExpr(
         REQUEST_ID,
         spec.time,
         spec.key,
-        "size(_history) AS history_rows",
+        f"int({frame_size_name(spec.signals[0])}) - 1 AS history_rows",
         *spec.signals,
         *spec.history_features,
     )

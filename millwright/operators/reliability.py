@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import HOUR, calendar_fields, elapsed
 from millwright.functions.kernels import fit_weibull
-from millwright.functions.values import is_labelled
+from millwright.functions.values import is_labelled, present
 from millwright.operators import scans
 from millwright.operators.distributions import known_signal_values
 from millwright.operators.runs import runs
@@ -19,7 +19,7 @@ HORIZON = 6
 
 
 def _labelled_series(readings: DataFrame, spec: FeatureSpec, apart: Sequence[str] = ()) -> Series:
-    rows = readings.dropna(subset=[spec.key, spec.time]).where(is_labelled(spec.label))
+    rows = readings.where(present(spec.key, spec.time) & is_labelled(spec.label))
     return Series.of(rows, [spec.key, *apart], spec.order)
 
 

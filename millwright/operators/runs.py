@@ -14,8 +14,8 @@ def runs(series: Series, columns: Sequence[str], min_length: int = 1) -> DataFra
     """One row per run of each of ``columns``, which share a type. Nulls form runs too.
 
     The result has the series' keys, ``column_name``, the run's ``value`` and ``length``, and
-    ``run_no`` from 1 (meaningful for ``min_length`` 1). ``first``, ``last`` and ``next`` are structs
-    of the order columns: the run's ends and the row after it, if any.
+    ``run_no`` from 1 (meaningful for ``min_length`` 1). ``first``, ``last`` and ``next`` are
+    structs of the order columns: the run's ends and the row after it, if any.
 
     Runs are measured between their two ends, so even a very long one is never gathered.
     """

@@ -21,8 +21,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwright.operators.scans import Scan
-from millwright.operators.skew import plan_blocks, sort_key
+from millwright.operators.scans import Scan, throughout
+from millwright.operators.skew import sort_key, with_blocks
 from millwright.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -45,8 +45,8 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Plan the blocks. This counts and samples ``rows``, so materialize costly ones first."""
-        block, last_block = plan_blocks(rows, keys, order)
-        return cls(rows.withColumn(BLOCK, block), tuple(keys), tuple(order), last_block)
+        blocked, last_block = with_blocks(rows, keys, order, BLOCK)
+        return cls(blocked, tuple(keys), tuple(order), last_block)
 
     @property
     def is_split(self) -> bool:
@@ -130,11 +130,10 @@ class Series:
         )
         # Blocks may hold fewer than `depth` rows, so a row can be needed several blocks on.
         in_group = self._window(self.keys, self.order)
-        whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         reach = F.coalesce(F.lead(BLOCK, depth).over(in_group), "_final")
         next_block = F.col(BLOCK) + (-1 if self.backwards else 1)
         return (
-            tails.withColumn("_final", F.last(BLOCK).over(whole_group))
+            tails.withColumn("_final", F.last(BLOCK).over(throughout(in_group)))
             .where("_counts")
             .withColumn("_reach", reach)
             .where(F.col("_reach") != F.col(BLOCK))

@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from millwright.operators.scans import throughout
 from millwright.sources.scratch import materialize
 
 # Session settings. The first overrides how many rows of one group a task may take.
-GROUP_ROWS_SETTING = "millwright.maxGroupRows"
-BROADCAST_BYTES_SETTING = "millwright.maxBroadcastBytes"
+GROUP_ROWS_SETTING = "spark.millwright.maxGroupRows"
+BROADCAST_BYTES_SETTING = "spark.millwright.maxBroadcastBytes"
 
 # However large the input, its hot groups are cut about this many times at most. This bounds
 # everything that is kept per block, so such tables can be broadcast or collected.
@@ -26,7 +27,7 @@ MAX_CUTS = 32_768
 _MIN_GROUP_ROWS = 10_000
 _MAX_GROUP_ROWS = 8_000_000
 _MAX_BROADCAST_BYTES = 64 * 2**20
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 32
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -58,13 +59,16 @@ def _sample(rows: DataFrame) -> _Sample | None:
 
 def sort_key(order: Sequence[str]) -> Column:
     """One value that compares like the columns of ``order``, ascending with nulls last."""
-    fields = (f"{name} IS NULL AS n{i}, {name} AS v{i}" for i, name in enumerate(order))
-    return F.expr(f"struct({', '.join(fields)})")
+    return F.expr(f"struct({_sort_fields(order)})")
 
 
-def as_json(value: Column) -> Column:
+def _sort_fields(order: Sequence[str]) -> str:
+    return ", ".join(f"{name} IS NULL AS n{i}, {name} AS v{i}" for i, name in enumerate(order))
+
+
+def as_json(column: str) -> Column:
     """A struct or array as text that ``json_literal`` turns back into the same value."""
-    return F.to_json(value, _EXACT_JSON)
+    return F.to_json(column, _EXACT_JSON)
 
 
 def json_literal(text: str, data_type: DataType) -> Column:
@@ -72,51 +76,49 @@ def json_literal(text: str, data_type: DataType) -> Column:
     return F.from_json(F.lit(text), data_type, _EXACT_JSON)
 
 
-def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int]:
+def with_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> tuple[DataFrame, int]:
     """Cut each hot group into blocks of consecutive rows.
 
-    Returns the block number of a row and the greatest such number. Rows of ordinary groups are in
-    block 0; within a hot group the numbers are positive and rise with ``order``. The cuts become
-    constants of the plan, so a row lands in the same block whenever a task is run again.
+    Returns the rows with their block number in column ``name``, and the greatest such number. Rows
+    of ordinary groups are in block 0; within a hot group the numbers are positive and rise with
+    ``order``. The cuts become constants of the plan, so a row lands in the same block whenever a
+    task is run again.
     """
-    group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-    point = F.struct(group.alias("group"), sort_key(order).alias("key"))
+    group = f"xxhash64({', '.join(keys)})" if keys else "0L"
+    point = F.expr(f"struct({group} AS group, {_sort_fields(order)})")
     points = rows.select(point.alias("point"))
+    cuts = _choose_cuts(points)
+    if not cuts:
+        return rows.withColumn(name, F.lit(0)), 0
+
+    hot_groups = ", ".join(f"{hashed}L" for hashed in sorted({cut.group for cut in cuts}))
+    is_hot = F.expr(f"{group} IN ({hot_groups})")
+    search = rows.withColumns({"_point": F.when(is_hot, point), "_passed": F.lit(0)})
+    # A binary search, one projection per step so that it compiles. Each step appends one binary
+    # digit to the number of cuts passed, and holds only the cuts that it may have to look at.
+    for power in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cut.json for cut in cuts[2**power - 1 :: 2 ** (power + 1)])
+        pivot = F.get(json_literal(f"[{pivots}]", ArrayType(points.schema[0].dataType)), "_passed")
+        digit = F.when(pivot <= F.col("_point"), 1).otherwise(0)
+        search = search.withColumn("_passed", F.expr("2 * _passed") + digit)
+    # Filters do not pass a generator; one that did would copy the search into itself many times.
+    number = F.expr("explode(array(IF(_point IS NULL, 0, _passed + 1)))")
+    return search.select(*rows.columns, number.alias(name)), len(cuts) + 1
+
+
+def _choose_cuts(points: DataFrame) -> list[Row]:
+    """Evenly spaced points of the hot groups in ascending order, as ``group`` and ``json``."""
     sample = _sample(points)
     if sample is None:
-        return F.lit(0), 0
-
+        return []
     in_group = Window.partitionBy("point.group").orderBy("point")
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count, cuts_json, groups_json = (
-        sample.rows.withColumns(
-            {"place": F.row_number().over(in_group), "size": F.count("*").over(whole_group)}
-        )
-        .where(sample.is_hot(F.col("size")) & (F.col("place") % sample.per_block == 0))
-        .agg(
-            F.count("*"),
-            as_json(F.sort_array(F.collect_list("point"))),
-            as_json(F.collect_set("point.group")),
-        )
-        .first()
+    ranked = sample.rows.withColumns(
+        {"place": F.row_number().over(in_group), "size": F.count("*").over(throughout(in_group))}
     )
-    if count == 0:
-        return F.lit(0), 0
-
-    cuts = json_literal(cuts_json, ArrayType(points.schema["point"].dataType))
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({groups_json[1:-1]})" if keys else "true")
-    return F.when(is_hot, _count_at_most(cuts, count, point) + 1).otherwise(0), count + 1
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        reached = F.get(ascending, found + stride - 1) <= value
-        return F.when(reached, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = ranked.where(sample.is_hot(F.col("size")) & (F.col("place") % sample.per_block == 0))
+    return sorted(cuts.select("point.group", "place", as_json("point").alias("json")).collect())
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

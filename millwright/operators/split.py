@@ -60,7 +60,7 @@ class Ranking:
             self._keys.where(F.col(BLOCK) == self._blocks[index])
             .withColumn("place", F.row_number().over(Window.partitionBy(BLOCK).orderBy("key")))
             .where(F.col("place") == count - self._starts[index])
-            .select(as_json(F.col("key")))
+            .select(as_json("key"))
             .collect()[0]
         )
         return self._key <= json_literal(boundary, self._keys.schema["key"].dataType)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from millwright.functions import moments
 from millwright.functions.clock import HOUR, MINUTE, epoch_micros, from_epoch_micros, period_number
-from millwright.functions.values import known_values
+from millwright.functions.codegen import with_many_columns
+from millwright.functions.values import known_values, present
 from millwright.operators import scans
 from millwright.operators.impute import timed_series
 from millwright.operators.runs import runs
@@ -18,7 +19,7 @@ from millwright.spec import FeatureSpec
 
 
 def _timed(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
-    keyed = readings.dropna(subset=[spec.key, spec.time]).select(*spec.row_keys, *spec.signals)
+    keyed = readings.where(present(spec.key, spec.time)).select(*spec.row_keys, *spec.signals)
     return keyed.withColumns(known_values(spec.signals))
 
 
@@ -91,17 +92,13 @@ def hourly_statistics(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
         .with_columns({"_window": F.when(closes_instant, window)})
         .scan({"_next_window": scans.following("_window")})
     )
-    return shared.rows.withColumn("_window", F.coalesce("_window", "_next_window")).select(
-        *spec.ids,
-        spec.key,
-        spec.time,
-        F.col("_window._readings").alias("window_readings"),
-        *(
-            value.alias(f"{signal}_hour_{statistic}")
-            for signal in spec.signals
-            for statistic, value in moments.statistics(f"_window.{signal}").items()
-        ),
-    )
+    results = {"window_readings": F.col("_window._readings")} | {
+        f"{signal}_hour_{statistic}": value
+        for signal in spec.signals
+        for statistic, value in moments.statistics(f"_window.{signal}").items()
+    }
+    windows = shared.rows.withColumn("_window", F.coalesce("_window", "_next_window"))
+    return with_many_columns(windows, results).select(*spec.ids, spec.key, spec.time, *results)
 
 
 def smooth(readings: DataFrame, spec: FeatureSpec) -> DataFrame:

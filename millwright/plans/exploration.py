@@ -4,99 +4,94 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import correlation, distributions, reliability, temporal
 from millwright.operators.features import training_features
-from millwright.plans.features import read_valid_requests
-from millwright.sources.tables import read_table
+from millwright.plans import inputs
 from millwright.spec import SENSORS, STANDARD
 
 
-def _readings(spark: SparkSession, data_folder: str) -> DataFrame:
-    return read_table(spark, data_folder, "sensor_readings")
-
-
 def signal_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each signal's distribution, with exact quartiles, for failing, sound and unlabelled rows."""
-    return distributions.signal_summary(_readings(spark, data_folder), STANDARD)
+    return distributions.signal_summary(inputs.readings(spark, data_folder), STANDARD)
 
 
 def signal_histograms(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each signal's histogram in fifty bins, with the failure rate across its range."""
-    return distributions.signal_histograms(_readings(spark, data_folder), STANDARD)
+    return distributions.signal_histograms(inputs.readings(spark, data_folder), STANDARD)
 
 
 def signal_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
     """The values that lie far outside their own machine's usual range."""
-    return distributions.signal_outliers(_readings(spark, data_folder), STANDARD)
+    return distributions.signal_outliers(inputs.readings(spark, data_folder), STANDARD)
 
 
 def approx_signal_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each machine's normal band per signal, as approximate percentiles."""
-    return distributions.normal_bands(_readings(spark, data_folder), STANDARD)
+    return distributions.normal_bands(inputs.readings(spark, data_folder), STANDARD)
 
 
 def request_drift(spark: SparkSession, data_folder: str) -> DataFrame:
     """Day by day, how far each signal in the requests has drifted from the stored readings."""
-    requests = read_valid_requests(spark, data_folder)
-    return distributions.daily_drift(_readings(spark, data_folder), requests, STANDARD)
+    requests = inputs.typed_requests(spark, data_folder)
+    return distributions.daily_drift(inputs.readings(spark, data_folder), requests, STANDARD)
 
 
 def feature_correlations(spark: SparkSession, data_folder: str) -> DataFrame:
     """The correlation of all numeric training features with each other and with the label."""
-    features = training_features(_readings(spark, data_folder), STANDARD)
+    features = training_features(inputs.readings(spark, data_folder), STANDARD)
     return correlation.feature_correlations(features, STANDARD)
 
 
 def signal_autocorrelation(spark: SparkSession, data_folder: str) -> DataFrame:
     """How long each signal remembers its past, over lags of 1 to 20 readings."""
-    return correlation.autocorrelation(_readings(spark, data_folder), STANDARD)
+    return correlation.autocorrelation(inputs.readings(spark, data_folder), STANDARD)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stretches of five or more readings in which a sensor repeats one value or sends none."""
-    return temporal.stuck_runs(_readings(spark, data_folder), STANDARD, SENSORS)
+    return temporal.stuck_runs(inputs.readings(spark, data_folder), STANDARD, SENSORS)
 
 
 def resample_ten_minutes(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each machine's signals on a regular ten-minute grid."""
-    return temporal.resample(_readings(spark, data_folder), STANDARD)
+    return temporal.resample(inputs.readings(spark, data_folder), STANDARD)
 
 
 def time_window_statistics(spark: SparkSession, data_folder: str) -> DataFrame:
     """Rolling statistics over the past hour instead of the past ten readings."""
-    return temporal.hourly_statistics(_readings(spark, data_folder), STANDARD)
+    return temporal.hourly_statistics(inputs.readings(spark, data_folder), STANDARD)
 
 
 def smoothed_signal_trends(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every signal, exponentially smoothed along its machine's whole series."""
-    return temporal.smooth(_readings(spark, data_folder), STANDARD)
+    return temporal.smooth(inputs.readings(spark, data_folder), STANDARD)
 
 
 def failure_rate_by_calendar(spark: SparkSession, data_folder: str) -> DataFrame:
     """Failure rates by month, weekday and hour, with all subtotals."""
-    return reliability.failure_rate_by_calendar(_readings(spark, data_folder), STANDARD)
+    return reliability.failure_rate_by_calendar(inputs.readings(spark, data_folder), STANDARD)
 
 
 def failure_episodes(spark: SparkSession, data_folder: str) -> DataFrame:
     """Runs of failing readings, with their start, end and recovery."""
-    return reliability.failure_episodes(_readings(spark, data_folder), STANDARD)
+    return reliability.failure_episodes(inputs.readings(spark, data_folder), STANDARD)
 
 
 def machine_reliability(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each machine's failure rate, mean time between failures and mean time to recover."""
-    return reliability.machine_reliability(_readings(spark, data_folder), STANDARD)
+    return reliability.machine_reliability(inputs.readings(spark, data_folder), STANDARD)
 
 
 def weibull_life_fit(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each machine's distribution of life between failures: wear-out or random failure."""
-    return reliability.weibull_lives(_readings(spark, data_folder), STANDARD)
+    return reliability.weibull_lives(inputs.readings(spark, data_folder), STANDARD)
 
 
 def failure_horizon_labels(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each sound reading's distance to its machine's next failure."""
-    horizon = reliability.with_failure_horizon(_readings(spark, data_folder), STANDARD)
+    horizon = reliability.with_failure_horizon(inputs.readings(spark, data_folder), STANDARD)
     targets = ("readings_to_failure", "next_failure_ts", "fails_soon")
     return horizon.select(*STANDARD.ids, STANDARD.key, STANDARD.time, *targets)
 
 
 def pre_failure_profile(spark: SparkSession, data_folder: str) -> DataFrame:
     """How each signal departs from its machine's normal level in the ten readings to a failure."""
-    return reliability.pre_failure_profile(_readings(spark, data_folder), STANDARD)
+    return reliability.pre_failure_profile(inputs.readings(spark, data_folder), STANDARD)

@@ -8,27 +8,15 @@ from millwright.jobs import feature_table
 from millwright.operators import features, impute
 from millwright.operators.lookup_history import with_stored_history
 from millwright.operators.series import Series
-from millwright.sources.requests import REQUEST_ID, parse_requests, valid_requests
+from millwright.plans import inputs
+from millwright.sources.requests import REQUEST_ID
 from millwright.sources.scratch import scratch_folder
 from millwright.sources.store import Store
-from millwright.sources.tables import read_table, spread
-from millwright.spec import STANDARD, FeatureSpec
-
-
-def read_extended(spark: SparkSession, data_folder: str) -> tuple[DataFrame, FeatureSpec]:
-    """The readings of the plant with other columns, and the roles that their types imply."""
-    readings = read_table(spark, data_folder, "extended_readings")
-    return readings, FeatureSpec(ids=("record_id",)).adapted_to(readings.schema)
-
-
-def read_valid_requests(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The typed readings of the scoring requests that pass validation."""
-    requests = spread(read_table(spark, data_folder, "scoring_requests"))
-    return valid_requests(parse_requests(requests, STANDARD))
+from millwright.spec import STANDARD
 
 
 def _series(spark: SparkSession, data_folder: str) -> Series:
-    return impute.machine_series(read_table(spark, data_folder, "sensor_readings"), STANDARD)
+    return impute.machine_series(inputs.readings(spark, data_folder), STANDARD)
 
 
 def forward_fill_signals(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -45,7 +33,7 @@ def backward_fill_signals(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def mean_fill_signals(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each gap filled with the signal's table-wide mean, which needs neither machine nor time."""
-    readings = read_table(spark, data_folder, "sensor_readings")
+    readings = inputs.readings(spark, data_folder)
     cleaned = readings.withColumns(known_values(STANDARD.signals))
     filled = impute.mean_fill(cleaned, STANDARD.signals)
     return filled.select(*STANDARD.row_keys, *STANDARD.signals, "mean_filled")
@@ -53,23 +41,23 @@ def mean_fill_signals(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def impute_readings(spark: SparkSession, data_folder: str) -> DataFrame:
     """The cleaned readings, with how many values were filled forward, backward and by the mean."""
-    filled = impute.impute(read_table(spark, data_folder, "sensor_readings"), STANDARD).rows
+    filled = impute.impute(inputs.readings(spark, data_folder), STANDARD).rows
     return filled.select(*STANDARD.row_keys, *STANDARD.signals, STANDARD.label, *impute.FILL_COUNTS)
 
 
 def null_profile(spark: SparkSession, data_folder: str) -> DataFrame:
     """Missing values per column, before and after filling."""
-    return impute.null_profile(read_table(spark, data_folder, "sensor_readings"), STANDARD)
+    return impute.null_profile(inputs.readings(spark, data_folder), STANDARD)
 
 
 def drop_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many readings miss the training table, by cause."""
-    return features.drop_audit(read_table(spark, data_folder, "sensor_readings"), STANDARD)
+    return features.drop_audit(inputs.readings(spark, data_folder), STANDARD)
 
 
 def calendar_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The wall-clock hour, weekday and month of every reading."""
-    readings = read_table(spark, data_folder, "sensor_readings")
+    readings = inputs.readings(spark, data_folder)
     return readings.select(*STANDARD.row_keys).withColumns(calendar_fields(STANDARD.time))
 
 
@@ -81,14 +69,14 @@ def unfilled_history_features(spark: SparkSession, data_folder: str) -> DataFram
 
 def training_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training table: filled signals, calendar fields, rolling statistics, lags and label."""
-    readings = read_table(spark, data_folder, "sensor_readings")
+    readings = inputs.readings(spark, data_folder)
     store = feature_table.write_features(readings, scratch_folder(spark, "features"))
     return feature_table.read_features(store)
 
 
 def refresh_training_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training table, kept current through one delivery per month of arrival."""
-    readings = read_table(spark, data_folder, "sensor_readings")
+    readings = inputs.readings(spark, data_folder)
     store = Store(spark, scratch_folder(spark, "features"))
     feature_table.refresh_monthly(store, readings)
     return feature_table.read_features(store)
@@ -96,15 +84,15 @@ def refresh_training_features(spark: SparkSession, data_folder: str) -> DataFram
 
 def open_schema_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training table of a plant with other columns, each treated according to its type."""
-    return features.training_features(*read_extended(spark, data_folder))
+    return features.training_features(*inputs.extended_readings(spark, data_folder))
 
 
 def request_point_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The model's inputs for each valid request, from that request alone."""
-    return features.point_features(read_valid_requests(spark, data_folder), STANDARD, REQUEST_ID)
+    return features.point_features(inputs.typed_requests(spark, data_folder), STANDARD, REQUEST_ID)
 
 
 def request_history_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """Real rolling statistics and lags for each valid request, from its machine's last readings."""
-    readings = read_table(spark, data_folder, "sensor_readings")
-    return with_stored_history(read_valid_requests(spark, data_folder), readings, STANDARD)
+    readings = inputs.readings(spark, data_folder)
+    return with_stored_history(inputs.typed_requests(spark, data_folder), readings, STANDARD)

@@ -8,15 +8,14 @@ from millwright.models import preprocessing
 from millwright.models.preprocessing import Preprocessor
 from millwright.operators import split
 from millwright.operators.features import training_rows
-from millwright.plans.features import read_extended
+from millwright.plans import inputs
 from millwright.sources.scratch import materialize, scratch_folder
 from millwright.sources.store import save_table
-from millwright.sources.tables import read_table
 from millwright.spec import STANDARD
 
 
 def _sorted_readings(spark: SparkSession, data_folder: str, by: str) -> DataFrame:
-    readings = read_table(spark, data_folder, "sensor_readings").select(*STANDARD.row_keys)
+    readings = inputs.readings(spark, data_folder).select(*STANDARD.row_keys)
     return split.with_position(readings, split.split_order(STANDARD, by))
 
 
@@ -31,7 +30,7 @@ def sort_by_time(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def _training_rows(spark: SparkSession, data_folder: str) -> DataFrame:
-    return materialize(training_rows(read_table(spark, data_folder, "sensor_readings"), STANDARD))
+    return materialize(training_rows(inputs.readings(spark, data_folder), STANDARD))
 
 
 def split_by_time(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -72,7 +71,7 @@ def class_weights(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, data_folder: str) -> DataFrame:
     """The centre and scale of each numeric feature, fitted on the train rows and saved."""
-    divided = divided_features(read_table(spark, data_folder, "sensor_readings"), STANDARD)
+    divided = divided_features(inputs.readings(spark, data_folder), STANDARD)
     train, _ = split.train_and_test(divided)
     statistics = preprocessing.scaler_statistics(train, STANDARD.numeric_features)
     return save_table(statistics, scratch_folder(spark, "scaler"), "statistics")
@@ -80,7 +79,7 @@ def scaler_statistics(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def open_schema_encoding(spark: SparkSession, data_folder: str) -> DataFrame:
     """The saved indicator slot of every category; those only in the test rows have none."""
-    readings, spec = read_extended(spark, data_folder)
+    readings, spec = inputs.extended_readings(spark, data_folder)
     divided = split.holdout(materialize(training_rows(readings, spec)), spec)
     is_train = F.col("split") == "train"
     slots = preprocessing.category_slots(divided, spec.categorical_features, is_train)
@@ -89,7 +88,7 @@ def open_schema_encoding(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_folder: str) -> DataFrame:
     """All rows, scaled and given a machine slot as fitted on the train rows; none without those."""
-    divided = divided_features(read_table(spark, data_folder, "sensor_readings"), STANDARD)
+    divided = divided_features(inputs.readings(spark, data_folder), STANDARD)
     train, _ = split.train_and_test(divided)
     preprocessor = Preprocessor.fit(train, STANDARD)
     rows = divided if preprocessor.category_counts[STANDARD.key] else train

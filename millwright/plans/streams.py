@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.plans.scoring import read_saved_forest, saved_forest_folder
+from millwright.plans import inputs
 from millwright.sources.scratch import scratch_folder
 from millwright.sources.store import Store
 from millwright.sources.tables import read_stream, read_table, table_path
@@ -26,7 +26,7 @@ def _drain(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs) -
 
 def stream_score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """The saved forest's answer to each valid request, given on arrival."""
-    models, output = saved_forest_folder(spark, data_folder), scratch_folder(spark, "stream")
+    models, output = inputs.saved_forest_folder(spark, data_folder), scratch_folder(spark, "stream")
     source = table_path(data_folder, "scoring_requests")
     requests.serve(spark, models, source, output).awaitTermination()
     return Store(spark, output).read("responses").drop("model_version")
@@ -46,7 +46,7 @@ def stream_history_features(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def stream_score_with_history(spark: SparkSession, data_folder: str) -> DataFrame:
     """The saved forest's score of arriving readings, on their real history."""
-    forest, arriving = read_saved_forest(spark, data_folder), _arriving(spark, data_folder)
+    forest, arriving = inputs.saved_forest(spark, data_folder), _arriving(spark, data_folder)
     return _drain(spark, history.start_history_scoring, forest, arriving).read("predictions")
 
 
@@ -89,7 +89,7 @@ def stream_label_join(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_retrain_and_swap(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each valid request's answer and the model version that gave it, retraining on the way."""
     store = retraining.replay_traffic(
-        read_table(spark, data_folder, "sensor_readings"),
+        inputs.readings(spark, data_folder),
         read_table(spark, data_folder, "scoring_requests"),
         scratch_folder(spark, "model"),
         scratch_folder(spark, "stream"),

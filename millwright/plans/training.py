@@ -12,25 +12,20 @@ from millwright.models.logistic import fit_logistic
 from millwright.models.regimes import fit_regimes
 from millwright.operators.metrics import CONFUSION
 from millwright.operators.split import train_and_test
-from millwright.plans.features import read_extended
-from millwright.plans.scoring import saved_forest_folder
+from millwright.plans import inputs
 from millwright.sources.scratch import scratch_folder, scratch_scope
 from millwright.sources.store import save_table
-from millwright.sources.tables import read_table, spread
+from millwright.sources.tables import read_table
 from millwright.spec import SETTINGS, STANDARD
 
 
-def _readings(spark: SparkSession, data_folder: str) -> DataFrame:
-    return read_table(spark, data_folder, "sensor_readings")
-
-
 def _train_rows(spark: SparkSession, data_folder: str) -> DataFrame:
-    return train_and_test(divided_features(_readings(spark, data_folder), STANDARD))[0]
+    return train_and_test(divided_features(inputs.readings(spark, data_folder), STANDARD))[0]
 
 
 def train_model_from_csv(spark: SparkSession, data_folder: str) -> DataFrame:
     """The whole training job on the CSV exports: one row of counts and test metrics."""
-    lines = spread(read_table(spark, data_folder, "sensor_csv_lines"))
+    lines = inputs.csv_lines(spark, data_folder)
     metrics = train_from_csv_lines(lines, scratch_folder(spark, "model")).read("metrics")
     counts = ("rows_read", "rows_dropped", "train_rows", "test_rows")
     ratios = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -39,20 +34,20 @@ def train_model_from_csv(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def train_model_time_holdout(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train and save the classifier; its predictions for the latest fifth of the readings."""
-    store = train_model(_readings(spark, data_folder), scratch_folder(spark, "model"))
+    store = train_model(inputs.readings(spark, data_folder), scratch_folder(spark, "model"))
     return store.read("predictions")
 
 
 def train_model_machine_holdout(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train and save the classifier; its predictions for the last machines, which it never saw."""
     folder = scratch_folder(spark, "model")
-    store = train_model(_readings(spark, data_folder), folder, split_by="machine")
+    store = train_model(inputs.readings(spark, data_folder), folder, split_by="machine")
     return store.read("predictions")
 
 
 def train_model_open_schema(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train on the plant with extra numeric, text and boolean columns; its test predictions."""
-    readings, spec = read_extended(spark, data_folder)
+    readings, spec = inputs.extended_readings(spark, data_folder)
     return train_model(readings, scratch_folder(spark, "model"), spec).read("predictions")
 
 
@@ -74,45 +69,45 @@ def logistic_baseline(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def walk_forward_validation(spark: SparkSession, data_folder: str) -> DataFrame:
     """The classifier's quality in four successive periods, each trained on what came before."""
-    return selection.walk_forward(_readings(spark, data_folder))
+    return selection.walk_forward(inputs.readings(spark, data_folder))
 
 
 def tune_forest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Six depths and leaf sizes on a validation period, and the test AUC of the saved winner."""
-    store = selection.tune_forest(_readings(spark, data_folder), scratch_folder(spark, "model"))
-    return store.read("candidates")
+    readings, folder = inputs.readings(spark, data_folder), scratch_folder(spark, "model")
+    return selection.tune_forest(readings, folder).read("candidates")
 
 
 def select_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """Ever smaller feature sets and their validation AUC; the smallest good one is saved."""
-    store = selection.select_features(_readings(spark, data_folder), scratch_folder(spark, "model"))
-    return store.read("candidates")
+    readings, folder = inputs.readings(spark, data_folder), scratch_folder(spark, "model")
+    return selection.select_features(readings, folder).read("candidates")
 
 
 def forecast_failures(spark: SparkSession, data_folder: str) -> DataFrame:
     """For each sound test reading, the probability of a failure within the next six readings."""
-    folder = scratch_folder(spark, "model")
-    return forecasting.train_forecaster(_readings(spark, data_folder), folder).read("predictions")
+    readings, folder = inputs.readings(spark, data_folder), scratch_folder(spark, "model")
+    return forecasting.train_forecaster(readings, folder).read("predictions")
 
 
 def remaining_life_regression(spark: SparkSession, data_folder: str) -> DataFrame:
     """For each sound test reading, how many readings its machine is expected to have left."""
     folder = scratch_folder(spark, "model")
-    store = forecasting.train_life_estimator(_readings(spark, data_folder), folder)
+    store = forecasting.train_life_estimator(inputs.readings(spark, data_folder), folder)
     return store.read("predictions")
 
 
 def retrain_and_promote(spark: SparkSession, data_folder: str) -> DataFrame:
     """The saved forest against one retrained on corrected labels, and which of them serves."""
     reports = read_table(spark, data_folder, "label_reports")
-    folder = saved_forest_folder(spark, data_folder)
-    store = promotion.retrain_and_promote(_readings(spark, data_folder), reports, folder)
+    folder = inputs.saved_forest_folder(spark, data_folder)
+    store = promotion.retrain_and_promote(inputs.readings(spark, data_folder), reports, folder)
     return store.read("comparison")
 
 
 def operating_regimes(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each reading's regime among four clusters of the pressure and temperature settings."""
-    readings = _readings(spark, data_folder)
+    readings = inputs.readings(spark, data_folder)
     assigned = fit_regimes(readings, SETTINGS).assign(readings)
     return assigned.selectExpr(
         *STANDARD.ids, "regime", "centre[0] AS centre_pressure", "centre[1] AS centre_temperature"
@@ -121,6 +116,6 @@ def operating_regimes(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def anomaly_scores(spark: SparkSession, data_folder: str) -> DataFrame:
     """How far each complete reading lies from its machine's saved normal profile."""
-    readings, folder = _readings(spark, data_folder), scratch_folder(spark, "profiles")
+    readings, folder = inputs.readings(spark, data_folder), scratch_folder(spark, "profiles")
     profiles = save_table(anomaly.fit_profiles(readings, STANDARD), folder, "profiles")
     return anomaly.anomaly_scores(readings, profiles, STANDARD)

@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.codegen import with_many_columns
 from millwright.functions.text import (
     csv_fields,
     flag_from_text,
@@ -69,6 +70,18 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_csv(readings: DataFrame, folder: str, spec: FeatureSpec) -> None:
+    """Export readings to a new folder, in the form that ``read_csv_lines`` takes."""
+    columns = readings.drop(*spec.ids).withColumnRenamed(spec.time, spec.time_field)
+    columns.write.options(
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+    ).csv(folder)
+
+
 def parse_lines(
     lines: DataFrame, spec: FeatureSpec, time_format: str | None = None, require_key: bool = False
 ) -> DataFrame:
@@ -95,12 +108,9 @@ def parse_lines(
         return (F.array_position(names, field_names[column]) - 1).cast("int").alias(column)
 
     places = _headers(lines).select("file_id", "width", *map(place, readers))
-    texts = (
-        _split(lines, places)
-        .withColumns({column: F.get("fields", column) for column in readers})
-        .withColumns({column: unquote(F.col(column)) for column in readers})
-        .withColumns({f"_text_{column}": unless_marker(F.col(column)) for column in readers})
-    )
+    quoted = _split(lines, places).withColumns({c: F.get("fields", c) for c in readers})
+    plain = with_many_columns(quoted, {column: unquote(F.col(column)) for column in readers})
+    texts = plain.withColumns({f"_text_{c}": unless_marker(F.col(c)) for c in readers})
     typed = texts.withColumns({c: read(F.col(f"_text_{c}")) for c, read in readers.items()})
 
     reason = F.when(~F.col("well_formed"), "field_count")

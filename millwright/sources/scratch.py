@@ -55,7 +55,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    # Building dictionaries of measured values takes a third of the write and seldom pays here.
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    rows.write.options(**{f"parquet.enable.dictionary#{c}": False for c in doubles}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -135,7 +135,8 @@ class Draft(Store):
         partitions = []
         if table in self:
             partitions = partition_values(rows, partition_by) if partition_by else [_WHOLE]
-            rows = rows.unionByName(self.read(table, partitions).join(rows, list(keys), "left_anti"))
+            unchanged = self.read(table, partitions).join(rows, list(keys), "left_anti")
+            rows = rows.unionByName(unchanged)
         self.replace_partitions(table, rows, partition_by, partitions)
 
     def append(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.functions.clock import calendar_fields
-from millwright.functions.values import all_known
+from millwright.functions.values import all_known, present
 from millwright.models.registry import Classifier
 from millwright.operators import scans
 from millwright.operators.features import add_history, drop_incomplete
@@ -50,7 +50,7 @@ def start_history_scoring(model: Classifier, readings: DataFrame, sink: Sink) ->
 
 def _complete(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The readings that need no filling, which would have to wait for the future."""
-    valid = readings.dropna(subset=[spec.key, spec.time]).where(all_known(spec.measured))
+    valid = readings.where(present(spec.key, spec.time) & all_known(spec.measured))
     return valid.select(*spec.row_keys, ARRIVAL, *spec.measured, *spec.texts, *spec.flags)
 
 

@@ -15,7 +15,7 @@ def start_label_join(
     reports: DataFrame,
     sink: Sink,
     before: str = "1 hour",
-    after: str = "168 hours",
+    after: str = "7 days",
     disorder: str = "1 day",
 ) -> StreamingQuery:
     """Append each decided report to ``examples``, together with its reading.
@@ -27,7 +27,7 @@ def start_label_join(
     spec = STANDARD
     waiting = (
         readings.withColumns(known_values(spec.signals))
-        .select(*spec.row_keys, *spec.signals, event_time(ARRIVAL).alias("received"))
+        .select(*spec.row_keys, *spec.signals, ARRIVAL, event_time(ARRIVAL).alias("received"))
         .withWatermark("received", disorder)
     )
     verdicts = (
@@ -37,8 +37,14 @@ def start_label_join(
         .withWatermark("reported", disorder)
         .dropDuplicates(["report_id", "reported"])
     )
-    matches = f"""about = reading_id AND reported >= received - INTERVAL {before}
-                                     AND reported <= received + INTERVAL {after}"""
+    # The wall clock decides. The bounds on the watermarked times only let Spark expire its state;
+    # they are wider because a day added to a zoned time varies with daylight saving.
+    matches = f"""
+        about = reading_id
+        AND reported_at >= {ARRIVAL} - INTERVAL {before}
+        AND reported_at <= {ARRIVAL} + INTERVAL {after}
+        AND reported >= received - INTERVAL {before} - INTERVAL 2 HOURS
+        AND reported <= received + INTERVAL {after} + INTERVAL 2 HOURS"""
     examples = waiting.join(verdicts, F.expr(matches)).select(
         "report_id", "reading_id", spec.key, spec.time, *spec.signals, spec.label, "reported_at"
     )

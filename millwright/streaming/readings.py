@@ -4,24 +4,20 @@ A reading counts however late it comes, so its own time can carry no watermark.
 would then grow for ever, the output table is the state, and only touched dates are read back.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.functions.clock import HOUR, epoch_micros, from_epoch_micros, period_number
-from millwright.functions.values import is_labelled, known_values
+from millwright.functions.values import is_labelled, known_values, present
 from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store, partition_values
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 from millwright.streaming.sink import Sink
 
 
-def _has_key(spec: FeatureSpec) -> Column:
-    return F.isnotnull(spec.key) & F.isnotnull(spec.time)
-
-
 def _keyed(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return readings.where(_has_key(spec)).withColumns(known_values(spec.signals))
+    return readings.where(present(spec.key, spec.time)).withColumns(known_values(spec.signals))
 
 
 def start_ingest(readings: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD) -> StreamingQuery:
@@ -43,7 +39,7 @@ def start_ingest(readings: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD)
             stored = draft.read("readings", partition_values(arrived, "date"))
             first = first.join(stored, [*key, "date"], "left_anti")
         draft.append("readings", first, partition_by="date")
-        draft.append("quarantine", batch.where(~_has_key(spec)))
+        draft.append("quarantine", batch.where(~present(spec.key, spec.time)))
 
     return sink.start(readings, apply)
 
@@ -139,7 +135,7 @@ def start_reporting_gaps(
         clock = draft.notes["clock"] = max((t for t in times if t is not None), default=None)
         spans = spans.where(F.isnotnull(spec.key))
         if "last_arrivals" in draft:
-            spans = spans.unionByName(draft.read("last_arrivals").withColumn("first", F.col("last")))
+            spans = spans.unionByName(draft.read("last_arrivals").selectExpr("*", "last AS first"))
         draft.replace("last_arrivals", spans.groupBy(spec.key).agg(F.max("last").alias("last")))
 
         before = F.lag("last").over(Window.partitionBy(spec.key).orderBy("first", "last"))
