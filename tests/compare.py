@@ -1,9 +1,12 @@
 """Comparing Spark results with DuckDB's, or with each other, regardless of row order."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -41,3 +44,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in doubles:
         assert pc.is_null(actual[name]).equals(pc.is_null(expected[name])), f"nulls in {name}"
         np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
+
+
+def read_pandas(data_folder: str, table: str) -> pd.DataFrame:
+    """A table of a data folder, with infinities as NaN like the other missing values."""
+    return pd.read_parquet(f"{data_folder}/{table}.parquet").replace([np.inf, -np.inf], np.nan)
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A result as pandas."""
+    return rows.toArrow().to_pandas()
+
+
+def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """ROC AUC by comparing every positive with every negative; NaN if a class is absent."""
+    differences = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
+    return (np.sign(differences).mean() + 1) / 2 if differences.size else np.nan
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
