@@ -14,9 +14,10 @@ from millwright.models.registry import ServingModel, load_model, save_model
 from millwright.operators.split import SPLIT_METHODS
 from millwright.plans.catalog import catalog
 from millwright.sources.csv import write_csv
+from millwright.sources.requests import as_requests
 from millwright.sources.store import Store
 from millwright.sources.synthetic import demo_readings
-from millwright.sources.tables import read_stream
+from millwright.sources.tables import as_readings, read_stream
 from millwright.spec import STANDARD, FeatureSpec
 from millwright.streaming import history, readings
 from millwright.streaming.requests import serve
@@ -35,8 +36,10 @@ _READING_STREAMS = {
 
 
 def _demo_data(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write made-up readings as CSV files, to try the other commands on."""
-    write_csv(demo_readings(spark, args.rows, args.machines), args.csv_folder, STANDARD)
+    """Write made-up readings to <folder>/exports as CSV and to <folder>/requests as requests."""
+    made_up = demo_readings(spark, args.rows, args.machines)
+    write_csv(made_up, f"{args.folder}/exports", STANDARD)
+    as_requests(made_up, STANDARD).write.parquet(f"{args.folder}/requests")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,7 +59,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save the classifier from a Parquet table, using all its columns."""
-    table = spark.read.parquet(args.readings)
+    table = as_readings(spark.read.parquet(args.readings), args.spec, args.time_format)
     spec = args.spec.adapted_to(table.schema)
     store = training.train_model(table, args.model_folder, spec, _forest(args), args.split_by)
     _show(store, _TRAINING_REPORTS)
@@ -128,6 +131,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of each table that a job has published."""
+    store = Store(spark, args.output_folder)
+    _show(store, store.tables)
+
+
 def _forest(args: argparse.Namespace) -> ForestSettings:
     return ForestSettings(args.trees, args.max_depth, args.min_leaf_rows)
 
@@ -135,7 +144,7 @@ def _forest(args: argparse.Namespace) -> ForestSettings:
 def _show(store: Store, tables: Sequence[str]) -> None:
     for table in tables:
         print(table)
-        store.read(table).show(100, truncate=False)
+        store.read(table).show(truncate=40)
 
 
 def _read_spec(path: str) -> FeatureSpec:
@@ -143,12 +152,13 @@ def _read_spec(path: str) -> FeatureSpec:
 
 
 def _parser() -> argparse.ArgumentParser:
-    spec, forest, split, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    spec, forest, fitting, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     spec.add_argument("--spec", type=_read_spec, default=STANDARD, help="feature settings as JSON")
     forest.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
     forest.add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
     forest.add_argument("--min-leaf-rows", type=int, default=DEFAULT_FOREST.min_leaf_rows)
-    split.add_argument("--split-by", choices=SPLIT_METHODS, default="time")
+    fitting.add_argument("--split-by", choices=SPLIT_METHODS, default="time")
+    fitting.add_argument("--time-format", help="a Spark datetime pattern, if times are not ISO")
     stream.add_argument("--checkpoint-folder", help="by default inside the output folder")
     stream.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
@@ -163,13 +173,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    demo = add("demo-data", _demo_data, "csv_folder")
+    demo = add("demo-data", _demo_data, "folder")
     demo.add_argument("--rows", type=int, default=5_000)
     demo.add_argument("--machines", type=int, default=5)
-    train = add("train", _train, "csv_folder model_folder", spec, forest, split)
-    train.add_argument("--time-format", help="a Spark datetime pattern, if times are not ISO")
+    train = add("train", _train, "csv_folder model_folder", spec, forest, fitting)
     train.add_argument("--infer-columns", action="store_true", help="use every column found")
-    add("train-table", _train_table, "readings model_folder", spec, forest, split)
+    add("train-table", _train_table, "readings model_folder", spec, forest, fitting)
     add("import-forest", _import_forest, "nodes model_folder", spec)
     add("promote", _promote, "readings label_reports model_folder", forest)
     add("status", _status, "model_folder")
@@ -181,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--delivery", help="the name of the delivery that the readings are")
     follow = add("follow", _follow, "reading_folder output_folder", spec, stream)
     follow.add_argument("--job", choices=_READING_STREAMS, required=True)
+    add("tables", _tables, "output_folder")
     query = add("query", _query, "data_folder")
     query.add_argument("name", choices=catalog(), metavar="name", help=", ".join(catalog()))
     query.add_argument("--output", help="a new folder for the result; by default it is shown")

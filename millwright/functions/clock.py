@@ -27,6 +27,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
+def shifted(time: str, micros: int) -> Column:
+    """The wall-clock time ``micros`` microseconds later."""
+    return F.expr(f"{time} + INTERVAL {micros} MICROSECONDS")
+
+
 def period_number(micros: Column, length: int) -> Column:
     """Which period of ``length`` microseconds, counted from the epoch, holds a time."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))

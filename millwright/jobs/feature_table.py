@@ -25,6 +25,9 @@ _UNTIMED_PERIOD = 2**31 - 1
 # Machines that are filled with the table-wide mean change with every delivery. Their features
 # share a partition of their own, so that they do not force a rewrite of all the others.
 _MEAN_FILLED_PARTITION = -(2**31) + 1
+# Each period's readings lie in two partitions. The second has the cells that were delivered without
+# any value of some column, so it holds every reading of the mean-filled machines.
+_SHELF = "2L * period + int({silent})"
 
 
 @scratch_scope()
@@ -66,8 +69,7 @@ def refresh_features(
         .withColumn("period", F.coalesce(period, F.lit(_UNTIMED_PERIOD)))
     )
     with store.update() as draft:
-        draft.append("readings", new, partition_by="period")
-        _update_cells(draft, materialize(new.select(spec.key, "period").distinct()), spec)
+        _update_cells(draft, _add_readings(draft, new, spec), spec)
         _update_features(draft, draft.read("cells").where("stale"), spec)
         draft.notes |= {"settings": settings, "deliveries": [*applied, delivery]}
 
@@ -86,9 +88,23 @@ def refresh_monthly(store: Store, readings: DataFrame, spec: FeatureSpec = STAND
         refresh_features(store, "empty", readings, spec)
 
 
-def _readings_of(store: Store, cells: DataFrame, spec: FeatureSpec) -> DataFrame:
+def _add_readings(draft: Draft, new: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Store new readings and return the cells that they touch."""
+    cell = [spec.key, "period"]
+    silent = f"0 IN ({', '.join(f'count({column})' for column in spec.measured)})"
+    shelf = F.expr(_SHELF.format(silent=silent))
+    touched = materialize(new.groupBy(cell).agg(shelf.alias("shelf")))
+    draft.append("readings", join_lookup(new, touched, cell, "inner"), partition_by="shelf")
+    return touched.select(cell)
+
+
+def _readings_of(
+    store: Store, cells: DataFrame, spec: FeatureSpec, mean_filled: str = "false"
+) -> DataFrame:
     """The stored readings of some cells, with those cells' other columns."""
-    readings = store.read("readings", partition_values(cells, "period"))
+    either = f"array({_SHELF.format(silent=mean_filled)}, {_SHELF.format(silent='true')})"
+    shelves = partition_values(cells.select(F.explode(F.expr(either)).alias("shelf")), "shelf")
+    readings = store.read("readings", shelves).drop("shelf")
     return join_lookup(readings, cells, [spec.key, "period"], "inner")
 
 
@@ -171,17 +187,15 @@ def _update_cells(draft: Draft, touched: DataFrame, spec: FeatureSpec) -> None:
 def _update_features(draft: Draft, stale: DataFrame, spec: FeatureSpec) -> None:
     """Recompute the stale cells and put their rows in place of the old ones."""
     cell = [spec.key, "period"]
-    own = _readings_of(draft, stale.select(*cell, F.col("context.opening").alias("_opening")), spec)
+    openings = stale.select(*cell, "part", F.col("context.opening").alias("_opening"))
+    own = _readings_of(draft, openings, spec, mean_filled=f"part = {_MEAN_FILLED_PARTITION}")
     # The history rows have no label, so they feed the windows and are then dropped.
     history = stale.select(*cell, F.inline("context.history"))
     series = Series.of(own.unionByName(history, allowMissingColumns=True), cell, spec.order)
     filled = forward_fill(series, spec.measured).with_columns(
         {column: F.coalesce(column, f"_opening.{column}") for column in spec.measured}
     )
-    features = labelled_features(filled, spec, "period")
-    features = join_lookup(features, stale.select(*cell, "part"), cell, "inner").select(
-        *features.columns, "part"
-    )
+    features = labelled_features(filled, spec, "period", "part")
 
     parts = partition_values(stale.selectExpr("explode(array(part, old_part)) AS part"), "part")
     if "features" in draft:

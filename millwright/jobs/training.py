@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.jobs.concurrency import concurrently
 from millwright.models.forest import DEFAULT_FOREST, ForestClassifier, ForestSettings
 from millwright.models.registry import new_model_version, read_model
 from millwright.operators.features import training_features
@@ -72,8 +73,7 @@ def train_model(
             "missing_values": null_profile(readings, spec),
             **(also_write or {}),
         }
-        for name, report in reports.items():
-            draft.replace(name, report)
+        concurrently(store.spark, lambda name: draft.replace(name, reports[name]), reports)
         draft.notes["roles"] = {
             "numeric": spec.numeric_features,
             "categorical": spec.categorical_features,

@@ -9,7 +9,7 @@ from millwright.models.preprocessing import Preprocessor
 from millwright.operators import split
 from millwright.operators.features import training_rows
 from millwright.plans import inputs
-from millwright.sources.scratch import materialize, scratch_folder
+from millwright.sources.scratch import materialize, scratch_folder, scratch_scope
 from millwright.sources.store import save_table
 from millwright.spec import STANDARD
 
@@ -71,10 +71,11 @@ def class_weights(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, data_folder: str) -> DataFrame:
     """The centre and scale of each numeric feature, fitted on the train rows and saved."""
-    divided = divided_features(inputs.readings(spark, data_folder), STANDARD)
-    train, _ = split.train_and_test(divided)
-    statistics = preprocessing.scaler_statistics(train, STANDARD.numeric_features)
-    return save_table(statistics, scratch_folder(spark, "scaler"), "statistics")
+    readings, folder = inputs.readings(spark, data_folder), scratch_folder(spark, "scaler")
+    with scratch_scope():
+        train, _ = split.train_and_test(divided_features(readings, STANDARD))
+        statistics = preprocessing.scaler_statistics(train, STANDARD.numeric_features)
+        return save_table(statistics, folder, "statistics")
 
 
 def open_schema_encoding(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def stream_risk_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_label_join(spark: SparkSession, data_folder: str) -> DataFrame:
     """Arriving readings, paired with the technicians' verdicts that follow within a week."""
     streams = _arriving(spark, data_folder), _arriving(spark, data_folder, "label_reports")
-    return _drain(spark, labels.start_label_join, *streams).read("examples")
+    return _drain(spark, labels.start_label_join, *streams).read("examples").drop("date")
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_folder: str) -> DataFrame:

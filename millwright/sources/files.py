@@ -1,10 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def _literally(path: str) -> str:
+    """A Hadoop glob pattern that matches just ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """The file system that holds ``location``: HDFS, an object store or a local disk."""
 
@@ -28,6 +34,11 @@ class Files:
         found = [item.getPath().getName() for item in self._system.listStatus(self._path(folder))]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def last_name(self, folder: str) -> str | None:
+        """The greatest name in a folder that starts with a digit, without fetching all names."""
+        found = self._system.globStatus(self._path(f"{_literally(folder)}/[0-9]*"))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

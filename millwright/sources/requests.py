@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import SECOND, from_epoch_micros
 from millwright.functions.text import number_from_text, time_from_text
-from millwright.spec import FeatureSpec
+from millwright.spec import ARRIVAL, FeatureSpec
 
 REQUEST_ID = "request_id"
 NOT_AN_OBJECT = "payload"
@@ -64,6 +64,17 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where("errors IS NOT NULL").select(REQUEST_ID, "payload", "errors")
 
 
+def as_requests(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Readings as the requests that a machine would have sent at their time."""
+    fields = [spec.key, *spec.measured, *spec.texts, *spec.flags]
+    time = F.col(spec.time)
+    return readings.select(
+        F.xxhash64(*spec.ids).alias(REQUEST_ID),
+        time.alias(ARRIVAL),
+        F.to_json(F.struct(time.cast("string").alias(spec.time_field), *fields)).alias("payload"),
+    )
+
+
 def _one_object(payload: Column, fields: str) -> Column:
     """The payload's fields, or null unless it is exactly one well-formed JSON object.
 

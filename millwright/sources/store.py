@@ -13,6 +13,7 @@ deleting anything. One writer per folder is assumed; readers can come at any tim
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -39,8 +40,8 @@ class Store:
         self.spark, self.folder = spark, folder
         self._files = Files(spark, folder)
         if version is None:
-            published = self._files.names(f"{folder}/versions")
-            version = int(published[-1].removesuffix(".json")) if published else 0
+            latest = self._files.last_name(f"{folder}/versions")
+            version = int(latest.removesuffix(".json")) if latest else 0
         self._load(version)
 
     def __contains__(self, table: str) -> bool:
@@ -78,6 +79,26 @@ class Store:
             self._load(latest)
         return changed
 
+    def superseded(self) -> list[str]:
+        """The subfolders of this version's tables that only older versions or failed runs used.
+
+        They are left for the operator to delete, once nobody reads those versions any more.
+        """
+        unused = []
+        for table, entry in self._tables.items():
+            used = {path.split("/")[0] for paths in entry["folders"].values() for path in paths}
+            for write in self._files.names(f"{self.folder}/{table}"):
+                made_for = re.match(r"write=v(\d+)-", write)
+                if made_for and int(made_for[1]) <= self.version and write not in used:
+                    unused.append(f"{self.folder}/{table}/{write}")
+        return unused
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have left in many small files."""
+        entry = self._tables[table]
+        with self.update() as draft:
+            draft.replace(table, self.read(table), entry["partition_by"], entry["format"])
+
     @contextmanager
     def update(self, fresh: bool = False) -> Iterator[Draft]:
         """Prepare the next version and publish it if the block succeeds.
@@ -147,11 +168,13 @@ class Draft(Store):
         file_format: str = "parquet",
     ) -> None:
         """Add ``rows``. ``partition_by`` names a non-null date, integer or boolean column."""
-        created = {"schema": rows.schema.jsonValue(), "format": file_format, "folders": {}}
-        entry = self._tables.setdefault(table, created)
+        layout = {"format": file_format, "partition_by": partition_by, "folders": {}}
+        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), **layout})
         expected = {f.name: f.dataType.simpleString() for f in StructType.fromJson(entry["schema"])}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"the rows do not have the columns of table {table}: {expected}")
+        if partition_by != entry["partition_by"]:
+            raise ValueError(f"table {table} is partitioned by {entry['partition_by']}")
 
         write = self.new_write()
         path = f"{self.folder}/{table}/{write}"

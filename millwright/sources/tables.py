@@ -3,8 +3,12 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millwright.functions.text import time_from_text
 from millwright.sources.files import Files
+from millwright.sources.scratch import materialize
+from millwright.spec import FeatureSpec
 
 # Streams cannot infer a schema, so the tables that also arrive as streams declare theirs.
 STREAM_SCHEMAS = {
@@ -33,6 +37,26 @@ def read_table(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_folder, table))
 
 
+def as_readings(table: DataFrame, spec: FeatureSpec, time_format: str | None = None) -> DataFrame:
+    """Bring a plant's own table into the form that the jobs take.
+
+    Its time column may go by either of the spec's two names. Text is parsed, and unreadable text
+    fails the job; a zoned time takes the session's wall clock. Missing ids are generated.
+    """
+    if spec.time not in table.columns:
+        table = table.withColumnRenamed(spec.time_field, spec.time)
+    time = F.col(spec.time)
+    if dict(table.dtypes)[spec.time] == "string":
+        complaint = F.when(time.isNotNull(), F.raise_error(F.concat(F.lit("not a time: "), time)))
+        time = F.coalesce(time_from_text(time, time_format), complaint)
+    table = table.withColumn(spec.time, time.cast("timestamp_ntz"))
+    missing = [name for name in spec.ids if name not in table.columns]
+    if not missing:
+        return table
+    # Generated ids depend on the partitioning, so they are fixed by writing them down.
+    return materialize(table.withColumns(dict.fromkeys(missing, F.monotonically_increasing_id())))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly parsing.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.clock import MINUTE, epoch_micros, from_epoch_micros, period_number
+from millwright.functions.clock import MINUTE, epoch_micros, period_number, shifted
 from millwright.functions.values import all_known, is_alert
 from millwright.operators.scans import before_here, up_to_here
 from millwright.sources.scratch import materialize
@@ -40,8 +40,7 @@ def start_risk_alerts(score_log: DataFrame, sink: Sink, quiet: int = 30 * MINUTE
         if "alerts" in draft and (dates := partition_values(fresh, "date")):
             reachable = [date for date in draft.partitions("alerts") if date >= min(dates)]
             pieces = pieces.unionByName(draft.read("alerts", reachable).drop("date"))
-        open_until = F.to_date(from_epoch_micros(epoch_micros("end_ts") + quiet))
-        alerts = _incidents(pieces, quiet).withColumn("date", open_until)
+        alerts = _incidents(pieces, quiet).withColumn("date", F.to_date(shifted("end_ts", quiet)))
         draft.replace_partitions("alerts", alerts, "date", reachable)
 
     high = score_log.where(all_known(["score"]) & is_alert("score"))

@@ -1,51 +1,80 @@
-"""Fresh labelled examples: arriving readings paired with the verdicts that follow them."""
+"""Fresh labelled examples: arriving readings paired with the verdicts that follow them.
 
-from pyspark.sql import DataFrame
+A stream-stream join would hold a week of all readings in Spark's state, and give every report
+about one reading to the same task. Here both sides wait in Parquet tables instead, partitioned by
+the date on which they expire, and each micro-batch runs a join that withstands hot keys.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.clock import event_time
-from millwright.functions.values import is_labelled, known_values
+from millwright.functions.clock import DAY, HOUR, shifted
+from millwright.functions.values import is_labelled, known_values, present
+from millwright.operators.skew import join_lookup
+from millwright.sources.scratch import materialize
+from millwright.sources.store import Draft, partition_values
 from millwright.spec import ARRIVAL, STANDARD
 from millwright.streaming.sink import Sink
 
+_READING = ("reading_id", STANDARD.key, STANDARD.time, *STANDARD.signals)
+_VERDICT = (STANDARD.label, "reported_at")
+
 
 def start_label_join(
-    readings: DataFrame,
-    reports: DataFrame,
-    sink: Sink,
-    before: str = "1 hour",
-    after: str = "7 days",
-    disorder: str = "1 day",
+    readings: DataFrame, reports: DataFrame, sink: Sink, before: int = HOUR, after: int = 7 * DAY
 ) -> StreamingQuery:
-    """Append each decided report to ``examples``, together with its reading.
+    """Append each decided report to ``examples`` once, together with its reading.
 
-    A report matches if it comes from ``before`` its reading arrived to ``after``. Both streams go
-    by arrival time, which only moves forward, so Spark forgets what can no longer match.
-    ``disorder`` is how far a source may nevertheless fall behind its own newest row.
+    A report matches if it comes from ``before`` microseconds ahead of its reading's arrival to
+    ``after`` microseconds behind it. Either stream may lag behind the other by any amount.
     """
-    spec = STANDARD
-    waiting = (
-        readings.withColumns(known_values(spec.signals))
-        .select(*spec.row_keys, *spec.signals, ARRIVAL, event_time(ARRIVAL).alias("received"))
-        .withWatermark("received", disorder)
-    )
-    verdicts = (
-        reports.where(is_labelled(spec.label) & F.isnotnull("reading_id"))
-        .withColumnRenamed("reading_id", "about")
-        .withColumn("reported", event_time("reported_at"))
-        .withWatermark("reported", disorder)
-        .dropDuplicates(["report_id", "reported"])
+    arrived = readings.withColumns(known_values(STANDARD.signals)).select(
+        *_READING, ARRIVAL, F.to_date(shifted(ARRIVAL, after)).alias("expires")
     )
-    # The wall clock decides. The bounds on the watermarked times only let Spark expire its state;
-    # they are wider because a day added to a zoned time varies with daylight saving.
-    matches = f"""
-        about = reading_id
-        AND reported_at >= {ARRIVAL} - INTERVAL {before}
-        AND reported_at <= {ARRIVAL} + INTERVAL {after}
-        AND reported >= received - INTERVAL {before} - INTERVAL 2 HOURS
-        AND reported <= received + INTERVAL {after} + INTERVAL 2 HOURS"""
-    examples = waiting.join(verdicts, F.expr(matches)).select(
-        "report_id", "reading_id", spec.key, spec.time, *spec.signals, spec.label, "reported_at"
+    decided = (
+        reports.where(is_labelled(STANDARD.label) & present("reading_id"))
+        .select("report_id", "reading_id", *_VERDICT)
+        .withColumn("expires", F.to_date(shifted("reported_at", before)))
     )
-    return sink.start(examples, lambda batch, draft: draft.append("examples", batch))
+    in_time = F.col("reported_at").between(shifted(ARRIVAL, -before), shifted(ARRIVAL, after))
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        today = _advance_clocks(batch, draft)
+        new_readings = batch.where(present(ARRIVAL)).select(arrived.columns)
+        new_reports = batch.where(present("report_id")).select(decided.columns)
+        candidates = _wait(new_readings, draft, "waiting_readings", today["reported_at"])
+        verdicts = _wait(new_reports, draft, "waiting_reports", today[ARRIVAL])
+        draft.append("examples", _new_pairs(candidates, verdicts, in_time, draft), "date")
+
+    return sink.start(arrived.unionByName(decided, allowMissingColumns=True), apply)
+
+
+def _advance_clocks(batch: DataFrame, draft: Draft) -> dict[str, str]:
+    """The date that each stream has reached, by its arrival column; empty before its first row."""
+    clocks = draft.notes.setdefault("clocks", {ARRIVAL: "", "reported_at": ""})
+    newest = batch.agg(*(F.to_date(F.max(column)).cast("string") for column in clocks)).first()
+    clocks |= {column: max(clocks[column], date or "") for column, date in zip(clocks, newest)}
+    return clocks
+
+
+def _wait(new: DataFrame, draft: Draft, table: str, other_clock: str) -> DataFrame:
+    """The new and the waiting rows. Those that the other stream can still match wait on."""
+    rows = new.unionByName(draft.read(table)) if table in draft else new
+    expired = [date for date in draft.partitions(table) if date < other_clock]
+    lasting = new.where(F.col("expires").cast("string") >= other_clock)
+    draft.replace_partitions(table, lasting, "expires", expired)
+    return rows.drop("expires")
+
+
+def _new_pairs(readings: DataFrame, reports: DataFrame, in_time: Column, draft: Draft) -> DataFrame:
+    """The examples that are not in the table yet, with the ``date`` of their report."""
+    unpaired = reports.distinct().withColumn("date", F.to_date("reported_at"))
+    if "examples" in draft:
+        paired = draft.read("examples", partition_values(unpaired, "date"))
+        unpaired = unpaired.join(paired, "report_id", "left_anti")
+    unpaired = materialize(unpaired)
+    named = unpaired.select("reading_id").distinct()
+    meant = materialize(join_lookup(readings, named, ["reading_id"], "left_semi"))
+    pairs = join_lookup(unpaired, meant, ["reading_id"], "inner").where(in_time)
+    return pairs.select("report_id", *_READING, *_VERDICT, "date")

@@ -76,7 +76,7 @@ def replay_traffic(
     spark, arrival = readings.sparkSession, epoch_micros(ARRIVAL)
     start, end = requests.agg(F.min(arrival), F.max(arrival) + 1).first()
     if start is None:
-        start = end = readings.agg(F.max(arrival) + 1).first()[0]
+        start = end = readings.agg(F.max(arrival) + 1).first()[0] or 0
     edges = [start + (end - start) * period // periods for period in range(periods + 1)]
     work = scratch_folder(spark, "replay")
 

@@ -7,18 +7,20 @@ import pytest
 from millwright.cli import main
 from millwright.models.registry import ModelUnavailableError, load_model
 from millwright.sources.store import Store
+from millwright.sources.synthetic import demo_readings
 from millwright.sources.tables import table_path
 from tests.compare import assert_same_rows, defined
 
 
-def test_train_on_demo_data_then_score_and_serve(spark, awkward_folder, tmp_path, capsys):
-    exports, models, scored, served = (str(tmp_path / name) for name in "abcd")
+def test_train_on_demo_data_then_score_and_serve(spark, tmp_path, capsys):
+    folders = ("exports", "requests", "models", "scored", "served")
+    exports, requests, models, scored, served = (str(tmp_path / name) for name in folders)
     settings = tmp_path / "spec.json"
     settings.write_text(json.dumps({"window": 4, "lags": [2]}))
     with pytest.raises(ModelUnavailableError):
         main(["status", models])
 
-    main(["demo-data", exports, "--rows", "600"])
+    main(["demo-data", str(tmp_path), "--rows", "600"])
     main(["train", exports, models, "--trees", "5", "--spec", str(settings), "--infer-columns"])
     main(["status", models])
     printed = capsys.readouterr().out
@@ -26,11 +28,43 @@ def test_train_on_demo_data_then_score_and_serve(spark, awkward_folder, tmp_path
     assert load_model(spark, models).spec.lags == (2,)
     assert Store(spark, models).read("metrics").first()[:4] == (600, 10, 472, 118)
 
-    requests = table_path(awkward_folder, "scoring_requests")
     main(["score", models, requests, scored])
     main(["serve", models, requests, served])
     streamed = Store(spark, served).read("responses").drop("model_version")
     assert_same_rows(streamed, Store(spark, scored).read("predictions"))
+    assert 550 < streamed.count() == 600 - Store(spark, served).read("quarantine").count()
+
+
+def test_train_on_a_table_with_text_times_numbered_machines_and_no_ids(spark, tmp_path):
+    table, models = str(tmp_path / "table"), str(tmp_path / "models")
+    demo_readings(spark, rows=300).selectExpr(
+        "date_format(ts, 'dd.MM.yyyy HH:mm') AS timestamp",
+        "int(substr(machine_id, 2)) AS machine_id",
+        "float(sensor_1) AS sensor_1",
+        "double(failure_event_occurred) AS failure_event_occurred",
+    ).write.parquet(table)
+    with pytest.raises(Exception, match="not a time: "):
+        main(["train-table", table, models])
+    main(["train-table", table, models, "--trees", "3", "--time-format", "dd.MM.yyyy HH:mm"])
+    assert load_model(spark, models).preprocessor.category_counts == {"machine_id": 5}
+
+
+def test_the_table_commands_publish_what_their_jobs_define(spark, awkward_folder, tmp_path, capsys):
+    readings = table_path(awkward_folder, "sensor_readings")
+    models, scores, features, state = (str(tmp_path / name) for name in "msft")
+    main(["import-forest", table_path(awkward_folder, "forest_nodes"), models])
+    main(["backfill", models, readings, scores])
+    main(["features", readings, features])
+    main(["follow", readings, state, "--job", "machine-state"])
+    for folder, table, name in (
+        (scores, "predictions", "score_reading_history"),
+        (features, "features", "training_features"),
+        (state, "machines", "stream_machine_state"),
+    ):
+        published = Store(spark, folder).read(table).drop("date")
+        assert_same_rows(published, defined(name, awkward_folder))
+    main(["tables", state])
+    assert "last_failure_ts" in capsys.readouterr().out
 
 
 def test_a_query_writes_its_result(spark, awkward_folder, tmp_path):

@@ -50,6 +50,18 @@ def test_partitions_are_replaced_alone_and_old_versions_stay(spark, tmp_path):
     )
 
 
+def test_compaction_keeps_the_rows_and_names_what_may_be_deleted(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for name in "abc":
+        with store.update() as draft:
+            draft.append("rows", days(spark, (name, 1)), "date")
+    writes = sorted(map(str, tmp_path.glob("rows/*")))
+    assert store.superseded() == []
+    store.compact("rows")
+    assert (names(store.read("rows")), len(store.read("rows").inputFiles())) == ("abc", 1)
+    assert store.superseded() == writes
+
+
 def test_a_second_writer_and_other_columns_are_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.update() as draft:
