@@ -21,8 +21,10 @@ from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 def ingest_csv_folder(
     spark: SparkSession, csv_folder: str, output_folder: str, spec: FeatureSpec = STANDARD
 ) -> Store:
-    """``ingest_csv_lines`` for the files in a folder."""
-    return ingest_csv_lines(read_csv_lines(spark, csv_folder), output_folder, spec)
+    """``ingest_csv_lines`` for a folder. Files that are already loaded are not even opened."""
+    store = Store(spark, output_folder)
+    loaded = store.read("files") if "files" in store else None
+    return ingest_csv_lines(read_csv_lines(spark, csv_folder, skip=loaded), output_folder, spec)
 
 
 @scratch_scope()

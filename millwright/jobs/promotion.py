@@ -8,9 +8,9 @@ from millwright.jobs.training import divided_features
 from millwright.models.forest import DEFAULT_FOREST, ForestClassifier, ForestSettings
 from millwright.models.preprocessing import require_both_classes
 from millwright.models.registry import load_model, new_model_version
-from millwright.operators.metrics import overall_auc
+from millwright.operators.metrics import evaluate, overall_auc
 from millwright.operators.split import train_and_test
-from millwright.sources.scratch import scratch_scope
+from millwright.sources.scratch import materialize, scratch_scope
 from millwright.sources.store import Store
 
 
@@ -24,7 +24,7 @@ def retrain_and_promote(
     """Challenge a folder's serving model with one fitted on the technicians' labels.
 
     Both are judged on the latest fifth of the readings. The candidate is always saved as a new
-    version with the table ``comparison``, but serves only if its ROC AUC is strictly greater.
+    version, with its ``metrics`` and the ``comparison``, but serves only if its ROC AUC is greater.
     """
     spark = readings.sparkSession
     current = load_model(spark, model_folder)
@@ -33,7 +33,8 @@ def retrain_and_promote(
     test_classes = require_both_classes(test, spec.label, "test")
     candidate = ForestClassifier.fit(train, spec, settings)
 
-    old_auc, new_auc = (overall_auc(held_out_scores(m, test)) for m in (current, candidate))
+    metrics = materialize(evaluate(held_out_scores(candidate, test)))
+    old_auc, new_auc = overall_auc(held_out_scores(current, test)), metrics.first().roc_auc
     promote = new_auc > old_auc
     counts = train.count(), sum(test_classes.values()), test_classes[1]
     comparison = spark.createDataFrame(
@@ -43,5 +44,6 @@ def retrain_and_promote(
     )
     store = Store(spark, model_folder)
     with new_model_version(store, candidate, serve=promote) as draft:
+        draft.replace("metrics", metrics)
         draft.replace("comparison", comparison)
     return store

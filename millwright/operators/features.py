@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import calendar_fields
 from millwright.functions.codegen import with_many_columns
 from millwright.functions.values import all_known, is_labelled, known, present
-from millwright.operators import scans
 from millwright.operators.impute import impute
-from millwright.operators.series import Series
+from millwright.operators.series import Series, first_rows
+from millwright.operators.skew import join_lookup
+from millwright.sources.scratch import materialize
 from millwright.spec import (
     ROLLING_STATISTICS,
     FeatureSpec,
@@ -146,19 +147,22 @@ def drop_audit(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def _drop_causes(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Row keys, texts, label and the ``cause`` for dropping each reading, null if it is kept."""
-    columns, has_machine = [*spec.row_keys, *spec.texts, spec.label], F.isnotnull(spec.key)
-    in_series = readings.where(has_machine)
-    series = Series.of(in_series.select(columns), [spec.key], spec.order)
-    warming_up = F.col("position") <= spec.warm_up
+    in_series = readings.where(present(spec.key))
+    first = first_rows(in_series, [spec.key], spec.order, spec.warm_up).select(*spec.ids)
+    marked = join_lookup(
+        readings.select(*spec.row_keys, *spec.texts, spec.label),
+        materialize(first).withColumn("_warming_up", F.lit(True)),
+        spec.ids,
+        "left",
+    )
+    incomplete = F.col("_warming_up") if _can_be_filled(in_series, spec) else F.lit(True)
     cause = (
-        F.when(F.isnull(spec.time), "no_time")
+        F.when(F.isnull(spec.key), "no_machine")
+        .when(F.isnull(spec.time), "no_time")
         .when(~is_labelled(spec.label), "unlabelled")
-        .when(warming_up if _can_be_filled(in_series, spec) else F.lit(True), "incomplete")
-    )
-    placed = series.scan({"position": scans.position()}).rows
-    return placed.select(*columns, cause.alias("cause")).unionByName(
-        readings.where(~has_machine).select(*columns, F.lit("no_machine").alias("cause"))
+        .when(incomplete, "incomplete")
     )
+    return marked.withColumn("cause", cause).drop("_warming_up")
 
 
 def _can_be_filled(readings: DataFrame, spec: FeatureSpec) -> bool:

@@ -157,11 +157,17 @@ class Series:
         return extreme(column, F.when(F.isnotnull(column), sort_key(self.order)))
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Each group's first ``count`` rows."""
+    return _leading(rows, Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order)), count)
+
+
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """Each group's last ``count`` rows.
+    """Each group's last ``count`` rows."""
+    return _leading(rows, Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order)), count)
 
-    Spark applies such a limit in every task before the shuffle, so hot groups need no blocks.
-    """
-    from_the_end = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order))
-    numbered = rows.withColumn("_place", F.row_number().over(from_the_end))
+
+def _leading(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
+    # Spark applies such a limit in every task before the shuffle, so hot groups need no blocks.
+    numbered = rows.withColumn("_place", F.row_number().over(window))
     return numbered.where(F.col("_place") <= count).drop("_place")

@@ -28,19 +28,35 @@ from millwright.spec import FeatureSpec
 
 LINE_KEYS = ("file_id", "line_no")
 
+_FILE_PATTERN = "*.{csv,CSV,csv.gz}"
 _MAX_COLUMNS = 1_000
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, or of every ``*.csv`` and ``*.csv.gz`` file in a folder.
+def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """``name`` and ``file_id`` of a CSV file, or of each ``*.csv`` and ``*.csv.gz`` in a folder.
 
-    A file named by its delivery number, such as ``1042.csv``, has that number as its ``file_id``.
-    Any other name is hashed to a negative id, so numbered deliveries take precedence. Large files
-    are read in parallel parts, whose line counts give each line its exact number.
+    A file named by its delivery number, such as ``1042.csv``, has that number as its id. Any other
+    name is hashed to a negative id, so numbered deliveries take precedence. No file is opened.
     """
-    if not Files(spark, path).exists(path):
-        raise FileNotFoundError(f"no CSV input at {path}")
-    text = spark.read.option("pathGlobFilter", "*.{csv,CSV,csv.gz}").text(path)
+    if Files(spark, path).exists(path):
+        found = spark.read.option("pathGlobFilter", _FILE_PATTERN).format("binaryFile").load(path)
+        files = found.select(F.col("_metadata.file_name").alias("name"))
+        if not files.isEmpty():
+            return files.withColumn("file_id", _file_id())
+    raise FileNotFoundError(f"no CSV input at {path}")
+
+
+def read_csv_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """The lines of the files of ``list_csv_files``, except those whose ``file_id`` is in ``skip``.
+
+    Large files are read in parallel parts, whose line counts give each line its exact number.
+    """
+    files = list_csv_files(spark, path)
+    text = spark.read.option("pathGlobFilter", _FILE_PATTERN).text(path)
+    if skip is not None:
+        # Spark holds the folder's listing anyway, and a filter by name keeps other files unopened.
+        names = [file.name for file in files.join(skip, "file_id", "left_anti").collect()]
+        text = text.where(F.col("_metadata.file_name").isin(names))
     # The generated id rises by one per line within a part. Writing it down keeps it from changing
     # if the files are later divided differently.
     lines = materialize(
@@ -52,19 +68,12 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     earlier = F.sum("lines").over(before_here(Window.partitionBy("name").orderBy("part")))
-    number = F.regexp_extract("name", r"\A(0|[1-9]\d*)\.csv\z", 1).try_cast("bigint")
+    shift = F.coalesce(earlier, F.lit(0)) + 1 - F.col("first_row")
     parts = materialize(
         lines.groupBy("name", "part")
         .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
-        .select(
-            "name",
-            "part",
-            F.coalesce(number, F.xxhash64("name").bitwiseOR(-(2**63))).alias("file_id"),
-            (F.coalesce(earlier, F.lit(0)) + 1 - F.col("first_row")).alias("shift"),
-        )
+        .select("name", "part", _file_id().alias("file_id"), shift.alias("shift"))
     )
-    if parts.isEmpty():
-        raise FileNotFoundError(f"no CSV input at {path}")
     return join_lookup(lines, parts, ["name", "part"], "left").select(
         "file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
     )
@@ -203,14 +212,20 @@ def infer_spec(lines: DataFrame, spec: FeatureSpec) -> FeatureSpec:
     )
 
 
+def _file_id() -> Column:
+    number = F.regexp_extract("name", r"\A(0|[1-9]\d*)\.csv\z", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64("name").bitwiseOR(-(2**63)))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(F.col("line_text")), unquote)
-    return lines.where("line_no = 1").select(
+    headers = lines.where("line_no = 1").select(
         "file_id",
         F.col("line_text").alias("header_text"),
         names.alias("names"),
         F.array_size(names).alias("width"),
     )
+    return materialize(headers)
 
 
 def _split(lines: DataFrame, headers: DataFrame) -> DataFrame:

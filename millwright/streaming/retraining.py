@@ -84,22 +84,22 @@ def replay_traffic(
         arrived = rows.where((arrival >= between[0]) & (arrival < between[1]))
         arrived.write.mode("append").parquet(f"{work}/{inbox}")
 
-    deliver(readings, "readings", (-(2**63), start))
+    def learn(between: Sequence[int]) -> None:
+        deliver(readings, "readings", between)
+        arriving = read_stream(spark, f"{work}/readings", "sensor_readings")
+        sink = Sink(f"{work}/trainer")
+        start_retraining(arriving, model_folder, sink, settings=settings).awaitTermination()
+
+    learn((-(2**63), start))
     deliver(requests, "requests", (start, start))
-    arriving = read_stream(spark, f"{work}/readings", "sensor_readings")
-    sink = Sink(f"{work}/trainer", every=_REPLAY_TRIGGER)
-    streams = [start_retraining(arriving, model_folder, sink, settings=settings)]
+    inbox, checkpoint = f"{work}/requests", f"{work}/scorer"
+    scorer = serve(spark, model_folder, inbox, output_folder, checkpoint, _REPLAY_TRIGGER)
     try:
-        streams[0].processAllAvailable()
-        inbox, checkpoint = f"{work}/requests", f"{work}/scorer"
-        streams.append(serve(spark, model_folder, inbox, output_folder, checkpoint, sink.every))
         for period in pairwise(edges):
             deliver(requests, "requests", period)
             if period[1] < end:
-                deliver(readings, "readings", period)
-            for stream in streams:
-                stream.processAllAvailable()
+                learn(period)
+            scorer.processAllAvailable()
     finally:
-        for stream in streams:
-            stream.stop()
+        scorer.stop()
     return Store(spark, output_folder)

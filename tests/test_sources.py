@@ -82,6 +82,13 @@ def test_a_large_file_is_read_in_parts_with_exact_line_numbers(spark, tmp_path):
     assert named.line_text.tolist() == ["1", "", "3"] and len(lines) == 3003
 
 
+def test_skipped_files_are_not_opened(spark, tmp_path):
+    (tmp_path / "broken.csv.gz").write_bytes(b"this is no gzip data")
+    loaded = spark.createDataFrame(csv.list_csv_files(spark, str(tmp_path)).collect())
+    (tmp_path / "week 2 [north].csv").write_text("header\nline")
+    assert csv.read_csv_lines(spark, str(tmp_path), skip=loaded).count() == 2
+
+
 def test_missing_csv_input_is_an_error(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "absent"):
         with pytest.raises(FileNotFoundError, match="no CSV input"):

@@ -53,7 +53,7 @@ class Inbox:
             hidden.rename(hidden.with_name(f"{period}.parquet"))
 
     def run_with_stops(self, start: Callable) -> Store:
-        """Three micro-batches: one stopped before it publishes, and one right after."""
+        """Three deliveries; the second is stopped before it is published, then right after."""
         self.deliver(0)
         start().awaitTermination()
         self.deliver(1)
@@ -66,7 +66,7 @@ class Inbox:
         start().awaitTermination()
         start().awaitTermination()
         store = Store(self.spark, self.sink.output_folder)
-        assert store.version == 3
+        assert store.version == store.notes["batch"] + 1 >= 3
         return store
 
 
