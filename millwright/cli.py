@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from millwright.jobs import feature_table, ingest, promotion, scoring, training
+from millwright.jobs import feature_refresh, feature_table, ingest, promotion, scoring, training
 from millwright.models.forest import DEFAULT_FOREST, ForestSettings
 from millwright.models.node_forest import NodeForest
 from millwright.models.registry import ServingModel, load_model, save_model
@@ -91,7 +91,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer JSON requests as they arrive, exactly once."""
     folders = args.model_folder, args.request_folder, args.output_folder, args.checkpoint_folder
-    serve(spark, *folders, args.every).awaitTermination()
+    serve(spark, *folders, args.every, args.max_bytes_per_batch).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,14 +110,14 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     table = spark.read.parquet(args.readings)
     if args.delivery:
         store = Store(spark, args.output_folder)
-        feature_table.refresh_features(store, args.delivery, table, args.spec)
+        feature_refresh.refresh_features(store, args.delivery, table, args.spec)
     else:
         feature_table.write_features(table, args.output_folder, args.spec)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date as readings arrive."""
-    arriving = read_stream(spark, args.reading_folder, "sensor_readings")
+    arriving = read_stream(spark, args.reading_folder, "sensor_readings", args.max_bytes_per_batch)
     sink = Sink(args.output_folder, args.checkpoint_folder, args.every)
     _READING_STREAMS[args.job](arriving, sink, args.spec).awaitTermination()
 
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument("--time-format", help="a Spark datetime pattern, if times are not ISO")
     stream.add_argument("--checkpoint-folder", help="by default inside the output folder")
     stream.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
+    stream.add_argument("--max-bytes-per-batch", type=int, help="to take a backlog in steps")
 
     parser = argparse.ArgumentParser(prog="millwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

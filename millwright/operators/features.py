@@ -1,12 +1,12 @@
 """The model's inputs: calendar fields, rolling statistics and lags."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import calendar_fields
-from millwright.functions.codegen import with_many_columns
 from millwright.functions.values import all_known, is_labelled, known, present
 from millwright.operators.impute import impute
+from millwright.operators.rolling import add_history
 from millwright.operators.series import Series, first_rows
 from millwright.operators.skew import join_lookup
 from millwright.sources.scratch import materialize
@@ -21,68 +21,6 @@ from millwright.spec import (
 DROP_CAUSES = ("no_machine", "no_time", "unlabelled", "incomplete")
 
 
-def add_history(series: Series, spec: FeatureSpec, only: Column | None = None) -> DataFrame:
-    """Add each signal's rolling statistics and lags.
-
-    Frames count readings, not time. They may be partial, and they skip null values. With ``only``,
-    just the rows that meet it serve as history, and their signals must be known.
-
-    Spark aggregates a sliding frame afresh for every row, one row at a time. Fetching the earlier
-    values as lags and doing the arithmetic in a projection is about three times as fast.
-    """
-    steps = range(1, spec.look_back + 1)
-    sources = {signal: signal for signal in spec.signals}
-    if only is not None:
-        sources = {signal: f"_past_{signal}" for signal in spec.signals}
-        series = series.with_columns({sources[s]: F.when(only, F.col(s)) for s in spec.signals})
-    nulls = "RESPECT NULLS" if only is None else "IGNORE NULLS"
-
-    def earlier(window: WindowSpec) -> dict[str, Column]:
-        return {
-            lag_name(signal, step): F.expr(f"lag({source}, {step}) {nulls}").over(window)
-            for signal, source in sources.items()
-            for step in steps
-        }
-
-    rows = series.look_back(spec.look_back, earlier, only).rows
-    for step in (_frame_totals, _frame_moments):
-        columns = {n: F.expr(sql) for s in spec.signals for n, sql in step(s, spec.window).items()}
-        rows = with_many_columns(rows, columns)
-    sizes = map(frame_size_name, spec.signals)
-    return rows.selectExpr(*series.rows.columns, *spec.history_features, *sizes)
-
-
-def frame_size_name(signal: str) -> str:
-    """The working column in which ``add_history`` leaves the number of values in a frame."""
-    return f"_size_{signal}"
-
-
-def _frame(signal: str, window: int) -> list[str]:
-    return [signal, *(lag_name(signal, step) for step in range(1, window))]
-
-
-def _frame_totals(signal: str, window: int) -> dict[str, str]:
-    values = _frame(signal, window)
-    return {
-        rolling_name(signal, "min"): f"least({', '.join(values)})",
-        rolling_name(signal, "max"): f"greatest({', '.join(values)})",
-        frame_size_name(signal): " + ".join(f"double({value} IS NOT NULL)" for value in values),
-        f"_total_{signal}": " + ".join(f"coalesce({value}, 0D)" for value in values),
-    }
-
-
-def _frame_moments(signal: str, window: int) -> dict[str, str]:
-    mean, std, low, high = (rolling_name(signal, statistic) for statistic in ROLLING_STATISTICS)
-    size = frame_size_name(signal)
-    average = f"_total_{signal} / {size}"
-    squares = " + ".join(f"coalesce(pow({v} - {average}, 2), 0D)" for v in _frame(signal, window))
-    # Summing equal values leaves noise in the last digit, which a scaler would blow up.
-    return {
-        mean: f"IF({low} < {high}, {average}, {low})",
-        std: f"IF({low} < {high}, sqrt(({squares}) / ({size} - 1)), IF({size} > 1, 0D, NULL))",
-    }
-
-
 def add_flat_history(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Set the history features as if each signal had always had its current value."""
     flat = {}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.values import all_known, present
-from millwright.operators.features import add_history, frame_size_name
+from millwright.operators.rolling import add_history, frame_size_name
 from millwright.operators.series import Series
 from millwright.sources.requests import REQUEST_ID
 from millwright.sources.scratch import materialize

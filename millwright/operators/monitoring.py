@@ -37,34 +37,46 @@ def judged_scores(score_log: DataFrame, *columns: str) -> DataFrame:
 def compare_versions(score_log: DataFrame) -> DataFrame:
     """For each two versions, who was right and the ROC AUCs on the cases that both scored.
 
-    Only a version's last score of a case counts. That leaves a case one row per version however
-    often it was scored, so matching versions cannot blow up on a much repeated case.
+    Only a version's last score of a case counts, so a case holds one entry per version however
+    often it was scored. Cases are counted by their pattern of right and wrong versions, and only
+    those few patterns are expanded into pairs of versions.
     """
-    latest = (
+    entry = F.struct(VERSION, "score", "label", "is_right")
+    cases = materialize(
         _with_outcome(score_log)
         .groupBy("case_id", VERSION)
         .agg(*(F.max_by(column, "score_id").alias(column) for column in ("score", "label")))
         .withColumn("is_right", is_alert("score") == (F.col("label") == 1))
-        .select("case_id", F.struct(VERSION, "score", "label", "is_right").alias("a"))
+        .groupBy("case_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .where("size(entries) > 1")
+        .withColumn("versions", F.col(f"entries.{VERSION}"))
     )
     pair = ["version_a", "version_b"]
-    shared = materialize(
-        latest.join(latest.withColumnRenamed("a", "b"), "case_id")
-        .selectExpr(f"a.{VERSION} AS version_a", f"b.{VERSION} AS version_b", "a", "b")
+    verdicts = F.inline(F.arrays_zip("versions", "is_right"))
+    agreement = (
+        cases.groupBy("versions", "entries.is_right")
+        .count()
+        .select("*", verdicts.alias("version_a", "a"))
+        .select("*", verdicts.alias("version_b", "b"))
         .where("version_a < version_b")
+        .groupBy(pair)
+        .agg(
+            F.sum("count").alias("cases"),
+            F.expr("sum(IF(a AND b, count, 0))").alias("both_right"),
+            F.expr("sum(IF(a AND NOT b, count, 0))").alias("only_a_right"),
+            F.expr("sum(IF(b AND NOT a, count, 0))").alias("only_b_right"),
+            F.expr("sum(IF(a OR b, 0, count))").alias("both_wrong"),
+        )
     )
-    agreement = shared.groupBy(pair).agg(
-        F.count("*").alias("cases"),
-        F.expr("count_if(a.is_right AND b.is_right)").alias("both_right"),
-        F.expr("count_if(a.is_right AND NOT b.is_right)").alias("only_a_right"),
-        F.expr("count_if(b.is_right AND NOT a.is_right)").alias("only_b_right"),
-        F.expr("count_if(NOT (a.is_right OR b.is_right))").alias("both_wrong"),
+    against = cases.select("versions", F.inline("entries")).withColumn(
+        "rival", F.explode(F.array_remove("versions", F.col(VERSION)))
     )
-    sides = shared.unpivot(pair, ["a", "b"], "side", "own").select(*pair, "side", "own.*")
     areas = (
-        evaluate(sides, [*pair, "side"])
+        evaluate(against, [VERSION, "rival"])
+        .withColumns(dict(zip(pair, (F.least(VERSION, "rival"), F.greatest(VERSION, "rival")))))
         .groupBy(pair)
-        .agg(*(F.expr(f"max(IF(side = '{s}', roc_auc, NULL)) AS auc_{s}") for s in "ab"))
+        .agg(*(F.expr(f"max(IF({VERSION} = version_{s}, roc_auc, NULL)) AS auc_{s}") for s in "ab"))
     )
     return agreement.join(areas, pair)
 

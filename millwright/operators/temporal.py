@@ -1,6 +1,7 @@
 """Views of a machine's series by elapsed time, smoothing, and sensors that stop moving."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,33 +73,31 @@ def hourly_statistics(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     # An echo sorts before a reading at the same offset: exactly one hour ago is outside.
     series = Series.of(doubled, [spec.key, "_hour"], ["_offset", "_own", *spec.ids])
 
-    def accumulate(ordered: Series, side: str, condition: str) -> Series:
+    def accumulate(ordered: Series, side: str, condition: str, **more: scans.Scan) -> Series:
         values = {f"_{side}_{s}": F.expr(f"IF({condition}, {s}, NULL)") for s in spec.signals}
-        return ordered.with_columns(values).scan(
-            {name: scans.running_moments(name) for name in values}
-            | {f"_{side}": scans.running_sum(F.expr(f"int({condition})"))}
-        )
+        running = {name: scans.running_moments(name) for name in values}
+        counted = {f"_{side}": scans.running_sum(F.expr(f"int({condition})"))}
+        return ordered.with_columns(values).scan(running | counted | more)
 
     echoes = accumulate(series.reversed(), "earlier", "NOT _own").where(F.col("_own"))
-    both = accumulate(echoes.reversed(), "current", "_own")
-    window = F.struct(
-        F.expr("_earlier + _current").alias("_readings"),
-        *(moments.merged(f"_current_{s}", f"_earlier_{s}").alias(s) for s in spec.signals),
-    )
+    both = accumulate(echoes.reversed(), "current", "_own", _next=scans.following("_offset"))
+    merged = {"_readings": F.expr("_earlier + _current")} | {
+        s: moments.merged(f"_current_{s}", f"_earlier_{s}") for s in spec.signals
+    }
     # Readings of the same instant share the window of the last of them.
-    closes_instant = F.expr("_next_offset IS DISTINCT FROM _offset")
+    closing = F.when(F.expr("_next IS DISTINCT FROM _offset"), F.struct(*merged))
     shared = (
-        both.scan({"_next_offset": scans.following("_offset")})
-        .with_columns({"_window": F.when(closes_instant, window)})
-        .scan({"_next_window": scans.following("_window")})
+        replace(both, rows=with_many_columns(both.rows, merged))
+        .with_columns({"_window": closing})
+        .scan({"_next": scans.following("_window")})
+        .rows.withColumn("_window", F.coalesce("_window", "_next"))
     )
     results = {"window_readings": F.col("_window._readings")} | {
         f"{signal}_hour_{statistic}": value
         for signal in spec.signals
         for statistic, value in moments.statistics(f"_window.{signal}").items()
     }
-    windows = shared.rows.withColumn("_window", F.coalesce("_window", "_next_window"))
-    return with_many_columns(windows, results).select(*spec.ids, spec.key, spec.time, *results)
+    return with_many_columns(shared, results).select(*spec.ids, spec.key, spec.time, *results)
 
 
 def smooth(readings: DataFrame, spec: FeatureSpec) -> DataFrame:

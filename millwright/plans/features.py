@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.clock import calendar_fields
 from millwright.functions.values import known_values
-from millwright.jobs import feature_table
+from millwright.jobs import feature_refresh, feature_table
 from millwright.operators import features, impute
 from millwright.operators.lookup_history import with_stored_history
 from millwright.operators.series import Series
@@ -78,7 +78,7 @@ def refresh_training_features(spark: SparkSession, data_folder: str) -> DataFram
     """The training table, kept current through one delivery per month of arrival."""
     readings = inputs.readings(spark, data_folder)
     store = Store(spark, scratch_folder(spark, "features"))
-    feature_table.refresh_monthly(store, readings)
+    feature_refresh.refresh_monthly(store, readings)
     return feature_table.read_features(store)
 
 

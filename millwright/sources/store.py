@@ -82,7 +82,8 @@ class Store:
     def superseded(self) -> list[str]:
         """The subfolders of this version's tables that only older versions or failed runs used.
 
-        They are left for the operator to delete, once nobody reads those versions any more.
+        They are left for the operator to delete once nobody reads those versions any more. Mind
+        that in a model folder an older version may be the one that serves.
         """
         unused = []
         for table, entry in self._tables.items():
@@ -182,8 +183,11 @@ class Draft(Store):
             rows.write.format(entry["format"]).save(path)
             entry["folders"].setdefault(_WHOLE, []).append(write)
             return
-        # Rebalancing gives few files per partition and still splits a partition that is too large.
-        rows.hint("rebalance", partition_by).write.save(path, entry["format"], None, partition_by)
+        if expected[partition_by] == "date":
+            # Every task would write a small file for each of many dates. Rebalancing gathers a
+            # date's rows, yet still divides a date that is too large for one task.
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.format(entry["format"]).partitionBy(partition_by).save(path)
         for name in self._files.names(path):
             entry["folders"].setdefault(name.partition("=")[2], []).append(f"{write}/{name}")
 

@@ -67,12 +67,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, source: str, table: str, max_bytes_per_batch: str | None = None
+    spark: SparkSession, source: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in ``source``, as a stream with the schema of ``table``.
 
-    Files are taken in the order they land. Set ``max_bytes_per_batch`` (such as ``"10g"``) only
-    if that is also the order in which their rows arrived; without it a backlog is one micro-batch.
+    Files are taken in the order they land. Set ``max_bytes_per_batch`` only if that is also the
+    order in which their rows arrived; without it a backlog is one micro-batch.
     """
     if Files(spark, source).is_file(source):
         # The file source wants a folder or a pattern, so name a lone file by a pattern.

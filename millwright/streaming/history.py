@@ -13,7 +13,8 @@ from millwright.functions.clock import calendar_fields
 from millwright.functions.values import all_known, present
 from millwright.models.registry import Classifier
 from millwright.operators import scans
-from millwright.operators.features import add_history, drop_incomplete
+from millwright.operators.features import drop_incomplete
+from millwright.operators.rolling import add_history
 from millwright.operators.series import Series, last_rows
 from millwright.sources.store import Draft
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec

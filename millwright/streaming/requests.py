@@ -27,6 +27,7 @@ def serve(
     output_folder: str,
     checkpoint_folder: str | None = None,
     every: str | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Answer each JSON request that lands in ``source_folder`` exactly once.
 
@@ -43,7 +44,7 @@ def serve(
         draft.append("responses", responses.withColumn("model_version", F.lit(serving.version)))
         draft.append("quarantine", rejected_requests(parsed))
 
-    requests = read_stream(spark, source_folder, "scoring_requests")
+    requests = read_stream(spark, source_folder, "scoring_requests", max_bytes_per_batch)
     return Sink(output_folder, checkpoint_folder, every).start(requests, apply)
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from math import nan
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,10 +17,12 @@ from millwright.models.preprocessing import (
     indicator_digits,
 )
 from millwright.operators import features
-from millwright.operators.impute import impute, null_profile
+from millwright.operators.impute import impute, machine_series, null_profile
+from millwright.operators.rolling import add_history
 from millwright.operators.split import holdout
+from millwright.plans import inputs
 from millwright.spec import STANDARD, FeatureSpec
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, physical_plan, to_pandas
 
 SPEC = FeatureSpec(signals=("sensor_1",))
 
@@ -41,7 +44,7 @@ def readings(spark):
 
 
 def test_fills_rolling_statistics_and_lags(readings):
-    history = features.add_history(impute(readings, SPEC), SPEC)
+    history = add_history(impute(readings, SPEC), SPEC)
     rows = history.select("reading_id", "sensor_1", *SPEC.history_features).collect()
     got = {row[0]: row[1:] for row in rows}
     mean_after_fills = 217 / 19
@@ -76,6 +79,17 @@ def test_window_and_lags_are_settings(readings, window, lags, kept):
     assert last.sensor_1_roll_mean == pytest.approx(sum([14, 16, 100][-window:]) / window)
 
 
+@pytest.mark.parametrize("window", [20, 144])
+def test_long_windows_over_a_split_machine(spark, awkward_folder, as_if_huge, window):
+    spec = replace(SPEC, window=window, lags=(window,))
+    history = add_history(machine_series(inputs.readings(spark, awkward_folder), spec), spec)
+    got = to_pandas(history).sort_values(["machine_id", "ts", "reading_id"])
+    values = got.groupby("machine_id").sensor_1
+    expected = values.rolling(window, min_periods=1).agg(["mean", "std", "min", "max"]).droplevel(0)
+    expected["lag"] = values.shift(window)
+    np.testing.assert_allclose(got[list(spec.history_features)], expected.loc[got.index], atol=1e-8)
+
+
 def test_filling_twice_changes_nothing(readings):
     once = impute(readings, SPEC).rows.select(readings.columns)
     assert_same_rows(impute(once, SPEC).rows.select(readings.columns), once)

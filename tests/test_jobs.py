@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.jobs import feature_table, ingest, labels, scoring
+from millwright.jobs import feature_refresh, feature_table, ingest, labels, scoring
+from millwright.operators.features import training_features
 from millwright.plans import inputs
 from millwright.sources.store import Store
 from millwright.sources.tables import read_table
@@ -80,7 +81,7 @@ def test_the_feature_table_is_exact_after_every_delivery(spark, awkward_folder,
                           WHEN sensor_3 IS NULL OR isnan(sensor_3) THEN pmod(reading_id, 2)
                           WHEN machine_id = 'M10' THEN 1 ELSE 2 END""")
     for number in range(4):
-        feature_table.refresh_features(store, f"d{number}", readings.where(turn == number))
+        feature_refresh.refresh_features(store, f"d{number}", readings.where(turn == number))
         so_far = readings.where(turn <= number).toArrow()
         pq.write_table(so_far, tmp_path / "sensor_readings.parquet")
         expected = defined("training_features", str(tmp_path))
@@ -92,21 +93,35 @@ def test_the_feature_table_is_exact_after_every_delivery(spark, awkward_folder,
     assert [row.machine_id for row in recomputed.collect()] == ["busy"] * 3
 
 
+def test_a_machine_whose_first_value_equals_the_mean_is_not_doubled(spark, tmp_path):
+    spec, store = FeatureSpec(signals=("sensor_1",)), Store(spark, str(tmp_path))
+    readings = spark.range(18).selectExpr(
+        "id AS reading_id",
+        "IF(id < 8, 'steady', 'mute at first') AS machine_id",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(IF(id = 16, 30, 0), int(id)) AS ts",
+        "IF(id < 8 OR id = 16, 5D, NULL) AS sensor_1",
+        "0 AS failure_event_occurred",
+    )
+    for delivery in ("reading_id < 16", "reading_id = 16", "reading_id = 17"):
+        feature_refresh.refresh_features(store, delivery, readings.where(delivery), spec)
+    assert_same_rows(feature_table.read_features(store), training_features(readings, spec))
+
+
 def test_a_refresh_resumes_and_skips_what_is_applied(spark, awkward_folder, tmp_path):
     readings = inputs.readings(spark, awkward_folder)
     march = readings.where("month(received_at) = 3")
-    feature_table.refresh_monthly(Store(spark, str(tmp_path)), march)
+    feature_refresh.refresh_monthly(Store(spark, str(tmp_path)), march)
     with stop_before_publishing():
-        feature_table.refresh_monthly(Store(spark, str(tmp_path)), readings)
+        feature_refresh.refresh_monthly(Store(spark, str(tmp_path)), readings)
     store = Store(spark, str(tmp_path))
-    feature_table.refresh_monthly(store, readings)
-    feature_table.refresh_monthly(store, readings)
+    feature_refresh.refresh_monthly(store, readings)
+    feature_refresh.refresh_monthly(store, readings)
 
     assert (store.version, store.notes["deliveries"]) == (3, ["2024-03", "2024-04", "2024-05"])
     expected = defined("training_features", awkward_folder)
     assert_same_rows(feature_table.read_features(store), expected)
     with pytest.raises(ValueError, match="other settings"):
-        feature_table.refresh_features(store, "next", march, FeatureSpec(window=5))
+        feature_refresh.refresh_features(store, "next", march, FeatureSpec(window=5))
 
 
 def test_scoring_again_replaces_the_output(spark, awkward_folder, tmp_path):

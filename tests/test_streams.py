@@ -106,6 +106,18 @@ def test_hourly_rollup_counts_late_readings_once(inbox):
     assert_same_rows(readings.hourly_rollup(store), expected)
 
 
+def test_a_backlog_can_be_taken_in_steps(spark, inbox):
+    for period in range(3):
+        inbox.deliver(period)
+    path = inbox.path("sensor_readings")
+    arriving = read_stream(spark, path, "sensor_readings", max_bytes_per_batch=1)
+    readings.start_ingest(arriving, inbox.sink).awaitTermination()
+    store = Store(spark, inbox.sink.output_folder)
+    expected = defined("stream_ingest_readings", inbox.data_folder)
+    assert store.version == 3
+    assert_same_rows(store.read("readings").drop("date"), expected)
+
+
 def test_scoring_with_history_of_a_split_machine(spark, inbox, as_if_huge):
     forest = inputs.saved_forest(spark, inbox.data_folder)
     store = inbox.run_with_stops(

@@ -69,6 +69,16 @@ def test_the_forest_relies_on_the_sensors(spark, trained):
     assert sum(share for name, share in shares.items() if name.startswith("sensor_")) > 0.6
 
 
+def test_importances_rank_every_feature(spark, awkward_folder, tmp_path):
+    readings = inputs.readings(spark, awkward_folder).withColumn("pressure_setting", F.lit(0.1))
+    readings.write.parquet(table_path(str(tmp_path), "sensor_readings"))
+    got = to_pandas(training.feature_importance(spark, str(tmp_path)))
+    ranked = got.sort_values(["importance", "feature"], ascending=[False, True])
+    assert ranked.importance_rank.tolist() == [*range(1, 45)]
+    assert got.importance.sum() == pytest.approx(1)
+    assert got.importance[got.feature.str.startswith("pressure")].tolist() == [0] * 8
+
+
 def test_neither_test_labels_nor_partitioning_change_a_score(spark, awkward_folder, tmp_path):
     readings = inputs.readings(spark, awkward_folder)
     test_ids = held_out("split_by_machine", awkward_folder).reading_id.tolist()
