@@ -25,6 +25,7 @@ from millwright.streaming.requests import serve
 from millwright.streaming.sink import Sink
 
 _REPLAY_TRIGGER = "100 milliseconds"
+_DAWN = -(2**63)
 
 
 def start_retraining(
@@ -77,7 +78,7 @@ def replay_traffic(
     start, end = requests.agg(F.min(arrival), F.max(arrival) + 1).first()
     if start is None:
         start = end = readings.agg(F.max(arrival) + 1).first()[0] or 0
-    edges = [start + (end - start) * period // periods for period in range(periods + 1)]
+    edges = [_DAWN, *(start + (end - start) * step // periods for step in range(periods + 1))]
     work = scratch_folder(spark, "replay")
 
     def deliver(rows: DataFrame, inbox: str, between: Sequence[int]) -> None:
@@ -90,11 +91,14 @@ def replay_traffic(
         sink = Sink(f"{work}/trainer")
         start_retraining(arriving, model_folder, sink, settings=settings).awaitTermination()
 
-    learn((-(2**63), start))
-    deliver(requests, "requests", (start, start))
+    # A scorer cannot start without a model, so early requests wait for the first one.
+    while len(edges) > 1 and not Store(spark, model_folder).version:
+        learn((edges.pop(0), edges[0]))
+    deliver(requests, "requests", (start, edges[0]))
     inbox, checkpoint = f"{work}/requests", f"{work}/scorer"
     scorer = serve(spark, model_folder, inbox, output_folder, checkpoint, _REPLAY_TRIGGER)
     try:
+        scorer.processAllAvailable()
         for period in pairwise(edges):
             deliver(requests, "requests", period)
             if period[1] < end:

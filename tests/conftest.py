@@ -2,14 +2,13 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from millwright.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
-from millwright.sources.files import Files
 from tests.awkward import write_awkward_tables
+from tests.conditions import settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -49,32 +48,8 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Session settings that hold for the block."""
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths of huge data: blocks of a few rows, and no broadcast."""
     with settings(spark, {GROUP_ROWS_SETTING: 32, BROADCAST_BYTES_SETTING: -1}):
         yield
-
-
-@contextmanager
-def stop_before_publishing() -> Iterator[None]:
-    """Make the job in the block die after it has written all its files, at the last moment."""
-
-    def die(*_: object) -> None:
-        raise OSError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
-        patch.setattr(Files, "publish_text", die)
-        yield

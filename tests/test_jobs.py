@@ -11,7 +11,7 @@ from millwright.sources.store import Store
 from millwright.sources.tables import read_table
 from millwright.spec import FeatureSpec
 from tests.compare import assert_same_rows, defined, read_pandas, run_sql
-from tests.conftest import stop_before_publishing
+from tests.conditions import stop_before_publishing
 
 
 def test_ingest_loads_each_file_exactly_once(spark, awkward_folder, tmp_path):

@@ -15,7 +15,7 @@ from millwright.operators.series import BLOCK, Series, last_rows
 from millwright.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, join_lookup
 from millwright.operators.split import Ranking
 from tests.compare import assert_same_rows, physical_plan, to_pandas
-from tests.conftest import settings
+from tests.conditions import settings
 
 SCHEMA = "machine STRING, time INT, id INT, value DOUBLE"
 

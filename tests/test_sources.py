@@ -14,7 +14,7 @@ from millwright.sources.requests import parse_requests, valid_requests
 from millwright.sources.synthetic import demo_readings
 from millwright.spec import STANDARD, FeatureSpec
 from tests.compare import assert_same_rows, physical_plan, to_pandas
-from tests.conftest import settings
+from tests.conditions import settings
 
 SPEC = FeatureSpec(signals=("sensor_1",))
 NEW_YEAR = datetime(2023, 1, 1)

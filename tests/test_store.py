@@ -10,7 +10,7 @@ import pytest
 from millwright.sources.scratch import materialize, scratch_scope, shared_folder
 from millwright.sources.store import Store
 from tests.compare import physical_plan
-from tests.conftest import stop_before_publishing
+from tests.conditions import stop_before_publishing
 
 
 def days(spark, *rows):

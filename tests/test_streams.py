@@ -18,7 +18,7 @@ from millwright.sources.tables import read_stream
 from millwright.streaming import alerts, history, labels, readings, requests
 from millwright.streaming.sink import Sink
 from tests.compare import assert_same_rows, defined
-from tests.conftest import stop_before_publishing
+from tests.conditions import stop_before_publishing
 
 ARRIVAL = {
     "sensor_readings": "received_at",

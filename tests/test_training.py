@@ -16,7 +16,7 @@ from millwright.sources.tables import read_table, table_path
 from millwright.spec import STANDARD
 from millwright.streaming.retraining import replay_traffic
 from tests.compare import assert_same_rows, defined, pairwise_auc, to_pandas
-from tests.conftest import stop_before_publishing
+from tests.conditions import stop_before_publishing
 
 LABEL = STANDARD.label
 # For tests of the bookkeeping around a fit. Tests of a model's quality use the default forest.
@@ -229,12 +229,16 @@ def test_a_candidate_serves_only_if_it_is_better(spark, awkward_folder, tmp_path
     assert all(load_model(spark, folder, version) for version in (1, 2))
 
 
-def test_requests_are_answered_throughout_retraining(spark, awkward_folder, tmp_path):
-    later = F.expr("received_at + INTERVAL 5 DAYS")
+@pytest.mark.parametrize(("head_start_days", "versions"), [(5, 2), (0, 1)])
+def test_requests_are_answered_throughout_retraining(
+    spark, awkward_folder, tmp_path, head_start_days, versions
+):
+    later = F.expr(f"received_at + INTERVAL {head_start_days} DAYS")
     requests = inputs.requests(spark, awkward_folder).withColumn("received_at", later)
     readings, folders = inputs.readings(spark, awkward_folder), (tmp_path / "m", tmp_path / "out")
     store = replay_traffic(readings, requests, *map(str, folders), SMALL_FOREST)
     answers = to_pandas(store.read("responses")).sort_values("request_id")
     valid = defined("stream_score_requests", awkward_folder)["request_id"].to_pylist()
     assert answers.request_id.tolist() == sorted(valid)
-    assert answers.model_version.is_monotonic_increasing and answers.model_version.nunique() > 1
+    assert answers.model_version.is_monotonic_increasing
+    assert answers.model_version.nunique() == versions
