@@ -5,7 +5,7 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.jobs import feature_refresh, feature_table, ingest, promotion, scoring, training
 from millwright.models.forest import DEFAULT_FOREST, ForestSettings
@@ -94,6 +94,12 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     serve(spark, *folders, args.every, args.max_bytes_per_batch).awaitTermination()
 
 
+def _serve_readings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score readings as they arrive, on each machine's real history."""
+    model = load_model(spark, args.model_folder)
+    history.start_history_scoring(model, *_reading_stream(spark, args)).awaitTermination()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a whole table of readings on their real history."""
     model = load_model(spark, args.model_folder)
@@ -117,9 +123,7 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date as readings arrive."""
-    arriving = read_stream(spark, args.reading_folder, "sensor_readings", args.max_bytes_per_batch)
-    sink = Sink(args.output_folder, args.checkpoint_folder, args.every)
-    _READING_STREAMS[args.job](arriving, sink, args.spec).awaitTermination()
+    _READING_STREAMS[args.job](*_reading_stream(spark, args), args.spec).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +141,11 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(store, store.tables)
 
 
+def _reading_stream(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Sink]:
+    arriving = read_stream(spark, args.reading_folder, "sensor_readings", args.max_bytes_per_batch)
+    return arriving, Sink(args.output_folder, args.checkpoint_folder, args.every)
+
+
 def _forest(args: argparse.Namespace) -> ForestSettings:
     return ForestSettings(args.trees, args.max_depth, args.min_leaf_rows)
 
@@ -185,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     add("status", _status, "model_folder")
     add("score", _score, "model_folder request_folder output_folder")
     add("serve", _serve, "model_folder request_folder output_folder", stream)
+    add("serve-readings", _serve_readings, "model_folder reading_folder output_folder", stream)
     add("backfill", _backfill, "model_folder readings output_folder")
     add("ingest", _ingest, "csv_folder output_folder", spec)
     features = add("features", _features, "readings output_folder", spec)

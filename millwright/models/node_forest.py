@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 
 import numpy as np
 import pandas as pd
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from millwright.functions.trees import Trees, contributions, mean_leaf_share
 from millwright.models.forest import with_prediction
+from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store
 from millwright.spec import FeatureSpec, require_features
 
-# A larger forest would take more than about a gigabyte in every Python worker.
-MAX_NODES = 5_000_000
+# This many nodes take about 300 MB in every Python worker.
+MAX_NODES = 2_000_000
 
 _NODE_COLUMNS = (
     "node_id",
@@ -32,24 +34,58 @@ _NODE_COLUMNS = (
 
 
 class NodeForest:
-    """Binary trees over unscaled features, loaded once and broadcast after a check of their size.
+    """Binary trees over unscaled features.
 
     A node tests a numeric feature or the indicator ``<key>=<machine>``; a value at most its
-    ``threshold`` goes left. Rows walk the trees in Arrow batches where they lie, so scoring needs
-    no shuffle and works on streams too.
+    ``threshold`` goes left. A forest of up to ``MAX_NODES`` nodes is loaded once and broadcast, so
+    scoring needs no shuffle. A larger one is applied a group of trees at a time.
     """
 
     kind = "node_forest"
 
     def __init__(self, nodes: DataFrame, spec: FeatureSpec) -> None:
         self.nodes, self.spec = nodes.select(*_NODE_COLUMNS), spec
-        size = self.nodes.count()
-        if not 0 < size <= MAX_NODES:
-            raise ValueError(f"a saved forest needs 1 to {MAX_NODES} nodes, but has {size}")
-        trees = _link(self.nodes.toArrow().to_pandas(), f"{spec.key}=")
+        self._groups = _tree_groups(self.nodes)
+        self._loaded = LoadedTrees(self.nodes, spec) if len(self._groups) == 1 else None
+
+    @property
+    def loaded(self) -> LoadedTrees:
+        """All trees at once, which explaining a score needs."""
+        if self._loaded is None:
+            raise ValueError(f"a forest of more than {MAX_NODES} nodes cannot be loaded at once")
+        return self._loaded
+
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of feature rows, with the predicted class and probability."""
+        if self._loaded is not None:
+            return with_prediction(rows, self._loaded.probability(rows), keep)
+        rows = rows.withColumn("_shares", F.lit(0.0))
+        for group in self._groups:
+            nodes = self.nodes.where(F.col("tree_no").between(group[0], group[-1]))
+            with closing(LoadedTrees(nodes, self.spec)) as trees:
+                shares = F.col("_shares") + trees.probability(rows) * len(group)
+                rows = materialize(rows.withColumn("_shares", shares))
+        return with_prediction(rows, F.col("_shares") / sum(map(len, self._groups)), keep)
+
+    def save(self, draft: Draft) -> None:
+        """Add the nodes and the feature settings to a store."""
+        draft.replace("nodes", self.nodes)
+        draft.notes["model"] = {"kind": self.kind, "spec": self.spec.to_dict()}
+
+    @classmethod
+    def load(cls, store: Store) -> NodeForest:
+        """Read what ``save`` wrote."""
+        return cls(store.read("nodes"), FeatureSpec.from_dict(store.notes["model"]["spec"]))
+
+
+class LoadedTrees:
+    """Broadcast trees of a checked size, which rows walk in Arrow batches where they lie."""
+
+    def __init__(self, nodes: DataFrame, spec: FeatureSpec) -> None:
+        trees = _link(nodes.toArrow().to_pandas(), f"{spec.key}=")
         if unknown := sorted(set(trees.numbers) - {*spec.numeric_features, *spec.flags}):
             raise ValueError(f"missing features: {', '.join(unknown)}")
-        self._numbers = trees.numbers
+        self._key, self._numbers = spec.key, trees.numbers
         self._names = [*trees.numbers, *(f"{spec.key}={machine}" for machine in trees.machines)]
         self._trees = nodes.sparkSession.sparkContext.broadcast(tuple(trees))
 
@@ -91,20 +127,30 @@ class NodeForest:
         ranked = F.posexplode(top_contributions(*self._inputs(rows)))
         return rows.select(*keep, ranked).selectExpr(*keep, "pos + 1 AS place", "col.*")
 
-    def save(self, draft: Draft) -> None:
-        """Add the nodes and the feature settings to a store."""
-        draft.replace("nodes", self.nodes)
-        draft.notes["model"] = {"kind": self.kind, "spec": self.spec.to_dict()}
-
-    @classmethod
-    def load(cls, store: Store) -> NodeForest:
-        """Read what ``save`` wrote."""
-        return cls(store.read("nodes"), FeatureSpec.from_dict(store.notes["model"]["spec"]))
+    def close(self) -> None:
+        """Free the executors' copies."""
+        self._trees.unpersist()
 
     def _inputs(self, rows: DataFrame) -> tuple[Column, Column]:
-        require_features(rows, [*self._numbers, self.spec.key])
+        require_features(rows, [*self._numbers, self._key])
         numbers = F.expr(f"array({', '.join(f'double({name})' for name in self._numbers)})")
-        return numbers.cast("array<double>"), F.col(self.spec.key).cast("string")
+        return numbers.cast("array<double>"), F.col(self._key).cast("string")
+
+
+def _tree_groups(nodes: DataFrame) -> list[list[int]]:
+    """The tree numbers, in consecutive groups of at most ``MAX_NODES`` nodes."""
+    groups, room = [], 0
+    for tree, size in sorted(nodes.groupBy("tree_no").count().collect()):
+        if size > MAX_NODES:
+            raise ValueError(f"tree {tree} alone has more than {MAX_NODES} nodes")
+        if size > room:
+            groups.append([])
+            room = MAX_NODES
+        groups[-1].append(tree)
+        room -= size
+    if not groups:
+        raise ValueError("the saved forest has no trees")
+    return groups
 
 
 def _link(nodes: pd.DataFrame, indicator_prefix: str) -> Trees:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.codegen import with_many_columns
 from millwright.operators.skew import join_lookup
-from millwright.operators.split import with_position
+from millwright.operators.split import Ranking
 from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store
 from millwright.spec import FeatureSpec, require_features
@@ -52,7 +52,8 @@ def category_slots(rows: DataFrame, columns: Sequence[str], is_train: Column) ->
         )
         .withColumn("unseen", F.col("train_rows") == 0)
     )
-    return with_position(counts, ["unseen", "place", "category"]).select(
+    numbered = Ranking(counts, ["unseen", "place", "category"]).numbered()
+    return numbered.select(
         F.get(F.lit(list(columns)), "place").alias("column_name"),
         "category",
         F.expr("IF(unseen, NULL, position - 1)").alias("slot"),

@@ -58,6 +58,11 @@ class Series:
         """The columns that identify a block."""
         return [*self.keys, BLOCK]
 
+    @property
+    def block_window(self) -> WindowSpec:
+        """The ordered window over one block."""
+        return self._window(self.block_keys, self.order)
+
     @property
     def split_rows(self) -> DataFrame:
         """The rows of the groups that have more than one block."""
@@ -81,7 +86,7 @@ class Series:
 
     def scan(self, scans: Mapping[str, Scan]) -> Series:
         """Add or replace a column for each scan, as if every group were one window."""
-        in_block = self._window(self.block_keys, self.order)
+        in_block = self.block_window
         rows = self.rows.withColumns({name: scan.within(in_block) for name, scan in scans.items()})
         if not self.is_split:
             return replace(self, rows=rows)
@@ -112,7 +117,7 @@ class Series:
         With ``counting``, only rows that meet it count towards the depth, and the columns must
         ignore all other earlier rows.
         """
-        added = dict(columns(self._window(self.block_keys, self.order)))
+        added = dict(columns(self.block_window))
         if not self.is_split:
             return self.with_columns(added)
         copies = materialize(self._copies(depth, F.lit(True) if counting is None else counting))

@@ -9,8 +9,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from millwright.operators import scans
 from millwright.operators.series import BLOCK, Series
 from millwright.operators.skew import as_json, json_literal, sort_key
 from millwright.spec import FeatureSpec
@@ -29,41 +29,40 @@ def split_order(spec: FeatureSpec, by: str) -> tuple[str, ...]:
     return (spec.time, spec.key, *spec.ids) if by == "time" else (spec.key, *spec.order)
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number all rows from 1 in the given order, without sorting them in one task."""
-    numbered = Series.of(rows, [], order).scan({name: scans.position()})
-    return numbered.rows.select(*rows.columns, name)
-
-
 class Ranking:
-    """Tells the first so many rows of a table from the rest with a plain filter.
+    """All rows in one order, without sorting them in one task.
 
-    Only the order columns are read, and only the block that holds the boundary is sorted, so a
-    wide table is divided at an exact position without being shuffled.
+    The order is cut into a bounded number of blocks, and counting those tells where each starts.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
-        self._key = sort_key(order)
-        series = Series.of(rows.select(*order), [], order)
-        self._keys = series.rows.select(BLOCK, self._key.alias("key"))
-        sizes = sorted(self._keys.groupBy(BLOCK).count().collect())
-        self._blocks = [block for block, _ in sizes]
-        self._starts = [0, *accumulate(size for _, size in sizes)]
+        series = Series.of(rows, [], order)
+        sizes = dict(series.rows.groupBy(BLOCK).count().collect())
+        self._starts = [0, *accumulate(sizes.get(n, 0) for n in range(series.last_block + 1))]
+        self._rows, self._key = series.rows, sort_key(order)
+        self._place = F.row_number().over(series.block_window)
         self.total: int = self._starts[-1]
 
+    def numbered(self, name: str = "position") -> DataFrame:
+        """The rows with their position, from 1."""
+        starts = json_literal(str(self._starts), ArrayType(LongType()))
+        return self._rows.withColumn(name, F.get(starts, BLOCK) + self._place).drop(BLOCK)
+
     def first(self, count: int) -> Column:
-        """A condition that holds for exactly the first ``count`` rows."""
+        """A condition that holds for exactly the first ``count`` rows.
+
+        Only the block with the boundary is sorted, so a wide table is divided without a shuffle.
+        """
         if count <= 0 or count >= self.total:
             return F.lit(count > 0)
-        index = bisect_left(self._starts, count) - 1
-        (boundary,) = (
-            self._keys.where(F.col(BLOCK) == self._blocks[index])
-            .withColumn("place", F.row_number().over(Window.partitionBy(BLOCK).orderBy("key")))
-            .where(F.col("place") == count - self._starts[index])
-            .select(as_json("key"))
-            .collect()[0]
+        block = bisect_left(self._starts, count) - 1
+        boundary = (
+            self._rows.where(F.col(BLOCK) == block)
+            .select(self._key.alias("key"), self._place.alias("place"))
+            .where(F.col("place") == count - self._starts[block])
         )
-        return self._key <= json_literal(boundary, self._keys.schema["key"].dataType)
+        [(text,)] = boundary.select(as_json("key")).collect()
+        return self._key <= json_literal(text, boundary.schema["key"].dataType)
 
     def first_share(self, share: Fraction) -> Column:
         """A condition that holds for the first ``floor(share * total)`` rows."""
@@ -91,8 +90,9 @@ def numbered_holdout(
     rows: DataFrame, spec: FeatureSpec, by: str, share: Fraction = TRAIN_SHARE
 ) -> DataFrame:
     """Like ``holdout``, but also add each row's ``position``."""
-    is_train = F.col("position") <= int(share * rows.count())
-    return with_position(rows, split_order(spec, by)).withColumn("split", _split_name(is_train))
+    ranking = Ranking(rows, split_order(spec, by))
+    is_train = F.col("position") <= int(share * ranking.total)
+    return ranking.numbered().withColumn("split", _split_name(is_train))
 
 
 def split_summary(divided: DataFrame, spec: FeatureSpec) -> DataFrame:

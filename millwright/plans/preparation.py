@@ -16,7 +16,7 @@ from millwright.spec import STANDARD
 
 def _sorted_readings(spark: SparkSession, data_folder: str, by: str) -> DataFrame:
     readings = inputs.readings(spark, data_folder).select(*STANDARD.row_keys)
-    return split.with_position(readings, split.split_order(STANDARD, by))
+    return split.Ranking(readings, split.split_order(STANDARD, by)).numbered()
 
 
 def sort_by_machine(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -17,6 +17,13 @@ ROLLING_STATISTICS = ("mean", "std", "min", "max")
 
 ARRIVAL = "received_at"
 
+# Columns that the jobs add to feature rows. A feature of the same name would be overwritten.
+_RESERVED = frozenset(
+    """backward_filled cause context date errors features fields forward_filled late mean_filled
+    part payload period position prediction probability shelf size split stale tail width write
+    """.split()
+)
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -63,6 +70,8 @@ class FeatureSpec:
         lowered = [name.lower() for name in names]
         if repeated := sorted({name for name in lowered if lowered.count(name) > 1}):
             raise ValueError(f"columns with more than one role: {', '.join(repeated)}")
+        if reserved := sorted(_RESERVED.intersection(lowered)):
+            raise ValueError(f"columns with a reserved name: {', '.join(reserved)}")
 
     @property
     def row_keys(self) -> tuple[str, ...]:

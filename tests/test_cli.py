@@ -51,13 +51,15 @@ def test_train_on_a_table_with_text_times_numbered_machines_and_no_ids(spark, tm
 
 def test_the_table_commands_publish_what_their_jobs_define(spark, awkward_folder, tmp_path, capsys):
     readings = table_path(awkward_folder, "sensor_readings")
-    models, scores, features, state = (str(tmp_path / name) for name in "msft")
+    models, scores, live, features, state = (str(tmp_path / name) for name in "abcde")
     main(["import-forest", table_path(awkward_folder, "forest_nodes"), models])
     main(["backfill", models, readings, scores])
+    main(["serve-readings", models, readings, live])
     main(["features", readings, features])
     main(["follow", readings, state, "--job", "machine-state"])
     for folder, table, name in (
         (scores, "predictions", "score_reading_history"),
+        (live, "predictions", "stream_score_with_history"),
         (features, "features", "training_features"),
         (state, "machines", "stream_machine_state"),
     ):

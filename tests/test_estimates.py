@@ -174,9 +174,11 @@ def test_few_distinct_points_are_each_a_regime(spark, points):
     assert sorted(row.centre for row in fitted.assign(rows).collect()) == sorted(points * 3)
 
 
-def test_approximate_percentiles_have_nearly_the_right_rank(spark, medium_folder):
-    got = to_pandas(exploration.approx_signal_quantiles(spark, medium_folder))
-    readings = read_pandas(medium_folder, "sensor_readings")
+@pytest.mark.parametrize("fixture", ["medium_folder", "awkward_folder"])
+def test_approximate_percentiles_have_nearly_the_right_rank(spark, request, fixture):
+    data_folder = request.getfixturevalue(fixture)
+    got = to_pandas(exploration.approx_signal_quantiles(spark, data_folder))
+    readings = read_pandas(data_folder, "sensor_readings")
     groups = readings.melt("machine_id", SIGNALS).dropna().groupby(["machine_id", "variable"]).value
     assert len(got) == groups.ngroups
     for machine, signal, count, *band in got.itertuples(index=False):

@@ -132,7 +132,14 @@ def test_roles_follow_from_column_types(spark):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"signals": ()}, {"window": 1}, {"lags": (0,)}, {"texts": ("a b",)}, {"flags": ("Month",)}],
+    [
+        {"signals": ()},
+        {"window": 1},
+        {"lags": (0,)},
+        {"texts": ("a b",)},
+        {"texts": ("split",)},
+        {"flags": ("Month",)},
+    ],
 )
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises(ValueError):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.jobs import feature_refresh, feature_table, ingest, labels, scoring
+from millwright.models import node_forest, risk
 from millwright.operators.features import training_features
 from millwright.plans import inputs
 from millwright.sources.store import Store
@@ -124,6 +125,16 @@ def test_a_refresh_resumes_and_skips_what_is_applied(spark, awkward_folder, tmp_
         feature_refresh.refresh_features(store, "next", march, FeatureSpec(window=5))
 
 
+def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(node_forest, "MAX_NODES", 40)
+    forest = inputs.saved_forest(spark, awkward_folder)
+    requests = inputs.typed_requests(spark, awkward_folder)
+    with pytest.raises(ValueError, match="cannot be loaded at once"):
+        risk.explain_alerts(forest, requests)
+    expected = defined("stream_score_requests", awkward_folder)
+    assert_same_rows(risk.score_points(forest, requests), expected)
+
+
 def test_scoring_again_replaces_the_output(spark, awkward_folder, tmp_path):
     forest = inputs.saved_forest(spark, awkward_folder)
     for _ in range(2):

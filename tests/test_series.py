@@ -119,6 +119,7 @@ def test_ranking_cuts_at_an_exact_position(spark, as_if_huge):
     rows = spark.createDataFrame(random_rows(400), SCHEMA)
     ranking = Ranking(rows, ["machine", "time", "id"])
     ids = in_series_order(to_pandas(rows)).id.tolist()
+    assert dict(ranking.numbered().select("position", "id").collect()) == dict(enumerate(ids, 1))
     for count in (0, 1, 137, 399, 400):
         assert set(to_pandas(rows.where(ranking.first(count))).id) == set(ids[:count])
 

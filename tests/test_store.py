@@ -80,6 +80,17 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not written.exists()
 
 
+def test_a_local_session_may_leave_the_shared_folder_unset():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: chosen[-1] if chosen else None,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(session)] == [shared_folder(session)] == chosen
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,11 +1,13 @@
 """Training jobs learn, do not leak, and never leave a model folder worse than they found it."""
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.jobs import forecasting, promotion, scoring, selection
-from millwright.jobs.training import train_model
+from millwright.jobs.training import train_from_csv_lines, train_model
 from millwright.models.forest import ForestSettings
 from millwright.models.node_forest import NodeForest
 from millwright.models.registry import ModelUnavailableError, load_model, save_model
@@ -147,6 +149,25 @@ def test_training_with_extra_columns(spark, medium_folder, tmp_path):
     assert "spindle_rpm" in roles["numeric"] and "sensor_3" not in roles["numeric"]
 
 
+def test_null_and_unseen_categories_are_scored(spark, awkward_folder, as_if_huge, tmp_path):
+    readings, spec = inputs.extended_readings(spark, awkward_folder)
+    narrow = replace(SMALL_FOREST, max_indicators=3)
+    store = train_model(readings, str(tmp_path), spec, narrow, split_by="machine")
+    predictions = to_pandas(store.read("predictions"))
+    test = store.read("splits").where("split = 'test'").first()
+    assert test.unseen_machines > 0 and test.row_count == predictions.probability_failure.count()
+    assert auc(predictions) > 0.8
+
+
+def test_training_quarantines_bad_lines(spark, awkward_folder, tmp_path):
+    lines = inputs.csv_lines(spark, awkward_folder)
+    store = train_from_csv_lines(lines, str(tmp_path), settings=SMALL_FOREST)
+    judged = defined("ingest_csv_readings", awkward_folder)
+    rejected = judged.select(["file_id", "line_no", "reject_reason"]).drop_null()
+    assert_same_rows(store.read("quarantine").drop("line_text"), rejected)
+    assert store.read("metrics").first().rows_read == judged.num_rows - rejected.num_rows
+
+
 def test_walk_forward_folds_follow_the_time_order(spark, small_folder):
     rows = defined("features_by_time", small_folder).to_pandas().sort_values("position")
     edges = [len(rows) * k // 5 for k in range(6)]
@@ -212,6 +233,14 @@ def test_predicted_life_goes_with_the_real_one(spark, medium_folder):
     assert ranks.corr().iloc[0, 1] > 0.3
 
 
+def test_the_saved_life_estimator_repeats_its_predictions(spark, awkward_folder, tmp_path):
+    readings = inputs.readings(spark, awkward_folder)
+    store = forecasting.train_life_estimator(readings, str(tmp_path), settings=SMALL_FOREST)
+    predictions = store.read("predictions").select("reading_id", "predicted_readings")
+    rows = training_features(readings, STANDARD).join(predictions, "reading_id", "left_semi")
+    assert_same_rows(load_model(spark, str(tmp_path)).score(rows, ["reading_id"]), predictions)
+
+
 @pytest.mark.parametrize("flipped", [False, True])
 def test_a_candidate_serves_only_if_it_is_better(spark, awkward_folder, tmp_path, flipped):
     readings, folder = inputs.readings(spark, awkward_folder), str(tmp_path)
