@@ -153,6 +153,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, one per key, whose key a much larger table does not hold yet.
+
+    A plain anti-join would shuffle the large table. Filtering it by the new keys only scans it.
+    """
+    seen = join_lookup(stored.select(*keys), rows.select(*keys), keys, "left_semi")
+    return rows.join(seen, list(keys), "left_anti")
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The table's size in memory, from its rows' printed length and Spark's per-field overhead."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(table.columns) + 1)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.functions.clock import MINUTE, epoch_micros, period_number, shifted
 from millwright.functions.values import all_known, is_alert
 from millwright.operators.scans import before_here, up_to_here
+from millwright.operators.skew import not_stored
 from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, partition_values
 from millwright.streaming.sink import Sink
@@ -26,7 +27,7 @@ def start_risk_alerts(score_log: DataFrame, sink: Sink, quiet: int = 30 * MINUTE
         fresh = batch.distinct()
         if "counted" in draft:
             counted = draft.read("counted", partition_values(batch, "date"))
-            fresh = fresh.join(counted, "score_id", "left_anti")
+            fresh = not_stored(fresh, counted, ["score_id"])
         fresh = materialize(fresh)
         draft.append("counted", fresh.select("score_id", "date"), partition_by="date")
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright.functions.clock import DAY, HOUR, shifted
 from millwright.functions.values import is_labelled, known_values, present
-from millwright.operators.skew import join_lookup
+from millwright.operators.skew import join_lookup, not_stored
 from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, partition_values
 from millwright.spec import ARRIVAL, STANDARD
@@ -72,7 +72,7 @@ def _new_pairs(readings: DataFrame, reports: DataFrame, in_time: Column, draft:
     unpaired = reports.distinct().withColumn("date", F.to_date("reported_at"))
     if "examples" in draft:
         paired = draft.read("examples", partition_values(unpaired, "date"))
-        unpaired = unpaired.join(paired, "report_id", "left_anti")
+        unpaired = not_stored(unpaired, paired, ["report_id"])
     unpaired = materialize(unpaired)
     named = unpaired.select("reading_id").distinct()
     meant = materialize(join_lookup(readings, named, ["reading_id"], "left_semi"))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright.functions.clock import HOUR, epoch_micros, from_epoch_micros, period_number
 from millwright.functions.values import is_labelled, known_values, present
+from millwright.operators.skew import not_stored
 from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store, partition_values
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
@@ -37,7 +38,7 @@ def start_ingest(readings: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD)
         )
         if "readings" in draft:
             stored = draft.read("readings", partition_values(arrived, "date"))
-            first = first.join(stored, [*key, "date"], "left_anti")
+            first = not_stored(first, stored, key)
         draft.append("readings", first, partition_by="date")
         draft.append("quarantine", batch.where(~present(spec.key, spec.time)))
 
