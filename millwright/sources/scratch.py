@@ -25,13 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the enclosing ``scratch_scope`` or Spark ends."""
-    parent = shared_folder(spark)
-    folder = Files(spark, parent).make_temporary_folder(parent, f"millwright-{purpose}")
+    folder = _new_folder(spark, purpose)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.location
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    return Files(spark, parent).make_temporary_folder(parent, f"millwright-{purpose}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
@@ -53,12 +57,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage like a checkpoint, but later passes read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that is removed as soon as the block ends."""
+    folder = _new_folder(rows.sparkSession, "table")
+    try:
+        yield _through_parquet(rows, folder.location)
+    finally:
+        folder.remove()
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     # Building dictionaries of measured values takes a third of the write and seldom pays here.
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     rows.write.options(**{f"parquet.enable.dictionary#{c}": False for c in doubles}).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
