@@ -1,4 +1,4 @@
-"""Column helpers that the text operators share."""
+"""Column and DataFrame helpers that the text operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -102,9 +102,13 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.struct(F.coalesce(number, F.lit(_LAST_ID)).alias("id"), digest.alias("digest"))
 
 
-def uniform(*columns: Column | str) -> Column:
-    """A number in [0, 1) that looks random but depends only on the values of ``columns``."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+def join_skewed(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by ``key`` such that Spark may split a hot key's rows.
+
+    Adaptive execution does that only if both sides come straight from a shuffle, so the fact that
+    the aggregate is partitioned by the key already is hidden from the planner.
+    """
+    return rows.join(summary.withColumn(key, once(F.col(key))), key, how)
 
 
 def bytes_without(text: Column | str, spans: Column | str) -> Column:

@@ -3,16 +3,36 @@
 Each takes ``(spark, data_folder)``, applies one operator to a whole table and returns a DataFrame.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.llm.additive import score_texts
 from millwright.llm.columns import bytes_without
 from millwright.llm.decontamination import Benchmark, find_contamination
+from millwright.llm.language import LanguageModel
+from millwright.llm.minhash import Similarity
+from millwright.llm.near_duplicates import cluster_near_duplicates
+from millwright.llm.pieces import Vocabulary
+from millwright.llm.ppm import PpmModel
 from millwright.llm.quality import judge_quality
 from millwright.llm.repeats import find_repeats
+from millwright.llm.segmentation import sample_segmentations
+from millwright.llm.toxicity import ToxicityModel
+from millwright.llm.unigram import UnigramModel
 from millwright.sources.tables import read_table
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a row in one of some folds; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def sampled_segmentations(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Three distinct random SentencePiece encodings of each document, with inclusion scores."""
+    docs = read_table(spark, data_folder, "documents")
+    return sample_segmentations(docs, Vocabulary.load()).select("doc_id", "segmentations")
+
+
 def repeated_passages(spark: SparkSession, data_folder: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
     marked = find_repeats(read_table(spark, data_folder, "documents"), min_length=100)
@@ -26,6 +46,14 @@ def repeated_passages(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, data_folder, "documents"), _in_fold(0, 5)
+    model = ToxicityModel.fit(docs, read_table(spark, data_folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's word statistics, its compression band and whether it is kept."""
     return judge_quality(read_table(spark, data_folder, "documents")).select(
@@ -45,3 +73,39 @@ def benchmark_overlap(spark: SparkSession, data_folder: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def predicted_languages(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's language, learnt without a held-out quarter."""
+    docs, held_out = read_table(spark, data_folder, "documents"), _in_fold(2, 4)
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_phrases", "bits_per_byte"
+    )
+
+
+def text_probabilities(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's log10 probability under a word unigram model and under PPM.
+
+    Both learn from all documents but a held-out seventh.
+    """
+    docs = read_table(spark, data_folder, "documents")
+    docs = docs.select("doc_id", _in_fold(2, 7).alias("held_out"), "text")
+    training = docs.where(~F.col("held_out"))
+    words = UnigramModel.fit(training)
+    return score_texts(docs, {"words": words, "bytes": PpmModel.fit(training)}).select(
+        "doc_id",
+        "held_out",
+        F.col("words.n_keys").alias("n_tokens"),
+        F.col("words.n_known").alias("n_known"),
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_prob").alias("base_score"),
+        F.col("bytes.log10_prob").alias("score"),
+        (-F.col("bytes.log10_prob") / F.log10(F.lit(2)) / F.col("bytes.n_keys")).alias("bits_per_byte"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's class of near copies at a similarity of 0.85, and whether it is the one kept."""
+    docs = read_table(spark, data_folder, "documents")
+    return cluster_near_duplicates(docs, Similarity(threshold=0.85, shingle_words=5))
