@@ -3,7 +3,8 @@
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _literally(path: str) -> str:
@@ -11,6 +12,11 @@ def _literally(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _decoded(uri_path: Column) -> Column:
+    """A part of a URI without its percent escapes; a plus sign is itself."""
+    return F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+
+
 class Files:
     """The file system that holds ``location``: HDFS, an object store or a local disk."""
 
@@ -39,6 +45,14 @@ class Files:
         found = self._system.globStatus(self._path(f"{_literally(folder)}/[0-9]*"))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def scanned_path_below(self, folder: str) -> Column:
+        """In a scan of ``folder``, the path of each row's file relative to it."""
+        if self.is_file(folder):
+            return _decoded(F.col("_metadata.file_name"))
+        root = self._system.makeQualified(self._path(folder)).toUri().getPath().rstrip("/")
+        path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+        return F.substr(_decoded(path), F.lit(len(root) + 2))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
