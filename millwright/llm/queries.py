@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millwright.llm.additive import score_texts
 from millwright.llm.columns import bytes_without
 from millwright.llm.decontamination import Benchmark, find_contamination
+from millwright.llm.extraction import extract_main_text
 from millwright.llm.language import LanguageModel
 from millwright.llm.minhash import Similarity
 from millwright.llm.near_duplicates import cluster_near_duplicates
@@ -109,3 +110,10 @@ def near_duplicate_classes(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's class of near copies at a similarity of 0.85, and whether it is the one kept."""
     docs = read_table(spark, data_folder, "documents")
     return cluster_near_duplicates(docs, Similarity(threshold=0.85, shingle_words=5))
+
+
+def main_texts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The article of each web page, and how many of the page's lines its neighbour shares."""
+    extracted = extract_main_text(read_table(spark, data_folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared")

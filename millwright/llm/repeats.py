@@ -21,6 +21,7 @@ from millwright.llm.bwt import common_prefixes, suffix_array
 from millwright.llm.columns import (
     SPANS,
     list_array,
+    once,
     per_group,
     row_key,
     struct_array,
@@ -94,7 +95,7 @@ def remove_repeats(
     """
     spans = unused_name(docs, "_repeats")
     marked = find_repeats(docs, min_length, id_column, text, spans)
-    return marked.withColumn(text, text_without(text, spans)).drop(spans)
+    return marked.withColumn(text, once(text_without(text, spans))).drop(spans)
 
 
 def _judge(length: int, pieces: pa.Table) -> pa.Table:
