@@ -35,7 +35,7 @@ class CountModel(Protocol):
     keys_of: KeysOf
 
     def weigh(self, rows: DataFrame) -> DataFrame:
-        """Add the ``log10_prob`` of each row's ``key``, and whether it is ``known`` from training."""
+        """Add the ``log10_prob`` of each row's ``key``, and whether training made it ``known``."""
 
 
 def count_keys(docs: DataFrame, text: str, keys_of: KeysOf) -> DataFrame:
@@ -67,7 +67,10 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def score_texts(
-    docs: DataFrame, models: Mapping[str, CountModel], text: str = "text", max_broadcast: int = 2**20
+    docs: DataFrame,
+    models: Mapping[str, CountModel],
+    text: str = "text",
+    max_broadcast: int = 2**20,
 ) -> DataFrame:
     """Replace ``text`` by one struct per model: ``n_keys``, ``n_known`` and ``log10_prob``.
 
@@ -92,7 +95,9 @@ def score_texts(
     for name, model in models.items():
         own = F.col(name)
         rare = model.weigh(summed.select(row, F.explode(own["rare"]).alias("key")))
-        totals = F.struct(F.count_if("known").alias("n_known"), F.sum("log10_prob").alias("log10_prob"))
+        totals = F.struct(
+            F.count_if("known").alias("n_known"), F.sum("log10_prob").alias("log10_prob")
+        )
         scored = scored.join(rare.groupBy(row).agg(totals.alias(rest)), row, "left")
         whole = [
             (own[field] + F.coalesce(F.col(rest)[field], F.lit(0))).alias(field)

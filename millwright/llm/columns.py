@@ -93,7 +93,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def row_key(id_column: str, *content: str) -> Column:
-    """A key that is never null, sorts by the integer id (nulls last) and is equal for repeated rows.
+    """A non-null key that sorts by the integer id, nulls last, and is equal for repeated rows.
 
     Rows that share an id but differ in ``content`` get different keys.
     """

@@ -5,8 +5,8 @@ subsequence pairs up are the template and are deleted. That needs no knowledge o
 cannot see an advert that changes from page to page, and it takes a paragraph that two articles
 share for template. Where the markup declares what a line is, that settles both cases.
 
-Only line hashes are sorted, paired and aligned. Pages are numbered by a range sort, so a host with a
-third of the web is spread over tasks like any other.
+Only line hashes are sorted, paired and aligned. Pages are numbered by a range sort, so a host with
+a third of the web is spread over tasks like any other.
 """
 
 import zlib
@@ -84,7 +84,8 @@ def _outline_key(host: Column, hashes: Column) -> Column:
 
 def _shared_lines(outlines: DataFrame) -> DataFrame:
     """For each distinct outline that has a neighbour, its key and which of its lines are shared."""
-    with materialized(outlines.groupBy("host", "hashes").agg(F.min("path").alias("path"))) as distinct:
+    first_paths = outlines.groupBy("host", "hashes").agg(F.min("path").alias("path"))
+    with materialized(first_paths) as distinct:
         ordered = numbered(distinct, ["host", "path", "hashes"], "place")
 
     def neighbours(name: str, step: int) -> DataFrame:
@@ -129,8 +130,8 @@ def _pages(use_markup: bool, pages: Texts) -> pa.Array:
 
 def _difference(outlines: Texts, paths: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
     """For each outline, which lines its nearer neighbour shares."""
-    flags = []
-    for row, (path, *neighbours) in enumerate(zip(*(c.to_pylist() for c in (paths, before, after)))):
+    flags, pages = [], zip(paths.to_pylist(), before.to_pylist(), after.to_pylist())
+    for row, (path, *neighbours) in enumerate(pages):
         lines, choices = np.frombuffer(outlines[row], "<u4").tolist(), []
         for other in neighbours:
             if other and other["path"] != path:
@@ -143,7 +144,7 @@ def _difference(outlines: Texts, paths: pa.Array, before: pa.Array, after: pa.Ar
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
-    """The positions in ``own`` of a longest common subsequence, in linear space (Hirschberg, 1975)."""
+    """The positions in ``own`` of a longest common subsequence, by Hirschberg's method."""
     common = set(own) & set(other)
     positions = [at for at, item in enumerate(own) if item in common]
     own, other = [own[at] for at in positions], [item for item in other if item in common]

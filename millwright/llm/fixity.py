@@ -60,15 +60,15 @@ class MerkleTrees:
 
 
 def mismatching_ranges(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
-    """The ``archive`` and ``offset`` of the smallest ranges that differ, found from the roots down."""
-    suspects = parent_bits = None
+    """The ``archive`` and ``offset`` of the smallest ranges that differ, from the roots down."""
+    place, suspects, parent_bits = ["archive", "offset"], None, None
     for bits in reversed(_RANGE_BITS):
-        sides = [trees.level(bits) for trees in (original, replica)]
+        expected, found = original.level(bits), replica.level(bits)
         if suspects is not None:
-            sides = [_inside(side, suspects, parent_bits) for side in sides]
-        paired = sides[0].join(sides[1].withColumnRenamed("digest", "found"), ["archive", "offset"], "full")
-        suspects, parent_bits = paired.where("NOT digest <=> found").select("archive", "offset"), bits
-        suspects = materialize(suspects)
+            expected, found = (_inside(side, suspects, parent_bits) for side in (expected, found))
+        paired = expected.join(found.withColumnRenamed("digest", "found"), place, "full")
+        suspects = materialize(paired.where("NOT digest <=> found").select(place))
+        parent_bits = bits
     return suspects
 
 
@@ -88,19 +88,22 @@ def audit(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     def examined(trees: MerkleTrees) -> DataFrame:
         records = _inside(trees.records, suspects, _RANGE_BITS[0])
         named = records.withColumn("name", F.coalesce("record_id", F.col("offset").cast("string")))
-        return named.withColumn("turn", F.row_number().over(Window.partitionBy("archive", "name").orderBy(*facts)))
+        namesakes = Window.partitionBy("archive", "name").orderBy(*facts)
+        return named.withColumn("turn", F.row_number().over(namesakes))
 
-    found = examined(replica).withColumnsRenamed({c: f"found_{c}" for c in [*facts, "record_id", "target_uri"]})
+    headers = ["record_id", "target_uri"]
+    found = examined(replica).withColumnsRenamed({c: f"found_{c}" for c in facts + headers})
+    paired = examined(original).join(found, ["archive", "name", "turn"], "full")
     status = F.expr(
         """CASE WHEN found_offset IS NULL THEN 'missing'
                 WHEN `offset` IS NULL THEN 'unexpected'
                 WHEN NOT (digest <=> found_digest AND length <=> found_length) THEN 'altered'
                 WHEN `offset` != found_offset THEN 'moved' END"""
     )
-    damaged = examined(original).join(found, ["archive", "name", "turn"], "full").select(
+    damaged = paired.select(
         "archive",
         status.alias("status"),
-        *(F.coalesce(c, f"found_{c}").alias(c) for c in ("record_id", "target_uri")),
+        *(F.coalesce(c, f"found_{c}").alias(c) for c in headers),
         *facts,
         *(f"found_{c}" for c in facts),
     )
@@ -116,4 +119,5 @@ def _range_start(bits: int) -> Column:
 def _inside(children: DataFrame, parents: DataFrame, bits: int) -> DataFrame:
     """The nodes or records that start in one of some ranges of ``2**bits`` bytes."""
     placed = children.withColumn("parent", _range_start(bits))
-    return placed.join(parents.toDF("archive", "parent"), ["archive", "parent"], "semi").drop("parent")
+    keys = ["archive", "parent"]
+    return placed.join(parents.toDF(*keys), keys, "semi").drop("parent")

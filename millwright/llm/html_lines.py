@@ -8,20 +8,22 @@ from typing import NamedTuple
 
 # HTML elements by kind.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = set("audio canvas iframe noscript object script style svg template title video".split())
+_INVISIBLE = set(
+    "audio canvas iframe noscript object script style svg template title video".split()
+)
 _FURNITURE = set("aside button dialog footer form header menu nav search select textarea".split())
 _PROSE = set("article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _LAYOUT = set("address body br center details div dl figure hr main ol section table tr ul".split())
 _BLOCKS = _FURNITURE | _PROSE | _LAYOUT
 # Elements whose end tag is optional, by the start tags that end them.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDS = {tag: kin for kin in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in kin}
 
 # Words in a class, id or role that declare a part of the page.
 _FURNITURE_WORD = re.compile(
     "ads?|adv|advert.*|alert|aside|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    "|cookies?|copyright|dialog|disqus|foot|footer|gdpr|header|masthead|menu|menubar|modal|nav|navbar"
-    "|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply|search|share"
-    "|sharing|side|sidebar|signup|social|sponsor.*|subscribe|toolbar|topbar|widgets?"
+    "|cookies?|copyright|dialog|disqus|foot|footer|gdpr|header|masthead|menu|menubar|modal|nav"
+    "|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply"
+    "|search|share|sharing|side|sidebar|signup|social|sponsor.*|subscribe|toolbar|topbar|widgets?"
 )
 _CONTENT_WORD = re.compile("article|content|entry|main|post|story")
 # Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
@@ -32,7 +34,7 @@ _MOSTLY_LINKS = 0.7
 
 
 class Role(IntEnum):
-    """What markup says a line is: part of the site around the article, nothing, or article prose."""
+    """What markup says a line is: part of the surrounding site, nothing, or article prose."""
 
     FURNITURE = 0
     UNDECLARED = 1

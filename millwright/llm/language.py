@@ -81,7 +81,8 @@ class LanguageModel:
         fields = "lang_pred string, score double, n_phrases bigint, bits_per_byte double"
         has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
         decide = partial(_decide, shipped)
-        return with_fields(docs, per_text(decide, fields, text, has_letter, batch_bytes=_BATCH_BYTES))
+        verdict = per_text(decide, fields, text, has_letter, batch_bytes=_BATCH_BYTES)
+        return with_fields(docs, verdict)
 
 
 def _pick(rates: dict[str, float], texts: Texts, langs: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -216,8 +217,9 @@ def _decide(shipped: Broadcast, texts: Texts, has_letter: pa.Array) -> pa.Array:
     # The estimate's error grows with the root of the length, so that is the softmax's temperature.
     score = 1 / np.exp2((bits[best, rows] - bits) / np.sqrt(lengths)).sum(axis=0)
     blank = ~has_letter.to_numpy(zero_copy_only=False)
+    names = automata["lang"].combine_chunks().take(pa.array(best, mask=blank))
     return struct_array(
-        lang_pred=automata["lang"].combine_chunks().take(pa.array(best, mask=blank)).fill_null(UNDETERMINED),
+        lang_pred=names.fill_null(UNDETERMINED),
         score=np.where(blank, 0.0, score),
         n_phrases=pa.array(phrases[best, rows], mask=blank),
         bits_per_byte=pa.array(bits[best, rows] / lengths, mask=blank),

@@ -34,7 +34,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.min_collisions < 1:
-            raise ValueError("the threshold must be in (0, 1], and a low one needs more coordinates")
+            raise ValueError("the threshold must be in (0, 1]; a low one needs more coordinates")
 
     @property
     def min_collisions(self) -> int:
@@ -55,7 +55,8 @@ class Similarity:
         bounds = np.searchsorted(firsts, words.bounds)
         short = (words.counts > 0) & (words.counts < self.shingle_words)
         counts = words.counts[short]
-        placed = words.hashes[ranges(words.bounds[:-1][short], counts)] + ranges(0, counts).view("u8")
+        placed = words.hashes[ranges(words.bounds[:-1][short], counts)]
+        placed += ranges(0, counts).view(np.uint64)
         hashes = np.insert(hashes, bounds[:-1][short], sums(mix(placed), bounds_of(counts)))
         hashes, bounds = hashes.view(np.int64), bounds + bounds_of(short)
         for first, stop in pairwise(bounds.tolist()):
@@ -70,8 +71,8 @@ class Similarity:
         filled = np.flatnonzero(np.diff(bounds))
         signatures = np.zeros((len(texts), self.coordinates), np.uint64)
         multipliers = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64) * GOLDEN) | 1
-        for coordinate, multiplier in enumerate(multipliers):
-            signatures[filled, coordinate] = np.minimum.reduceat(hashes * multiplier, bounds[filled])
+        for coordinate, factor in enumerate(multipliers):
+            signatures[filled, coordinate] = np.minimum.reduceat(hashes * factor, bounds[filled])
         high, low = (sums(values, bounds).view(np.int64) for values in (hashes, mix(hashes)))
         return struct_array(
             size=np.diff(bounds).astype(np.int64),
@@ -119,7 +120,8 @@ def link_tile(min_collisions: int, ratio: tuple[int, int], tile: pa.Table) -> pa
     _, posted.values, lengths = np.unique(tokens, return_inverse=True, return_counts=True)
     lists = _Ragged(posters[np.argsort(posted.values)], bounds_of(lengths))
 
-    roots, waiting, in_probe = before.copy(), np.ones(len(tile), bool), np.zeros(len(distinct), bool)
+    roots, waiting = before.copy(), np.ones(len(tile), bool)
+    in_probe = np.zeros(len(distinct), bool)
     for probe in np.flatnonzero(tile["probe"].to_numpy()):
         waiting[probe] = False
         met = np.bincount(lists.rows(posted.row(probe)), minlength=len(tile)) > 0
@@ -139,4 +141,5 @@ def link_tile(min_collisions: int, ratio: tuple[int, int], tile: pa.Table) -> pa
 
     changed = np.flatnonzero(roots != before)
     changed = changed[np.unique(before[changed], return_index=True)[1]]
-    return pa.table({"hub": np.full(len(changed), hub), "node": before[changed], "root": roots[changed]})
+    hubs = np.full(len(changed), hub)
+    return pa.table({"hub": hubs, "node": before[changed], "root": roots[changed]})

@@ -68,16 +68,14 @@ def drop_near_duplicates(
     key = unused_name(docs, "_key")
     kept = _classes(docs, similarity, id_column, text, tile_nodes).where("kept")
     keyed = docs.withColumn(key, row_key(id_column, text))
-    return keyed.join(kept.select(F.col("key").alias(key)), key, "semi").dropDuplicates([key]).drop(key)
+    return keyed.join(kept.select("key").toDF(key), key, "semi").dropDuplicates([key]).drop(key)
 
 
 def _classes(
     docs: DataFrame, similarity: Similarity, id_column: str, text: str, tile_nodes: int
 ) -> DataFrame:
     """Each row's ``key``, ``id``, ``n_shingles``, ``component_id`` and ``kept``."""
-    texts = docs.select(
-        row_key(id_column, text).alias("key"), F.col(id_column).alias("id"), F.col(text).alias("text")
-    )
+    texts = docs.select(row_key(id_column, text), id_column, text).toDF("key", "id", "text")
     sketched = with_fields(texts, per_text(similarity.sketch, _SKETCH, "text")).drop("text")
     # Row numbers depend on the partitioning, so they are fixed by writing them down.
     with materialized(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches:
@@ -93,7 +91,7 @@ def _classes(
     wanted = texts.join(sets.join(members, "node", "semi").select("key", "node", "size"), "key")
     signature = per_text(similarity.sketch, _SKETCH, "text")["signature"]
     shingles = per_text(similarity.shingles, "array<bigint>", "text")
-    described = wanted.select("node", "size", signature.alias("signature"), shingles.alias("shingles"))
+    described = wanted.select("node", signature.alias("signature"), shingles.alias("shingles"))
     with materialized(described) as contents:
         links = connected_components(_links(members, contents, similarity, tile_nodes))
 
@@ -130,7 +128,8 @@ def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .where(places > 0)
         .join(nodes.select("node", "size", "copies"), "node")
-        .select("node", "size", "company", "copies", F.slice("shared.token", 1, places).alias("tokens"))
+        .withColumn("tokens", F.slice("shared.token", 1, places))
+        .drop("shared")
     )
     postings = prefixes.withColumn("token", F.explode("tokens")).drop("tokens")
     typical = F.max(F.struct("company", "copies", "node"))["node"]
@@ -161,10 +160,10 @@ def _links(
         return materialize(per_group(tiles, ["hub", "block", "turn"], join, schema))
 
     members = join_skewed(members, members.groupBy("hub").agg(blocks.alias("blocks")), "hub")
-    is_hub = F.col("node") == F.col("hub")
+    homes = F.when(F.col("node") == F.col("hub"), every("blocks")).otherwise(F.array(own("blocks")))
     near = link(
-        members.join(contents.drop("size"), "node")
-        .withColumn("block", F.explode(F.when(is_hub, every("blocks")).otherwise(F.array(own("blocks")))))
+        members.join(contents, "node")
+        .withColumn("block", F.explode(homes))
         .withColumns({"turn": F.lit(0), "root": F.col("node"), "probe": F.lit(True)})
     )
 
@@ -177,7 +176,7 @@ def _links(
         return near.drop("hub")
 
     turns = strays.groupBy("hub").agg(blocks.alias("turns"))
-    crowd = join_skewed(crowd, turns, "hub").join(contents.drop("size"), "node")
+    crowd = join_skewed(crowd, turns, "hub").join(contents, "node")
     probes = crowd.where("root != hub").withColumn("block", F.explode(every("blocks")))
     probes = probes.withColumns({"turn": own("turns"), "probe": F.lit(True)})
     listed = crowd.withColumn("turn", F.explode(every("turns")))
@@ -190,7 +189,7 @@ def _linkable(crowd: DataFrame, contents: DataFrame, similarity: Similarity) ->
 
     The bound is exact. It keeps the work linear for many pages that differ in a filled-in template.
     """
-    shingles = contents.join(crowd, "node", "semi").select("node", F.explode("shingles").alias("hash"))
+    shingles = contents.join(crowd, "node", "semi").withColumn("hash", F.explode("shingles"))
     holders = shingles.groupBy("hash").agg(F.min("node").alias("node"), F.count("*").alias("n"))
     private = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("private"))
     shared = F.col("size") - F.coalesce("private", F.lit(0))

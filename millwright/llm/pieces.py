@@ -45,7 +45,8 @@ class Vocabulary:
         """Read a model file with byte fallback; by default the one in ``$TOKENIZER_DIR``.
 
         A unigram model's scores are its weights. A BPE model only ranks its pieces, so they are
-        weighted by Zipf's law. The model's normalisation rules are not applied: encoding is lossless.
+        weighted by Zipf's law. The model's normalisation rules are not applied: encoding is
+        lossless.
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL)
         model = SentencePieceProcessor(model_file=path)
@@ -70,7 +71,11 @@ class Vocabulary:
 
     @classmethod
     def of(
-        cls, surfaces: list[bytes], log_weights: np.ndarray, matchable: list[int], byte_ids: list[int]
+        cls,
+        surfaces: list[bytes],
+        log_weights: np.ndarray,
+        matchable: list[int],
+        byte_ids: list[int],
     ) -> Vocabulary:
         """Index the ``matchable`` ids of a list of pieces."""
         children, ends = {}, {}
@@ -120,7 +125,7 @@ class Lattice:
         self._connect(vocabulary, distinct, alpha)
 
     def _connect(self, vocabulary: Vocabulary, words: Texts, alpha: float) -> None:
-        """Number the nodes by their distance from a word's end, and weigh the edges in that order."""
+        """Number the nodes by their distance from a word's end, and weigh edges in that order."""
         self._end = len(words.data)
         left = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(self._end)
         distances, positions = stable_sort(left)
@@ -161,7 +166,8 @@ class Lattice:
 
         A choice depends on the text's seed and the offset alone, not on the rest of the batch.
         """
-        positions = np.maximum(self._word_bounds[:-1], (self.bounds[:-1] + offsets)[self._word_texts])
+        resumed = self.bounds[:-1] + offsets
+        positions = np.maximum(self._word_bounds[:-1], resumed[self._word_texts])
         words = np.flatnonzero(positions < self._word_bounds[1:])
         positions = positions[words]
         nodes = self._nodes[positions + self._word_shifts[words]]

@@ -5,8 +5,9 @@ bytes costs an escape, estimated as in Moffat's method C, and excludes those byt
 contexts. Below the empty context, all bytes that remain and the end mark are equally likely.
 
 The context trie is never built in one place. Its leaves are a table of counts. All the contexts of
-a byte end in the same few bytes, so they lie in one branch, and a task rebuilds whole branches. Only
-the stem of the shortest contexts is broadcast. The alphabet bounds both, however large the corpus.
+a byte end in the same few bytes, so they lie in one branch, and a task rebuilds whole branches.
+Only the stem of the shortest contexts is broadcast. The alphabet bounds both, however large the
+corpus.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ class PpmModel:
         return partial(_keys, self.order)
 
     def weigh(self, rows: DataFrame) -> DataFrame:
-        """Add the ``log10_prob`` of each row's ``key``, and whether it is ``known`` from training."""
+        """Add the ``log10_prob`` of each row's ``key``, and whether training made it ``known``."""
         levels = min(self.order, _STEM_LEVELS)
         tips = self.counts.groupBy(F.col("key").bitwiseAND(_mask(levels))).sum("count").toArrow()
         stem = _grow([], *(column.to_numpy() for column in tips.columns), levels)
@@ -64,11 +65,12 @@ class PpmModel:
 
         wanted = rows.select("key").distinct().withColumn("count", F.lit(0))
         branch = F.shiftright("key", _BITS).bitwiseAND(_mask(levels))
-        groups = self.counts.count() // _KEYS_PER_GROUP + rows.sparkSession.sparkContext.defaultParallelism
-        grouped = self.counts.unionByName(wanted).withColumn("group", F.pmod(F.xxhash64(branch), F.lit(groups)))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        group = F.pmod(F.xxhash64(branch), F.lit(self.counts.count() // _KEYS_PER_GROUP + tasks))
+        grouped = self.counts.unionByName(wanted).withColumn("group", group)
         code = partial(_code_branches, shipped, self.order)
-        weights = per_group(grouped, ["group"], code, "key bigint, log10_prob double, known boolean")
-        return rows.join(weights, "key")
+        schema = "key bigint, log10_prob double, known boolean"
+        return rows.join(per_group(grouped, ["group"], code, schema), "key")
 
 
 def _mask(symbols: int) -> int:
@@ -90,8 +92,8 @@ def _keys(order: int, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 class _Level:
     """The trie's nodes with contexts of one length.
 
-    ``keys`` and ``counts`` are their edges. For each of ``contexts``, ``nodes`` holds the sum of its
-    counts, the number of its symbols, and those symbols' counts in the next shorter context.
+    ``keys`` and ``counts`` are their edges. For each of ``contexts``, ``nodes`` holds the sum of
+    its counts, the number of its symbols, and those symbols' counts in the next shorter context.
     """
 
     keys: np.ndarray
@@ -114,7 +116,9 @@ def _grow(stem: list[_Level], keys: np.ndarray, counts: np.ndarray, height: int)
     levels = list(stem)
     for length in range(len(stem), height):
         edges, totals = add_up(keys & _mask(length + 1), counts)
-        shorter = _look_up(levels[-1].keys, levels[-1].counts, edges & _mask(length)) if length else totals
+        shorter = np.zeros_like(totals)
+        if levels:
+            shorter = _look_up(levels[-1].keys, levels[-1].counts, edges & _mask(length))
         bounds = run_bounds(edges >> _BITS)
         nodes = np.column_stack([sums(totals, bounds), np.diff(bounds), sums(shorter, bounds)])
         levels.append(_Level(edges, totals, edges[bounds[:-1]] >> _BITS, nodes))

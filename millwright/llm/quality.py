@@ -105,7 +105,7 @@ def _within_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _repeated_lines(lines: Tokens, words: Tokens) -> np.ndarray:
-    counted = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    counted = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     _, firsts = np.unique(_within_text(lines.hashes, lines.owners), return_index=True)
     counted[firsts] = False
     return sums(counted, lines.bounds)

@@ -102,12 +102,12 @@ def text_probabilities(spark: SparkSession, data_folder: str) -> DataFrame:
         F.lit(words.tokens).cast("long").alias("train_tokens"),
         F.col("words.log10_prob").alias("base_score"),
         F.col("bytes.log10_prob").alias("score"),
-        (-F.col("bytes.log10_prob") / F.log10(F.lit(2)) / F.col("bytes.n_keys")).alias("bits_per_byte"),
+        F.expr("-bytes.log10_prob / log10(2) / bytes.n_keys").alias("bits_per_byte"),
     )
 
 
 def near_duplicate_classes(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each document's class of near copies at a similarity of 0.85, and whether it is the one kept."""
+    """Each document's class of near copies at a similarity of 0.85, and whether it is kept."""
     docs = read_table(spark, data_folder, "documents")
     return cluster_near_duplicates(docs, Similarity(threshold=0.85, shingle_words=5))
 

@@ -46,10 +46,10 @@ def find_repeats(
 ) -> DataFrame:
     """Add ``output``: the maximal byte ranges of each text that repeat something earlier.
 
-    A byte is in a range if it is covered by ``min_length`` UTF-8 bytes that also start earlier: in a
-    document with a smaller integer id, or further to the front of the same one. The two may overlap,
-    but neither crosses documents. ``fan_in`` is how many copies of a passage meet in one shard; it
-    changes how the work is divided, never the result.
+    A byte is in a range if it is covered by ``min_length`` UTF-8 bytes that also start earlier: in
+    a document with a smaller integer id, or further to the front of the same one. The two may
+    overlap, but neither crosses documents. ``fan_in`` is how many copies of a passage meet in one
+    shard; it changes how the work is divided, never the result.
 
     A null, empty or shorter text has no ranges. A null id counts as the greatest. Rows equal in id
     and text are one document and get the same ranges; rows that share only the id are different
@@ -58,7 +58,7 @@ def find_repeats(
     if min_length < 1 or fan_in < 4:
         raise ValueError("min_length must be at least 1, and fan_in at least 4")
     key, data = row_key(id_column, text), F.col(text).cast("binary")
-    passages = docs.select(key.alias("key"), F.lit(0).cast("long").alias("start"), data.alias("data"))
+    passages = docs.select(key, F.lit(0).cast("long"), data).toDF("key", "start", "data")
 
     found = []
     for number in count():

@@ -118,7 +118,7 @@ class _Search:
         self._queue(np.empty(0, np.int64), 0.0, math.inf)
 
     def best_prefix(self) -> tuple[np.ndarray, float]:
-        """Take the prefix off the agenda whose continuations hold the best score, and that score."""
+        """Remove the prefix whose continuations hold the best score; return it and that score."""
         negated, _, best = heapq.heappop(self.agenda)
         return self._divide(best, -negated) if isinstance(best, _Detours) else best, -negated
 
@@ -136,7 +136,7 @@ class _Search:
         return gap if gap < -40 else math.log(-math.expm1(-math.exp(min(gap, 40))))
 
     def _divide(self, detours: _Detours, score: float) -> np.ndarray:
-        """Find the turn that the best of some detours takes, and queue the rest with lower scores."""
+        """Find the turn that the best of some detours takes; queue the rest with lower scores."""
         path, costs = detours.path, detours.costs
         cost = costs[detours.low] - math.log1p(-self.random.random() * detours.share)
         turn = costs.searchsorted(min(cost, math.nextafter(costs[detours.high], 0)), "right") - 1
@@ -164,7 +164,9 @@ class _Search:
         return -math.log(-math.log((self.random.getrandbits(52) + 0.5) / 2**52))
 
 
-def _draw(shipped: Broadcast, samples: int, alpha: float, texts: Texts, seeds: pa.Array) -> pa.Array:
+def _draw(
+    shipped: Broadcast, samples: int, alpha: float, texts: Texts, seeds: pa.Array
+) -> pa.Array:
     """Run the searches of a batch in step, so that their random paths are drawn together."""
     vocabulary = Vocabulary(**shipped.value)
     lattice = Lattice(vocabulary, texts, alpha)

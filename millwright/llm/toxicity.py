@@ -75,7 +75,7 @@ class ToxicityModel:
         label: str = "toxic",
         training: ToxicityTraining = ToxicityTraining(),
     ) -> ToxicityModel:
-        """Learn from the documents to whose id ``labels`` gives a 0 or a 1; both classes weigh alike.
+        """Learn from the documents to whose id ``labels`` gives 0 or 1; both classes weigh alike.
 
         Other labels and null ids are ignored. Equal texts count once, and as toxic if any of their
         labels says so. Without toxic examples every text scores 0; with none but those, 1.
@@ -161,7 +161,7 @@ def _examples(
     label: str,
     training: ToxicityTraining,
 ) -> DataFrame:
-    """The distinct ``text`` and ``toxic`` of the sampled labels, which are few enough to broadcast."""
+    """The distinct ``text`` and ``toxic`` of the sampled labels, few enough to broadcast."""
     mark = F.col(label).cast("double")
     known = labels.where(mark.isin(0, 1) & F.col(id_column).isNotNull())
     known = known.select(F.col(id_column).alias("id"), (mark == 1).alias("toxic")).distinct()
@@ -194,14 +194,16 @@ def _log_count_ratios(
     per_task = examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
     totals = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     with materialized(per_task.groupBy("bucket").agg(*totals)) as counts:
-        all_clean, all_toxic = (total or 1 for total in counts.agg(*totals).first())
-        shares = {"clean": all_clean / (all_clean + all_toxic), "toxic": all_toxic / (all_clean + all_toxic)}
+        sizes = {name: total or 1 for name, total in counts.agg(*totals).first().asDict().items()}
+        shares = {name: size / sum(sizes.values()) for name, size in sizes.items()}
         both = F.col("clean") + F.col("toxic")
         lift = {c: F.log1p(F.col(c) / (training.smoothing * share)) for c, share in shares.items()}
-        evidence = sum(F.col(c) * F.log(F.greatest(c, F.lit(1)) / both / s) for c, s in shares.items())
+        evidence = sum(
+            F.col(c) * F.log(F.greatest(c, F.lit(1)) / both / s) for c, s in shares.items()
+        )
         telling = (
             counts.where(evidence > training.min_evidence)
-            .select("bucket", (lift["toxic"] - lift["clean"]).alias("ratio"), both.alias("examples"))
+            .select("bucket", (lift["toxic"] - lift["clean"]).alias("ratio"), both)
             .orderBy(F.abs("ratio").desc(), "bucket")
             .limit(training.max_features)
             .toArrow()
@@ -213,7 +215,7 @@ def _log_count_ratios(
 def _feature_rows(
     examples: DataFrame, buckets: np.ndarray, sizes: tuple[int, ...], share: float
 ) -> pa.Table:
-    """A share of the examples as ``toxic`` and the relative counts of ``buckets``, in a fixed order."""
+    """A share of the examples in a fixed order: ``toxic`` and relative counts of ``buckets``."""
     slots = np.full(_NO_GRAM + 1, -1, np.int32)
     slots[buckets] = np.arange(len(buckets))
     shipped = examples.sparkSession.sparkContext.broadcast(slots)
@@ -233,7 +235,7 @@ def _feature_rows(
 
 
 def _regress(rows: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The coefficients and bias of a class-balanced logistic regression, by truncated Newton steps."""
+    """The coefficients and bias of a class-balanced logistic regression, by Newton steps."""
     toxic, lists = rows["toxic"].to_numpy(), rows["features"].combine_chunks()
     owners = lists.value_parent_indices().to_numpy()
     slots, values = (field.to_numpy() for field in lists.flatten().flatten())

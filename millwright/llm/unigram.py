@@ -41,7 +41,7 @@ class UnigramModel:
         return keys, words.bounds + np.arange(len(words.bounds))
 
     def weigh(self, rows: DataFrame) -> DataFrame:
-        """Add the ``log10_prob`` of each row's ``key``, and whether it is ``known`` from training."""
+        """Add the ``log10_prob`` of each row's ``key``, and whether training made it ``known``."""
         count = F.coalesce("count", F.lit(0))
         log10_prob = F.log10((count + 1) / (self.tokens + self.kinds + 1))
         counted = rows.join(self.counts, "key", "left")

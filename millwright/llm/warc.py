@@ -27,7 +27,7 @@ _RESOURCE_HEADER = (
 def resource_record(
     captured: datetime, id_column: str = "page_id", url: str = "url", html: str = "html"
 ) -> Column:
-    """A page as a WARC resource record, without the blank line that ``write_archives`` ends it with.
+    """A page as a WARC resource record, without the blank line that ``write_archives`` adds.
 
     The record's id derives from the page's id and URL. Null HTML is an empty block, a null URL is
     ``about:blank``, and line breaks in a URL are removed.
@@ -35,7 +35,8 @@ def resource_record(
     target = F.coalesce(F.translate(url, "\r\n", ""), F.lit("about:blank"))
     name = F.md5(F.concat_ws(" ", F.col(id_column).cast("string"), target))
     uuid = F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})", "$1-$2-3$3-8$4-")
-    date, block = F.lit(f"{captured.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"), F.coalesce(html, F.lit(""))
+    date = F.lit(f"{captured.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    block = F.coalesce(html, F.lit(""))
     header = F.format_string(_RESOURCE_HEADER, uuid, date, target, F.octet_length(block))
     return F.concat(header, F.lit(_BLANK_LINE), block)
 

@@ -57,7 +57,12 @@ def test_odd_items_and_texts_in_one_part_or_several(spark, part_bytes):
     words = QUESTION.split()
     items = [(9, QUESTION), (10, QUESTION), (10, QUESTION), (2, "Émile 42"), (3, "?"), (4, None)]
     items += [(None, "zebra"), (5, " ".join(words[20:] + ["quiz"] * 5))]
-    texts = [*ODD_TEXTS, ", ".join(words[3:13]).upper(), " ".join(words[3:12]), " ".join(words[12:15])]
+    texts = [
+        *ODD_TEXTS,
+        ", ".join(words[3:13]).upper(),
+        " ".join(words[3:12]),
+        " ".join(words[12:15]),
+    ]
     texts += ["ÉMILE_42!", "émile 42", "a Zebra", QUESTION + " quiz" * 6]
     texts += [f"{prose('long', 70_000)} {QUESTION}"]
     rows = [*enumerate(texts), (None, QUESTION), (1, QUESTION), (1, QUESTION)]

@@ -40,7 +40,9 @@ def test_the_subsequence_is_common_and_longest(own, other):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- --> p a li nav script & &#0; &#xD800; ' x".split())))
+@given(
+    st.lists(st.sampled_from("< > </ <![ <!-- --> p a li nav script & &#0; &#xD800; ' x".split()))
+)
 def test_any_soup_of_markup_can_be_read(parts):
     assert all(text.encode() and text == text.strip() for text, _ in read_lines("".join(parts)))
 
@@ -49,12 +51,15 @@ def test_declared_furniture_goes_and_the_article_stays():
     page = """<title>T</title><script>"</p>"</script><body class="has-sidebar"><header>Site</header>
         <div id="cookieNotice">We use cookies</div><div class="page with-sidebar"><p>Stray words
         <article class="post tag-social"><header><h1>The  title</h1>By someone</header>
-        <p class="ad-slot">Buy<p>Caf&eacute; &lt;b&gt;\n<b>bo</b>ld<span class="share">Tweet</span><br>Next
-        <ul><li>One<li><a href="/2">Two</a></ul><p hidden>No<aside>More</aside><form>Mail</form>
-        <section class="comments"><article><p>First!</article></section></article></div><footer>End"""
+        <p class="ad-slot">Buy<p>Caf&eacute; &lt;b&gt;\n<b>bo</b>ld<span class="share">Tweet</span>
+        <br>Next<ul><li>One<li><a href="/2">Two</a></ul><p hidden>No<aside>More</aside><form>Mail</form>
+        <section class="comments"><article><p>First!</article></section></article></div>
+        <footer>End"""
     assert declared_text(page) == ["The title", "Café <b> bold", "Next", "One", "Two"]
     assert declared_text("<form><nav>Menu</nav><article><p>Wrapped</article></form>") == ["Wrapped"]
-    assert declared_text('<div><a href="/">Home</a> | <a href="/b">Blog</a></div>Just text') == ["Just text"]
+    assert declared_text(
+        '<div><a href="/">Home</a> | <a href="/b">Blog</a></div>Just text'
+    ) == ["Just text"]
     assert declared_text("<nav>Menu</nav><footer>End</footer>") == []
 
 
@@ -71,7 +76,9 @@ def test_differencing_finds_templates_that_no_markup_declares(spark):
     for i in range(20):
         add(f"http://big.example:80/blog/copy{i}/", plain_page("blog", "Copied"), "Copied")
     for stamp in ("9:00", "9:05"):
-        add(f"http://big.example/shop/5{stamp}", plain_page("shop", "News", stamp), f"News\n{stamp}")
+        add(
+            f"http://big.example/shop/5{stamp}", plain_page("shop", "News", stamp), f"News\n{stamp}"
+        )
     long = [f"Line {i}" for i in range(30_000)]
     add("http://big.example/wiki/long", plain_page("wiki", *long), "\n".join(long))
     whole = "Welcome to blog\nShop\nAlone\nShop\nImprint of blog"
@@ -79,7 +86,11 @@ def test_differencing_finds_templates_that_no_markup_declares(spark):
         add(url, plain_page("blog", "Alone"), whole)
     add("http://other.example/1", None, "")
     add("http://other.example/2", "", "")
-    rows, expected = [*rows, rows[0], (None, *rows[1][1:])], [*expected, expected[0], (None, expected[1][1])]
+    rows, expected = [*rows, rows[0], (None, *rows[1][1:])], [
+        *expected,
+        expected[0],
+        (None, expected[1][1]),
+    ]
 
     extra = dict.fromkeys(["text", "_page", "_key", "host"], F.lit(1))
     extracted = extract_main_text(frame(spark, rows, PAGES).withColumns(extra))
@@ -90,15 +101,21 @@ def test_differencing_finds_templates_that_no_markup_declares(spark):
 def test_markup_overrules_the_differencing_unless_turned_off(spark):
     page = '<div class="ad">Ad {0}</div><article><p>Story {0}<p>Quote</p><div>Print</div></article>'
     pages = frame(spark, [(i, f"http://a.example/{i}", page.format(i)) for i in range(2)], PAGES)
-    assert tuples(extract_main_text(pages), "page_id", "text", "n_shared")[0] == (0, "Story 0\nQuote", 2)
-    assert tuples(extract_main_text(pages, use_markup=False), "page_id", "text")[1] == (1, "Ad 1\nStory 1")
+    assert tuples(extract_main_text(pages), "page_id", "text", "n_shared")[0] == (
+        0, "Story 0\nQuote", 2
+    )
+    assert tuples(extract_main_text(pages, use_markup=False), "page_id", "text")[1] == (
+        1, "Ad 1\nStory 1"
+    )
 
 
 def test_the_sample_pages_give_their_articles(spark, medium_folder):
     expected = []
     for page_id, url, page in read_rows(medium_folder, "pages", *PAGES.names):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page)[0])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         expected.append((page_id, url, text, len(text)))
     found = tuples(queries.main_texts(spark, medium_folder), "page_id", "url", "text", "n_chars")
     assert found == in_order(expected)

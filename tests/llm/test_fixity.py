@@ -33,17 +33,23 @@ def trees_of(spark, folder, archives):
 
 def test_written_pages_are_framed_by_their_lengths_and_indexed(spark, tmp_path):
     blocks = [*ODD_TEXTS, "see WARC/1.1\r\n\r\n", prose("long", 100_000), "twice", "twice"]
-    rows = [(None, None if i % 2 else "http://a.example/\r\nx", page) for i, page in enumerate(blocks)]
+    rows = [
+        (None, None if i % 2 else "http://a.example/\r\nx", page) for i, page in enumerate(blocks)
+    ]
     pages = frame(spark, rows, PAGES).withColumn("record", F.lit(0)).coalesce(1)
     records = pages.withColumn("record", resource_record(datetime(2024, 5, 6, tzinfo=UTC)))
     write_archives(records, str(tmp_path / "warc"))
     (file,) = (tmp_path / "warc").glob("part-*")
     data, offset, found, expected = gzip.decompress(file.read_bytes()), 0, [], []
     while offset < len(data):
-        header = re.compile(rb"(?s)WARC/1\.1\r\n.*?Content-Length: (\d+)\r\n\r\n").match(data, offset)
+        header = re.compile(rb"(?s)WARC/1\.1\r\n.*?Content-Length: (\d+)\r\n\r\n").match(
+            data, offset
+        )
         end = header.end() + int(header[1]) + 4
         found.append(data[header.end() : end - 4].decode())
-        expected.append((offset, end - offset, hashlib.sha256(data[offset:end]).hexdigest(), file.name))
+        expected.append(
+            (offset, end - offset, hashlib.sha256(data[offset:end]).hexdigest(), file.name)
+        )
         offset = end
     assert sorted(found) == sorted(block or "" for block in blocks)
     index = index_archives(spark, str(tmp_path / "warc"))
@@ -64,7 +70,13 @@ def test_offsets_are_exact_across_splits_and_blocks(spark, tmp_path):
 def test_every_kind_of_damage_is_located(spark, tmp_path):
     big = [record(i, bytes([i % 256]) * 20_000) for i in range(300)]
     a, b, c = (record(name, b"some bytes") for name in "abc")
-    original = {"sub dir/sound+1": [a, a, b], "big": big, "cut": [a, b, c], "gone": [a], "hole": [a, b, c]}
+    original = {
+        "sub dir/sound+1": [a, a, b],
+        "big": big,
+        "cut": [a, b, c],
+        "gone": [a],
+        "hole": [a, b, c],
+    }
     original |= {"swapped": [a, b], "lying": [a, b]}
     replica = original | {
         "big": [*big[:250], big[250].replace(b"\xfa", b"\xfb", 1), *big[251:]],
@@ -77,7 +89,9 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     }
     trees = trees_of(spark, tmp_path / "a", original), trees_of(spark, tmp_path / "b", replica)
     at, size = sum(map(len, big[:250])), len(a)
-    assert set(tuples(audit(*trees), "archive", "status", "record_id", "offset", "found_offset")) == {
+    assert set(
+        tuples(audit(*trees), "archive", "status", "record_id", "offset", "found_offset")
+    ) == {
         ("sub dir/sound+1", "intact", None, None, None),
         ("big", "altered", "250", at, at),
         ("cut", "altered", "b", size, size),
@@ -90,12 +104,17 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
         ("lying", "altered", "a", 0, 0),
         ("new", "unexpected", None, None, 0),
     }
-    assert tuples(mismatching_ranges(*trees).where("archive = 'big'"), "offset") == [(at >> 16 << 16,)]
+    assert tuples(mismatching_ranges(*trees).where("archive = 'big'"), "offset") == [
+        (at >> 16 << 16,)
+    ]
 
 
 def test_odd_index_rows_and_empty_replicas(spark, tmp_path):
     empty = trees_of(spark, tmp_path / "empty", {})
-    rows = [("x", 0, None, None, None, None)] * 2 + [(None, 0, 1, "d", "r", "u"), ("x", None, 1, "d", "r", "u")]
+    rows = [("x", 0, None, None, None, None)] * 2 + [
+        (None, 0, 1, "d", "r", "u"),
+        ("x", None, 1, "d", "r", "u"),
+    ]
     index = frame(spark, rows, empty.records.toArrow().schema).withColumn("bits", F.lit("mine"))
     assert tuples(audit(MerkleTrees.of(index), empty), "archive", "status") == [("x", "missing")]
     assert audit(empty, empty).collect() == []

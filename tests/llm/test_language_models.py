@@ -28,7 +28,9 @@ class BruteForce:
 
     def events(self, text):
         symbols = ("start",) * self.order + (*(text or "").encode().lower(), "end")
-        return Counter((symbols[i - self.order : i], symbols[i]) for i in range(self.order, len(symbols)))
+        return Counter(
+            (symbols[i - self.order : i], symbols[i]) for i in range(self.order, len(symbols))
+        )
 
     def probability(self, context, symbol):
         chance, excluded = 1.0, set()
@@ -42,10 +44,14 @@ class BruteForce:
         return chance / (257 - len(excluded))
 
     def ppm(self, text):
-        return sum(n * math.log10(self.probability(*event)) for event, n in self.events(text).items())
+        return sum(
+            n * math.log10(self.probability(*event)) for event, n in self.events(text).items()
+        )
 
     def unigram(self, text):
-        counts, whole = [self.words[t] for t in self.tokens(text)], self.words.total() + len(self.words) + 1
+        counts, whole = [
+            self.words[t] for t in self.tokens(text)
+        ], self.words.total() + len(self.words) + 1
         return len(counts), sum(map(bool, counts)), sum(math.log10((c + 1) / whole) for c in counts)
 
 
@@ -69,7 +75,9 @@ def test_odd_rows_whatever_is_broadcast(spark, order, max_broadcast):
     rows = [*enumerate(texts), (None, "cat"), (1, "cat"), (1, "cat")]
     known = frame(spark, enumerate(training))
     models = {"words": UnigramModel.fit(known), "bytes": PpmModel.fit(known, order=order)}
-    docs = frame(spark, rows).withColumns(dict.fromkeys(["_row", "_rest", "key", "words"], F.col("text")))
+    docs = frame(spark, rows).withColumns(
+        dict.fromkeys(["_row", "_rest", "key", "words"], F.col("text"))
+    )
     scored = score_texts(docs, models, max_broadcast=max_broadcast)
     brute = BruteForce(training, order)
     assert tuples(scored, "doc_id", "_row") == in_order(rows)

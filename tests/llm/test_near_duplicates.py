@@ -59,7 +59,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     extra = dict.fromkeys(["_key", "key", "kept", "node", "a.b"], F.lit(0))
     kept = drop_near_duplicates(frame(spark, rows).withColumns(extra))
     assert kept.columns == ["doc_id", "text", *extra]
-    assert set(found := tuples(kept, "doc_id", "text")) == {(4, a), (4, c), (6, None), (7, None), (None, b)}
+    assert set(found := tuples(kept, "doc_id", "text")) == {
+        (4, a),
+        (4, c),
+        (6, None),
+        (7, None),
+        (None, b),
+    }
     assert len(found) == 5
 
 

@@ -5,14 +5,20 @@ import pyarrow as pa
 import corpus_pipeline
 from tests.llm.corpus import prose, table, tuples, write_folder
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "_key": pa.int64()})
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "_key": pa.int64()}
+)
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 
 def run(spark, folder, rows, labels, items):
     documents = table([(i, text, text and len(text) or 0, 7) for i, text in rows], DOCUMENTS)
-    tables = {"documents": documents, "labels": table(labels, LABELS), "benchmark": table(items, ITEMS)}
+    tables = {
+        "documents": documents,
+        "labels": table(labels, LABELS),
+        "benchmark": table(items, ITEMS),
+    }
     return corpus_pipeline.run(spark, write_folder(folder, **tables))
 
 
@@ -20,7 +26,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = {i: prose(i, 80) for i in range(60)} | {60: None, 61: "", 62: prose("long", 60_000)}
     toxic = {i: f"{prose(i, 20)} zorgblat {prose(-i, 20)} zorgblat" for i in range(100, 130)}
     question, own = prose("question", 14), prose("own", 90)
-    planted = {200: f"{clean[1]} more", 201: f"{own}|{clean[2]}", 202: f"{prose(202, 50)} {question}"}
+    planted = {
+        200: f"{clean[1]} more",
+        201: f"{own}|{clean[2]}",
+        202: f"{prose(202, 50)} {question}",
+    }
     planted |= {203: clean[3][:200], None: prose("nameless", 30)}
     labels = [(i, int(i in toxic)) for i in [*range(50), *range(100, 120)]]
     rows = [*(clean | toxic | planted).items(), (5, clean[5])]

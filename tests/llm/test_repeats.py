@@ -50,7 +50,9 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(symbols, l
 
 def test_the_report_matches_brute_force_on_the_sample(spark, small_folder):
     expected = []
-    for doc_id, data, spans in brute_force(read_rows(small_folder, "documents", "doc_id", "text"), 100):
+    for doc_id, data, spans in brute_force(
+        read_rows(small_folder, "documents", "doc_id", "text"), 100
+    ):
         edges = [0, *(edge for span in spans for edge in span), len(data)]
         kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
         digest = hashlib.sha256(kept).hexdigest()
@@ -60,7 +62,14 @@ def test_the_report_matches_brute_force_on_the_sample(spark, small_folder):
 
 def test_odd_texts_long_texts_and_the_exact_threshold(spark):
     passage, long = prose("passage", 60), prose("long", 60_000)
-    texts = [*ODD_TEXTS, passage, f"1{passage[:99]}1", f"2{passage[100:200]}2", "z" * 100, "y" * 101]
+    texts = [
+        *ODD_TEXTS,
+        passage,
+        f"1{passage[:99]}1",
+        f"2{passage[100:200]}2",
+        "z" * 100,
+        "y" * 101,
+    ]
     texts += [passage[200:250], passage[250:300], long + long[5_000:90_000], long[-70_000:]]
     assert_as_brute_force(spark, [(7 * i - 50, text) for i, text in enumerate(texts)], 100)
 

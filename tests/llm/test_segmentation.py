@@ -57,7 +57,9 @@ def test_draws_follow_sampling_without_replacement(spark, vocabulary):
             estimate[tuple(s["ids"])] += math.exp(s["log_prob"] - s["log_inclusion"]) / rows
     for ids, p in exact.items():
         as_second = sum(q * p / (1 - q) for other, q in exact.items() if other != ids)
-        assert (first[ids], second[ids], estimate[ids]) == pytest.approx((p, as_second, p), abs=0.012)
+        assert (first[ids], second[ids], estimate[ids]) == pytest.approx(
+            (p, as_second, p), abs=0.012
+        )
 
 
 def test_samples_are_distinct_and_decode_to_the_text(spark, vocabulary):
@@ -69,22 +71,33 @@ def test_samples_are_distinct_and_decode_to_the_text(spark, vocabulary):
         assert len({tuple(s["ids"]) for s in samples}) == len(samples) >= 1
         assert all(s["round_trip"] and library.decode(s["ids"]) == (text or "") for s in samples)
         assert all(s["log_prob"] <= 0 and s["log_inclusion"] <= 0 for s in samples)
-    again = decode(drawn.withColumn("ids", F.explode("segmentations.ids")), vocabulary, output="back")
+    again = decode(
+        drawn.withColumn("ids", F.explode("segmentations.ids")), vocabulary, output="back"
+    )
     assert again.where("NOT back <=> coalesce(text, '')").isEmpty()
 
 
 def test_odd_ids_decode_as_documented(spark, vocabulary):
     lists = [(0, None), (1, []), (2, [1, 272, None, 2]), (3, [int(vocabulary.byte_ids[0xC3])])]
     rows = spark.createDataFrame(lists, "n int, ids array<int>").coalesce(1)
-    assert tuples(decode(rows, vocabulary), "n", "text") == [(0, None), (1, ""), (2, "the"), (3, "�")]
+    assert tuples(decode(rows, vocabulary), "n", "text") == [
+        (0, None),
+        (1, ""),
+        (2, "the"),
+        (3, "�"),
+    ]
 
 
 def test_only_the_key_and_the_seed_decide(spark, vocabulary, small_folder):
     whole = dict(tuples(queries.sampled_segmentations(spark, small_folder), "*"))
     rows = read_rows(small_folder, "documents", "doc_id", "text")
     assert len(whole) == len(rows)
-    docs = frame(spark, [*rows[5:9], rows[5], (None, rows[5][1])]).withColumn("segmentations", F.lit(0))
-    *known, (_, nameless) = tuples(sample_segmentations(docs, vocabulary), "doc_id", "segmentations")
+    docs = frame(spark, [*rows[5:9], rows[5], (None, rows[5][1])]).withColumn(
+        "segmentations", F.lit(0)
+    )
+    *known, (_, nameless) = tuples(
+        sample_segmentations(docs, vocabulary), "doc_id", "segmentations"
+    )
     assert len(known) == 5 and all(samples == whole[doc_id] for doc_id, samples in known)
     reseeded = tuples(sample_segmentations(docs, vocabulary, seed=1), "doc_id", "segmentations")
     assert whole[rows[5][0]] not in (nameless, reseeded[0][1])

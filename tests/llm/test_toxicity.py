@@ -33,16 +33,22 @@ def model(spark):
 
 def test_a_bounded_fit_on_dirty_labels_separates_new_texts(spark, model):
     rows, labels = made_up(range(1_000, 1_200))
-    assert tuples(model.reject(frame(spark, rows)), "doc_id") == [(i,) for i, bad in labels if not bad]
+    assert tuples(model.reject(frame(spark, rows)), "doc_id") == [
+        (i,) for i, bad in labels if not bad
+    ]
 
 
 def test_odd_rows_and_whole_texts(spark, model):
     long = prose("long", 60_000)
     texts = [*ODD_TEXTS, long, long + " zorgblat krüxfend" * 1_500]
-    docs = frame(spark, [*enumerate(texts), (None, None), (0, None)]).withColumn("score", F.lit("old"))
+    docs = frame(spark, [*enumerate(texts), (None, None), (0, None)]).withColumn(
+        "score", F.lit("old")
+    )
     scores = [score for _, score in tuples(model.score(docs), "doc_id", "score")]
     assert [score >= 0.5 for score in scores] == [False] * (len(texts)) + [True, False]
-    assert scores[0] == scores[1] == scores[2] == scores[-1] == pytest.approx(1 / (1 + np.exp(-model.bias)))
+    assert scores[0] == scores[1] == scores[2] == scores[-1] == pytest.approx(
+        1 / (1 + np.exp(-model.bias))
+    )
     assert [s for _, s in tuples(model.score(docs.coalesce(1)), "doc_id", "score")] == scores
     assert model.score(frame(spark, [])).collect() == []
 
