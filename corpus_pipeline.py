@@ -1,7 +1,7 @@
 """From raw documents to training tokens in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from millwright.sources.tables import read_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents finds toxic; without labels, nothing."""
+    """Drop what a classifier trained on the labels finds toxic; without labels, nothing."""
     return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).reject(docs)
 
 
