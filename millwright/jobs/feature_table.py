@@ -13,7 +13,7 @@ def write_features(readings: DataFrame, output_folder: str, spec: FeatureSpec =
     """Build the table ``features`` from all readings, in place of an older one."""
     store = Store(readings.sparkSession, output_folder)
     with store.update(fresh=True) as draft:
-        draft.replace("features", training_features(readings, spec))
+        draft.replace("features", spec.restore(training_features(readings, spec)))
         draft.notes["spec"] = spec.to_dict()
     return store
 

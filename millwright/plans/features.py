@@ -84,7 +84,8 @@ def refresh_training_features(spark: SparkSession, data_folder: str) -> DataFram
 
 def open_schema_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training table of a plant with other columns, each treated according to its type."""
-    return features.training_features(*inputs.extended_readings(spark, data_folder))
+    readings, spec = inputs.extended_readings(spark, data_folder)
+    return spec.restore(features.training_features(readings, spec))
 
 
 def request_point_features(spark: SparkSession, data_folder: str) -> DataFrame:

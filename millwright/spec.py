@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
@@ -17,12 +18,17 @@ ROLLING_STATISTICS = ("mean", "std", "min", "max")
 
 ARRIVAL = "received_at"
 
-# Columns that the jobs add to feature rows. A feature of the same name would be overwritten.
+# Columns that the jobs add to feature rows, and words that SQL would not read as a column.
 _RESERVED = frozenset(
-    """backward_filled cause context date errors features fields forward_filled late mean_filled
-    part payload period position prediction probability shelf size split stale tail width write
-    """.split()
+    """backward_filled cause context date errors fails_soon features fields file file_id
+    forward_filled in_history late line_no line_text mean_filled names old_part part payload period
+    position prediction probability probability_failure rawprediction readings_to_failure
+    received_at reject_reason request_id shelf size split stale tail well_formed width write
+    all and any as case distinct else end false from in interval is not null or select some table
+    then true values when where with""".split()
 )
+_FEATURE_ROLES = ("signals", "numbers", "texts", "flags")
+_IDENTIFIER = re.compile("[A-Za-z][A-Za-z0-9_]*")
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,9 @@ class FeatureSpec:
         numbers: Further numeric features, filled and scaled but without history.
         texts: Further categorical features.
         flags: Boolean features, passed to the model as 1 or 0.
+        aliases: Pairs of a working name and the plant's own. A feature may be given any name. One
+            that the jobs cannot work with, such as ``oil level`` or ``split``, is replaced by a
+            working name (``oil_level``, ``split_``) and noted here; inputs keep the plant's name.
     """
 
     key: str = "machine_id"
@@ -56,6 +65,7 @@ class FeatureSpec:
     numbers: tuple[str, ...] = ()
     texts: tuple[str, ...] = ()
     flags: tuple[str, ...] = ()
+    aliases: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
         if not self.signals:
@@ -64,14 +74,42 @@ class FeatureSpec:
             raise ValueError("a rolling deviation needs a window of at least 2 readings")
         if any(lag < 1 for lag in self.lags):
             raise ValueError("lags must look at least 1 reading back")
-        names = [*self.ids, self.time, self.label, *self.features]
-        if odd := [name for name in names if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name)]:
-            raise ValueError(f"column names must be plain identifiers: {', '.join(odd)}")
-        lowered = [name.lower() for name in names]
-        if repeated := sorted({name for name in lowered if lowered.count(name) > 1}):
+        fixed = [*self.row_keys, self.label]
+        if odd := [name for name in fixed if not _IDENTIFIER.fullmatch(name)]:
+            raise ValueError(f"ids, time, key and label need plain names: {', '.join(odd)}")
+        given = [*fixed, *(name for role in _FEATURE_ROLES for name in getattr(self, role))]
+        if repeated := sorted({name for name in given if given.count(name) > 1}):
             raise ValueError(f"columns with more than one role: {', '.join(repeated)}")
-        if reserved := sorted(_RESERVED.intersection(lowered)):
-            raise ValueError(f"columns with a reserved name: {', '.join(reserved)}")
+        self._choose_working_names(given)
+
+    def _choose_working_names(self, given: list[str]) -> None:
+        own_names, aliases = dict(self.aliases), []
+        taken = {*_RESERVED, *CALENDAR, *(name.lower() for name in (*self.row_keys, self.label))}
+        for role in _FEATURE_ROLES:
+            names = []
+            for name in getattr(self, role):
+                working = re.sub("^(?![A-Za-z])", "column_", re.sub("[^A-Za-z0-9_]", "_", name))
+                while working.lower() in taken or working != name and working in given:
+                    working += "_"
+                taken.add(working.lower())
+                names.append(working)
+                if working != own_names.get(name, name):
+                    aliases.append((working, own_names.get(name, name)))
+            object.__setattr__(self, role, tuple(names))
+            taken.update(name.lower() for name in self.history_features)
+        object.__setattr__(self, "aliases", tuple(aliases))
+
+    def field_name(self, column: str) -> str:
+        """What a column is called in the plant's files and requests."""
+        return self.time_field if column == self.time else dict(self.aliases).get(column, column)
+
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the working name of each feature that does not have it yet."""
+        return _renamed(rows, {own: working for working, own in self.aliases})
+
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the plant's own name of each feature, unless another column has that."""
+        return _renamed(rows, dict(self.aliases))
 
     @property
     def row_keys(self) -> tuple[str, ...]:
@@ -122,7 +160,7 @@ class FeatureSpec:
 
     def adapted_to(self, schema: StructType, ignore: Iterable[str] = (ARRIVAL,)) -> FeatureSpec:
         """Skip the signals that a table lacks and give its other columns a role by their type."""
-        taken = {*self.row_keys, self.label, *self.signals, *ignore}
+        taken = {*self.row_keys, self.label, *map(self.field_name, self.signals), *ignore}
         extra = {field.name: field.dataType for field in schema if field.name not in taken}
 
         def of_type(kind: type) -> tuple[str, ...]:
@@ -131,12 +169,12 @@ class FeatureSpec:
         numbers, texts, flags = of_type(NumericType), of_type(StringType), of_type(BooleanType)
         if unusable := [name for name in extra if name not in numbers + texts + flags]:
             raise ValueError(f"neither number, text nor boolean: {', '.join(unusable)}")
-        signals = tuple(signal for signal in self.signals if signal in schema.names)
-        return replace(self, signals=signals, numbers=numbers, texts=texts, flags=flags)
+        signals = tuple(name for name in map(self.field_name, self.signals) if name in schema.names)
+        return replace(self, signals=signals, numbers=numbers, texts=texts, flags=flags, aliases=())
 
     def to_dict(self) -> dict:
         """The spec in its JSON form."""
-        return {k: list(v) if isinstance(v, tuple) else v for k, v in asdict(self).items()}
+        return json.loads(json.dumps(asdict(self)))
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> FeatureSpec:
@@ -144,6 +182,15 @@ class FeatureSpec:
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()})
 
 
+def _renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Rename columns by their exact names, where the new name is free."""
+    columns = list(rows.columns) if names else []
+    for place, column in enumerate(columns):
+        if column in names and names[column].lower() not in map(str.lower, columns):
+            columns[place] = names[column]
+    return rows.toDF(*columns) if names else rows
+
+
 def rolling_name(signal: str, statistic: str) -> str:
     """The name of a rolling feature."""
     return f"{signal}_roll_{statistic}"
