@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millwright.jobs.training import divided_features
 from millwright.models.forest import (
     DEFAULT_FOREST,
+    DEFAULT_LIFE_FOREST,
     PROBABILITY,
     ForestClassifier,
     ForestSettings,
@@ -61,7 +62,7 @@ def train_life_estimator(
     readings: DataFrame,
     model_folder: str,
     spec: FeatureSpec = STANDARD,
-    settings: ForestSettings = DEFAULT_FOREST,
+    settings: ForestSettings = DEFAULT_LIFE_FOREST,
 ) -> Store:
     """Save a regressor of the readings left until a failure, with its test ``predictions``."""
     target = "readings_to_failure"

@@ -19,7 +19,8 @@ from millwright.models.preprocessing import (
     balanced_weight,
     require_both_classes,
 )
-from millwright.sources.scratch import cached
+from millwright.operators.sampling import bounded_sample
+from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store
 from millwright.spec import FeatureSpec
 
@@ -27,7 +28,8 @@ PROBABILITY = "probability_failure"
 PREDICTION_COLUMNS = ("prediction", PROBABILITY)
 
 _MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 500_000
+# MLlib holds four bytes for every slot of every example, so this is 256 MB.
+_MAX_CELLS_PER_TASK = 2**26
 
 
 @dataclass(frozen=True)
@@ -36,21 +38,59 @@ class ForestSettings:
 
     Attributes:
         trees: How many bootstrapped trees vote.
-        max_depth: At most 30. Every level costs a pass over the training rows.
+        max_depth: At most 30, which is MLlib's limit.
         min_leaf_rows: A split must leave this many rows on either side.
         seed: For the bootstrap and the features tried at each split.
-        max_indicators: The most vector slots that one text feature may take. MLlib keeps a dense
-            array per training row, so without a bound memory would grow with rows times machines.
+        max_fit_rows: The most labelled rows that a classifier's trees are grown on, or None for
+            all. They are picked by a hash of their ids, in the classes' proportions. Scaling,
+            categories and evaluation always use all rows, and so does a regressor.
     """
 
     trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 30
     min_leaf_rows: int = 1
     seed: int = 42
-    max_indicators: int = 512
+    max_fit_rows: int | None = 200_000
+
+    def __post_init__(self) -> None:
+        if self.max_fit_rows is not None and self.max_fit_rows < 2:
+            raise ValueError("max_fit_rows must leave room for both classes")
 
 
 DEFAULT_FOREST = ForestSettings()
+# Regression trees never become pure, so only their depth keeps them from growing with the data.
+DEFAULT_LIFE_FOREST = ForestSettings(max_depth=8)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Encoded training rows, on which any number of forests can be grown."""
+
+    spec: FeatureSpec
+    preprocessor: Preprocessor
+    vectors: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        train: DataFrame,
+        chosen: DataFrame,
+        row_count: int,
+        spec: FeatureSpec,
+        features: Sequence[str] | None = None,
+    ) -> Examples:
+        """Fit on ``train`` and encode ``chosen``, whose rows carry ``_target`` and ``_weight``."""
+        # The last digits of a distributed sum depend on the order in which tasks finish, and the
+        # bootstrap on which row lies where. Pinning both makes a fit repeatable.
+        fitted = Preprocessor.fit(train, spec, features)
+        steady = {c: tuple(float(f"{x:.9g}") for x in pair) for c, pair in fitted.scaling.items()}
+        preprocessor = replace(fitted, scaling=steady)
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        needed = row_count * preprocessor.width // _MAX_CELLS_PER_TASK + 1
+        tasks = max(min(cores, row_count // _MIN_ROWS_PER_TASK), needed)
+        vectors = preprocessor.with_vector(chosen).select(*spec.ids, VECTOR, "_target", "_weight")
+        placed = vectors.repartition(tasks, *spec.ids).sortWithinPartitions(*spec.ids)
+        return cls(spec, preprocessor, placed.drop(*spec.ids))
 
 
 def with_prediction(rows: DataFrame, probability: Column, keep: Sequence[str]) -> DataFrame:
@@ -71,25 +111,8 @@ class _Forest:
     _fitted: ClassVar[type]
 
     @classmethod
-    def _fit(
-        cls,
-        train: DataFrame,
-        row_count: int,
-        spec: FeatureSpec,
-        settings: ForestSettings,
-        features: Sequence[str] | None = None,
-    ) -> Self:
-        """Fit preprocessing and trees on rows that carry ``_target`` and ``_weight``."""
-        # The last digits of a distributed sum depend on the order in which tasks finish, and the
-        # bootstrap on which row lies where. Pinning both makes a fit repeatable.
-        fitted = Preprocessor.fit(train, spec, features)
-        steady = {c: tuple(float(f"{x:.9g}") for x in pair) for c, pair in fitted.scaling.items()}
-        preprocessor = replace(fitted, scaling=steady)
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, row_count // _MIN_ROWS_PER_TASK), row_count // _MAX_ROWS_PER_TASK)
-        placed = train.repartition(tasks, *spec.ids).sortWithinPartitions(*spec.ids)
-
-        vectors = preprocessor.with_vector(placed, settings.max_indicators)
+    def grow(cls, examples: Examples, settings: ForestSettings) -> Self:
+        """Fit trees on prepared examples."""
         estimator = cls._estimator(
             featuresCol=VECTOR,
             labelCol="_target",
@@ -102,18 +125,15 @@ class _Forest:
             seed=settings.seed,
             cacheNodeIds=True,
         )
-        with cached(vectors.select(VECTOR, "_target", "_weight")) as examples:
-            return cls(spec, settings, preprocessor, estimator.fit(examples))
+        return cls(examples.spec, settings, examples.preprocessor, estimator.fit(examples.vectors))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return self.forest.transform(
-            self.preprocessor.with_vector(rows, self.settings.max_indicators)
-        )
+        return self.forest.transform(self.preprocessor.with_vector(self.spec.adopt(rows)))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease; a text feature sums its indicators."""
         shares = dict.fromkeys(self.preprocessor.inputs, 0.0)
-        slots = self.preprocessor.vector_features(self.settings.max_indicators)
+        slots = self.preprocessor.vector_features()
         for feature, share in zip(slots, self.forest.featureImportances.toArray(), strict=True):
             shares[feature] += float(share)
         return shares
@@ -162,15 +182,35 @@ class ForestClassifier(_Forest):
         features: Sequence[str] | None = None,
     ) -> ForestClassifier:
         """Learn ``target``, by default the spec's label, which must hold both classes."""
-        target = target or spec.label
-        counts = require_both_classes(train, target, "training")
+        examples = cls.examples(train, spec, settings.max_fit_rows, target, features)
+        return cls.grow(examples, settings)
+
+    @staticmethod
+    def examples(
+        train: DataFrame,
+        spec: FeatureSpec,
+        max_rows: int | None,
+        target: str | None = None,
+        features: Sequence[str] | None = None,
+    ) -> Examples:
+        """What ``fit`` grows its trees on: at most ``max_rows`` weighted rows of both classes."""
+        train, target = spec.adopt(train), target or spec.label
+        chosen, counts = train, require_both_classes(train, target, "training")
+        if max_rows is not None and sum(counts.values()) > max_rows:
+            failing = min(max(max_rows * counts[1] // sum(counts.values()), 1), max_rows - 1)
+            quotas = {0: min(max_rows - failing, counts[0]), 1: failing}
+            sound, failed = (
+                bounded_sample(train.where(F.col(target) == k), spec.ids, quotas[k], counts[k])
+                for k in (0, 1)
+            )
+            chosen, counts = materialize(sound.union(failed)), quotas
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        examples = train.select(
+        weighted = chosen.select(
             "*",
             F.col(target).cast("double").alias("_target", metadata=two_classes),
             balanced_weight(target, counts).alias("_weight"),
         )
-        return cls._fit(examples, sum(counts.values()), spec, settings, features)
+        return Examples.of(train, weighted, sum(counts.values()), spec, features)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of feature rows, with ``PREDICTION_COLUMNS``."""
@@ -191,8 +231,8 @@ class LifeRegressor(_Forest):
         row_count = train.count()
         if row_count == 0:
             raise ValueError(f"no training row has a known {target}")
-        examples = train.withColumns({"_target": F.ln(target), "_weight": F.lit(1.0)})
-        return cls._fit(examples, row_count, spec, settings)
+        weighted = train.withColumns({"_target": F.ln(target), "_weight": F.lit(1.0)})
+        return cls.grow(Examples.of(train, weighted, row_count, spec), settings)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of feature rows, with ``predicted_readings``."""

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -149,41 +147,31 @@ class Preprocessor:
             first_slot += size
         return rows
 
-    def with_vector(self, rows: DataFrame, max_indicators: int | None = None) -> DataFrame:
-        """Add the sparse ``VECTOR`` column, and the columns of ``with_category_numbers``.
-
-        Each category has an indicator of its own, unless its column has more than
-        ``max_indicators``; then each digit of its number has one (see ``indicator_digits``).
-        """
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse ``VECTOR`` column, and the columns of ``with_category_numbers``."""
         require_features(rows, self.inputs)
         numbers = {f"_scaled_{column}": value for column, value in self.scaled().items()}
         flags = {f"_flag_{column}": F.expr(f"double({column} <=> true)") for column in self.flags}
-        digits = {}
+        codes = {}
         for column, size in self.category_counts.items():
-            places, base = indicator_digits(size, max_indicators)
-            for place in range(places):
+            if size:
                 # The encoder drops its last value, which is the one that unseen categories get.
-                digit = F.expr(f"coalesce(_number_{column} DIV {base**place} % {base}, {base})")
-                nominal = {"ml_attr": {"type": "nominal", "num_vals": base + 1}}
-                name = f"_digit_{place}_{column}"
-                digits[name] = digit.cast("double").alias(name, metadata=nominal)
+                code = F.expr(f"double(coalesce(_number_{column}, {size}))")
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+                codes[f"_code_{column}"] = code.alias(f"_code_{column}", metadata=nominal)
 
-        indicators = [f"_indicators{name}" for name in digits]
+        indicators = [f"_indicators{name}" for name in codes]
         parts = with_many_columns(self.with_category_numbers(rows), numbers | flags)
-        if digits:
-            parts = parts.select("*", *digits.values())
-            encoder = OneHotEncoder(inputCols=list(digits), outputCols=indicators)
+        if codes:
+            parts = parts.select("*", *codes.values())
+            encoder = OneHotEncoder(inputCols=list(codes), outputCols=indicators)
             parts = encoder.fit(parts).transform(parts)
         assembler = VectorAssembler(inputCols=[*numbers, *indicators, *flags], outputCol=VECTOR)
-        return assembler.transform(parts).drop(*numbers, *digits, *indicators, *flags)
+        return assembler.transform(parts).drop(*numbers, *codes, *indicators, *flags)
 
-    def vector_features(self, max_indicators: int | None = None) -> list[str]:
+    def vector_features(self) -> list[str]:
         """The feature behind each slot of ``with_vector``."""
-        indicators = [
-            column
-            for column, size in self.category_counts.items()
-            for _ in range(math.prod(indicator_digits(size, max_indicators)))
-        ]
+        indicators = [column for column, size in self.category_counts.items() for _ in range(size)]
         return [*self.scaling, *indicators, *self.flags]
 
     def save(self, draft: Draft) -> None:
@@ -205,21 +193,6 @@ class Preprocessor:
         return cls(scaling, saved["category_counts"], categories, tuple(saved["flags"]))
 
 
-def indicator_digits(categories: int, max_indicators: int | None) -> tuple[int, int]:
-    """The fewest digits, and their base, that number the categories within ``max_indicators``.
-
-    One digit is the usual indicator per category. More digits still tell all categories apart
-    (the quotient-remainder code of Shi et al., 2020), in a width that hardly grows.
-    """
-    if categories == 0:
-        return 0, 0
-    for places in count(1):
-        base = math.ceil(categories ** (1 / places))
-        base += base**places < categories
-        if max_indicators is None or places * base <= max_indicators or base <= 2:
-            return places, base
-
-
 def design_matrix(rows: DataFrame, preprocessor: Preprocessor, spec: FeatureSpec) -> DataFrame:
     """``rows`` with scaled features, the slot of the machine's indicator and the whole vector."""
     encoded = with_many_columns(preprocessor.with_vector(rows), preprocessor.scaled())
