@@ -4,11 +4,18 @@ Spark's casts also accept such things as ``1.5d``, ``Infinity`` and a bare year,
 data are signs of damage. Each reader therefore checks the form first and gives null for the rest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The texts that stand for "no value" in a CSV field.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+# What spreadsheets, data frames and C runtimes write for it.
+FOREIGN_MARKERS = (
+    *("n/a", "#N/A", "#NA", "#N/A N/A", "<NA>", "-NaN", "-nan"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 _INTEGER = r"\A *[+-]?\d++ *\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
@@ -59,6 +66,6 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
-def unless_marker(text: Column) -> Column:
+def unless_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null for the texts that stand for "no value"."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~text.isin(*markers), text)

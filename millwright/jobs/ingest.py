@@ -1,5 +1,7 @@
 """Landing CSV deliveries: as they are, or merged into the stored history."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from millwright.functions.values import is_labelled, known_values, present
 from millwright.operators.skew import join_lookup
 from millwright.sources.csv import (
     LINE_KEYS,
+    CsvFormat,
     accepted_lines,
+    list_csv_files,
     parse_lines,
     read_csv_lines,
     rejected_lines,
@@ -16,19 +20,37 @@ from millwright.sources.scratch import materialize, scratch_scope
 from millwright.sources.store import Store, partition_values
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 
+_FILES_AT_ONCE = 20_000
+
 
-@scratch_scope()
 def ingest_csv_folder(
-    spark: SparkSession, csv_folder: str, output_folder: str, spec: FeatureSpec = STANDARD
+    spark: SparkSession,
+    csv_folder: str,
+    output_folder: str,
+    spec: FeatureSpec = STANDARD,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> Store:
-    """``ingest_csv_lines`` for a folder. Files that are already loaded are not even opened."""
-    store = Store(spark, output_folder)
-    loaded = store.read("files") if "files" in store else None
-    return ingest_csv_lines(read_csv_lines(spark, csv_folder, skip=loaded), output_folder, spec)
+    """``ingest_csv_lines`` for a folder. Files that are already loaded are not even opened.
+
+    A large backlog is loaded and published in steps of a bounded number of files.
+    """
+    store, files = Store(spark, output_folder), list_csv_files(spark, csv_folder)
+    if "files" in store:
+        files = files.join(store.read("files"), "file_id", "left_anti")
+    for step in batched(files.toLocalIterator(), _FILES_AT_ONCE):
+        with scratch_scope():
+            lines = read_csv_lines(spark, csv_folder, [row.file for row in step])
+            store = ingest_csv_lines(lines, output_folder, spec, csv_format)
+    return store
 
 
 @scratch_scope()
-def ingest_csv_lines(lines: DataFrame, output_folder: str, spec: FeatureSpec = STANDARD) -> Store:
+def ingest_csv_lines(
+    lines: DataFrame,
+    output_folder: str,
+    spec: FeatureSpec = STANDARD,
+    csv_format: CsvFormat = CsvFormat(),
+) -> Store:
     """Append the files that are not loaded yet to ``readings``, and bad lines to ``quarantine``.
 
     The table ``files`` is published together with the rows, so a rerun after a stop loads no file
@@ -39,7 +61,7 @@ def ingest_csv_lines(lines: DataFrame, output_folder: str, spec: FeatureSpec = S
         lines = join_lookup(lines, store.read("files"), ["file_id"], "left_anti")
         if lines.isEmpty():
             return store
-    parsed = materialize(parse_lines(lines, spec))
+    parsed = materialize(parse_lines(lines, spec, csv_format))
     with store.update() as draft:
         draft.append("readings", accepted_lines(parsed))
         draft.append("quarantine", rejected_lines(parsed))
@@ -65,10 +87,11 @@ def load_history(readings: DataFrame, output_folder: str, spec: FeatureSpec = ST
     has_key = present(spec.key, spec.time)
     label = F.when(is_labelled(spec.label), F.col(spec.label))
     latest = (
-        readings.where(has_key)
-        .withColumns({**known_values(spec.signals), spec.label: label})
+        spec.adopt(readings)
+        .where(has_key)
+        .withColumns({**known_values(spec.measured), spec.label: label})
         .groupBy(spec.key, spec.time)
-        .agg(F.max_by(F.struct(*spec.signals, spec.label), F.struct(ARRIVAL, *spec.ids)).alias("v"))
+        .agg(F.max_by(F.struct(*_content(spec)), F.struct(ARRIVAL, *spec.ids)).alias("v"))
         .selectExpr(
             spec.key,
             spec.time,
@@ -85,19 +108,24 @@ def load_history(readings: DataFrame, output_folder: str, spec: FeatureSpec = ST
 
 
 @scratch_scope()
-def merge_deliveries(store: Store, lines: DataFrame, spec: FeatureSpec = STANDARD) -> None:
+def merge_deliveries(
+    store: Store,
+    lines: DataFrame,
+    spec: FeatureSpec = STANDARD,
+    csv_format: CsvFormat = CsvFormat(),
+) -> None:
     """Upsert CSV lines into the table of ``load_history``, rewriting only the dates they touch.
 
     The last line of the greatest file wins. Each row remembers its line, so files can be merged in
     any order or grouping, or again. Bad lines and those without a key go to ``quarantine``.
     """
-    parsed = materialize(parse_lines(lines, spec, require_key=True))
+    parsed = materialize(parse_lines(lines, spec, csv_format, require_key=True))
     delivered = accepted_lines(parsed).withColumns(
         {"in_history": F.lit(False), "date": F.to_date(spec.time)}
     )
     dates = partition_values(delivered, "date")
     # Stored readings have no line, and null sorts below every line.
-    winner = F.max_by(F.struct(*spec.signals, spec.label, *LINE_KEYS), F.struct(*LINE_KEYS))
+    winner = F.max_by(F.struct(*_content(spec), *LINE_KEYS), F.struct(*LINE_KEYS))
     merged = (
         store.read("readings", dates)
         .unionByName(delivered)
@@ -117,5 +145,9 @@ def merged_readings(store: Store, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The merged table, with each row's ``outcome``: ``kept``, ``updated`` or ``inserted``."""
     outcome = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_history THEN 'updated' ELSE 'inserted'"
     return store.read("readings").selectExpr(
-        spec.key, spec.time, *spec.signals, spec.label, f"{outcome} END AS outcome"
+        spec.key, spec.time, *_content(spec), f"{outcome} END AS outcome"
     )
+
+
+def _content(spec: FeatureSpec) -> list[str]:
+    return [*spec.measured, *spec.texts, *spec.flags, spec.label]

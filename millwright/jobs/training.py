@@ -14,6 +14,7 @@ from millwright.operators.metrics import as_scored, classification_report, evalu
 from millwright.operators.split import TRAIN_SHARE, holdout, split_summary, train_and_test
 from millwright.sources.csv import (
     LINE_KEYS,
+    CsvFormat,
     accepted_lines,
     infer_spec,
     parse_lines,
@@ -74,11 +75,12 @@ def train_model(
             **(also_write or {}),
         }
         concurrently(store.spark, lambda name: draft.replace(name, reports[name]), reports)
-        draft.notes["roles"] = {
+        roles = {
             "numeric": spec.numeric_features,
             "categorical": spec.categorical_features,
             "passed_through": spec.flags,
         }
+        draft.notes["roles"] = {role: [*map(spec.field_name, roles[role])] for role in roles}
     return store
 
 
@@ -89,11 +91,11 @@ def train_from_csv_lines(
     spec: FeatureSpec = STANDARD,
     settings: ForestSettings = DEFAULT_FOREST,
     split_by: str = "time",
-    time_format: str | None = None,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> Store:
     """``train_model`` on the accepted lines; the rejected ones go to the table ``quarantine``."""
     spec = replace(spec, ids=LINE_KEYS)
-    parsed = materialize(parse_lines(lines, spec, time_format))
+    parsed = materialize(parse_lines(lines, spec, csv_format))
     quarantine = {"quarantine": rejected_lines(parsed)}
     return train_model(accepted_lines(parsed), model_folder, spec, settings, split_by, quarantine)
 
@@ -106,7 +108,7 @@ def train_from_csv_folder(
     spec: FeatureSpec = STANDARD,
     settings: ForestSettings = DEFAULT_FOREST,
     split_by: str = "time",
-    time_format: str | None = None,
+    csv_format: CsvFormat = CsvFormat(),
     infer_columns: bool = False,
 ) -> Store:
     """The whole training job on a folder of CSV exports, or on one file.
@@ -115,5 +117,5 @@ def train_from_csv_folder(
     """
     lines = read_csv_lines(spark, csv_folder)
     if infer_columns:
-        spec = infer_spec(lines, replace(spec, ids=LINE_KEYS))
-    return train_from_csv_lines(lines, model_folder, spec, settings, split_by, time_format)
+        spec = infer_spec(lines, replace(spec, ids=LINE_KEYS), csv_format)
+    return train_from_csv_lines(lines, model_folder, spec, settings, split_by, csv_format)

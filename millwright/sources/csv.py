@@ -5,13 +5,15 @@ therefore handled as a table of lines (``file_id``, ``line_no``, ``line_text``),
 bound by name to the header in line 1 of its own file.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.codegen import with_many_columns
 from millwright.functions.text import (
+    MISSING_MARKERS,
     csv_fields,
     flag_from_text,
     integer_from_text,
@@ -20,68 +22,62 @@ from millwright.functions.text import (
     unless_marker,
     unquote,
 )
-from millwright.operators.scans import before_here
 from millwright.operators.skew import join_lookup
 from millwright.sources.files import Files
+from millwright.sources.lines import list_files, read_lines
 from millwright.sources.scratch import materialize
 from millwright.spec import FeatureSpec
 
 LINE_KEYS = ("file_id", "line_no")
 
-_FILE_PATTERN = "*.{csv,CSV,csv.gz}"
-_MAX_COLUMNS = 1_000
+_FILE_PATTERN = "*.[cC][sS][vV]{,.gz}"
 
 
-def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """``name`` and ``file_id`` of a CSV file, or of each ``*.csv`` and ``*.csv.gz`` in a folder.
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a plant writes its exports.
 
-    A file named by its delivery number, such as ``1042.csv``, has that number as its id. Any other
-    name is hashed to a negative id, so numbered deliveries take precedence. No file is opened.
+    Attributes:
+        time_format: A Spark datetime pattern such as ``MM/dd/yyyy HH:mm``, if times are not ISO.
+        missing_markers: The exact texts that stand for "no value" in any field.
+        max_columns: ``infer_spec`` takes more different columns than this for damaged headers.
     """
-    if Files(spark, path).exists(path):
-        found = spark.read.option("pathGlobFilter", _FILE_PATTERN).format("binaryFile").load(path)
-        files = found.select(F.col("_metadata.file_name").alias("name"))
-        if not files.isEmpty():
-            return files.withColumn("file_id", _file_id())
-    raise FileNotFoundError(f"no CSV input at {path}")
+
+    time_format: str | None = None
+    missing_markers: tuple[str, ...] = MISSING_MARKERS
+    max_columns: int = 1_000
 
 
-def read_csv_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
-    """The lines of the files of ``list_csv_files``, except those whose ``file_id`` is in ``skip``.
+def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``file_id`` of a CSV file, or of each ``*.csv`` and ``*.csv.gz`` below a folder.
 
-    Large files are read in parallel parts, whose line counts give each line its exact number.
+    A file named by its delivery number, such as ``1042.csv`` or ``north/0007.csv.gz``, has that
+    number as its id. Any other gets a negative hash of its relative path, so numbered deliveries
+    take precedence. Two files with one id are an error. No file is opened.
     """
-    files = list_csv_files(spark, path)
-    text = spark.read.option("pathGlobFilter", _FILE_PATTERN).text(path)
-    if skip is not None:
-        # Spark holds the folder's listing anyway, and a filter by name keeps other files unopened.
-        names = [file.name for file in files.join(skip, "file_id", "left_anti").collect()]
-        text = text.where(F.col("_metadata.file_name").isin(names))
-    # The generated id rises by one per line within a part. Writing it down keeps it from changing
-    # if the files are later divided differently.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_name").alias("name"),
-            F.col("_metadata.file_block_start").alias("part"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    earlier = F.sum("lines").over(before_here(Window.partitionBy("name").orderBy("part")))
-    shift = F.coalesce(earlier, F.lit(0)) + 1 - F.col("first_row")
-    parts = materialize(
-        lines.groupBy("name", "part")
-        .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
-        .select("name", "part", _file_id().alias("file_id"), shift.alias("shift"))
-    )
-    return join_lookup(lines, parts, ["name", "part"], "left").select(
-        "file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(f"no CSV input at {path}")
+    files = list_files(spark, path, _FILE_PATTERN).withColumn("file_id", _file_id())
+    holders = files.groupBy("file_id").agg(F.min("file").alias("one"), F.max("file").alias("other"))
+    worst = holders.orderBy(F.col("one") == F.col("other")).first()
+    if worst is None:
+        raise FileNotFoundError(f"no CSV input at {path}")
+    if worst.one != worst.other:
+        raise ValueError(f"{worst.one} and {worst.other} are both delivery {worst.file_id}")
+    return files
+
+
+def read_csv_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The lines of the files of ``list_csv_files``, or of those that ``only`` names."""
+    if only is None:
+        list_csv_files(spark, path)
+    lines = read_lines(spark, path, _FILE_PATTERN, only)
+    return lines.select(_file_id().alias("file_id"), "line_no", "line_text")
 
 
 def write_csv(readings: DataFrame, folder: str, spec: FeatureSpec) -> None:
     """Export readings to a new folder, in the form that ``read_csv_lines`` takes."""
-    columns = readings.drop(*spec.ids).withColumnRenamed(spec.time, spec.time_field)
+    columns = spec.restore(readings.drop(*spec.ids)).withColumnRenamed(spec.time, spec.time_field)
     columns.write.options(
         header=True,
         escape='"',
@@ -92,7 +88,10 @@ def write_csv(readings: DataFrame, folder: str, spec: FeatureSpec) -> None:
 
 
 def parse_lines(
-    lines: DataFrame, spec: FeatureSpec, time_format: str | None = None, require_key: bool = False
+    lines: DataFrame,
+    spec: FeatureSpec,
+    csv_format: CsvFormat = CsvFormat(),
+    require_key: bool = False,
 ) -> DataFrame:
     """One typed reading per non-empty line below a header, or the reason for rejecting the line.
 
@@ -102,24 +101,22 @@ def parse_lines(
     values and keeps its ``line_text``.
     """
     readers = {
-        spec.time: lambda text: time_from_text(text, time_format),
+        spec.time: lambda text: time_from_text(text, csv_format.time_format),
         spec.key: lambda text: text,
         **dict.fromkeys(spec.measured, number_from_text),
         **dict.fromkeys(spec.texts, lambda text: text),
         **dict.fromkeys(spec.flags, flag_from_text),
         spec.label: _label_from_text,
     }
-    field_names = {column: column for column in readers} | {spec.time: spec.time_field}
-    extra = spec.numbers + spec.texts + spec.flags
+    field_names, markers = {c: spec.field_name(c) for c in readers}, csv_format.missing_markers
 
     def place(column: str) -> Column:
-        names = F.transform("names", _as_identifier) if column in extra else F.col("names")
-        return (F.array_position(names, field_names[column]) - 1).cast("int").alias(column)
+        return (F.array_position("names", field_names[column]) - 1).cast("int").alias(column)
 
     places = _headers(lines).select("file_id", "width", *map(place, readers))
     quoted = _split(lines, places).withColumns({c: F.get("fields", c) for c in readers})
     plain = with_many_columns(quoted, {column: unquote(F.col(column)) for column in readers})
-    texts = plain.withColumns({f"_text_{c}": unless_marker(F.col(c)) for c in readers})
+    texts = plain.withColumns({f"_text_{c}": unless_marker(F.col(c), markers) for c in readers})
     typed = texts.withColumns({c: read(F.col(f"_text_{c}")) for c, read in readers.items()})
 
     reason = F.when(~F.col("well_formed"), "field_count")
@@ -146,7 +143,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select(*LINE_KEYS, "line_text", "reject_reason")
 
 
-def column_types(lines: DataFrame) -> DataFrame:
+def column_types(lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """The narrowest type that fits every value of each column, over all files.
 
     Lines with the wrong number of fields and repeated headers are not looked at.
@@ -158,7 +155,7 @@ def column_types(lines: DataFrame) -> DataFrame:
         .where("well_formed AND line_text != header_text")
         .select(F.inline(F.arrays_zip("names", "fields")).alias("column_name", "field"))
         .select("column_name", unquote(F.col("field")).alias("value"))
-        .withColumn("value", unless_marker(value))
+        .withColumn("value", unless_marker(value, csv_format.missing_markers))
         .groupBy("column_name")
         .agg(
             F.count(value).alias("present"),
@@ -185,36 +182,37 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_spec(lines: DataFrame, spec: FeatureSpec) -> FeatureSpec:
+def infer_spec(
+    lines: DataFrame, spec: FeatureSpec, csv_format: CsvFormat = CsvFormat()
+) -> FeatureSpec:
     """Skip the signals that no file fills, and make every other filled column a feature."""
     filled = (
-        column_types(lines)
+        column_types(lines, csv_format)
         .where("inferred_type != 'empty'")
         .where(~F.col("column_name").isin(spec.time_field, spec.key, spec.label))
-        .select(_as_identifier(F.col("column_name")), "inferred_type")
-        .take(_MAX_COLUMNS + 1)
+        .select("column_name", "inferred_type")
+        .take(csv_format.max_columns + 1)
     )
-    if len(filled) > _MAX_COLUMNS:
-        raise ValueError(f"the files have more than {_MAX_COLUMNS} different columns")
-    types = dict(sorted(filled))
-    if len(types) < len(filled):
-        raise ValueError("some column names differ only in spaces or punctuation")
+    if len(filled) > csv_format.max_columns:
+        raise ValueError(f"the files have more than max_columns={csv_format.max_columns} columns")
+    types, signals = dict(sorted(filled)), [*map(spec.field_name, spec.signals)]
 
     def extra(*kinds: str) -> tuple[str, ...]:
-        return tuple(n for n, kind in types.items() if kind in kinds and n not in spec.signals)
+        return tuple(name for name, kind in types.items() if kind in kinds and name not in signals)
 
     return replace(
         spec,
-        signals=tuple(signal for signal in spec.signals if signal in types),
+        signals=tuple(signal for signal in signals if signal in types),
         numbers=extra("bigint", "double"),
         texts=extra("string"),
         flags=extra("boolean"),
+        aliases=(),
     )
 
 
 def _file_id() -> Column:
-    number = F.regexp_extract("name", r"\A(0|[1-9]\d*)\.csv\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64("name").bitwiseOR(-(2**63)))
+    number = F.regexp_extract("file", r"(?i)(?:\A|/)(\d+)\.csv(?:\.gz)?\z", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64("file").bitwiseOR(-(2**63)))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

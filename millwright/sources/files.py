@@ -7,7 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def _literally(path: str) -> str:
+def literal_pattern(path: str) -> str:
     """A Hadoop glob pattern that matches just ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
@@ -42,7 +42,7 @@ class Files:
 
     def last_name(self, folder: str) -> str | None:
         """The greatest name in a folder that starts with a digit, without fetching all names."""
-        found = self._system.globStatus(self._path(f"{_literally(folder)}/[0-9]*"))
+        found = self._system.globStatus(self._path(f"{literal_pattern(folder)}/[0-9]*"))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def scanned_path_below(self, folder: str) -> Column:

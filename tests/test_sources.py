@@ -8,7 +8,8 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.functions.text import number_from_text, time_from_text
+from millwright.functions.text import FOREIGN_MARKERS, number_from_text, time_from_text
+from millwright.jobs.ingest import ingest_csv_folder, ingest_csv_lines, ingested_lines
 from millwright.sources import csv
 from millwright.sources.requests import parse_requests, valid_requests
 from millwright.sources.synthetic import demo_readings
@@ -82,11 +83,43 @@ def test_a_large_file_is_read_in_parts_with_exact_line_numbers(spark, tmp_path):
     assert named.line_text.tolist() == ["1", "", "3"] and len(lines) == 3003
 
 
-def test_skipped_files_are_not_opened(spark, tmp_path):
-    (tmp_path / "broken.csv.gz").write_bytes(b"this is no gzip data")
-    loaded = spark.createDataFrame(csv.list_csv_files(spark, str(tmp_path)).collect())
-    (tmp_path / "week 2 [north].csv").write_text("header\nline")
-    assert csv.read_csv_lines(spark, str(tmp_path), skip=loaded).count() == 2
+def test_loaded_files_are_not_opened_again(spark, tmp_path):
+    inbox, output = tmp_path / "in box", str(tmp_path / "output")
+    inbox.mkdir()
+    (inbox / "old.csv.gz").write_bytes(gzip.compress(b"sensor_1\n1"))
+    ingest_csv_folder(spark, str(inbox), output, SPEC)
+    (inbox / "old.csv.gz").write_bytes(b"this is no gzip data")
+    (inbox / "week 2 [north] 100%.csv").write_text("sensor_1\n2")
+    loaded = ingest_csv_folder(spark, str(inbox), output, SPEC).read("readings")
+    assert sorted(row.sensor_1 for row in loaded.collect()) == [1, 2]
+
+
+def test_files_of_one_name_in_subfolders_keep_their_own_headers(spark, tmp_path):
+    files = {"day=1": "sensor_1,sensor_2\n1,2", "day=2": "sensor_2,sensor_1\n2,1"}
+    for folder, text in (files | {"plain/deeper": "x,sensor_1,sensor_2\n0,1,2"}).items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "export.csv").write_text(text)
+    rows = csv.parse_lines(csv.read_csv_lines(spark, str(tmp_path)), STANDARD).collect()
+    assert [(row.line_no, row.sensor_1, row.sensor_2) for row in rows] == [(2, 1, 2)] * 3
+    assert len({row.file_id for row in rows}) == 3
+
+
+def test_every_accepted_suffix_gives_the_delivery_number(spark, tmp_path):
+    ids = {"7.csv": 7, "0008.csv": 8, "9.CSV": 9, "10.csv.gz": 10}
+    for name in ids:
+        (tmp_path / name).write_text("unread")
+    assert dict(csv.list_csv_files(spark, str(tmp_path)).collect()) == ids
+    assert csv.read_csv_lines(spark, str(tmp_path / "9.CSV")).collect() == [(9, 1, "unread")]
+    (tmp_path / "08.csv").write_text("unread")
+    with pytest.raises(ValueError, match="0008.csv and 08.csv are both delivery 8"):
+        csv.read_csv_lines(spark, str(tmp_path))
+
+
+def test_ingest_takes_a_plant_s_time_format_and_markers(spark, tmp_path):
+    lines = one_file(spark, "timestamp,sensor_1", "01/01/2023 00:00,#N/A", "--,NA")
+    plant = csv.CsvFormat("MM/dd/yyyy HH:mm", (*FOREIGN_MARKERS, "--"))
+    rows = ingested_lines(ingest_csv_lines(lines, str(tmp_path), SPEC, plant)).orderBy("line_no")
+    assert rows.select("reject_reason", "ts").collect() == [(None, NEW_YEAR), ("sensor_1", None)]
 
 
 def test_missing_csv_input_is_an_error(spark, tmp_path):
@@ -111,6 +144,8 @@ def test_extra_csv_columns_become_features_by_their_type(spark):
     assert (spec.signals, *spec.numbers, *spec.texts, *spec.flags) == (("sensor_2",), *extra)
     got = csv.parse_lines(lines, spec).orderBy("line_no").select(*extra).collect()
     assert got == [(3.0, "night", True), (3.5, "4", False)]
+    with pytest.raises(ValueError, match="max_columns=3"):
+        csv.infer_spec(lines, STANDARD, csv.CsvFormat(max_columns=3))
 
 
 def body(time: str = '"2023-01-01T00:00:00"', machine: str = '"M"', rest: str = "4.5") -> str:
