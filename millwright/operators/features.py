@@ -40,6 +40,7 @@ def align_features(rows: DataFrame, spec: FeatureSpec, *leading: str) -> DataFra
 
 def point_features(rows: DataFrame, spec: FeatureSpec, *leading: str) -> DataFrame:
     """Every feature from each reading alone, for scoring without access to its past."""
+    rows = spec.adopt(rows)
     require_features(rows, spec.signals)
     dated = rows.withColumns(calendar_fields(spec.time))
     return align_features(add_flat_history(dated, spec), spec, *leading)
@@ -66,7 +67,7 @@ def labelled_features(filled: Series, spec: FeatureSpec, *keep: str) -> DataFram
 
 def training_features(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Raw readings to the training table: fill, derive the features, drop incomplete rows."""
-    return labelled_features(impute(readings, spec), spec)
+    return labelled_features(impute(readings, spec, spec.look_back), spec)
 
 
 def training_rows(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -85,6 +86,7 @@ def drop_audit(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def _drop_causes(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Row keys, texts, label and the ``cause`` for dropping each reading, null if it is kept."""
+    readings = spec.adopt(readings)
     in_series = readings.where(present(spec.key))
     first = first_rows(in_series, [spec.key], spec.order, spec.warm_up).select(*spec.ids)
     marked = join_lookup(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from millwright.functions.values import known_values
 from millwright.operators import scans
 from millwright.operators.series import Series
-from millwright.sources.scratch import materialize
 from millwright.spec import FeatureSpec
 
 FILL_COUNTS = ("forward_filled", "backward_filled", "mean_filled")
@@ -21,6 +20,7 @@ def machine_series(readings: DataFrame, spec: FeatureSpec) -> Series:
     Readings without a machine belong to no series. Columns without a role are left out.
     """
     roles = {*spec.row_keys, *spec.features, spec.label}
+    readings = spec.adopt(readings)
     rows = (
         readings.where(F.isnotnull(spec.key))
         .select(*(column for column in readings.columns if column in roles))
@@ -57,26 +57,38 @@ def mean_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({**filled, "mean_filled": _count("{0} IS NULL", list(usable))})
 
 
-def impute(readings: DataFrame, spec: FeatureSpec) -> Series:
+def impute(readings: DataFrame, spec: FeatureSpec, look_back: int = 0) -> Series:
     """Fill each gap forward, else backward, else with the table-wide mean of the filled values.
 
     The ``FILL_COUNTS`` columns say how many of a row's values were filled each way. The last two
     steps look into the future; use ``forward_fill`` alone where that is not acceptable.
+
+    The readings are shuffled once. If a ``Series.look_back`` follows, pass its depth, and it will
+    use the same shuffle.
     """
     series, columns = machine_series(readings, spec), spec.measured
     # After a forward fill only a series' start can be empty, and its next value is the first.
-    nearest = series.scan(
+    nearest = series.scanner(
         {f"_last_{column}": scans.last_known(column) for column in columns}
         | {f"_first_{column}": scans.first_known(column) for column in columns}
     )
-    both_ways = nearest.rows.withColumns(
-        {column: F.coalesce(f"_last_{column}", f"_first_{column}") for column in columns}
-        | {
-            "forward_filled": _count("{0} IS NULL AND _last_{0} IS NOT NULL", columns),
-            "backward_filled": _count("_last_{0} IS NULL AND _first_{0} IS NOT NULL", columns),
-        }
-    ).select(*series.rows.columns, "forward_filled", "backward_filled")
-    return replace(series, rows=mean_fill(materialize(both_ways), columns))
+    fills = {column: F.coalesce(f"_last_{column}", f"_first_{column}") for column in columns} | {
+        "forward_filled": _count("{0} IS NULL AND _last_{0} IS NOT NULL", columns),
+        "backward_filled": _count("_last_{0} IS NULL AND _first_{0} IS NOT NULL", columns),
+    }
+    if series.is_split:
+        series = series.padded(look_back, nearest(series).with_columns(fills))
+    both_ways = nearest(series).rows.withColumns(fills)
+
+    # The means count the other columns too, so that Spark finds their shuffle equal and reuses it.
+    means = [F.avg(F.when(~series.is_copy, F.col(column))).alias(column) for column in columns]
+    others = [F.count(column) for column in series.rows.columns if column not in columns]
+    filled = both_ways.withColumn("_means", both_ways.agg(F.struct(*means, *others)).scalar())
+    filled = filled.withColumns(
+        {column: F.coalesce(column, f"_means.{column}") for column in columns}
+        | {"mean_filled": _count("{0} IS NULL AND _means.{0} IS NOT NULL", columns)}
+    )
+    return replace(series, rows=filled.select(*series.rows.columns, *FILL_COUNTS))
 
 
 def _count(condition: str, columns: Sequence[str]) -> Column:
@@ -101,5 +113,5 @@ def null_profile(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
                           {rows_after} AS rows_after, {left} AS missing_after)"""
 
     profiles = F.expr(f"array({', '.join(map(profile, columns))})").alias("profiles")
-    cleaned = readings.withColumns(known_values(spec.measured))
+    cleaned = spec.adopt(readings).withColumns(known_values(spec.measured))
     return cleaned.agg(profiles).select(F.inline("profiles"))

@@ -21,7 +21,7 @@ def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataF
     # One row per shuffle partition.
     ranges = sorted(stored.groupBy("_range").agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = [{"_range": r, "_shift": start - first} for (r, first, _), start in zip(ranges, starts)]
+    shifts = [{"_range": r, "_shift": at - first} for (r, first, _), at in zip(ranges, starts)]
     table = pa.Table.from_pylist(shifts, pa.schema({"_range": pa.int32(), "_shift": pa.int64()}))
     shifted = stored.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "_range")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")

@@ -29,7 +29,7 @@ def add_history(series: Series, spec: FeatureSpec, only: Column | None = None) -
     else:
         rows = _from_sliding_frame(series, spec)
     sizes = map(frame_size_name, spec.signals)
-    return rows.selectExpr(*series.rows.columns, *spec.history_features, *sizes)
+    return rows.selectExpr(*series.columns, *spec.history_features, *sizes)
 
 
 def frame_size_name(signal: str) -> str:

@@ -21,11 +21,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwright.operators.scans import Scan, throughout
-from millwright.operators.skew import sort_key, with_blocks
+from millwright.operators.scans import Scan, position, throughout
+from millwright.operators.skew import GroupSizes, sort_key, with_blocks
 from millwright.sources.scratch import materialize
 
 BLOCK = "_block"
+_COPY = "_copy"
 
 
 @dataclass(frozen=True)
@@ -33,20 +34,29 @@ class Series:
     """Rows grouped by ``keys`` and ordered by ``order``, with a block number in ``BLOCK``.
 
     Keys must not be null, and no two rows of a group may be equal in ``order``. Null order values
-    come last. Without keys the whole table is one group.
+    come last. Without keys the whole table is one group. With ``padding``, each block starts with
+    copies of so many rows before it, which the next ``look_back`` uses and removes.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     last_block: int
+    is_hot: Column
     backwards: bool = False
+    padding: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Plan the blocks. This counts and samples ``rows``, so materialize costly ones first."""
-        blocked, last_block = with_blocks(rows, keys, order, BLOCK)
-        return cls(blocked, tuple(keys), tuple(order), last_block)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sizes: GroupSizes | None = None,
+    ) -> Series:
+        """Plan the blocks. This counts and samples ``rows``, unless ``sizes`` spare it that."""
+        blocks = with_blocks(rows, keys, order, BLOCK, sizes)
+        return cls(blocks.rows, tuple(keys), tuple(order), blocks.last, blocks.is_hot)
 
     @property
     def is_split(self) -> bool:
@@ -66,7 +76,17 @@ class Series:
     @property
     def split_rows(self) -> DataFrame:
         """The rows of the groups that have more than one block."""
-        return self.rows.where(F.col(BLOCK) > 0)
+        return self.rows.where(self.is_hot)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the rows, without the mark of the padding."""
+        return [column for column in self.rows.columns if column != _COPY]
+
+    @property
+    def is_copy(self) -> Column:
+        """Whether a row is part of the padding."""
+        return F.isnotnull(_COPY) if self.padding else F.lit(False)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         """Add or replace columns other than the keys and the order."""
@@ -86,10 +106,13 @@ class Series:
 
     def scan(self, scans: Mapping[str, Scan]) -> Series:
         """Add or replace a column for each scan, as if every group were one window."""
-        in_block = self.block_window
-        rows = self.rows.withColumns({name: scan.within(in_block) for name, scan in scans.items()})
+        return self.scanner(scans)(self)
+
+    def scanner(self, scans: Mapping[str, Scan]) -> Callable[[Series], Series]:
+        """``scan`` as a function, so that several selections of these blocks share its cost."""
+        within = {name: scan.within(self.block_window) for name, scan in scans.items()}
         if not self.is_split:
-            return replace(self, rows=rows)
+            return lambda series: series.with_columns(within)
 
         carried = {name: f"_carried_{name}" for name in scans}
         over_blocks = self._window(self.keys, [BLOCK])
@@ -103,8 +126,24 @@ class Series:
             )
         )
         merged = {name: scan.merge(name, carried[name]) for name, scan in scans.items()}
-        rows = rows.join(F.broadcast(inherited), self.block_keys, "left")
-        return replace(self, rows=rows.withColumns(merged).drop(*carried.values()))
+
+        def apply(series: Series) -> Series:
+            rows = series.rows.withColumns(within)
+            rows = rows.join(F.broadcast(inherited), self.block_keys, "left")
+            return replace(series, rows=rows.withColumns(merged).drop(*carried.values()))
+
+        return apply
+
+    def padded(self, depth: int, source: Series, counting: Column | None = None) -> Series:
+        """Start each block with copies of the ``depth`` rows before it, as ``source`` has them.
+
+        Padding before the first window lets a later ``look_back`` share that window's shuffle.
+        """
+        if not self.is_split or not depth:
+            return self
+        copies = materialize(source._copies(depth, F.lit(True) if counting is None else counting))
+        marked = copies.select(*self.rows.columns, F.lit(True).alias(_COPY))
+        return replace(self, rows=self.rows.unionByName(marked, True), padding=depth)
 
     def look_back(
         self,
@@ -117,12 +156,11 @@ class Series:
         With ``counting``, only rows that meet it count towards the depth, and the columns must
         ignore all other earlier rows.
         """
-        added = dict(columns(self.block_window))
-        if not self.is_split:
-            return self.with_columns(added)
-        copies = materialize(self._copies(depth, F.lit(True) if counting is None else counting))
-        padded = self.rows.unionByName(copies.withColumn("_copy", F.lit(True)), True)
-        return replace(self, rows=padded.withColumns(added).where("_copy IS NULL").drop("_copy"))
+        if 0 < self.padding < depth:
+            raise ValueError(f"the series is padded for {self.padding} earlier rows, not {depth}")
+        padded = self if self.padding else self.padded(depth, self, counting)
+        rows = padded.rows.withColumns(dict(columns(self.block_window)))
+        return replace(self, rows=rows.where(~padded.is_copy).drop(_COPY), padding=0)
 
     def _copies(self, depth: int, counting: Column) -> DataFrame:
         """The last ``depth`` counting rows before each block, relabelled as part of that block."""
@@ -164,15 +202,23 @@ class Series:
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each group's first ``count`` rows."""
-    return _leading(rows, Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order)), count)
+    return _leading(rows, keys, order, count, backwards=False)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each group's last ``count`` rows."""
-    return _leading(rows, Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order)), count)
-
-
-def _leading(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
-    # Spark applies such a limit in every task before the shuffle, so hot groups need no blocks.
-    numbered = rows.withColumn("_place", F.row_number().over(window))
-    return numbered.where(F.col("_place") <= count).drop("_place")
+    return _leading(rows, keys, order, count, backwards=True)
+
+
+def _leading(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, backwards: bool
+) -> DataFrame:
+    # Spark applies a small limit in every task before the shuffle, so hot groups need no blocks.
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        direction = F.desc_nulls_first if backwards else F.asc_nulls_last
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        numbered = rows.withColumn("_place", F.row_number().over(window))
+    else:
+        series = replace(Series.of(rows, keys, order), backwards=backwards)
+        numbered = series.scan({"_place": position()}).rows
+    return numbered.where(F.col("_place") <= count).select(rows.columns)

@@ -20,10 +20,12 @@ from millwright.sources.scratch import materialize
 GROUP_ROWS_SETTING = "spark.millwright.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.millwright.maxBroadcastBytes"
 
-# However large the input, its hot groups are cut about this many times at most. This bounds
-# everything that is kept per block, so such tables can be broadcast or collected.
-MAX_CUTS = 32_768
+# A job fails rather than cut its hot groups more often than this. That bounds everything that is
+# kept per block, so such tables can be broadcast or collected.
+MAX_CUTS = 2**20
 
+# Blocks grow, though never beyond half of what a task may take, to keep the cuts about this few.
+_PREFERRED_CUTS = 32_768
 _MIN_GROUP_ROWS = 10_000
 _MAX_GROUP_ROWS = 8_000_000
 _MAX_BROADCAST_BYTES = 64 * 2**20
@@ -34,27 +36,48 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class _Sample:
-    """Sampled rows, ``per_block`` of which stand for one block of the input."""
+    """A sample of so many ``blocks``: ``per_block`` rows of each, ``per_task`` of a full task."""
 
     rows: DataFrame
     per_block: int
+    per_task: float
+    blocks: int
 
     def is_hot(self, sampled_rows: Column) -> Column:
-        return sampled_rows > self.per_block * _BLOCKS_PER_TASK
+        return sampled_rows > self.per_task
 
 
-def _sample(rows: DataFrame) -> _Sample | None:
-    """A bounded sample, or none if even the whole input is no burden for one task."""
-    spark, total = rows.sparkSession, rows.count()
+@dataclass(frozen=True)
+class GroupSizes:
+    """The rows of a table and of its largest group, for callers that know them without a scan."""
+
+    total: int
+    largest: int
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows with a block number, the greatest such number, and a cheap test for the hot groups."""
+
+    rows: DataFrame
+    last: int
+    is_hot: Column
+
+
+def _sample(rows: DataFrame, sizes: GroupSizes | None = None) -> _Sample | None:
+    """A bounded sample, or none if no group can be a burden for one task."""
+    spark, total = rows.sparkSession, sizes.total if sizes else rows.count()
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fair_share = total // max(shuffle_partitions, spark.sparkContext.defaultParallelism)
     default = min(max(fair_share, _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)
     group_rows = int(spark.conf.get(GROUP_ROWS_SETTING, str(default)))
-    if total <= group_rows:
+    if (sizes.largest if sizes else total) <= group_rows:
         return None
-    block_rows = max(group_rows // _BLOCKS_PER_TASK, total // MAX_CUTS + 1)
+    preferred = max(group_rows // _BLOCKS_PER_TASK, total // _PREFERRED_CUTS)
+    block_rows = max(min(preferred, group_rows // 2), 1)
     per_block = min(block_rows, _SAMPLES_PER_BLOCK)
-    return _Sample(rows.sample(per_block / block_rows, seed=0), per_block)
+    share = per_block / block_rows
+    return _Sample(rows.sample(share, seed=0), per_block, group_rows * share, total // block_rows)
 
 
 def sort_key(order: Sequence[str]) -> Column:
@@ -77,21 +100,24 @@ def json_literal(text: str, data_type: DataType) -> Column:
 
 
 def with_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> tuple[DataFrame, int]:
-    """Cut each hot group into blocks of consecutive rows.
-
-    Returns the rows with their block number in column ``name``, and the greatest such number. Rows
-    of ordinary groups are in block 0; within a hot group the numbers are positive and rise with
-    ``order``. The cuts become constants of the plan, so a row lands in the same block whenever a
-    task is run again.
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    sizes: GroupSizes | None = None,
+) -> Blocks:
+    """Cut each hot group into blocks of consecutive rows, numbered in column ``name``.
+
+    Rows of ordinary groups are in block 0; within a hot group the numbers are positive and rise
+    with ``order``. The cuts become constants of the plan, so a row lands in the same block whenever
+    a task is run again.
     """
     group = f"xxhash64({', '.join(keys)})" if keys else "0L"
     point = F.expr(f"struct({group} AS group, {_sort_fields(order)})")
     points = rows.select(point.alias("point"))
-    cuts = _choose_cuts(points)
+    cuts = _choose_cuts(_sample(points, sizes))
     if not cuts:
-        return rows.withColumn(name, F.lit(0)), 0
+        return Blocks(rows.withColumn(name, F.lit(0)), 0, F.lit(False))
 
     hot_groups = ", ".join(f"{hashed}L" for hashed in sorted({cut.group for cut in cuts}))
     is_hot = F.expr(f"{group} IN ({hot_groups})")
@@ -105,12 +131,11 @@ def with_blocks(
         search = search.withColumn("_passed", F.expr("2 * _passed") + digit)
     # Filters do not pass a generator; one that did would copy the search into itself many times.
     number = F.expr("explode(array(IF(_point IS NULL, 0, _passed + 1)))")
-    return search.select(*rows.columns, number.alias(name)), len(cuts) + 1
+    return Blocks(search.select(*rows.columns, number.alias(name)), len(cuts) + 1, is_hot)
 
 
-def _choose_cuts(points: DataFrame) -> list[Row]:
+def _choose_cuts(sample: _Sample | None) -> list[Row]:
     """Evenly spaced points of the hot groups in ascending order, as ``group`` and ``json``."""
-    sample = _sample(points)
     if sample is None:
         return []
     in_group = Window.partitionBy("point.group").orderBy("point")
@@ -118,7 +143,10 @@ def _choose_cuts(points: DataFrame) -> list[Row]:
         {"place": F.row_number().over(in_group), "size": F.count("*").over(throughout(in_group))}
     )
     cuts = ranked.where(sample.is_hot(F.col("size")) & (F.col("place") % sample.per_block == 0))
-    return sorted(cuts.select("point.group", "place", as_json("point").alias("json")).collect())
+    cuts = cuts.select("point.group", "place", as_json("point").alias("json"))
+    if sample.blocks > MAX_CUTS // 2 and cuts.count() > MAX_CUTS:
+        raise ValueError(f"the hot groups need over {MAX_CUTS} cuts; raise {GROUP_ROWS_SETTING}")
+    return sorted(cuts.collect())
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -83,8 +83,8 @@ def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it ends.
 
-    For a chain of written tables, whose shuffles would otherwise fill the executors' disks until the
-    next garbage collection.
+    For a chain of written tables, whose shuffles would otherwise fill the executors' disks until
+    the next garbage collection.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

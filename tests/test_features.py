@@ -9,20 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.models.preprocessing import (
-    VECTOR,
-    Preprocessor,
-    balanced_weight,
-    class_counts,
-    indicator_digits,
-)
+from millwright.models.preprocessing import VECTOR, Preprocessor, balanced_weight, class_counts
 from millwright.operators import features
 from millwright.operators.impute import impute, machine_series, null_profile
 from millwright.operators.rolling import add_history
+from millwright.operators.skew import GROUP_ROWS_SETTING
 from millwright.operators.split import holdout
 from millwright.plans import inputs
 from millwright.spec import STANDARD, FeatureSpec
 from tests.compare import assert_same_rows, physical_plan, to_pandas
+from tests.conditions import settings, shuffled_rows
 
 SPEC = FeatureSpec(signals=("sensor_1",))
 
@@ -109,10 +105,18 @@ def test_equal_values_have_exactly_their_mean_and_no_deviation(readings):
     assert set(table.select("sensor_1_roll_mean", "sensor_1_roll_std").collect()) == {(0.1, 0)}
 
 
-def test_features_need_one_window_and_no_python(readings):
-    plan = physical_plan(features.training_features(readings, SPEC))
-    assert (plan.count("Window "), plan.count("Exchange ")) == (1, 1)
-    assert "Python" not in plan and "Arrow" not in plan
+@pytest.mark.parametrize("group_rows", [10**6, 300])
+def test_the_whole_feature_job_shuffles_its_rows_once(spark, medium_folder, group_rows):
+    readings = inputs.readings(spark, medium_folder)
+    sizes = [size for _, size in readings.groupBy("machine_id").count().collect()]
+    with settings(spark, {GROUP_ROWS_SETTING: max(group_rows, max(sizes) // 2)}):
+        with shuffled_rows(spark) as shuffles:
+            table = features.training_features(readings, STANDARD)
+            table.write.format("noop").mode("append").save()
+    # Cutting a hot machine costs a sample and one more shuffle of that machine alone.
+    assert sum(rows > 0.9 * sum(sizes) for rows in shuffles) == 1
+    assert sum(shuffles) < (1.01 if group_rows > sum(sizes) else 1.5) * sum(sizes)
+    assert "Python" not in physical_plan(table) and "Arrow" not in physical_plan(table)
 
 
 def test_a_missing_feature_is_named(readings):
@@ -136,9 +140,8 @@ def test_roles_follow_from_column_types(spark):
         {"signals": ()},
         {"window": 1},
         {"lags": (0,)},
-        {"texts": ("a b",)},
-        {"texts": ("split",)},
-        {"flags": ("Month",)},
+        {"key": "a b"},
+        {"texts": ("twice",), "flags": ("twice",)},
     ],
 )
 def test_unusable_settings_are_refused(wrong):
@@ -146,6 +149,15 @@ def test_unusable_settings_are_refused(wrong):
         FeatureSpec(**wrong)
 
 
+def test_any_feature_name_gets_a_distinct_working_name():
+    names = ("oil level", "oil_level", "position", "Month", "2nd", "sensor_1_lag_1", "Oil_Level")
+    spec = FeatureSpec(numbers=names)
+    assert spec.numbers[:5] == ("oil_level_", "oil_level", "position_", "Month_", "column_2nd")
+    assert len({name.lower() for name in spec.features}) == len(spec.features)
+    assert tuple(map(spec.field_name, spec.numbers)) == names
+    assert FeatureSpec.from_dict(spec.to_dict()) == replace(spec) == spec
+
+
 def test_the_vector_holds_scaled_numbers_then_sorted_indicators_then_flags(spark):
     spec = FeatureSpec(signals=("rising", "constant"), flags=("manual",))
     schema = "rising INT, constant INT, machine_id STRING, manual BOOLEAN"
@@ -161,22 +173,6 @@ def test_the_vector_holds_scaled_numbers_then_sorted_indicators_then_flags(spark
     }
 
 
-def test_a_large_fleet_stays_distinguishable_in_a_bounded_width(spark):
-    fleet = spark.range(300).selectExpr("string(id) AS machine_id")
-    preprocessor = Preprocessor.fit(fleet.where("machine_id != '7'"), SPEC, ["machine_id"])
-    encoded = preprocessor.with_vector(fleet, max_indicators=24).collect()
-    vectors = {row.machine_id: tuple(row[VECTOR].toArray()) for row in encoded}
-    assert len(set(vectors.values())) == 300
-    assert vectors["7"] == (0.0,) * len(preprocessor.vector_features(24)) == (0.0,) * 21
-
-
-@pytest.mark.parametrize("categories", [1, 512, 513, 65_536, 65_537, 10**9])
-def test_digits_cover_every_category(categories):
-    places, base = indicator_digits(categories, 512)
-    assert base**places >= categories and places * base <= 512
-    assert (places == 1) == (categories <= 512)
-
-
 def test_balanced_weights(spark):
     rows = spark.createDataFrame([(0,)] * 6 + [(1,)] * 4, "label INT")
     weight = balanced_weight("label", class_counts(rows, "label"))

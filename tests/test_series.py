@@ -10,7 +10,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millwright.operators import scans
+from millwright.operators import scans, skew
+from millwright.operators.numbering import numbered
 from millwright.operators.series import BLOCK, Series, last_rows
 from millwright.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, join_lookup
 from millwright.operators.split import Ranking
@@ -101,6 +102,30 @@ def test_a_machine_with_a_third_of_the_rows_at_one_instant_is_spread(spark):
     assert set(sizes.machine[sizes[BLOCK] > 0]) == {"hot"}
 
 
+def test_the_group_limit_holds_however_many_cuts_it_takes(spark, monkeypatch):
+    rows = spark.range(200_000).selectExpr("IF(id < 40000, -1, id % 5000) AS machine", "id")
+    monkeypatch.setattr(skew, "_PREFERRED_CUTS", 4)
+    with settings(spark, {GROUP_ROWS_SETTING: 2_000}):
+        series = Series.of(rows, ["machine"], ["id"])
+        assert to_pandas(series.rows.groupBy(series.block_keys).count())["count"].max() <= 2_000
+        monkeypatch.setattr(skew, "MAX_CUTS", 8)
+        with pytest.raises(ValueError, match=GROUP_ROWS_SETTING):
+            Series.of(rows, ["machine"], ["id"])
+
+
+def test_a_long_tail_of_a_hot_group_is_found_in_blocks(spark, as_if_huge):
+    rows = spark.range(1_500).selectExpr("0 AS machine", "id")
+    last = last_rows(rows, ["machine"], ["id"], 1_200)
+    assert BLOCK in physical_plan(last) and sorted(to_pandas(last).id) == [*range(300, 1_500)]
+
+
+def test_rows_are_numbered_in_order_across_partitions(spark):
+    rows = spark.createDataFrame(random_rows(400), SCHEMA)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = numbered(rows, [F.desc("id")], "place")
+    assert dict(found.select("id", "place").collect()) == {n: 399 - n for n in range(400)}
+
+
 def test_a_scan_shuffles_its_rows_once(spark, as_if_huge):
     series = Series.of(spark.createDataFrame(random_rows(400), SCHEMA), ["machine"], ["time", "id"])
     twice = series.scan({"position": scans.position()}).scan({"next": scans.following("position")})
