@@ -15,17 +15,30 @@ def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
-def pool_adjacent_violators(rows: np.ndarray, failures: np.ndarray) -> np.ndarray:
-    """Where each pool of the isotonic fit to ``failures / rows`` starts.
+def pool_adjacent_violators(
+    rows: np.ndarray, failures: np.ndarray, fenced: np.ndarray
+) -> np.ndarray:
+    """Where each pool of the isotonic fit to ``failures / rows`` starts, as any ``fenced`` does.
 
-    Python's integers keep the comparison of two rates exact for any count.
+    Whole falling runs are pooled at once for as long as that shrinks the problem. The few pools
+    left are compared in Python's integers, which is exact for any count.
     """
+    starts = np.arange(len(rows))
+    while True:
+        sizes, hits = np.add.reduceat(rows, starts), np.add.reduceat(failures, starts)
+        rates = hits / sizes
+        falls = (rates[1:] < rates[:-1]) | (hits[1:] == 0) | (hits[:-1] == sizes[:-1])
+        stays = np.append(True, ~falls) | fenced[starts]
+        if stays.mean() > 0.9:
+            break
+        starts = starts[stays]
+
     pools: list[tuple[int, int, int]] = []
-    for start, (size, hits) in enumerate(zip(rows.tolist(), failures.tolist())):
-        while pools and pools[-1][2] * size >= hits * pools[-1][1]:
-            start, earlier_size, earlier_hits = pools.pop()
-            size, hits = size + earlier_size, hits + earlier_hits
-        pools.append((start, size, hits))
+    for start, size, hit in zip(starts.tolist(), sizes.tolist(), hits.tolist()):
+        while pools and not fenced[start] and pools[-1][2] * size >= hit * pools[-1][1]:
+            start, earlier_size, earlier_hit = pools.pop()
+            size, hit = size + earlier_size, hit + earlier_hit
+        pools.append((start, size, hit))
     return np.array([start for start, _, _ in pools])
 
 

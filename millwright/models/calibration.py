@@ -1,6 +1,6 @@
 """Monotone maps from a model's scores to the failure rates that were observed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +19,35 @@ def fit_calibration(counts: Series) -> DataFrame:
 
     A step's ``calibrated_probability`` holds from its ``score`` up to the next step's. Adjacent
     violators can be pooled in any order, so every block is pooled by itself, and the few pools
-    that remain are then pooled across ever more blocks.
+    that remain are then pooled across ever more blocks. A task holds one batch and those pools.
     """
     keys = counts.block_keys
     points = counts.rows.selectExpr(
         *keys, "score", "positives + negatives AS row_count", "positives AS failures"
     )
 
-    def pool(block: pa.Table) -> pa.Table:
-        block = block.sort_by("score")
-        totals = {name: block[name].to_numpy() for name in ("row_count", "failures")}
-        starts = pool_adjacent_violators(*totals.values())
-        pools = block.select([*keys, "score"]).take(starts)
-        for name, values in totals.items():
-            pools = pools.append_column(name, pa.array(np.add.reduceat(values, starts)))
-        return pools
+    def pool_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            blocks = batch.select(keys).to_pandas()
+            fenced = (blocks != blocks.shift()).any(axis=1).to_numpy()
+            totals = [batch[name].to_numpy() for name in ("row_count", "failures")]
+            starts = pool_adjacent_violators(*totals, fenced)
+            summed = [np.add.reduceat(values, starts) for values in totals]
+            pools = pa.record_batch([*batch.take(starts).columns[:-2], *summed], batch.schema)
+            last_block = np.flatnonzero(fenced[starts])[-1]
+            unfinished = [pools[last_block:]]
+            yield pools[:last_block]
+        yield from unfinished
 
-    pools, last_block = points.groupBy(keys).applyInArrow(pool, points.schema), counts.last_block
+    def pool(rows: DataFrame) -> DataFrame:
+        in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "score")
+        return in_order.mapInArrow(pool_sorted, rows.schema)
+
+    pools, last_block = pool(points), counts.last_block
     while last_block > 0:
-        wider = pools.withColumn(BLOCK, F.expr(f"int({BLOCK} DIV {_FAN_IN})"))
-        pools = wider.groupBy(keys).applyInArrow(pool, points.schema)
+        pools = pool(pools.withColumn(BLOCK, F.expr(f"int({BLOCK} DIV {_FAN_IN})")))
         last_block //= _FAN_IN
     return pools.selectExpr(*counts.keys, "score", "failures / row_count AS calibrated_probability")
 

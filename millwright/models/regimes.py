@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.values import all_known
+from millwright.sources.scratch import cached
 
 _GRID_CELLS = 16_384
 _RESTARTS = 32
@@ -52,7 +53,12 @@ def fit_regimes(
     readings: DataFrame, settings: Sequence[str], clusters: int = 4, seed: int = 42
 ) -> Regimes:
     """Cluster the readings by their settings. With too few distinct points, each is a centre."""
-    points, settings = readings.where(all_known(settings)).select(*settings), tuple(settings)
+    with cached(readings.where(all_known(settings)).select(*settings)) as points:
+        return _cluster(points, clusters, seed)
+
+
+def _cluster(points: DataFrame, clusters: int, seed: int) -> Regimes:
+    settings = tuple(points.columns)
     steps = max(2, int(_GRID_CELLS ** (1 / len(settings))) // 2)
     shares = ", ".join(f"{step / steps}D" for step in range(steps + 1))
     profiles = points.agg(

@@ -1,8 +1,9 @@
 """Views of a machine's series by elapsed time, smoothing, and sensors that stop moving."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from millwright.spec import FeatureSpec
 
 
 def _timed(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
-    keyed = readings.where(present(spec.key, spec.time)).select(*spec.row_keys, *spec.signals)
-    return keyed.withColumns(known_values(spec.signals))
+    keyed = spec.adopt(readings).where(present(spec.key, spec.time))
+    return keyed.select(*spec.row_keys, *spec.signals).withColumns(known_values(spec.signals))
 
 
 def resample(
@@ -104,22 +105,30 @@ def smooth(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Exponentially smooth each signal along the whole series, with the spec's window as span.
 
     A missing value leaves the level as it was. The recursion has no window function, so pandas
-    runs it per block; the blocks of a hot machine start from the exact level before them.
+    runs it over the sorted rows a batch at a time; the blocks of a hot machine start from the exact
+    level before them.
     """
     series, signals = timed_series(_timed(readings, spec), spec), list(spec.signals)
-    rate, order = 2 / (spec.window + 1), [(column, "ascending") for column in spec.order]
-
-    def smooth_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by(order, null_placement="at_start")
-        levels = block.select(signals).to_pandas(use_threads=False)
-        levels = levels.ewm(alpha=rate, adjust=False, ignore_na=True).mean()
-        for signal in signals:
-            block = block.append_column(f"{signal}_smooth", pa.Array.from_pandas(levels[signal]))
-        return block
+    rate, keys = 2 / (spec.window + 1), series.block_keys
+
+    def smooth_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row so far, with its levels as values. It goes first in the next batch.
+        carried = None
+        for batch in batches:
+            own = batch.select(keys + signals).to_pandas()
+            values = pd.concat([carried, own], ignore_index=True)
+            begins = (values[keys] != values[keys].shift()).any(axis=1)
+            blocks = values[signals].groupby(begins.cumsum())
+            values[signals] = blocks.ewm(alpha=rate, adjust=False, ignore_na=True).mean().to_numpy()
+            carried, levels = values.tail(1), values.tail(len(batch))
+            for signal in signals:
+                batch = batch.append_column(f"{signal}_smooth", pa.array(levels[signal]))
+            yield batch
 
     def smoothed(rows: DataFrame) -> DataFrame:
         schema = rows.withColumns({f"{signal}_smooth": F.col(signal) for signal in signals}).schema
-        return rows.groupBy(series.block_keys).applyInArrow(smooth_block, schema)
+        in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *spec.order)
+        return in_order.mapInArrow(smooth_sorted, schema)
 
     rows = series.rows
     if series.is_split:

@@ -1,5 +1,6 @@
 """Results that SQL cannot state, checked against brute force or their optimality conditions."""
 
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -10,9 +11,11 @@ from millwright.models import anomaly
 from millwright.models.calibration import calibrate
 from millwright.models.regimes import fit_regimes
 from millwright.operators import metrics
+from millwright.operators.split import approximate_time_cutoff
 from millwright.plans import evaluation, exploration, inputs, preparation, training
 from millwright.spec import SETTINGS, STANDARD
 from tests.compare import defined, pairwise_auc, read_pandas, to_pandas
+from tests.conditions import settings
 
 SIGNALS, LABEL = list(STANDARD.signals), STANDARD.label
 
@@ -25,6 +28,13 @@ def folder(request, small_folder, awkward_folder) -> str:
     return awkward_folder
 
 
+@pytest.fixture
+def tiny_batches(spark) -> Iterator[None]:
+    """Python gets a few rows at a time, so whatever spans a block must be carried along."""
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        yield
+
+
 def timed(folder: str) -> pd.DataFrame:
     readings = read_pandas(folder, "sensor_readings").dropna(subset=["machine_id", "ts"])
     return readings.sort_values(["machine_id", "ts", "reading_id"]).set_index("reading_id")
@@ -41,7 +51,7 @@ def test_metrics_of_a_hand_worked_case(spark):
     assert metrics.overall_auc(scored.where("label = 0")) is None
 
 
-def test_smoothing_follows_the_recursion(spark, folder):
+def test_smoothing_follows_the_recursion(spark, folder, tiny_batches):
     readings = timed(folder)
     got = to_pandas(exploration.smoothed_signal_trends(spark, folder)).set_index("reading_id")
     assert len(got) == len(readings)
@@ -77,7 +87,7 @@ def test_weibull_parameters_maximise_the_likelihood(spark, folder):
     assert len(fits) == fitted > 0
 
 
-def test_calibration_is_the_isotonic_regression(spark, folder):
+def test_calibration_is_the_isotonic_regression(spark, folder, tiny_batches):
     got = to_pandas(evaluation.calibrate_probabilities(spark, folder)).sort_values("score")
     for version, entries in defined("judged_scores", folder).to_pandas().groupby("model_version"):
         counts = entries.groupby("score").label.agg(["size", "sum"])
@@ -210,3 +220,29 @@ def test_the_trailing_auc_is_within_its_bound(spark, folder):
         assert (positives, negatives) == (window.label.sum(), (1 - window.label).sum())
         exact = pairwise_auc(window.label, window.score)
         assert area == pytest.approx(exact, abs=0.0025, nan_ok=True)
+
+
+def test_the_cutoff_holds_when_the_sketch_must_compress(spark):
+    size = 600_000
+    rows = spark.range(size).selectExpr(
+        f"TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * (id * 7919 % {size}) AS ts",
+        f"0 AS {LABEL}",
+    )
+    got = approximate_time_cutoff(rows, STANDARD).first()
+    assert got.train_rows == (got.cutoff_ts - pd.Timestamp(2024, 1, 1)).total_seconds() + 1
+    assert got.train_rows / size == pytest.approx(0.8, abs=0.001)
+
+
+def test_the_trailing_auc_holds_when_the_sketch_must_compress(spark, tmp_path):
+    random, size = np.random.default_rng(0), 400_000
+    labels = (random.random(size) < 0.3).astype("int32")
+    log = pd.DataFrame({"score_id": range(size), "case_id": range(size), LABEL: labels}).assign(
+        model_version="v",
+        machine_id="M",
+        ts=np.datetime64("2024-01-01", "us") + random.integers(2, size=size).astype("m8[D]"),
+        score=random.beta(1 + labels, 40) ** 3,
+    )
+    log.assign(logged_at=log.ts).to_parquet(tmp_path / "score_log.parquet")
+    *_, positives, negatives, area = max(evaluation.approx_roc_auc(spark, str(tmp_path)).collect())
+    exact = (log.score.rank()[labels == 1].mean() - (positives + 1) / 2) / negatives
+    assert positives + negatives == size and area == pytest.approx(exact, abs=0.0025)
