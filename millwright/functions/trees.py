@@ -1,7 +1,7 @@
 """Sending a batch of rows down a fitted set of binary trees, inside a task."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Trees(NamedTuple):
-    """Nodes as parallel lists. A leaf tests feature -1.
+    """Nodes as parallel arrays. A leaf tests feature -1.
 
     Features count through ``numbers`` and then through the indicators of ``machines``.
     """
@@ -24,11 +24,11 @@ class Trees(NamedTuple):
     numbers: list[str]
     machines: list[str]
     roots: list[int]
-    feature: list[int]
-    threshold: list[float]
-    left: list[int]
-    right: list[int]
-    share: list[float]
+    feature: Sequence[int]
+    threshold: Sequence[float]
+    left: Sequence[int]
+    right: Sequence[int]
+    share: Sequence[float]
 
 
 def _visits(trees: Trees, numbers: pa.Array, machines: pa.Array) -> Iterator[tuple]:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
-from contextlib import closing
 
 import numpy as np
 import pandas as pd
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from millwright.functions.trees import Trees, contributions, mean_leaf_share
 from millwright.models.forest import with_prediction
-from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store
 from millwright.spec import FeatureSpec, require_features
 
-# This many nodes take about 300 MB in every Python worker.
-MAX_NODES = 2_000_000
+# A session setting: the largest forest that is loaded. A node takes 28 bytes per Python worker.
+MAX_NODES_SETTING = "spark.millwright.maxForestNodes"
+_MAX_NODES = 10_000_000
+# How many pairs of row and feature are explained at a time.
+_EXPLAINED_CELLS = 2**22
 
 _NODE_COLUMNS = (
     "node_id",
@@ -37,35 +39,23 @@ class NodeForest:
     """Binary trees over unscaled features.
 
     A node tests a numeric feature or the indicator ``<key>=<machine>``; a value at most its
-    ``threshold`` goes left. A forest of up to ``MAX_NODES`` nodes is loaded once and broadcast, so
-    scoring needs no shuffle. A larger one is applied a group of trees at a time.
+    ``threshold`` goes left. The nodes are counted, validated and broadcast once, and rows walk them
+    in Arrow batches where they lie, so scoring and explaining need no shuffle.
     """
 
     kind = "node_forest"
 
     def __init__(self, nodes: DataFrame, spec: FeatureSpec) -> None:
         self.nodes, self.spec = nodes.select(*_NODE_COLUMNS), spec
-        self._groups = _tree_groups(self.nodes)
-        self._loaded = LoadedTrees(self.nodes, spec) if len(self._groups) == 1 else None
-
-    @property
-    def loaded(self) -> LoadedTrees:
-        """All trees at once, which explaining a score needs."""
-        if self._loaded is None:
-            raise ValueError(f"a forest of more than {MAX_NODES} nodes cannot be loaded at once")
-        return self._loaded
-
-    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of feature rows, with the predicted class and probability."""
-        if self._loaded is not None:
-            return with_prediction(rows, self._loaded.probability(rows), keep)
-        rows = rows.withColumn("_shares", F.lit(0.0))
-        for group in self._groups:
-            nodes = self.nodes.where(F.col("tree_no").between(group[0], group[-1]))
-            with closing(LoadedTrees(nodes, self.spec)) as trees:
-                shares = F.col("_shares") + trees.probability(rows) * len(group)
-                rows = materialize(rows.withColumn("_shares", shares))
-        return with_prediction(rows, F.col("_shares") / sum(map(len, self._groups)), keep)
+        limit = int(nodes.sparkSession.conf.get(MAX_NODES_SETTING, str(_MAX_NODES)))
+        if (size := nodes.count()) > limit:
+            raise ValueError(f"the forest has {size} nodes; raise {MAX_NODES_SETTING} to load it")
+        trees = _link(self.nodes.toArrow().to_pandas(), f"{spec.key}=")
+        if unknown := sorted(set(trees.numbers) - {*spec.numeric_features, *spec.flags}):
+            raise ValueError(f"missing features: {', '.join(unknown)}")
+        self._numbers = trees.numbers
+        self._names = [*trees.numbers, *(f"{spec.key}={machine}" for machine in trees.machines)]
+        self._trees = nodes.sparkSession.sparkContext.broadcast(tuple(trees))
 
     def save(self, draft: Draft) -> None:
         """Add the nodes and the feature settings to a store."""
@@ -77,18 +67,6 @@ class NodeForest:
         """Read what ``save`` wrote."""
         return cls(store.read("nodes"), FeatureSpec.from_dict(store.notes["model"]["spec"]))
 
-
-class LoadedTrees:
-    """Broadcast trees of a checked size, which rows walk in Arrow batches where they lie."""
-
-    def __init__(self, nodes: DataFrame, spec: FeatureSpec) -> None:
-        trees = _link(nodes.toArrow().to_pandas(), f"{spec.key}=")
-        if unknown := sorted(set(trees.numbers) - {*spec.numeric_features, *spec.flags}):
-            raise ValueError(f"missing features: {', '.join(unknown)}")
-        self._key, self._numbers = spec.key, trees.numbers
-        self._names = [*trees.numbers, *(f"{spec.key}={machine}" for machine in trees.machines)]
-        self._trees = nodes.sparkSession.sparkContext.broadcast(tuple(trees))
-
     def probability(self, rows: DataFrame) -> Column:
         """The failure probability of each of the feature ``rows``."""
         shared = self._trees
@@ -111,9 +89,9 @@ class LoadedTrees:
         """
         shared, names = self._trees, pa.array(self._names, pa.string())
         by_name = np.array(sorted(range(len(names)), key=self._names.__getitem__), int)
+        step = max(_EXPLAINED_CELLS // max(len(names), 1), 1)
 
-        @F.arrow_udf("array<struct<feature: string, contribution: double>>")
-        def top_contributions(numbers: pa.Array, machines: pa.Array) -> pa.Array:
+        def explain_some(numbers: pa.Array, machines: pa.Array) -> pa.Array:
             credit = contributions(Trees(*shared.value), numbers, machines)[by_name].T
             best = np.argsort(-credit, axis=1, kind="stable")[:, :top]
             values = np.take_along_axis(credit, best, axis=1)
@@ -124,37 +102,24 @@ class LoadedTrees:
             )
             return pa.ListArray.from_arrays(np.append(0, tested.sum(axis=1).cumsum()), entries)
 
+        @F.arrow_udf("array<struct<feature: string, contribution: double>>")
+        def top_contributions(numbers: pa.Array, machines: pa.Array) -> pa.Array:
+            parts = (slice(start, start + step) for start in range(0, len(machines), step))
+            return pa.concat_arrays([explain_some(numbers[some], machines[some]) for some in parts])
+
         ranked = F.posexplode(top_contributions(*self._inputs(rows)))
         return rows.select(*keep, ranked).selectExpr(*keep, "pos + 1 AS place", "col.*")
 
-    def close(self) -> None:
-        """Free the executors' copies."""
-        self._trees.unpersist()
-
     def _inputs(self, rows: DataFrame) -> tuple[Column, Column]:
-        require_features(rows, [*self._numbers, self._key])
+        require_features(rows, [*self._numbers, self.spec.key])
         numbers = F.expr(f"array({', '.join(f'double({name})' for name in self._numbers)})")
-        return numbers.cast("array<double>"), F.col(self._key).cast("string")
-
-
-def _tree_groups(nodes: DataFrame) -> list[list[int]]:
-    """The tree numbers, in consecutive groups of at most ``MAX_NODES`` nodes."""
-    groups, room = [], 0
-    for tree, size in sorted(nodes.groupBy("tree_no").count().collect()):
-        if size > MAX_NODES:
-            raise ValueError(f"tree {tree} alone has more than {MAX_NODES} nodes")
-        if size > room:
-            groups.append([])
-            room = MAX_NODES
-        groups[-1].append(tree)
-        room -= size
-    if not groups:
-        raise ValueError("the saved forest has no trees")
-    return groups
+        return numbers.cast("array<double>"), F.col(self.spec.key).cast("string")
 
 
 def _link(nodes: pd.DataFrame, indicator_prefix: str) -> Trees:
     """Replace ids and names by positions, refusing a table that is not a set of whole trees."""
+    if nodes.empty:
+        raise ValueError("the saved forest has no trees")
     nodes = nodes.sort_values(["tree_no", "node_id"], ignore_index=True)
     if nodes.isna().any(axis=None) or not nodes.node_id.is_unique:
         raise ValueError("the saved forest has empty fields or repeated node ids")
@@ -174,9 +139,9 @@ def _link(nodes: pd.DataFrame, indicator_prefix: str) -> Trees:
         numbers=numbers,
         machines=[name.removeprefix(indicator_prefix) for name in indicators],
         roots=roots.tolist(),
-        feature=feature.tolist(),
-        threshold=nodes.threshold.tolist(),
-        left=left.tolist(),
-        right=right.tolist(),
-        share=nodes.failure_share.tolist(),
+        feature=array("i", feature.astype(np.int32).tobytes()),
+        threshold=array("d", nodes.threshold.to_numpy(np.float64).tobytes()),
+        left=array("i", left.astype(np.int32).tobytes()),
+        right=array("i", right.astype(np.int32).tobytes()),
+        share=array("d", nodes.failure_share.to_numpy(np.float64).tobytes()),
     )

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.jobs import forecasting, promotion, selection
+from millwright.jobs.export import export_forest
 from millwright.jobs.training import divided_features, train_from_csv_lines, train_model
 from millwright.models import anomaly
 from millwright.models.forest import ForestClassifier
@@ -51,6 +52,12 @@ def train_model_open_schema(spark: SparkSession, data_folder: str) -> DataFrame:
     return train_model(readings, scratch_folder(spark, "model"), spec).read("predictions")
 
 
+def export_trained_forest(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The classifier of ``train_model_time_holdout`` as a table like ``forest_nodes``."""
+    trained = train_model(inputs.readings(spark, data_folder), scratch_folder(spark, "model"))
+    return export_forest(spark, trained.folder, scratch_folder(spark, "nodes")).read("forest_nodes")
+
+
 @scratch_scope()
 def feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
     """The model's inputs, ranked by how much the trained forest relies on them."""

@@ -1,14 +1,17 @@
 """JSON scoring requests: one reading per ``payload``, parsed and validated in the JVM."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import SECOND, from_epoch_micros
 from millwright.functions.text import number_from_text, time_from_text
+from millwright.sources.lines import list_files, read_lines
+from millwright.sources.tables import spread
 from millwright.spec import ARRIVAL, FeatureSpec
 
 REQUEST_ID = "request_id"
 NOT_AN_OBJECT = "payload"
+JSON_FILES = "*.{json,jsonl,ndjson}{,.gz}"
 
 # An epoch time above the first is in milliseconds; the second is the start of the year 10000.
 _MAX_EPOCH_SECONDS = 20_000_000_000
@@ -17,6 +20,28 @@ _END_OF_EPOCH_MILLIS = 253_402_300_800_000
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The requests in the JSON-lines files below ``path``, or else in the Parquet table there."""
+    if list_files(spark, path, JSON_FILES).isEmpty():
+        return spread(spark.read.parquet(path))
+    return spread(line_requests(read_lines(spark, path, JSON_FILES)))
+
+
+def line_requests(lines: DataFrame) -> DataFrame:
+    """Each line that is not blank as a request, with a hash of ``file`` and ``line_no`` as id."""
+    return lines.where(F.col("line_text").rlike(r"\S")).select(
+        F.xxhash64("file", "line_no").alias(REQUEST_ID),
+        "file",
+        "line_no",
+        F.col("line_text").alias("payload"),
+    )
+
+
+def request_keys(requests: DataFrame) -> list[str]:
+    """The columns that say which request a row is: its id, and its file and line if it has them."""
+    return [name for name in (REQUEST_ID, "file", "line_no") if name in requests.columns]
+
+
 def parse_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add ``errors`` and the typed reading to each request. A bad payload never fails the job.
 
@@ -28,21 +53,24 @@ def parse_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
     # A number may also come as a string, so measured values are read as text. For the others the
     # JSON type matters, which a variant preserves.
     readers = {
-        spec.time: (spec.time_field, "VARIANT", _time),
-        spec.key: (spec.key, "VARIANT", _string),
-        **{column: (column, "STRING", number_from_text) for column in spec.measured},
-        **{column: (column, "VARIANT", _string) for column in spec.texts},
-        **{column: (column, "VARIANT", _boolean) for column in spec.flags},
+        spec.time: ("VARIANT", _time),
+        spec.key: ("VARIANT", _string),
+        **dict.fromkeys(spec.measured, ("STRING", number_from_text)),
+        **dict.fromkeys(spec.texts, ("VARIANT", _string)),
+        **dict.fromkeys(spec.flags, ("VARIANT", _boolean)),
     }
-    fields = ", ".join(f"`{field}`: {kind}" for field, kind, _ in readers.values())
+    quoted = {column: spec.field_name(column).replace("`", "``") for column in readers}
+    fields = ", ".join(f"`{quoted[column]}`: {kind}" for column, (kind, _) in readers.items())
     body = F.col("_body")
-    values = F.struct(*(read(body[field]).alias(c) for c, (field, _, read) in readers.items()))
+    values = F.struct(
+        *(read(body[spec.field_name(c)]).alias(c) for c, (_, read) in readers.items())
+    )
     # Filters do not pass a generator, so a payload is parsed once however often it is tested.
     typed = requests.select(
         "*", F.explode(F.array(_one_object(F.col("payload"), fields))).alias("_body")
     ).select("*", F.inline(F.array(values)))
 
-    invalid = (F.when(F.isnull(column), field) for column, (field, _, _) in readers.items())
+    invalid = (F.when(F.isnull(column), spec.field_name(column)) for column in readers)
     errors = F.when(body.isNull(), NOT_AN_OBJECT).otherwise(
         F.nullif(F.concat_ws(",", *invalid), F.lit(""))
     )
@@ -60,15 +88,15 @@ def valid_requests(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_requests(parsed: DataFrame) -> DataFrame:
-    """Id, payload and errors of each request that ``parse_requests`` rejected."""
-    return parsed.where("errors IS NOT NULL").select(REQUEST_ID, "payload", "errors")
+    """Keys, payload and errors of each request that ``parse_requests`` rejected."""
+    return parsed.where("errors IS NOT NULL").select(*request_keys(parsed), "payload", "errors")
 
 
 def as_requests(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Readings as the requests that a machine would have sent at their time."""
-    fields = [spec.key, *spec.measured, *spec.texts, *spec.flags]
-    time = F.col(spec.time)
-    return readings.select(
+    sent = [spec.key, *spec.measured, *spec.texts, *spec.flags]
+    fields, time = [F.col(c).alias(spec.field_name(c)) for c in sent], F.col(spec.time)
+    return spec.adopt(readings).select(
         F.xxhash64(*spec.ids).alias(REQUEST_ID),
         time.alias(ARRIVAL),
         F.to_json(F.struct(time.cast("string").alias(spec.time_field), *fields)).alias("payload"),

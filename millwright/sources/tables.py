@@ -4,6 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from millwright.functions.text import time_from_text
 from millwright.sources.files import Files
@@ -78,7 +79,10 @@ def read_stream(
         # The file source wants a folder or a pattern, so name a lone file by a pattern.
         folder, name = posixpath.split(source)
         source = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(source)
+    return stream_reader(spark, max_bytes_per_batch).schema(STREAM_SCHEMAS[table]).parquet(source)
+
+
+def stream_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in steps of so many bytes, or at once."""
+    limits = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    return spark.readStream.options(**limits)

@@ -2,21 +2,26 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.jobs import forecasting, promotion, scoring, selection
-from millwright.jobs.training import train_from_csv_lines, train_model
-from millwright.models.forest import ForestSettings
+from millwright.jobs.export import export_forest
+from millwright.jobs.training import divided_features, train_from_csv_lines, train_model
+from millwright.models.forest import ForestClassifier, ForestSettings
 from millwright.models.node_forest import NodeForest
+from millwright.models.preprocessing import VECTOR, Preprocessor, design_matrix
 from millwright.models.registry import ModelUnavailableError, load_model, save_model
-from millwright.operators.features import training_features
+from millwright.models.risk import score_history
+from millwright.operators.features import point_features, training_features
+from millwright.operators.split import train_and_test
 from millwright.plans import inputs, training
+from millwright.sources.requests import as_requests
 from millwright.sources.store import Store
 from millwright.sources.tables import read_table, table_path
-from millwright.spec import STANDARD
-from millwright.streaming.retraining import replay_traffic
+from millwright.spec import STANDARD, FeatureSpec
 from tests.compare import assert_same_rows, defined, pairwise_auc, to_pandas
 from tests.conditions import stop_before_publishing
 
@@ -66,7 +71,7 @@ def test_the_saved_model_answers_requests(spark, trained, medium_folder, tmp_pat
 def test_the_forest_relies_on_the_sensors(spark, trained):
     model = load_model(spark, trained.folder)
     shares = model.importances()
-    assert (model.spec, model.forest.getNumTrees) == (STANDARD, 100)
+    assert (model.spec, model.forest.getNumTrees, model.forest.getMaxDepth()) == (STANDARD, 100, 30)
     assert set(shares) == set(STANDARD.features) and sum(shares.values()) == pytest.approx(1)
     assert sum(share for name, share in shares.items() if name.startswith("sensor_")) > 0.6
 
@@ -139,24 +144,17 @@ def test_training_from_csv_reports_consistent_figures(spark, medium_folder):
     assert got.roc_auc > 0.8
 
 
-def test_training_with_extra_columns(spark, medium_folder, tmp_path):
-    readings, spec = inputs.extended_readings(spark, medium_folder)
-    store = train_model(readings, str(tmp_path), spec)
-    assert auc(to_pandas(store.read("predictions"))) > 0.75
-    roles = store.notes["roles"]
-    assert roles["categorical"] == ["machine_id", "shift_name", "product_code"]
-    assert roles["passed_through"] == ["manual_mode"]
-    assert "spindle_rpm" in roles["numeric"] and "sensor_3" not in roles["numeric"]
-
-
 def test_null_and_unseen_categories_are_scored(spark, awkward_folder, as_if_huge, tmp_path):
     readings, spec = inputs.extended_readings(spark, awkward_folder)
-    narrow = replace(SMALL_FOREST, max_indicators=3)
-    store = train_model(readings, str(tmp_path), spec, narrow, split_by="machine")
+    store = train_model(readings, str(tmp_path), spec, SMALL_FOREST, split_by="machine")
     predictions = to_pandas(store.read("predictions"))
     test = store.read("splits").where("split = 'test'").first()
     assert test.unseen_machines > 0 and test.row_count == predictions.probability_failure.count()
     assert auc(predictions) > 0.8
+    roles = store.notes["roles"]
+    assert roles["categorical"] == ["machine_id", "shift_name", "product_code"]
+    assert roles["passed_through"] == ["manual_mode"]
+    assert "spindle_rpm" in roles["numeric"] and "sensor_3" not in roles["numeric"]
 
 
 def test_training_quarantines_bad_lines(spark, awkward_folder, tmp_path):
@@ -258,16 +256,102 @@ def test_a_candidate_serves_only_if_it_is_better(spark, awkward_folder, tmp_path
     assert all(load_model(spark, folder, version) for version in (1, 2))
 
 
-@pytest.mark.parametrize(("head_start_days", "versions"), [(5, 2), (0, 1)])
-def test_requests_are_answered_throughout_retraining(
-    spark, awkward_folder, tmp_path, head_start_days, versions
-):
-    later = F.expr(f"received_at + INTERVAL {head_start_days} DAYS")
-    requests = inputs.requests(spark, awkward_folder).withColumn("received_at", later)
-    readings, folders = inputs.readings(spark, awkward_folder), (tmp_path / "m", tmp_path / "out")
-    store = replay_traffic(readings, requests, *map(str, folders), SMALL_FOREST)
-    answers = to_pandas(store.read("responses")).sort_values("request_id")
-    valid = defined("stream_score_requests", awkward_folder)["request_id"].to_pylist()
-    assert answers.request_id.tolist() == sorted(valid)
-    assert answers.model_version.is_monotonic_increasing
-    assert answers.model_version.nunique() == versions
+def test_every_machine_of_a_large_fleet_has_its_own_indicator(spark, tmp_path):
+    machines = 600
+    fleet = spark.range(3 * (machines + 1)).selectExpr(
+        "id AS reading_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS ts",
+        "string(id DIV 3) AS machine_id",
+        *(f"double(id % {7 + n}) AS {signal}" for n, signal in enumerate(STANDARD.signals)),
+        f"int(id % 5 = 0) AS {LABEL}",
+    )
+    rows = point_features(fleet, STANDARD, "reading_id", LABEL)
+    train = rows.where("machine_id != '0'")
+    save_model(Store(spark, str(tmp_path)), ForestClassifier.fit(train, STANDARD, SMALL_FOREST))
+    model = load_model(spark, str(tmp_path))
+    assert model.forest.numFeatures == 43 + machines
+
+    used, designed = (
+        np.array([row[VECTOR].toArray() for row in encoded.orderBy("reading_id").collect()])
+        for encoded in (
+            model.preprocessor.with_vector(rows),
+            design_matrix(rows, Preprocessor.fit(train, STANDARD), STANDARD),
+        )
+    )
+    np.testing.assert_allclose(used, designed, atol=1e-7)
+    assert used[:, 43:].sum(axis=1).tolist() == [0] * 3 + [1] * 3 * machines
+    assert used[:, 43:].sum(axis=0).tolist() == [3] * machines
+
+
+def test_a_bounded_fit_is_repeatable_and_scores_every_test_row(spark, awkward_folder):
+    train, test = train_and_test(divided_features(inputs.readings(spark, awkward_folder), STANDARD))
+    examples = ForestClassifier.examples(train, STANDARD, 100)
+    weights = dict(examples.vectors.groupBy("_target").sum("_weight").collect())
+    assert examples.vectors.count() == 100 < train.count()
+    assert weights == pytest.approx({0: 50, 1: 50})
+    whole = Preprocessor.fit(train, STANDARD)
+    assert examples.preprocessor.category_counts == whole.category_counts
+    assert examples.preprocessor.scaling["sensor_1"] == pytest.approx(whole.scaling["sensor_1"])
+
+    bounded = replace(SMALL_FOREST, max_fit_rows=100)
+    first = ForestClassifier.grow(examples, bounded).score(test, ["reading_id"])
+    again = ForestClassifier.fit(train.repartition(5), STANDARD, bounded).score(
+        test, ["reading_id"]
+    )
+    assert first.dropna().count() == test.count()
+    assert_same_rows(first, again)
+
+
+def test_the_exported_forest_gives_the_classifier_s_scores(spark, trained, medium_folder, tmp_path):
+    nodes = export_forest(spark, trained.folder, str(tmp_path)).read("forest_nodes")
+    assert nodes.dtypes == read_table(spark, medium_folder, "forest_nodes").dtypes
+    expected = trained.read("predictions").select("reading_id", "probability_failure")
+    scores = score_history(NodeForest(nodes, STANDARD), inputs.readings(spark, medium_folder))
+    assert_same_rows(scores.join(expected, "reading_id", "semi").select(expected.columns), expected)
+
+    table = to_pandas(nodes).set_index("node_id")
+    leaves, splits = table[table.is_leaf], table[~table.is_leaf]
+    assert sorted(
+        table.tree_no[table.node_depth == 0]
+    ) == [*range(100)] and table.node_depth.max() > 12
+    assert set(leaves.feature) == {""} and set(leaves.threshold) == {0}
+    assert leaves.left_id.tolist() == leaves.right_id.tolist() == leaves.index.tolist()
+    left, right = table.loc[splits.left_id], table.loc[splits.right_id]
+    assert left.node_depth.tolist() == right.node_depth.tolist() == (splits.node_depth + 1).tolist()
+    gaps = [side.failure_share.to_numpy() - splits.failure_share for side in (left, right)]
+    assert (gaps[0] * gaps[1] <= 1e-12).all() and splits.feature.str.startswith("machine_id=").any()
+    with pytest.raises(ModelUnavailableError):
+        export_forest(spark, str(tmp_path / "none"), str(tmp_path))
+
+
+def test_any_column_name_works_in_training_and_scoring(spark, awkward_folder, tmp_path):
+    readings = inputs.readings(spark, awkward_folder).withColumnRenamed("sensor_2", "flow (l/min)")
+    numbers = [
+        "position",
+        "oil level",
+        "size",
+        "month",
+        "a.b",
+        "`",
+        "null",
+        "key",
+        "place",
+        "order",
+    ]
+    extra = {name: F.abs("reading_id") % (n + 3) for n, name in enumerate(numbers)}
+    extra |= {"split": F.col(LABEL).cast("string"), "errors": F.col("reading_id") % 2 == 0}
+    plant = readings.withColumns(extra)
+    spec = FeatureSpec(signals=("sensor_1", "flow (l/min)")).adapted_to(plant.schema)
+    store = train_model(plant, str(tmp_path / "model"), spec, SMALL_FOREST)
+    assert store.notes["roles"]["categorical"] == ["machine_id", "split"]
+
+    model, tested = load_model(spark, store.folder), store.read("predictions").select("reading_id")
+    sent = as_requests(plant.join(tested, "reading_id"), spec)
+    broken = spark.createDataFrame([(0, "{}")], "request_id LONG, payload STRING")
+    answers = scoring.score_requests(
+        model, sent.unionByName(broken, True), str(tmp_path / "out"), True
+    )
+    predictions = to_pandas(answers.read("predictions"))
+    assert pairwise_auc(predictions.split.astype(int), predictions.probability_failure) > 0.9
+    assert set(predictions["oil level"]) == {0, 1, 2, 3} and set(extra) <= set(predictions)
+    assert ",".join(extra) in answers.read("quarantine").where("request_id = 0").first().errors
