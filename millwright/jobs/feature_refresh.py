@@ -6,9 +6,13 @@ its start takes. Every context, and the table-wide mean, follows from one summar
 delivery therefore recomputes only the cells that it adds to or whose context it changes, and still
 gives exactly the table that a rebuild would.
 
-The store holds the delivered ``readings``, the ``cells`` and the ``features``.
+The store holds the delivered ``readings``, the ``cells``, those that the last delivery had
+``recomputed``, and the ``features``. Machines are hashed into buckets, and a delivery reads and
+rewrites only the buckets and periods that it reaches.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from millwright.operators import scans
 from millwright.operators.features import labelled_features
 from millwright.operators.impute import forward_fill
 from millwright.operators.series import Series
-from millwright.operators.skew import join_lookup
+from millwright.operators.skew import GroupSizes, join_lookup, not_stored
 from millwright.sources.scratch import materialize, scratch_scope
 from millwright.sources.store import Draft, Store, partition_values
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
@@ -25,8 +29,10 @@ from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 # Readings without a time come last in their series.
 _UNTIMED_PERIOD = 2**31 - 1
 # Machines that are filled with the table-wide mean change with every delivery. Their features
-# share a partition of their own, so that they do not force a rewrite of all the others.
-_MEAN_FILLED_PARTITION = -(2**31) + 1
+# share a period of their own, so that they do not force a rewrite of all the others.
+_MEAN_FILLED_PERIOD = -(2**31) + 1
+_MAX_BUCKETS = 10_000
+_READINGS_PER_BUCKET = 50_000_000
 
 
 @scratch_scope()
@@ -36,32 +42,47 @@ def refresh_features(
     readings: DataFrame,
     spec: FeatureSpec = STANDARD,
     period_days: int = 7,
+    buckets: int | None = None,
 ) -> None:
-    """Add a named delivery of new or late readings. One that is already applied is skipped."""
+    """Add a named delivery of new or late readings.
+
+    A delivery that is already applied is skipped; if it has grown since, its new readings are
+    added. The first delivery fixes the number of machine ``buckets``, by default from its own size.
+    """
     settings = {"spec": spec.to_dict(), "period_days": period_days}
     if store.version and store.notes.get("settings") != settings:
         raise ValueError(f"the table in {store.folder} was built with other settings")
-    applied = store.notes.get("deliveries", [])
-    if delivery in applied:
+    applied = store.notes.get("deliveries", {})
+    content = list(readings.agg(F.count("*"), F.bit_xor(F.xxhash64(*spec.ids))).first())
+    if applied.get(delivery) == content:
         return
 
+    buckets = store.notes.get("buckets") or buckets or content[0] // _READINGS_PER_BUCKET + 1
     period = F.floor(F.unix_date(F.to_date(spec.time)) / period_days).cast("int")
+    place = {
+        "period": F.coalesce(period, F.lit(_UNTIMED_PERIOD)),
+        "_bucket": F.pmod(F.xxhash64(spec.key), F.lit(min(buckets, _MAX_BUCKETS))),
+    }
     new = (
-        readings.where(F.isnotnull(spec.key))
+        spec.adopt(readings)
+        .where(F.isnotnull(spec.key))
         .select(*spec.row_keys, *spec.measured, *spec.texts, *spec.flags, spec.label)
-        .withColumns(known_values(spec.measured))
-        .withColumn("period", F.coalesce(period, F.lit(_UNTIMED_PERIOD)))
+        .withColumns(known_values(spec.measured) | place)
     )
+    if delivery in applied:
+        shelves = partition_values(new.select(F.explode(_shelves(F.lit(False)))), "col")
+        new = materialize(not_stored(new, store.read("readings", shelves), spec.ids))
     with store.update() as draft:
-        _update_cells(draft, _add_readings(draft, new, spec), spec)
-        _update_features(draft, draft.read("cells").where("stale"), spec)
-        draft.notes |= {"settings": settings, "deliveries": [*applied, delivery]}
+        changed = _update_cells(draft, _add_readings(draft, new, spec), spec)
+        _update_features(draft, changed, spec)
+        draft.notes |= {"settings": settings, "buckets": buckets}
+        draft.notes["deliveries"] = applied | {delivery: content}
 
 
 def refresh_monthly(store: Store, readings: DataFrame, spec: FeatureSpec = STANDARD) -> None:
-    """Apply each calendar month of arrivals as a delivery, from the oldest that is not applied.
+    """Apply each calendar month of arrivals as a delivery, oldest first.
 
-    A month is applied once, so pass only months that are over.
+    The last month need not be over: the next run adds what has arrived since.
     """
     months = readings.select(F.trunc(F.to_date(ARRIVAL), "month").alias("month"))
     for month in sorted(partition_values(months, "month")):
@@ -72,41 +93,75 @@ def refresh_monthly(store: Store, readings: DataFrame, spec: FeatureSpec = STAND
         refresh_features(store, "empty", readings, spec)
 
 
+def _cell(spec: FeatureSpec) -> list[str]:
+    return [spec.key, "_bucket", "period"]
+
+
+def _part(period: Column) -> Column:
+    """The partition of the stored features that holds a period of the row's bucket."""
+    return period.cast("long") * _MAX_BUCKETS + F.col("_bucket")
+
+
 def _shelf(silent: Column) -> Column:
-    """The partition of the stored readings, of which each period has two.
+    """The partition of the stored readings, of which each period and bucket has two.
 
     The second takes the cells that were delivered ``silent``, without any value of some column. It
     thus holds every reading of the mean-filled machines, and they need no scan of the rest.
     """
-    return (F.expr("2L * period") + silent.cast("int")).alias("shelf")
+    return (2 * _part(F.col("period")) + silent.cast("int")).alias("shelf")
 
 
-def _add_readings(draft: Draft, new: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Store new readings and return the cells that they touch."""
-    cell = [spec.key, "period"]
-    silent = F.lit(0).isin([F.count(column) for column in spec.measured])
-    touched = materialize(new.groupBy(cell).agg(_shelf(silent)))
-    draft.append("readings", join_lookup(new, touched, cell, "inner"), partition_by="shelf")
-    return touched.select(cell)
+def _shelves(always_silent: Column) -> Column:
+    return F.array(_shelf(always_silent), _shelf(F.lit(True)))
 
 
-def _readings_of(
-    store: Store, cells: DataFrame, always_silent: Column, spec: FeatureSpec
-) -> DataFrame:
-    """The stored readings of some cells, with those cells' other columns."""
-    either = F.explode(F.array(_shelf(always_silent), _shelf(F.lit(True))))
-    readings = store.read("readings", partition_values(cells.withColumn("shelf", either), "shelf"))
-    return join_lookup(readings.drop("shelf"), cells, [spec.key, "period"], "inner")
+@dataclass(frozen=True)
+class _Selection:
+    """Some cells, where their readings lie, and how many those are."""
 
+    cells: DataFrame
+    buckets: list[str]
+    shelves: list[str]
+    sizes: GroupSizes
 
-def _summaries(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
+    @classmethod
+    def of(cls, cells: DataFrame, always_silent: Column) -> "_Selection":
+        buckets, shelves, total, largest = cells.agg(
+            F.collect_set(F.col("_bucket").cast("string")),
+            F.flatten(F.collect_set(_shelves(always_silent).cast("array<string>"))),
+            F.sum("size"),
+            F.max("size"),
+        ).first()
+        return cls(cells, buckets, shelves, GroupSizes(total or 0, largest or 0))
+
+    def readings(self, store: Store, spec: FeatureSpec, *columns: str | Column) -> DataFrame:
+        """The cells' stored readings, with some columns of their cells."""
+        stored = store.read("readings", self.shelves).drop("shelf")
+        return join_lookup(stored, self.cells.select(*_cell(spec), *columns), _cell(spec), "inner")
+
+
+def _add_readings(draft: Draft, new: DataFrame, spec: FeatureSpec) -> _Selection:
+    """Store new readings and return the cells that they touch."""
+    silent = F.lit(0).isin([F.count(column) for column in spec.measured])
+    touched = new.groupBy(_cell(spec)).agg(_shelf(silent), F.count("*").alias("size"))
+    if "cells" in draft:
+        before = draft.read("cells").select(*_cell(spec), F.col("size").alias("_before"))
+        touched = touched.join(before, _cell(spec), "left")
+        touched = touched.withColumn("size", F.expr("size + coalesce(_before, 0)"))
+    touched = materialize(touched)
+    shelved = join_lookup(new, touched.select(*_cell(spec), "shelf"), _cell(spec), "inner")
+    draft.append("readings", shelved, partition_by="shelf")
+    return _Selection.of(touched, F.lit(False))
+
+
+def _summaries(readings: DataFrame, sizes: GroupSizes, spec: FeatureSpec) -> DataFrame:
     """One row per cell, after filling forward within the cell alone.
 
     ``tail`` holds its last readings. Each measured column becomes a struct of its ``first`` and
     ``last`` known value, the ``total`` of its values and the length of the ``gap`` at its start.
     """
-    cell = [spec.key, "period"]
-    filled = Series.of(readings, cell, spec.order).scan(
+    cell = _cell(spec)
+    filled = Series.of(readings, cell, spec.order, sizes).scan(
         {"_position": scans.position(), "_size": scans.group_size()}
         | {f"_first_{column}": scans.first_known(column) for column in spec.measured}
         | {column: scans.last_known(column) for column in spec.measured}
@@ -123,9 +178,11 @@ def _summaries(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _with_context(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add each cell's ``context`` and the ``part`` of the feature table that its rows lie in.
+    """Add what follows from all of a machine's cells, the table-wide mean aside.
 
-    A machine has one cell per period, so these windows do not grow with the number of readings.
+    That is each cell's ``context``, the sums of its ``_filled`` values, whether the machine
+    is ``mean_filled``, and the ``part`` of the feature table that its rows lie in. A machine has
+    one cell per period, so these windows do not grow with the number of readings.
     """
     cells = Window.partitionBy(spec.key).orderBy("period")
 
@@ -134,12 +191,6 @@ def _with_context(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
         return F.coalesce(earlier, F.first(f"{column}.first", True).over(scans.throughout(cells)))
 
     opened = summaries.withColumns({f"_open_{c}": nearest(c) for c in spec.measured})
-    mean = "try_divide(sum({0}.total + {0}.gap * _open_{0}), sum(IF(_open_{0} IS NULL, 0, size)))"
-    means = opened.agg(*(F.expr(mean.format(column)) for column in spec.measured)).first()
-    opened = opened.withColumns(
-        {f"_open_{c}": F.coalesce(f"_open_{c}", F.lit(m)) for c, m in zip(spec.measured, means)}
-    )
-
     fields = [f"row.{column} AS {column}" for column in spec.order]
     fields += [f"coalesce(row.{column}, _open_{column}) AS {column}" for column in spec.measured]
     filled_tail = F.expr(f"transform(tail, row -> struct({', '.join(fields)}))")
@@ -149,47 +200,70 @@ def _with_context(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
         F.slice(F.reverse(before), 1, spec.look_back).alias("history"),
         F.expr(f"struct({opening})").alias("opening"),
     )
-    known = [F.count(f"{c}.first").over(scans.throughout(cells)) for c in spec.measured]
-    part = F.when(F.lit(0).isin(known), _MEAN_FILLED_PARTITION).otherwise(F.col("period"))
-    return opened.select(*summaries.columns, context.alias("context"), part.alias("part"))
+    totals = ", ".join(f"{c}.total + {c}.gap * _open_{c} AS {c}" for c in spec.measured)
+    mean_filled = F.expr(" OR ".join(f"_open_{column} IS NULL" for column in spec.measured))
+    return opened.select(
+        *summaries.columns,
+        context.alias("context"),
+        F.expr(f"struct({totals}) AS _filled"),
+        mean_filled.alias("mean_filled"),
+        _part(F.when(mean_filled, _MEAN_FILLED_PERIOD).otherwise(F.col("period"))).alias("part"),
+    )
 
 
-def _update_cells(draft: Draft, touched: DataFrame, spec: FeatureSpec) -> None:
-    """Summarise the touched cells anew and mark all whose features may differ as ``stale``."""
-    cell = [spec.key, "period"]
-    summaries = materialize(_summaries(_readings_of(draft, touched, F.lit(False), spec), spec))
+def _update_cells(draft: Draft, touched: _Selection, spec: FeatureSpec) -> DataFrame:
+    """Update the touched machines' cells and return those that changed, with ``old_part``."""
+    cell = _cell(spec)
+    summaries = _summaries(touched.readings(draft, spec), touched.sizes, spec)
     if "cells" not in draft:
-        first = _with_context(summaries, spec)
-        draft.replace("cells", first.selectExpr("*", "part AS old_part", "true AS stale"))
-        return
-
-    old = draft.read("cells")
-    untouched = old.join(touched, cell, "left_anti").select(summaries.columns)
-    current = _with_context(summaries.unionByName(untouched), spec)
-    before = old.selectExpr(*cell, "size AS old_size", "context AS old_context", "part AS old_part")
-    compared = current.join(before, cell, "left").selectExpr(
-        *current.columns,
-        "coalesce(old_part, part) AS old_part",
-        "NOT (size <=> old_size AND context <=> old_context AND part <=> old_part) AS stale",
+        first = _with_context(summaries, spec).withColumn("shelf", F.col("_bucket"))
+        draft.replace("cells", first, partition_by="shelf")
+        return draft.read("cells").selectExpr(*cell, "part AS old_part")
+
+    stored = draft.read("cells", touched.buckets).drop("shelf")
+    machines = touched.cells.select(spec.key)
+    old = stored.join(machines, spec.key, "left_semi")
+    untouched = old.join(touched.cells.select(cell), cell, "left_anti").select(summaries.columns)
+    current = materialize(_with_context(summaries.unionByName(untouched), spec))
+    cells = current.unionByName(stored.join(machines, spec.key, "left_anti"))
+    shelved = cells.withColumn("shelf", F.col("_bucket"))
+    draft.replace_partitions("cells", shelved, "shelf", touched.buckets)
+
+    state = "struct(size, context, part)"
+    compared = current.join(stored.selectExpr(*cell, f"{state} AS _old"), cell, "left")
+    changed = compared.where(f"NOT {state} <=> _old")
+    return changed.selectExpr(*cell, "coalesce(_old.part, part) AS old_part")
+
+
+def _update_features(draft: Draft, changed: DataFrame, spec: FeatureSpec) -> None:
+    """Recompute the rows of the changed cells, and of those that a changed mean fills."""
+    cell, cells = _cell(spec), draft.read("cells")
+    mean = "try_divide(sum(_filled.{0}), sum(IF(_filled.{0} IS NULL, 0, size)))"
+    means = dict(zip(spec.measured, cells.selectExpr(*map(mean.format, spec.measured)).first()))
+    moved = [c for c in spec.measured if means[c] != draft.notes.get("means", means)[c]]
+    draft.notes["means"] = means
+    stale = cells.join(changed, cell, "left").where(
+        " OR ".join(["old_part IS NOT NULL", *(f"_filled.{column} IS NULL" for column in moved)])
     )
-    draft.replace("cells", compared)
-
+    needed = [*cell, "size", "context", "mean_filled", "part", "old_part"]
+    draft.replace("recomputed", stale.select(needed))
+    stale = _Selection.of(draft.read("recomputed"), F.col("mean_filled"))
 
-def _update_features(draft: Draft, stale: DataFrame, spec: FeatureSpec) -> None:
-    """Recompute the stale cells and put their rows in place of the old ones."""
-    cell = [spec.key, "period"]
-    openings = stale.select(*cell, "part", F.col("context.opening").alias("_opening"))
-    own = _readings_of(draft, openings, F.col("part") == _MEAN_FILLED_PARTITION, spec)
+    own = stale.readings(draft, spec, "part", F.col("context.opening").alias("_opening"))
     # The history rows have no label, so they feed the windows and are then dropped.
-    history = stale.select(*cell, F.inline("context.history"))
-    series = Series.of(own.unionByName(history, allowMissingColumns=True), cell, spec.order)
+    history = stale.cells.select(*cell, F.inline("context.history"))
+    series = Series.of(own.unionByName(history, True), cell, spec.order, stale.sizes)
     filled = forward_fill(series, spec.measured).with_columns(
-        {column: F.coalesce(column, f"_opening.{column}") for column in spec.measured}
+        {c: F.coalesce(c, f"_opening.{c}", F.lit(means[c])) for c in spec.measured}
     )
     features = labelled_features(filled, spec, "period", "part")
 
-    parts = partition_values(stale.selectExpr("explode(array(part, old_part)) AS part"), "part")
+    parts = []
     if "features" in draft:
-        kept = join_lookup(draft.read("features", parts), stale.select(cell), cell, "left_anti")
+        either = stale.cells.selectExpr("explode(array(part, coalesce(old_part, part))) AS part")
+        parts, keys = partition_values(either, "part"), [spec.key, "period"]
+        kept = join_lookup(
+            draft.read("features", parts), stale.cells.select(keys), keys, "left_anti"
+        )
         features = features.unionByName(kept)
     draft.replace_partitions("features", features, "part", parts)

@@ -1,18 +1,23 @@
 """Jobs that update stored tables give the same table in any order, after a stop, and twice."""
 
+import gzip
+
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.jobs import feature_refresh, feature_table, ingest, labels, scoring
+from millwright.jobs import deliveries, feature_refresh, feature_table, ingest, labels, scoring
 from millwright.models import node_forest, risk
+from millwright.models.registry import ModelUnavailableError
 from millwright.operators.features import training_features
 from millwright.plans import inputs
+from millwright.sources.csv import CsvFormat
 from millwright.sources.store import Store
-from millwright.sources.tables import read_table
+from millwright.sources.tables import read_table, table_path
 from millwright.spec import FeatureSpec
 from tests.compare import assert_same_rows, defined, read_pandas, run_sql
-from tests.conditions import stop_before_publishing
+from tests.conditions import settings, stop_before_publishing
 
 
 def test_ingest_loads_each_file_exactly_once(spark, awkward_folder, tmp_path):
@@ -82,7 +87,8 @@ def test_the_feature_table_is_exact_after_every_delivery(spark, awkward_folder,
                           WHEN sensor_3 IS NULL OR isnan(sensor_3) THEN pmod(reading_id, 2)
                           WHEN machine_id = 'M10' THEN 1 ELSE 2 END""")
     for number in range(4):
-        feature_refresh.refresh_features(store, f"d{number}", readings.where(turn == number))
+        delivery = readings.where(turn == number)
+        feature_refresh.refresh_features(store, f"d{number}", delivery, buckets=3)
         so_far = readings.where(turn <= number).toArrow()
         pq.write_table(so_far, tmp_path / "sensor_readings.parquet")
         expected = defined("training_features", str(tmp_path))
@@ -90,7 +96,7 @@ def test_the_feature_table_is_exact_after_every_delivery(spark, awkward_folder,
 
     # The last delivery held two readings with a reset clock. They reach the machine's first week
     # and, through the mean, the machines that never send sensor_3; nothing else was recomputed.
-    recomputed = store.read("cells").where("stale AND part = period")
+    recomputed = store.read("recomputed").where("NOT mean_filled")
     assert [row.machine_id for row in recomputed.collect()] == ["busy"] * 3
 
 
@@ -108,9 +114,10 @@ def test_a_machine_whose_first_value_equals_the_mean_is_not_doubled(spark, tmp_p
     assert_same_rows(feature_table.read_features(store), training_features(readings, spec))
 
 
-def test_a_refresh_resumes_and_skips_what_is_applied(spark, awkward_folder, tmp_path):
+def test_a_refresh_resumes_mid_month_and_skips_what_is_applied(spark, awkward_folder, tmp_path):
     readings = inputs.readings(spark, awkward_folder)
-    march = readings.where("month(received_at) = 3")
+    march = readings.where("received_at < '2024-03-10 03:00:00'")
+    assert 0 < march.count() < readings.where("month(received_at) = 3").count()
     feature_refresh.refresh_monthly(Store(spark, str(tmp_path)), march)
     with stop_before_publishing():
         feature_refresh.refresh_monthly(Store(spark, str(tmp_path)), readings)
@@ -118,21 +125,64 @@ def test_a_refresh_resumes_and_skips_what_is_applied(spark, awkward_folder, tmp_
     feature_refresh.refresh_monthly(store, readings)
     feature_refresh.refresh_monthly(store, readings)
 
-    assert (store.version, store.notes["deliveries"]) == (3, ["2024-03", "2024-04", "2024-05"])
+    assert (store.version, [*store.notes["deliveries"]]) == (4, ["2024-03", "2024-04", "2024-05"])
     expected = defined("training_features", awkward_folder)
     assert_same_rows(feature_table.read_features(store), expected)
     with pytest.raises(ValueError, match="other settings"):
         feature_refresh.refresh_features(store, "next", march, FeatureSpec(window=5))
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, awkward_folder, monkeypatch):
-    monkeypatch.setattr(node_forest, "MAX_NODES", 40)
+def test_a_forest_that_loads_can_be_explained_in_small_steps(spark, awkward_folder, monkeypatch):
+    with settings(spark, {node_forest.MAX_NODES_SETTING: 40}):
+        with pytest.raises(ValueError, match=node_forest.MAX_NODES_SETTING):
+            inputs.saved_forest(spark, awkward_folder)
+    monkeypatch.setattr(node_forest, "_EXPLAINED_CELLS", 100)
+    forest = inputs.saved_forest(spark, awkward_folder)
+    explained = risk.explain_alerts(forest, inputs.typed_requests(spark, awkward_folder))
+    assert_same_rows(explained, defined("explain_predictions", awkward_folder))
+
+
+def test_delivered_readings_are_scored_on_the_merged_history(spark, awkward_folder, tmp_path):
+    merged = defined("merge_csv_deliveries", awkward_folder)
+    merged = merged.append_column("reading_id", [range(len(merged))])
+    merged = merged.append_column("received_at", merged["ts"])
+    pq.write_table(merged, tmp_path / "sensor_readings.parquet")
+    (tmp_path / "forest_nodes.parquet").symlink_to(table_path(awkward_folder, "forest_nodes"))
+    scores = defined("score_reading_history", str(tmp_path)).drop_columns(["machine_id", "ts"])
+    expected = merged.filter(pc.field("outcome") != "kept").join(scores, "reading_id")
+
     forest = inputs.saved_forest(spark, awkward_folder)
-    requests = inputs.typed_requests(spark, awkward_folder)
-    with pytest.raises(ValueError, match="cannot be loaded at once"):
-        risk.explain_alerts(forest, requests)
-    expected = defined("stream_score_requests", awkward_folder)
-    assert_same_rows(risk.score_points(forest, requests), expected)
+    lines, history = inputs.csv_lines(spark, awkward_folder), inputs.readings(spark, awkward_folder)
+    for files in ("file_id >= 2", "file_id <= 2"):
+        store = deliveries.score_deliveries(
+            forest, lines.where(files), history, str(tmp_path / "out")
+        )
+    got = store.read("predictions").drop("file_id", "line_no")
+    assert_same_rows(got, expected.select(got.columns))
+
+
+def test_a_folder_of_exports_in_a_plant_s_own_format_is_scored(spark, awkward_folder, tmp_path):
+    inbox, header = tmp_path / "inbox", "timestamp,machine_id,sensor_1\n"
+    inbox.mkdir()
+    (inbox / "7.csv").write_text(
+        header + "".join(f"03/25/2024 08:0{n},new,{n}\n" for n in range(7))
+    )
+    late = f"{header}03/25/2024 08:06,new,ERR\nERR,new,1\n03/25/2024 08:07,new,high"
+    (inbox / "10.csv.gz").write_bytes(gzip.compress(late.encode()))
+    folders = [str(inbox), table_path(awkward_folder, "sensor_readings"), str(tmp_path / "none")]
+    plant = CsvFormat("MM/dd/yyyy HH:mm", ("ERR",))
+    with pytest.raises(ModelUnavailableError):
+        deliveries.score_csv_folder(spark, *folders, str(tmp_path / "out"), plant)
+    folders[2] = inputs.saved_forest_folder(spark, awkward_folder)
+    store = deliveries.score_csv_folder(spark, *folders, str(tmp_path / "out"), plant)
+
+    rows = store.read("predictions").orderBy("ts").collect()
+    assert [(row.file_id, row.line_no) for row in rows] == [*((7, n) for n in range(2, 8)), (10, 2)]
+    assert [row.prediction is None for row in rows] == [True] * 5 + [False] * 2
+    assert {row.reject_reason for row in store.read("quarantine").collect()} == {
+        "no_key",
+        "sensor_1",
+    }
 
 
 def test_scoring_again_replaces_the_output(spark, awkward_folder, tmp_path):
