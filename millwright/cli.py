@@ -7,13 +7,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.functions.text import MISSING_MARKERS
 from millwright.jobs import feature_refresh, feature_table, ingest, promotion, scoring, training
+from millwright.jobs.deliveries import score_csv_folder
+from millwright.jobs.export import export_forest
 from millwright.models.forest import DEFAULT_FOREST, ForestSettings
 from millwright.models.node_forest import NodeForest
 from millwright.models.registry import ServingModel, load_model, save_model
 from millwright.operators.split import SPLIT_METHODS
 from millwright.plans.catalog import catalog
-from millwright.sources.csv import write_csv
+from millwright.sources.csv import CsvFormat, write_csv
 from millwright.sources.requests import as_requests
 from millwright.sources.store import Store
 from millwright.sources.synthetic import demo_readings
@@ -21,6 +24,7 @@ from millwright.sources.tables import as_readings, read_stream
 from millwright.spec import STANDARD, FeatureSpec
 from millwright.streaming import history, readings
 from millwright.streaming.requests import serve
+from millwright.streaming.retraining import retrain_and_serve
 from millwright.streaming.sink import Sink
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -51,7 +55,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         args.spec,
         _forest(args),
         args.split_by,
-        args.time_format,
+        _csv_format(args),
         args.infer_columns,
     )
     _show(store, _TRAINING_REPORTS)
@@ -71,6 +75,11 @@ def _import_forest(spark: SparkSession, args: argparse.Namespace) -> None:
     save_model(Store(spark, args.model_folder), forest)
 
 
+def _export_forest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the serving classifier as a table of nodes."""
+    export_forest(spark, args.model_folder, args.output_folder)
+
+
 def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain on corrected labels, and serve the result if it beats the serving model."""
     tables = spark.read.parquet(args.readings), spark.read.parquet(args.label_reports)
@@ -84,14 +93,32 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer a batch of JSON requests with the serving model."""
-    scoring.score_request_folder(spark, args.model_folder, args.request_folder, args.output_folder)
+    """Answer a Parquet table of JSON requests, or JSON-lines files, with the serving model."""
+    folders = args.model_folder, args.request_folder, args.output_folder
+    scoring.score_request_folder(spark, *folders, args.keep_values)
+
+
+def _score_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge CSV exports into the history and score every delivered reading."""
+    folders = args.csv_folder, args.history_folder, args.model_folder, args.output_folder
+    score_csv_folder(spark, *folders, _csv_format(args))
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer JSON requests as they arrive, exactly once."""
     folders = args.model_folder, args.request_folder, args.output_folder, args.checkpoint_folder
-    serve(spark, *folders, args.every, args.max_bytes_per_batch).awaitTermination()
+    serve(spark, *folders, args.every, args.max_bytes_per_batch, args.json_lines).awaitTermination()
+
+
+def _retrain_and_serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain as readings arrive, and answer arriving requests with the newest model."""
+    folders = args.reading_folder, args.request_folder, args.model_folder, args.output_folder
+    service = retrain_and_serve(spark, *folders, args.every, _forest(args))
+    try:
+        while not all([stream.awaitTermination(1) for stream in service]):
+            pass
+    finally:
+        service.stop()
 
 
 def _serve_readings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,7 +135,9 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV files that are not loaded yet into a typed table."""
-    ingest.ingest_csv_folder(spark, args.csv_folder, args.output_folder, args.spec)
+    ingest.ingest_csv_folder(
+        spark, args.csv_folder, args.output_folder, args.spec, _csv_format(args)
+    )
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +176,12 @@ def _reading_stream(spark: SparkSession, args: argparse.Namespace) -> tuple[Data
 
 
 def _forest(args: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(args.trees, args.max_depth, args.min_leaf_rows)
+    shape = args.trees, args.max_depth, args.min_leaf_rows
+    return ForestSettings(*shape, max_fit_rows=args.max_fit_rows or None)
+
+
+def _csv_format(args: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(args.time_format, (*MISSING_MARKERS, *args.missing), args.max_columns)
 
 
 def _show(store: Store, tables: Sequence[str]) -> None:
@@ -161,13 +195,19 @@ def _read_spec(path: str) -> FeatureSpec:
 
 
 def _parser() -> argparse.ArgumentParser:
-    spec, forest, fitting, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    spec, forest, fitting, times, csv, stream = groups
     spec.add_argument("--spec", type=_read_spec, default=STANDARD, help="feature settings as JSON")
     forest.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
     forest.add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
     forest.add_argument("--min-leaf-rows", type=int, default=DEFAULT_FOREST.min_leaf_rows)
+    forest.add_argument(
+        "--max-fit-rows", type=int, default=DEFAULT_FOREST.max_fit_rows, help="0 for no bound"
+    )
     fitting.add_argument("--split-by", choices=SPLIT_METHODS, default="time")
-    fitting.add_argument("--time-format", help="a Spark datetime pattern, if times are not ISO")
+    times.add_argument("--time-format", help="a Spark datetime pattern, if times are not ISO")
+    csv.add_argument("--missing", action="append", default=[], help="a further text for no value")
+    csv.add_argument("--max-columns", type=int, default=CsvFormat().max_columns)
     stream.add_argument("--checkpoint-folder", help="by default inside the output folder")
     stream.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
     stream.add_argument("--max-bytes-per-batch", type=int, help="to take a backlog in steps")
@@ -186,17 +226,24 @@ def _parser() -> argparse.ArgumentParser:
     demo = add("demo-data", _demo_data, "folder")
     demo.add_argument("--rows", type=int, default=5_000)
     demo.add_argument("--machines", type=int, default=5)
-    train = add("train", _train, "csv_folder model_folder", spec, forest, fitting)
+    train = add("train", _train, "csv_folder model_folder", spec, forest, fitting, times, csv)
     train.add_argument("--infer-columns", action="store_true", help="use every column found")
-    add("train-table", _train_table, "readings model_folder", spec, forest, fitting)
+    add("train-table", _train_table, "readings model_folder", spec, forest, fitting, times)
     add("import-forest", _import_forest, "nodes model_folder", spec)
     add("promote", _promote, "readings label_reports model_folder", forest)
     add("status", _status, "model_folder")
-    add("score", _score, "model_folder request_folder output_folder")
-    add("serve", _serve, "model_folder request_folder output_folder", stream)
+    add("export-forest", _export_forest, "model_folder output_folder")
+    score = add("score", _score, "model_folder request_folder output_folder")
+    score.add_argument("--keep-values", action="store_true", help="store the parsed values too")
+    add("score-csv", _score_csv, "csv_folder history_folder model_folder output_folder", times, csv)
+    live = add("serve", _serve, "model_folder request_folder output_folder", stream)
+    live.add_argument("--json-lines", action="store_true", help="requests land as JSON lines")
+    folders = "reading_folder request_folder model_folder output_folder"
+    service = add("retrain-and-serve", _retrain_and_serve, folders, forest)
+    service.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
     add("serve-readings", _serve_readings, "model_folder reading_folder output_folder", stream)
     add("backfill", _backfill, "model_folder readings output_folder")
-    add("ingest", _ingest, "csv_folder output_folder", spec)
+    add("ingest", _ingest, "csv_folder output_folder", spec, times, csv)
     features = add("features", _features, "readings output_folder", spec)
     features.add_argument("--delivery", help="the name of the delivery that the readings are")
     follow = add("follow", _follow, "reading_folder output_folder", spec, stream)

@@ -42,11 +42,6 @@ def elapsed(start: str, end: str, unit: int) -> Column:
     return (epoch_micros(end) - epoch_micros(start)) / unit
 
 
-def event_time(time: str) -> Column:
-    """The wall clock read as UTC, since watermarks accept only zoned timestamps."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def calendar_fields(time: str) -> dict[str, Column]:
     """Hour (0 to 23), day of the week (Monday is 0) and month (1 to 12)."""
     return dict(zip(CALENDAR, (F.hour(time), F.weekday(time), F.month(time))))

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.plans import inputs
 from millwright.sources.scratch import scratch_folder
 from millwright.sources.store import Store
-from millwright.sources.tables import read_stream, read_table, table_path
-from millwright.streaming import alerts, history, labels, readings, requests, retraining
+from millwright.sources.tables import read_stream, table_path
+from millwright.streaming import alerts, history, labels, readings, requests
 from millwright.streaming.sink import Sink
 
 
@@ -84,14 +84,3 @@ def stream_label_join(spark: SparkSession, data_folder: str) -> DataFrame:
     """Arriving readings, paired with the technicians' verdicts that follow within a week."""
     streams = _arriving(spark, data_folder), _arriving(spark, data_folder, "label_reports")
     return _drain(spark, labels.start_label_join, *streams).read("examples").drop("date")
-
-
-def stream_retrain_and_swap(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each valid request's answer and the model version that gave it, retraining on the way."""
-    store = retraining.replay_traffic(
-        inputs.readings(spark, data_folder),
-        read_table(spark, data_folder, "scoring_requests"),
-        scratch_folder(spark, "model"),
-        scratch_folder(spark, "stream"),
-    )
-    return store.read("responses")

@@ -2,7 +2,8 @@
 
 The state is a table of every machine's last few readings. Each micro-batch runs the same windows
 as training over that table and the new rows, so serving cannot drift from training, and a busy
-machine is spread over many tasks where per-key stream state would give it to one.
+machine is spread over many tasks where per-key stream state would give it to one. Rows that are
+delivered after later arrivals are set aside in ``out_of_order``.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from millwright.operators.rolling import add_history
 from millwright.operators.series import Series, last_rows
 from millwright.sources.store import Draft
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
+from millwright.streaming.order import in_arrival_order
 from millwright.streaming.sink import Sink
 
 
@@ -51,13 +53,13 @@ def start_history_scoring(model: Classifier, readings: DataFrame, sink: Sink) ->
 
 def _complete(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The readings that need no filling, which would have to wait for the future."""
-    valid = readings.where(present(spec.key, spec.time) & all_known(spec.measured))
+    valid = spec.adopt(readings).where(present(spec.key, spec.time) & all_known(spec.measured))
     return valid.select(*spec.row_keys, ARRIVAL, *spec.measured, *spec.texts, *spec.flags)
 
 
 def _advance(batch: DataFrame, draft: Draft, spec: FeatureSpec) -> DataFrame:
     """The batch with ``late`` and its history features. Moves the table ``history`` on."""
-    rows = batch.withColumn("_new", F.lit(True))
+    rows = in_arrival_order(batch, draft, ARRIVAL).withColumn("_new", F.lit(True))
     if "history" in draft:
         rows = rows.unionByName(draft.read("history").withColumn("_new", F.lit(False)))
     series = (

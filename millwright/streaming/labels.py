@@ -5,6 +5,8 @@ about one reading to the same task. Here both sides wait in Parquet tables inste
 the date on which they expire, and each micro-batch runs a join that withstands hot keys.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from millwright.operators.skew import join_lookup, not_stored
 from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, partition_values
 from millwright.spec import ARRIVAL, STANDARD
+from millwright.streaming.order import in_arrival_order
 from millwright.streaming.sink import Sink
 
 _READING = ("reading_id", STANDARD.key, STANDARD.time, *STANDARD.signals)
@@ -27,7 +30,8 @@ def start_label_join(
     """Append each decided report to ``examples`` once, together with its reading.
 
     A report matches if it comes from ``before`` microseconds ahead of its reading's arrival to
-    ``after`` microseconds behind it. Either stream may lag behind the other by any amount.
+    ``after`` microseconds behind it. Either stream may lag behind the other by any amount. A row
+    that lags behind its own stream could miss its partner, and is set aside in ``out_of_order``.
     """
     arrived = readings.withColumns(known_values(STANDARD.signals)).select(
         *_READING, ARRIVAL, F.to_date(shifted(ARRIVAL, after)).alias("expires")
@@ -40,29 +44,23 @@ def start_label_join(
     in_time = F.col("reported_at").between(shifted(ARRIVAL, -before), shifted(ARRIVAL, after))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        today = _advance_clocks(batch, draft)
+        batch = in_arrival_order(batch, draft, ARRIVAL, "reported_at")
         new_readings = batch.where(present(ARRIVAL)).select(arrived.columns)
         new_reports = batch.where(present("report_id")).select(decided.columns)
-        candidates = _wait(new_readings, draft, "waiting_readings", today["reported_at"])
-        verdicts = _wait(new_reports, draft, "waiting_reports", today[ARRIVAL])
+        candidates = _wait(new_readings, draft, "waiting_readings", "reported_at")
+        verdicts = _wait(new_reports, draft, "waiting_reports", ARRIVAL)
         draft.append("examples", _new_pairs(candidates, verdicts, in_time, draft), "date")
 
     return sink.start(arrived.unionByName(decided, allowMissingColumns=True), apply)
 
 
-def _advance_clocks(batch: DataFrame, draft: Draft) -> dict[str, str]:
-    """The date that each stream has reached, by its arrival column; empty before its first row."""
-    clocks = draft.notes.setdefault("clocks", {ARRIVAL: "", "reported_at": ""})
-    newest = batch.agg(*(F.to_date(F.max(column)).cast("string") for column in clocks)).first()
-    clocks |= {column: max(clocks[column], date or "") for column, date in zip(clocks, newest)}
-    return clocks
-
-
 def _wait(new: DataFrame, draft: Draft, table: str, other_clock: str) -> DataFrame:
     """The new and the waiting rows. Those that the other stream can still match wait on."""
     rows = new.unionByName(draft.read(table)) if table in draft else new
-    expired = [date for date in draft.partitions(table) if date < other_clock]
-    lasting = new.where(F.col("expires").cast("string") >= other_clock)
+    reached = draft.notes["clocks"].get(other_clock)
+    today = "" if reached is None else str(date(1970, 1, 1) + timedelta(reached // DAY))
+    expired = [day for day in draft.partitions(table) if day < today]
+    lasting = new.where(F.col("expires").cast("string") >= today)
     draft.replace_partitions(table, lasting, "expires", expired)
     return rows.drop("expires")
 

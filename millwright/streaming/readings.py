@@ -14,6 +14,7 @@ from millwright.operators.skew import not_stored
 from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store, partition_values
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
+from millwright.streaming.order import in_arrival_order
 from millwright.streaming.sink import Sink
 
 
@@ -122,18 +123,20 @@ def start_reporting_gaps(
     """Keep every silence of more than ``silence`` microseconds between arrivals in ``gaps``.
 
     The clock is the latest arrival of any reading, so a machine that never comes back shows as an
-    open gap (``is_open``, null ``resumed_at``), which is closed if it does.
+    open gap (``is_open``, null ``resumed_at``), which is closed if it does. Readings that are
+    delivered after later arrivals are set aside in ``out_of_order``.
     """
+    arrival = epoch_micros(ARRIVAL)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         # No gap fits inside a period as long as the silence, so its two ends are all that matters.
         spans = materialize(
-            batch.groupBy(spec.key, period_number(F.col("arrival"), silence))
-            .agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+            in_arrival_order(batch, draft, ARRIVAL)
+            .groupBy(spec.key, period_number(arrival, silence))
+            .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
             .select(spec.key, "first", "last")
         )
-        times = (spans.agg(F.max("last")).first()[0], draft.notes.get("clock"))
-        clock = draft.notes["clock"] = max((t for t in times if t is not None), default=None)
+        clock = draft.notes["clocks"].get(ARRIVAL)
         spans = spans.where(F.isnotnull(spec.key))
         if "last_arrivals" in draft:
             spans = spans.unionByName(draft.read("last_arrivals").selectExpr("*", "last AS first"))
@@ -153,4 +156,4 @@ def start_reporting_gaps(
         )
         draft.replace_partitions("gaps", gaps, "is_open", ["true"])
 
-    return sink.start(readings.select(spec.key, epoch_micros(ARRIVAL).alias("arrival")), apply)
+    return sink.start(readings.select(*spec.ids, spec.key, ARRIVAL), apply)

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.clock import event_time, from_epoch_micros
+from millwright.functions.clock import HOUR, MINUTE, epoch_micros, from_epoch_micros, period_number
 from millwright.models.registry import ServingModel
 from millwright.models.risk import score_points
+from millwright.sources.lines import number_lines, with_origin
 from millwright.sources.requests import (
+    JSON_FILES,
     NOT_AN_OBJECT,
+    line_requests,
     parse_requests,
     rejected_requests,
     valid_requests,
 )
 from millwright.sources.scratch import materialize
-from millwright.sources.store import Draft
-from millwright.sources.tables import read_stream, spread
+from millwright.sources.store import Draft, partition_values
+from millwright.sources.tables import read_stream, spread, stream_reader
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 from millwright.streaming.sink import Sink
 
@@ -28,56 +31,67 @@ def serve(
     checkpoint_folder: str | None = None,
     every: str | None = None,
     max_bytes_per_batch: int | None = None,
+    json_lines: bool = False,
 ) -> StreamingQuery:
     """Answer each JSON request that lands in ``source_folder`` exactly once.
 
     Answers are appended to ``responses`` with the ``model_version`` that gave them, and rejected
     requests to ``quarantine``. The stream does not start without a model. It loads the model once,
     and again only when another version is promoted, switching between two micro-batches.
+
+    The files are Parquet, or with ``json_lines`` hold one body per line; see ``line_requests``.
     """
     serving = ServingModel(spark, model_folder)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         serving.refresh()
+        if json_lines:
+            batch = line_requests(number_lines(batch))
         parsed = materialize(parse_requests(spread(batch), serving.model.spec))
         responses = score_points(serving.model, valid_requests(parsed))
         draft.append("responses", responses.withColumn("model_version", F.lit(serving.version)))
         draft.append("quarantine", rejected_requests(parsed))
 
-    requests = read_stream(spark, source_folder, "scoring_requests", max_bytes_per_batch)
+    if json_lines:
+        reader = stream_reader(spark, max_bytes_per_batch)
+        text = reader.text(source_folder, pathGlobFilter=JSON_FILES, recursiveFileLookup=True)
+        requests = with_origin(text, source_folder)
+    else:
+        requests = read_stream(spark, source_folder, "scoring_requests", max_bytes_per_batch)
     return Sink(output_folder, checkpoint_folder, every).start(requests, apply)
 
 
 def start_request_health(
-    requests: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD, disorder: str = "1 day"
+    requests: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD
 ) -> StreamingQuery:
     """Keep counts of requests and their errors in ``windows``, for the hour from every quarter.
 
-    Windows go by arrival time, which only moves forward, so Spark can forget old ones. ``disorder``
-    is how far the source may nevertheless fall behind its own newest request.
+    Each micro-batch adds its counts to the stored ones of the dates it touches, so requests may be
+    delivered in any order, and Spark keeps no state.
     """
     invalid = F.split("errors", ",")
-    counts = (
-        parse_requests(requests, spec)
-        .withColumn("arrival", event_time(ARRIVAL))
-        .withWatermark("arrival", disorder)
-        .groupBy(F.window("arrival", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count("errors").alias("rejected"),
-            F.count_if(F.col("errors") == NOT_AN_OBJECT).alias("bad_payload"),
-            F.count_if(F.array_contains(invalid, spec.time_field)).alias(f"bad_{spec.time_field}"),
-            F.count_if(F.array_contains(invalid, spec.key)).alias(f"bad_{spec.key}"),
-            F.count_if(F.arrays_overlap(invalid, F.lit(list(spec.signals)))).alias("bad_signal"),
-        )
-    )
-    windows = (
-        counts.withColumn("window", from_epoch_micros(F.unix_micros("window.start")))
-        .withColumnRenamed("window", "window_start")
-        .withColumn("date", F.to_date("window_start"))
-    )
+    counted = {
+        "requests": F.lit(True),
+        "rejected": F.isnotnull("errors"),
+        "bad_payload": F.col("errors") == NOT_AN_OBJECT,
+        f"bad_{spec.time_field}": F.array_contains(invalid, spec.time_field),
+        f"bad_{spec.key}": F.array_contains(invalid, spec.key),
+        "bad_signal": F.arrays_overlap(invalid, F.lit([*map(spec.field_name, spec.signals)])),
+    }
+    quarter, step = F.col("quarter"), 15 * MINUTE
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert("windows", materialize(batch), ["window_start"], partition_by="date")
+        windows = materialize(
+            parse_requests(spread(batch), spec)
+            .groupBy(period_number(epoch_micros(ARRIVAL), step).alias("quarter"))
+            .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+            .withColumn("quarter", F.explode(F.sequence(quarter - (HOUR // step - 1), quarter)))
+            .select(from_epoch_micros(quarter * step).alias("window_start"), *counted)
+            .withColumn("date", F.to_date("window_start"))
+        )
+        dates = partition_values(windows, "date") if "windows" in draft else []
+        parts = windows.unionByName(draft.read("windows", dates)) if dates else windows
+        totals = parts.groupBy("window_start", "date").agg(*(F.sum(c).alias(c) for c in counted))
+        draft.replace_partitions("windows", totals, "date", dates)
 
-    return sink.start(windows, apply, mode="update")
+    return sink.start(requests, apply)

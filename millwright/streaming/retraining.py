@@ -4,28 +4,34 @@ The trainer and the scorer are separate streams that share only the model folder
 publishes each model as one atomic version, and ``serve`` switches to it between micro-batches.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.clock import epoch_micros
 from millwright.functions.values import is_labelled
 from millwright.models.forest import DEFAULT_FOREST, ForestClassifier, ForestSettings
 from millwright.models.preprocessing import class_counts
 from millwright.models.registry import save_model
 from millwright.operators.features import training_features
-from millwright.sources.scratch import materialize, scratch_folder, scratch_scope
+from millwright.sources.scratch import materialize
 from millwright.sources.store import Draft, Store
 from millwright.sources.tables import read_stream
-from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
+from millwright.spec import STANDARD, FeatureSpec
 from millwright.streaming.requests import serve
 from millwright.streaming.sink import Sink
 
-_REPLAY_TRIGGER = "100 milliseconds"
-_DAWN = -(2**63)
+
+class Service(NamedTuple):
+    """The two streams of ``retrain_and_serve``."""
+
+    trainer: StreamingQuery
+    scorer: StreamingQuery
+
+    def stop(self) -> None:
+        """Stop both; starting the service again resumes where they were."""
+        for stream in self:
+            stream.stop()
 
 
 def start_retraining(
@@ -59,51 +65,29 @@ def start_retraining(
     return sink.start(readings, apply)
 
 
-@scratch_scope()
-def replay_traffic(
-    readings: DataFrame,
-    requests: DataFrame,
+def retrain_and_serve(
+    spark: SparkSession,
+    reading_folder: str,
+    request_folder: str,
     model_folder: str,
     output_folder: str,
+    every: str | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
-    periods: int = 2,
-) -> Store:
-    """Play stored readings and requests through the live trainer and scorer, as a rehearsal.
+) -> Service:
+    """Learn from the readings and answer the requests that land in two folders.
 
-    The first model learns from the readings that arrived before any request. The requests' time is
-    then cut into ``periods``. Each period's readings and requests are delivered together, so its
-    requests are answered while the next period's model is being fitted. Returns the scorer's store.
+    The trainer's store is ``<output_folder>/trainer`` and the scorer's ``<output_folder>/scorer``.
+    Requests wait until there is a first model, and so does this call. Without ``every``, both
+    streams stop once they have caught up, and it is an error if no model could be fitted by then.
     """
-    spark, arrival = readings.sparkSession, epoch_micros(ARRIVAL)
-    start, end = requests.agg(F.min(arrival), F.max(arrival) + 1).first()
-    if start is None:
-        start = end = readings.agg(F.max(arrival) + 1).first()[0] or 0
-    edges = [_DAWN, *(start + (end - start) * step // periods for step in range(periods + 1))]
-    work = scratch_folder(spark, "replay")
-
-    def deliver(rows: DataFrame, inbox: str, between: Sequence[int]) -> None:
-        arrived = rows.where((arrival >= between[0]) & (arrival < between[1]))
-        arrived.write.mode("append").parquet(f"{work}/{inbox}")
-
-    def learn(between: Sequence[int]) -> None:
-        deliver(readings, "readings", between)
-        arriving = read_stream(spark, f"{work}/readings", "sensor_readings")
-        sink = Sink(f"{work}/trainer")
-        start_retraining(arriving, model_folder, sink, settings=settings).awaitTermination()
-
-    # A scorer cannot start without a model, so early requests wait for the first one.
-    while len(edges) > 1 and not Store(spark, model_folder).version:
-        learn((edges.pop(0), edges[0]))
-    deliver(requests, "requests", (start, edges[0]))
-    inbox, checkpoint = f"{work}/requests", f"{work}/scorer"
-    scorer = serve(spark, model_folder, inbox, output_folder, checkpoint, _REPLAY_TRIGGER)
+    readings = read_stream(spark, reading_folder, "sensor_readings")
+    sink = Sink(f"{output_folder}/trainer", every=every)
+    trainer = start_retraining(readings, model_folder, sink, settings=settings)
     try:
-        scorer.processAllAvailable()
-        for period in pairwise(edges):
-            deliver(requests, "requests", period)
-            if period[1] < end:
-                learn(period)
-            scorer.processAllAvailable()
-    finally:
-        scorer.stop()
-    return Store(spark, output_folder)
+        while not Store(spark, model_folder).version and not trainer.awaitTermination(0.2):
+            pass
+        scorer = serve(spark, model_folder, request_folder, f"{output_folder}/scorer", every=every)
+    except BaseException:
+        trainer.stop()
+        raise
+    return Service(trainer, scorer)

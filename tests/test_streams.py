@@ -1,6 +1,6 @@
 """Streams give the batch result however their input is cut and wherever they are stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from millwright.jobs.scoring import score_request_folder
+from millwright.models.forest import ForestSettings
 from millwright.models.node_forest import NodeForest
 from millwright.models.registry import ModelUnavailableError, save_model
 from millwright.plans import inputs
@@ -16,6 +18,7 @@ from millwright.sources.files import Files
 from millwright.sources.store import Store
 from millwright.sources.tables import read_stream
 from millwright.streaming import alerts, history, labels, readings, requests
+from millwright.streaming.retraining import retrain_and_serve
 from millwright.streaming.sink import Sink
 from tests.compare import assert_same_rows, defined
 from tests.conditions import stop_before_publishing
@@ -42,9 +45,10 @@ class Inbox:
     def stream(self, table: str = "sensor_readings"):
         return read_stream(self.spark, self.path(table), table)
 
-    def deliver(self, period: int) -> None:
+    def deliver(self, period: int, tables: Iterable[str] = tuple(ARRIVAL)) -> None:
         start, end = list(pairwise(EDGES))[period]
-        for table, arrival in ARRIVAL.items():
+        for table in tables:
+            arrival = ARRIVAL[table]
             rows = pq.read_table(f"{self.data_folder}/{table}.parquet")
             arrived = rows.filter((pc.field(arrival) >= start) & (pc.field(arrival) < end))
             hidden = Path(self.path(table), "_landing")
@@ -177,3 +181,80 @@ def test_open_gaps_show_at_once_and_a_new_checkpoint_is_refused(spark, inbox):
     forgetful = Sink(inbox.sink.output_folder, str(inbox.folder / "new checkpoint"))
     with pytest.raises(Exception, match="another checkpoint"):
         readings.start_reporting_gaps(inbox.stream(), forgetful).awaitTermination()
+
+
+def test_request_health_counts_files_in_any_order(spark, small_folder, tmp_path):
+    table = pq.read_table(f"{small_folder}/scoring_requests.parquet").sort_by("received_at")
+    inbox = Inbox(spark, small_folder, tmp_path)
+    Path(inbox.path("scoring_requests")).mkdir()
+    for name, rows in (("late", table[200:]), ("early", table[:200])):
+        pq.write_table(rows, f"{inbox.path('scoring_requests')}/{name}.parquet")
+        requests.start_request_health(
+            inbox.stream("scoring_requests"), inbox.sink
+        ).awaitTermination()
+    windows = Store(spark, inbox.sink.output_folder).read("windows").drop("date")
+    assert sum(row.requests for row in windows.collect()) == 4 * len(table)
+    assert_same_rows(windows, defined("stream_request_health", small_folder))
+
+
+@pytest.mark.parametrize(
+    ("start", "sources"),
+    [
+        (history.start_history_features, ["sensor_readings"]),
+        (readings.start_reporting_gaps, ["sensor_readings"]),
+        (labels.start_label_join, ["sensor_readings", "label_reports"]),
+    ],
+)
+def test_rows_behind_the_order_of_arrival_are_set_aside(spark, inbox, caplog, start, sources):
+    for period in (1, 0):
+        inbox.deliver(period)
+        start(*map(inbox.stream, sources), inbox.sink).awaitTermination()
+    behind = Store(spark, inbox.sink.output_folder).read("out_of_order")
+    times = [time for (time,) in behind.select("received_at").dropna().collect()]
+    assert times and max(times) < EDGES[1] and "out of arrival order" in caplog.text
+
+
+def test_the_service_swaps_models_and_resumes_after_a_stop(spark, inbox, tmp_path):
+    folders = *map(inbox.path, ("sensor_readings", "scoring_requests")), str(tmp_path / "models")
+    arguments = *folders, str(tmp_path), "100 milliseconds", ForestSettings(trees=5, max_depth=3)
+    inbox.deliver(0)
+    for period in (1, 2):
+        service = retrain_and_serve(spark, *arguments)
+        try:
+            service.scorer.processAllAvailable()
+            inbox.deliver(period, ["sensor_readings"])
+            service.trainer.processAllAvailable()
+            inbox.deliver(period, ["scoring_requests"])
+            service.scorer.processAllAvailable()
+        finally:
+            service.stop()
+
+    collected = Store(spark, str(tmp_path / "trainer")).read("readings")
+    assert_same_rows(collected, inputs.readings(spark, inbox.data_folder).select(collected.columns))
+    answers = Store(spark, str(tmp_path / "scorer")).read("responses").collect()
+    valid = defined("stream_score_requests", inbox.data_folder)["request_id"].to_pylist()
+    assert sorted(answer.request_id for answer in answers) == sorted(valid)
+    assert {1, 2} <= {answer.model_version for answer in answers}
+
+
+def test_json_lines_are_answered_by_file_and_line_in_batch_and_stream(spark, inbox, tmp_path):
+    rows = pq.read_table(f"{inbox.data_folder}/scoring_requests.parquet").to_pylist()
+    bodies = {row["request_id"]: row["payload"] for row in rows}
+    scores = defined("stream_score_requests", inbox.data_folder).to_pylist()[:2]
+    first, second = (bodies[row["request_id"]].replace("\n", " ") for row in scores)
+    (tmp_path / "calls/north").mkdir(parents=True)
+    (tmp_path / "calls/a.jsonl").write_text(f"{first}\n\nnot JSON\n{second}\n")
+    (tmp_path / "calls/north/a.jsonl").write_text(first)
+
+    folders = inputs.saved_forest_folder(spark, inbox.data_folder), str(tmp_path / "calls")
+    requests.serve(spark, *folders, str(tmp_path / "live"), json_lines=True).awaitTermination()
+    batch = score_request_folder(spark, *folders, str(tmp_path / "batch"))
+    one, other = (row["probability_failure"] for row in scores)
+    expected = {("a.jsonl", 1): one, ("a.jsonl", 4): other, ("north/a.jsonl", 1): one}
+    for store in (batch, Store(spark, str(tmp_path / "live"))):
+        answers = store.read("responses").collect()
+        assert {
+            (a.file, a.line_no): a.probability_failure for a in answers
+        } == pytest.approx(expected)
+        assert len({answer.request_id for answer in answers}) == 3
+        assert store.read("quarantine").first()[1:] == ("a.jsonl", 3, "not JSON", "payload")
