@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.jobs.training import divided_features
-from millwright.models.forest import (
-    DEFAULT_FOREST,
-    DEFAULT_LIFE_FOREST,
-    PROBABILITY,
-    ForestClassifier,
-    ForestSettings,
-    LifeRegressor,
-)
+from millwright.models.forest import DEFAULT_FOREST, PROBABILITY, ForestClassifier, ForestSettings
+from millwright.models.life import LifeRegressor
 from millwright.models.registry import new_model_version
 from millwright.operators.reliability import HORIZON, with_failure_horizon
 from millwright.operators.split import train_and_test
@@ -59,15 +53,12 @@ def train_forecaster(
 
 @scratch_scope()
 def train_life_estimator(
-    readings: DataFrame,
-    model_folder: str,
-    spec: FeatureSpec = STANDARD,
-    settings: ForestSettings = DEFAULT_LIFE_FOREST,
+    readings: DataFrame, model_folder: str, spec: FeatureSpec = STANDARD
 ) -> Store:
     """Save a regressor of the readings left until a failure, with its test ``predictions``."""
     target = "readings_to_failure"
     train, test = forecast_examples(readings, spec)
-    model = LifeRegressor.fit(train.dropna(subset=target), spec, settings, target)
+    model = LifeRegressor.fit(train.dropna(subset=target), spec, target)
     store = Store(readings.sparkSession, model_folder)
     with new_model_version(store, model) as draft:
         draft.replace("predictions", model.score(test, [*spec.ids, spec.key, spec.time, target]))

@@ -1,14 +1,12 @@
-"""Random forests fitted with MLlib, bundled with their preprocessing and settings."""
+"""A random forest fitted with MLlib, bundled with its preprocessing and settings."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import ClassVar, Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +39,9 @@ class ForestSettings:
         max_depth: At most 30, which is MLlib's limit.
         min_leaf_rows: A split must leave this many rows on either side.
         seed: For the bootstrap and the features tried at each split.
-        max_fit_rows: The most labelled rows that a classifier's trees are grown on, or None for
-            all. They are picked by a hash of their ids, in the classes' proportions. Scaling,
-            categories and evaluation always use all rows, and so does a regressor.
+        max_fit_rows: The most labelled rows that the trees are grown on, or None for all.
+            They are picked by a hash of their ids, in the classes' proportions. Scaling,
+            categories and evaluation always use all rows.
     """
 
     trees: int = 100
@@ -58,8 +56,6 @@ class ForestSettings:
 
 
 DEFAULT_FOREST = ForestSettings()
-# Regression trees never become pure, so only their depth keeps them from growing with the data.
-DEFAULT_LIFE_FOREST = ForestSettings(max_depth=8)
 
 
 @dataclass(frozen=True)
@@ -100,77 +96,15 @@ def with_prediction(rows: DataFrame, probability: Column, keep: Sequence[str]) -
 
 
 @dataclass(frozen=True)
-class _Forest:
+class ForestClassifier:
+    """Gini trees that weight both classes equally, however rare failures are."""
+
     spec: FeatureSpec
     settings: ForestSettings
     preprocessor: Preprocessor
-    forest: RandomForestClassificationModel | RandomForestRegressionModel
-
-    kind: ClassVar[str]
-    _estimator: ClassVar[type]
-    _fitted: ClassVar[type]
-
-    @classmethod
-    def grow(cls, examples: Examples, settings: ForestSettings) -> Self:
-        """Fit trees on prepared examples."""
-        estimator = cls._estimator(
-            featuresCol=VECTOR,
-            labelCol="_target",
-            weightCol="_weight",
-            predictionCol="_predicted",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed,
-            cacheNodeIds=True,
-        )
-        return cls(examples.spec, settings, examples.preprocessor, estimator.fit(examples.vectors))
-
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        return self.forest.transform(self.preprocessor.with_vector(self.spec.adopt(rows)))
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the impurity decrease; a text feature sums its indicators."""
-        shares = dict.fromkeys(self.preprocessor.inputs, 0.0)
-        slots = self.preprocessor.vector_features()
-        for feature, share in zip(slots, self.forest.featureImportances.toArray(), strict=True):
-            shares[feature] += float(share)
-        return shares
-
-    def ranked_features(self) -> list[tuple[str, float]]:
-        """Features and their importance, the most important first and ties by name."""
-        return sorted(self.importances().items(), key=lambda item: (-item[1], item[0]))
-
-    def save(self, draft: Draft) -> None:
-        """Add preprocessing, trees and settings to a store."""
-        trees = f"forest/{draft.new_write()}"
-        self.forest.write().save(f"{draft.folder}/{trees}")
-        self.preprocessor.save(draft)
-        draft.notes["model"] = {
-            "kind": self.kind,
-            "spec": self.spec.to_dict(),
-            "settings": asdict(self.settings),
-            "trees": trees,
-        }
-
-    @classmethod
-    def load(cls, store: Store) -> Self:
-        """Read what ``save`` wrote."""
-        saved = store.notes["model"]
-        return cls(
-            FeatureSpec.from_dict(saved["spec"]),
-            ForestSettings(**saved["settings"]),
-            Preprocessor.load(store),
-            cls._fitted.load(f"{store.folder}/{saved['trees']}"),
-        )
-
-
-class ForestClassifier(_Forest):
-    """Gini trees that weight both classes equally, however rare failures are."""
+    forest: RandomForestClassificationModel
 
     kind = "forest_classifier"
-    _estimator, _fitted = RandomForestClassifier, RandomForestClassificationModel
 
     @classmethod
     def fit(
@@ -212,29 +146,59 @@ class ForestClassifier(_Forest):
         )
         return Examples.of(train, weighted, sum(counts.values()), spec, features)
 
+    @classmethod
+    def grow(cls, examples: Examples, settings: ForestSettings) -> ForestClassifier:
+        """Fit trees on prepared examples."""
+        estimator = RandomForestClassifier(
+            featuresCol=VECTOR,
+            labelCol="_target",
+            weightCol="_weight",
+            predictionCol="_predicted",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed,
+            cacheNodeIds=True,
+        )
+        return cls(examples.spec, settings, examples.preprocessor, estimator.fit(examples.vectors))
+
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of feature rows, with ``PREDICTION_COLUMNS``."""
-        return with_prediction(self._transform(rows), vector_to_array("probability")[1], keep)
+        scored = self.forest.transform(self.preprocessor.with_vector(self.spec.adopt(rows)))
+        return with_prediction(scored, vector_to_array("probability")[1], keep)
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the impurity decrease; a text feature sums its indicators."""
+        shares = dict.fromkeys(self.preprocessor.inputs, 0.0)
+        slots = self.preprocessor.vector_features()
+        for feature, share in zip(slots, self.forest.featureImportances.toArray(), strict=True):
+            shares[feature] += float(share)
+        return shares
 
-class LifeRegressor(_Forest):
-    """Regression trees for a count of at least 1, fitted on its logarithm to tame the long tail."""
+    def ranked_features(self) -> list[tuple[str, float]]:
+        """Features and their importance, the most important first and ties by name."""
+        return sorted(self.importances().items(), key=lambda item: (-item[1], item[0]))
 
-    kind = "life_regressor"
-    _estimator, _fitted = RandomForestRegressor, RandomForestRegressionModel
+    def save(self, draft: Draft) -> None:
+        """Add preprocessing, trees and settings to a store."""
+        trees = f"forest/{draft.new_write()}"
+        self.forest.write().save(f"{draft.folder}/{trees}")
+        self.preprocessor.save(draft)
+        draft.notes["model"] = {
+            "kind": self.kind,
+            "spec": self.spec.to_dict(),
+            "settings": asdict(self.settings),
+            "trees": trees,
+        }
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, spec: FeatureSpec, settings: ForestSettings, target: str
-    ) -> LifeRegressor:
-        """Learn ``target``, which must not be null."""
-        row_count = train.count()
-        if row_count == 0:
-            raise ValueError(f"no training row has a known {target}")
-        weighted = train.withColumns({"_target": F.ln(target), "_weight": F.lit(1.0)})
-        return cls.grow(Examples.of(train, weighted, row_count, spec), settings)
-
-    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of feature rows, with ``predicted_readings``."""
-        predicted = F.greatest(F.exp("_predicted"), F.lit(1.0))
-        return self._transform(rows).select(*keep, predicted.alias("predicted_readings"))
+    def load(cls, store: Store) -> ForestClassifier:
+        """Read what ``save`` wrote."""
+        saved = store.notes["model"]
+        return cls(
+            FeatureSpec.from_dict(saved["spec"]),
+            ForestSettings(**saved["settings"]),
+            Preprocessor.load(store),
+            RandomForestClassificationModel.load(f"{store.folder}/{saved['trees']}"),
+        )

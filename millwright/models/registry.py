@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from millwright.models.forest import ForestClassifier, LifeRegressor
+from millwright.models.forest import ForestClassifier
+from millwright.models.life import LifeRegressor
 from millwright.models.node_forest import NodeForest
 from millwright.sources.store import Draft, Store
 

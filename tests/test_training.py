@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from millwright.jobs import forecasting, promotion, scoring, selection
 from millwright.jobs.export import export_forest
 from millwright.jobs.training import divided_features, train_from_csv_lines, train_model
 from millwright.models.forest import ForestClassifier, ForestSettings
+from millwright.models.life import LifeRegressor
 from millwright.models.node_forest import NodeForest
 from millwright.models.preprocessing import VECTOR, Preprocessor, design_matrix
 from millwright.models.registry import ModelUnavailableError, load_model, save_model
@@ -231,9 +233,23 @@ def test_predicted_life_goes_with_the_real_one(spark, medium_folder):
     assert ranks.corr().iloc[0, 1] > 0.3
 
 
+def test_the_life_model_is_the_ridge_regression_with_an_indicator_per_machine(spark, small_folder):
+    rows = defined("training_features", small_folder).drop_columns("ts").to_pandas()
+    rows["life"] = 1 + rows.sensor_1.abs() * rows.groupby("machine_id").ngroup()
+    features = spark.createDataFrame(pa.Table.from_pandas(rows))
+    got = to_pandas(LifeRegressor.fit(features, STANDARD, "life").score(features, ["reading_id"]))
+
+    numbers = rows[list(STANDARD.numeric_features)]
+    scaled = ((numbers - numbers.mean()) / numbers.std(ddof=0)).clip(-3, 3)
+    x = np.column_stack([np.ones(len(rows)), scaled, pd.get_dummies(rows.machine_id)])
+    ridge = np.diag([0, *[100] * (x.shape[1] - 1)])
+    expected = np.exp(x @ np.linalg.solve(x.T @ x + ridge, x.T @ np.log(rows.life))).clip(1)
+    np.testing.assert_allclose(rows.merge(got).predicted_readings, expected, rtol=1e-8)
+
+
 def test_the_saved_life_estimator_repeats_its_predictions(spark, awkward_folder, tmp_path):
     readings = inputs.readings(spark, awkward_folder)
-    store = forecasting.train_life_estimator(readings, str(tmp_path), settings=SMALL_FOREST)
+    store = forecasting.train_life_estimator(readings, str(tmp_path))
     predictions = store.read("predictions").select("reading_id", "predicted_readings")
     rows = training_features(readings, STANDARD).join(predictions, "reading_id", "left_semi")
     assert_same_rows(load_model(spark, str(tmp_path)).score(rows, ["reading_id"]), predictions)
