@@ -31,7 +31,12 @@ def _in_fold(fold: int, folds: int) -> Column:
 def sampled_segmentations(spark: SparkSession, data_folder: str) -> DataFrame:
     """Three distinct random SentencePiece encodings of each document, with inclusion scores."""
     docs = read_table(spark, data_folder, "documents")
-    return sample_segmentations(docs, Vocabulary.load()).select("doc_id", "segmentations")
+    return sample_segmentations(docs, Vocabulary.load()).selectExpr(
+        "doc_id",
+        "size(segmentations) AS n_samples",
+        "forall(segmentations, drawn -> drawn.round_trip) AS round_trip",
+        "segmentations",
+    )
 
 
 def repeated_passages(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -96,7 +96,7 @@ class Tokens:
 
 
 def _span_hashes(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash non-empty spans eight bytes at a time; a piece is keyed by the bytes left in its span."""
+    """Hash non-empty spans eight bytes at a time; a piece is keyed by the bytes left."""
     pieces = (lengths + 7) >> 3
     offsets = ranges(0, pieces) << 3
     left = (np.repeat(lengths, pieces) - offsets).view(np.uint64)
