@@ -18,14 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import run_bounds, sums
-from millwright.llm.columns import list_array, per_text, slices, struct_array, unused_name
+from millwright.llm.columns import (
+    list_array,
+    per_partition,
+    per_text,
+    slices,
+    struct_array,
+    unused_name,
+)
 from millwright.llm.texts import Texts
 from millwright.sources.scratch import materialize
 
 # The 64-bit keys of a batch of texts, and the bounds that divide them among the texts.
 KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
-_HELD_KEYS = 2**20
+_HELD_KEYS = 2**19
 
 
 class CountModel(Protocol):
@@ -55,7 +62,7 @@ def count_keys(docs: DataFrame, text: str, keys_of: KeysOf) -> DataFrame:
         if held:
             yield pa.record_batch(list(add_up(*map(np.concatenate, zip(*held)))), ["key", "count"])
 
-    per_task = docs.select(text).mapInArrow(count, "key bigint, count bigint")
+    per_task = per_partition(docs.select(text), count, "key bigint, count bigint")
     return materialize(per_task.groupBy("key").agg(F.sum("count").alias("count")))
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import run_bounds
@@ -18,9 +18,19 @@ ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 # Arrays with one number per byte of so much text still fit the processor's cache.
 _BATCH_BYTES = 2**18
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 _LAST_ID = 2**63 - 1
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MiB at a time, unless the session has its own limit.
+
+    A task holds several copies of a batch outside the heap, and texts fill the default of 64 MiB.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def slices(texts: pa.Array, batch_bytes: int = _BATCH_BYTES) -> Iterator[slice]:
     """Divide a column into runs of whole texts of about ``batch_bytes``."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -42,11 +52,22 @@ def per_text(
             for rows in slices(texts, batch_bytes):
                 yield function(Texts.of(texts[rows]), *(column[rows] for column in rest))
 
+    _limit_transfers(SparkSession.active())
     inputs = (F.col(c) if isinstance(c, str) else c for c in (text, *others))
     arguments = F.struct(*(column.alias(f"c{i}") for i, column in enumerate(inputs)))
     return F.arrow_udf(apply, result_type)(arguments)
 
 
+def per_partition(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``function`` of each partition's stream of Arrow batches, which are of bounded size."""
+    _limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def per_group(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 
 _PASSAGE_BYTES = 128
 _MAX_SAMPLE_BYTES = 16 * 2**20
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**23
 _LANE_BYTES, _RUN_UP_BYTES = 512, 64
 _SEPARATOR, _SPACE = 0, ord(" ")
 _FOLD = bytes(b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)).lower()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import GOLDEN, eight_bytes_from, merge_spans, mix, owners_of, run_bounds
-from millwright.llm.columns import per_group
+from millwright.llm.columns import per_group, per_partition
 from millwright.llm.texts import Texts
 from millwright.sources.scratch import materialize, materialized
 
@@ -38,7 +38,7 @@ _BUCKET_RECORDS = 2**19
 
 @dataclass(frozen=True)
 class Dealer:
-    """One round of dealing ``total_bytes`` of passages, for windows of ``window`` bytes."""
+    """One pass of dealing ``total_bytes`` of passages, for windows of ``window`` bytes."""
 
     window: int
     anchor_bytes: int
@@ -53,14 +53,14 @@ class Dealer:
         """
         passages = passages.withColumn("address", F.xxhash64("key", "start", F.length("data")))
         # What is salted depends on a task's batches, so the anchors are fixed by writing them down.
-        found = passages.select("address", "data").mapInArrow(self._anchors, _PACKED)
+        found = per_partition(passages.select("address", "data"), self._anchors, _PACKED)
         with materialized(found) as anchors:
             runs = per_group(anchors, ["bucket"], self._send_home, _PACKED)
             per_passage = "address bigint, cuts binary, size bigint"
             cuts = materialize(per_group(runs, ["bucket"], self._join_runs, per_passage))
         size = cuts.agg(F.sum("size")).first()[0] or 0
         schema = passages.drop("address").schema.toDDL() + ", shard bigint, partial boolean"
-        return passages.join(cuts.drop("size"), "address").mapInArrow(self._cut, schema), size
+        return per_partition(passages.join(cuts.drop("size"), "address"), self._cut, schema), size
 
     @property
     def _buckets(self) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import bounds_of, owners_of, run_bounds, sums
-from millwright.llm.columns import list_array, once, per_text, slices, struct_array
+from millwright.llm.columns import list_array, once, per_partition, per_text, slices, struct_array
 from millwright.llm.texts import Texts
 from millwright.operators.sampling import bounded_sample
 from millwright.sources.scratch import materialized
@@ -191,7 +191,7 @@ def _log_count_ratios(
         seen = np.flatnonzero(counts[:, 0] | counts[:, 1])
         yield pa.record_batch({"bucket": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
-    per_task = examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
+    per_task = per_partition(examples, count, "bucket bigint, clean int, toxic int")
     totals = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     with materialized(per_task.groupBy("bucket").agg(*totals)) as counts:
         sizes = {name: total or 1 for name, total in counts.agg(*totals).first().asDict().items()}
