@@ -15,7 +15,7 @@ _SYMBOL_BITS = 9
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The starts of all suffixes, in the order of at least their first ``depth`` symbols.
 
-    Each round sorts by the ranks of several consecutive stretches, as many as one number holds.
+    Each pass sorts by the ranks of several consecutive stretches, as many as one number holds.
     """
     size = len(symbols)
     ranks, rank_bits, sorted_depth = symbols.astype(np.int64), _SYMBOL_BITS, 1

@@ -33,7 +33,8 @@ _PACKED = "bucket bigint, records binary"
 
 _STRETCH_BYTES = 2**16
 _HOME_BYTES = 2**13
-_BUCKET_RECORDS = 2**19
+_BUCKET_RECORDS = 2**17
+_HELD_RECORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class Dealer:
             for offset in range(0, len(texts.data) - self.window + 1, _STRETCH_BYTES):
                 held.append(self._runs_from(offset, texts, addresses.view(np.uint64)))
                 count += len(held[-1][0])
-                if count >= _BUCKET_RECORDS:
+                if count >= _HELD_RECORDS:
                     yield self._pack_anchors(*map(np.concatenate, zip(*held)))
                     held, count = [], 0
         if count:

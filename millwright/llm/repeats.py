@@ -5,9 +5,11 @@ array and Burrows-Wheeler transform of a few shards and expands intervals up to
 (``bwt``), which leaves the groups of equal windows. All but the earliest of a group are repeats.
 
 Text with very many copies is spread over several shards. The windows that come first in those
-enter another round, as in a tournament, so no task sees all copies and nothing is left undecided.
+meet in a further pass, as in a tournament, so no task sees all copies and nothing is left
+undecided.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
 
@@ -20,6 +22,7 @@ from millwright.llm.arrays import merge_spans, owners_of, ranges, run_bounds
 from millwright.llm.bwt import common_prefixes, suffix_array
 from millwright.llm.columns import (
     SPANS,
+    join_skewed,
     list_array,
     once,
     per_group,
@@ -30,7 +33,7 @@ from millwright.llm.columns import (
 )
 from millwright.llm.repeat_shards import Dealer
 from millwright.llm.texts import Texts
-from millwright.sources.scratch import materialize
+from millwright.sources.scratch import materialize, releasing_shuffles
 
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _INDEX_BYTES = 200_000
@@ -59,29 +62,16 @@ def find_repeats(
         raise ValueError("min_length must be at least 1, and fan_in at least 4")
     key, data = row_key(id_column, text), F.col(text).cast("binary")
     passages = docs.select(key, F.lit(0).cast("long"), data).toDF("key", "start", "data")
-
-    found = []
-    for number in count():
-        size = passages.agg(F.sum(F.length("data"))).first()[0] or 0
-        if found and not size:
-            break
-        # Later rounds anchor a window by all its bytes, which parts texts that only share a phrase.
-        anchor_bytes = min_length if found else max(min_length // 3 - 1, 1)
-        pieces, size = Dealer(min_length, anchor_bytes, fan_in, size, number).deal(passages)
-        indexes = pieces.withColumn("shard", F.pmod("shard", F.lit(size // _INDEX_BYTES + 1)))
-        schema = passages.schema.toDDL() + ", end bigint"
-        judged = materialize(per_group(indexes, ["shard"], partial(_judge, min_length), schema))
-        found.append(judged.where(F.col("data").isNull()).drop("data"))
-        passages = judged.where(F.col("data").isNotNull()).drop("end")
+    with releasing_shuffles(docs.sparkSession):
+        ranges_found = reduce(DataFrame.unionByName, _passes(passages, min_length, fan_in))
 
     at, spans = unused_name(docs, "_key"), unused_name(docs, "_spans")
     repeats = (
-        reduce(DataFrame.unionByName, found)
-        .groupBy(F.col("key").alias(at))
+        ranges_found.groupBy(F.col("key").alias(at))
         .agg(F.collect_list(F.struct("start", "end")).alias(spans))
         .withColumn(spans, F.arrow_udf(_merged, SPANS)(spans))
     )
-    joined = docs.withColumn(at, key).join(repeats, at, "left")
+    joined = join_skewed(docs.withColumn(at, key), repeats, at, "left")
     return joined.withColumn(output, F.coalesce(spans, F.array().cast(SPANS))).drop(at, spans)
 
 
@@ -98,6 +88,22 @@ def remove_repeats(
     return marked.withColumn(text, once(text_without(text, spans))).drop(spans)
 
 
+def _passes(passages: DataFrame, length: int, fan_in: int) -> Iterator[DataFrame]:
+    """The repeated ranges (``key``, ``start``, ``end``) that each pass of the tournament finds."""
+    for number in count():
+        size = passages.agg(F.sum(F.length("data"))).first()[0] or 0
+        if number and not size:
+            return
+        # Later passes anchor a window by all its bytes, which parts texts that only share a phrase.
+        anchor_bytes = length if number else max(length // 3 - 1, 1)
+        pieces, size = Dealer(length, anchor_bytes, fan_in, size, number).deal(passages)
+        indexes = pieces.withColumn("shard", F.pmod("shard", F.lit(size // _INDEX_BYTES + 1)))
+        schema = passages.schema.toDDL() + ", end bigint"
+        judged = materialize(per_group(indexes, ["shard"], partial(_judge, length), schema))
+        yield judged.where(F.col("data").isNull()).drop("data")
+        passages = judged.where(F.col("data").isNotNull()).drop("end")
+
+
 def _judge(length: int, pieces: pa.Table) -> pa.Table:
     """The repeated ranges among some shards' pieces, and with ``data``, what is still undecided."""
     texts, keys = Texts.of(pieces["data"]), pieces["key"].combine_chunks()

@@ -74,7 +74,7 @@ def test_odd_texts_long_texts_and_the_exact_threshold(spark):
     assert_as_brute_force(spark, [(7 * i - 50, text) for i, text in enumerate(texts)], 100)
 
 
-def test_many_copies_are_settled_over_several_rounds(spark):
+def test_many_copies_are_settled_over_several_passes(spark):
     pick, original, line = random.Random(1), prose("original", 70), prose("line", 13)
     texts = [original] * 40 + [f"{prose(i % 50, 9)}{line}{prose(-i, 9)}" for i in range(70)]
     texts += [f"{original[:at]}#{original[at:]}" for at in pick.choices(range(400), k=60)]
