@@ -10,8 +10,8 @@ from millwright.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every other node of ``edges``.
 
-    ``edges`` has two columns of nodes; loops and repeats do no harm. Each round is a few minima and
-    joins, so no node's neighbours are ever gathered, and a chain needs logarithmically many rounds.
+    ``edges`` has two columns of nodes; loops and repeats do no harm. Each pass is a few minima and
+    joins, so no node's neighbours are ever gathered, and a chain needs logarithmically many passes.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

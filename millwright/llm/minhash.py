@@ -68,20 +68,28 @@ class Similarity:
         """Each set's size, a 128-bit fingerprint that equal sets share, and its signature."""
         sets = self.shingles(texts)
         hashes, bounds = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
-        filled = np.flatnonzero(np.diff(bounds))
-        signatures = np.zeros((len(texts), self.coordinates), np.uint64)
-        multipliers = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64) * GOLDEN) | 1
-        for coordinate, factor in enumerate(multipliers):
-            signatures[filled, coordinate] = np.minimum.reduceat(hashes * factor, bounds[filled])
         high, low = (sums(values, bounds).view(np.int64) for values in (hashes, mix(hashes)))
         return struct_array(
             size=np.diff(bounds).astype(np.int64),
             fingerprint=struct_array(high=high, low=low),
-            signature=list_array(
-                signatures.view(np.int64).ravel(), np.arange(len(bounds)) * self.coordinates
-            ),
+            signature=self._signatures(sets),
         )
 
+    def describe(self, texts: Texts) -> pa.Array:
+        """Each set's signature, and the set itself."""
+        sets = self.shingles(texts)
+        return struct_array(signature=self._signatures(sets), shingles=sets)
+
+    def _signatures(self, sets: pa.ListArray) -> pa.ListArray:
+        """The least member of each set under one permutation per coordinate."""
+        hashes, bounds = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        filled = np.flatnonzero(np.diff(bounds))
+        least = np.zeros((len(sets), self.coordinates), np.uint64)
+        factors = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64) * GOLDEN) | 1
+        for coordinate, factor in enumerate(factors):
+            least[filled, coordinate] = np.minimum.reduceat(hashes * factor, bounds[filled])
+        return list_array(least.view(np.int64).ravel(), np.arange(len(bounds)) * self.coordinates)
+
 
 class _Ragged:
     """The lists of an Arrow column, or any values divided by bounds."""

@@ -27,7 +27,7 @@ from millwright.llm.columns import (
 )
 from millwright.llm.components import connected_components
 from millwright.llm.minhash import Similarity, link_tile
-from millwright.sources.scratch import materialize, materialized
+from millwright.sources.scratch import materialize, materialized, releasing_shuffles
 
 _SKETCH = "size bigint, fingerprint struct<high: bigint, low: bigint>, signature array<bigint>"
 # In a tile, so many shingles weigh as much as one more node.
@@ -76,24 +76,10 @@ def _classes(
 ) -> DataFrame:
     """Each row's ``key``, ``id``, ``n_shingles``, ``component_id`` and ``kept``."""
     texts = docs.select(row_key(id_column, text), id_column, text).toDF("key", "id", "text")
-    sketched = with_fields(texts, per_text(similarity.sketch, _SKETCH, "text")).drop("text")
-    # Row numbers depend on the partitioning, so they are fixed by writing them down.
-    with materialized(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches:
-        rows = materialize(sketches.drop("signature"))
-        sets = materialize(
-            rows.where("size > 0")
-            .groupBy("fingerprint", "size")
-            .agg(F.min(F.struct("key", "id", "node")).alias("first"), F.count("*").alias("copies"))
-            .select("fingerprint", "size", "copies", "first.*")
-        )
-        members = _members(sets.join(sketches.select("node", "signature"), "node"), similarity)
-
-    wanted = texts.join(sets.join(members, "node", "semi").select("key", "node", "size"), "key")
-    signature = per_text(similarity.sketch, _SKETCH, "text")["signature"]
-    shingles = per_text(similarity.shingles, "array<bigint>", "text")
-    described = wanted.select("node", signature.alias("signature"), shingles.alias("shingles"))
-    with materialized(described) as contents:
-        links = connected_components(_links(members, contents, similarity, tile_nodes))
+    with releasing_shuffles(docs.sparkSession):
+        rows, sets, members = _sketch(texts, similarity)
+        with materialized(_contents(texts, sets, members, similarity)) as contents:
+            links = connected_components(_links(members, contents, similarity, tile_nodes))
 
     rooted = sets.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     leaders = rooted.groupBy("root").agg(F.min(F.struct("key", "id")).alias("leader"))
@@ -108,6 +94,32 @@ def _classes(
     )
 
 
+def _sketch(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's fingerprint, the ``node`` that stands for each distinct set, and ``_members``."""
+    sketched = with_fields(texts, per_text(similarity.sketch, _SKETCH, "text")).drop("text")
+    # Row numbers depend on the partitioning, so they are fixed by writing them down.
+    with materialized(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches:
+        rows = materialize(sketches.drop("signature"))
+        sets = materialize(
+            rows.where("size > 0")
+            .groupBy("fingerprint", "size")
+            .agg(F.min(F.struct("key", "id", "node")).alias("first"), F.count("*").alias("copies"))
+            .select("fingerprint", "size", "copies", "first.*")
+        )
+        nodes = sets.join(sketches.select("node", "signature"), "node")
+        return rows, sets, _members(nodes, similarity)
+
+
+def _contents(
+    texts: DataFrame, sets: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``signature`` and ``shingles`` of each member ``node``, from one of its texts."""
+    candidates = sets.join(members, "node", "semi").select("key", "node")
+    wanted = texts.join(candidates, "key").dropDuplicates(["key"])
+    described = per_text(similarity.describe, "signature array<long>, shingles array<long>", "text")
+    return with_fields(wanted, described).select("node", "signature", "shingles")
+
+
 def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``hub``, ``node``, ``size``, and the coordinates under which the node is ``posted`` there."""
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
