@@ -8,7 +8,7 @@ are compared, level by level, until the damaged records are left.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,17 +73,44 @@ def mismatching_ranges(original: MerkleTrees, replica: MerkleTrees) -> DataFrame
 
 
 def audit(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
-    """One row per archive that is intact in ``replica``, and one per record that is not.
+    """One row per archive that is intact in ``replica``, and one per finding in the others.
 
-    ``status`` is ``intact`` (the digests are the archive's root), or for a record ``altered``,
-    ``missing``, ``unexpected``, or ``moved`` if only its offset has changed. ``offset``, ``length``
-    and ``digest`` describe the original, and their ``found_`` forms the replica.
+    ``status`` is ``intact`` (the digests are the archive's root), or for one record ``altered``,
+    ``missing`` or ``unexpected``. Lost or inserted bytes shift all that follows them, so the sound
+    records that one shift has ``moved`` share a row, which spans them and counts its ``records``.
+    ``offset``, ``length`` and ``digest`` describe the original, their ``found_`` forms the replica.
 
     Records are paired by their id, those of one id in order, and those without one by their offset;
     a damaged id thus shows as one missing and one unexpected record. All records of an archive that
     one side lacks are reported, and two empty replicas give no rows.
     """
-    suspects, facts = mismatching_ranges(original, replica), ["offset", "length", "digest"]
+    paired = materialize(_pair_records(original, replica))
+    damaged = paired.where("status != 'moved'").withColumn("records", F.lit(1).cast("long"))
+    extents = [
+        F.expr(extent.format(side))
+        for side in ("", "found_")
+        for extent in (
+            "min({0}offset) AS {0}offset",
+            "max({0}offset + {0}length) - min({0}offset) AS {0}length",
+        )
+    ]
+    moved = (
+        paired.where("status = 'moved'")
+        .groupBy("archive", "status", F.expr("found_offset - offset AS shift"))
+        .agg(F.count("*").alias("records"), *extents)
+        .drop("shift")
+    )
+    intact = original.roots.join(replica.roots, ["archive", "digest"])
+    intact = intact.withColumns({"status": F.lit("intact"), "found_digest": F.col("digest")})
+    return reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True), [damaged, moved, intact]
+    )
+
+
+def _pair_records(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
+    """The records of the mismatching ranges that differ, side by side and with their ``status``."""
+    suspects = mismatching_ranges(original, replica)
+    facts, headers = ["offset", "length", "digest"], ["record_id", "target_uri"]
 
     def examined(trees: MerkleTrees) -> DataFrame:
         records = _inside(trees.records, suspects, _RANGE_BITS[0])
@@ -91,25 +118,19 @@ def audit(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
         namesakes = Window.partitionBy("archive", "name").orderBy(*facts)
         return named.withColumn("turn", F.row_number().over(namesakes))
 
-    headers = ["record_id", "target_uri"]
     found = examined(replica).withColumnsRenamed({c: f"found_{c}" for c in facts + headers})
     paired = examined(original).join(found, ["archive", "name", "turn"], "full")
-    status = F.expr(
+    judged = paired.selectExpr(
+        "archive",
         """CASE WHEN found_offset IS NULL THEN 'missing'
-                WHEN `offset` IS NULL THEN 'unexpected'
+                WHEN offset IS NULL THEN 'unexpected'
                 WHEN NOT (digest <=> found_digest AND length <=> found_length) THEN 'altered'
-                WHEN `offset` != found_offset THEN 'moved' END"""
-    )
-    damaged = paired.select(
-        "archive",
-        status.alias("status"),
-        *(F.coalesce(c, f"found_{c}").alias(c) for c in headers),
+                WHEN offset != found_offset THEN 'moved' END AS status""",
+        *(f"coalesce({c}, found_{c}) AS {c}" for c in headers),
         *facts,
         *(f"found_{c}" for c in facts),
     )
-    intact = original.roots.join(replica.roots, ["archive", "digest"])
-    intact = intact.withColumns({"status": F.lit("intact"), "found_digest": F.col("digest")})
-    return damaged.where("status IS NOT NULL").unionByName(intact, allowMissingColumns=True)
+    return judged.where("status IS NOT NULL")
 
 
 def _range_start(bits: int) -> Column:

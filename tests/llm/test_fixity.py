@@ -82,27 +82,26 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
         "big": [*big[:250], big[250].replace(b"\xfa", b"\xfb", 1), *big[251:]],
         "cut": [a, b[:-1]],
         "gone": [],
-        "hole": [a, c],
+        "hole": [b, c],
         "swapped": [b, a],
         "lying": [a.replace(b"Length: 10", b"Length: 99"), b],
         "new": [b"\xffjunk"],
     }
     trees = trees_of(spark, tmp_path / "a", original), trees_of(spark, tmp_path / "b", replica)
     at, size = sum(map(len, big[:250])), len(a)
-    assert set(
-        tuples(audit(*trees), "archive", "status", "record_id", "offset", "found_offset")
-    ) == {
-        ("sub dir/sound+1", "intact", None, None, None),
-        ("big", "altered", "250", at, at),
-        ("cut", "altered", "b", size, size),
-        ("cut", "missing", "c", 2 * size, None),
-        ("gone", "missing", "a", 0, None),
-        ("hole", "missing", "b", size, None),
-        ("hole", "moved", "c", 2 * size, size),
-        ("swapped", "moved", "a", 0, size),
-        ("swapped", "moved", "b", size, 0),
-        ("lying", "altered", "a", 0, 0),
-        ("new", "unexpected", None, None, 0),
+    columns = "archive status record_id records offset length found_offset".split()
+    assert set(tuples(audit(*trees), *columns)) == {
+        ("sub dir/sound+1", "intact", None, None, None, None, None),
+        ("big", "altered", "250", 1, at, len(big[250]), at),
+        ("cut", "altered", "b", 1, size, size, size),
+        ("cut", "missing", "c", 1, 2 * size, size, None),
+        ("gone", "missing", "a", 1, 0, size, None),
+        ("hole", "missing", "a", 1, 0, size, None),
+        ("hole", "moved", None, 2, size, 2 * size, 0),
+        ("swapped", "moved", None, 1, 0, size, size),
+        ("swapped", "moved", None, 1, size, size, 0),
+        ("lying", "altered", "a", 1, 0, size, 0),
+        ("new", "unexpected", None, 1, None, None, 0),
     }
     assert tuples(mismatching_ranges(*trees).where("archive = 'big'"), "offset") == [
         (at >> 16 << 16,)
