@@ -16,10 +16,11 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.columns import per_text, unused_name
+from millwright.llm.columns import per_text, struct_array, unused_name
 from millwright.llm.html_lines import Role, read_lines
 from millwright.llm.texts import Texts
 from millwright.operators.numbering import numbered
@@ -27,8 +28,7 @@ from millwright.sources.scratch import materialize, materialized, releasing_shuf
 
 # The host and the path of an absolute URL.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
-_PAGE = "hashes binary, lines array<struct<number: int, text: string, is_prose: boolean>>"
-_LINE = pa.struct({"number": pa.int32(), "text": pa.string(), "is_prose": pa.bool_()})
+_PAGE = "hashes binary, lines binary, numbers array<int>"
 
 
 def extract_main_text(
@@ -59,19 +59,15 @@ def extract_main_text(
         shared_lines = _shared_lines(outlines)
 
     page, key, shared = (unused_name(pages, name) for name in ("_page", "_key", "_shared"))
-    flags = F.coalesce(shared, F.array())
-    kept = F.filter(
-        F.col(page)["lines"],
-        lambda line: line["is_prose"] | ~F.get(flags, line["number"]).eqNullSafe(True),
-    )
+    flags, fields = F.coalesce(shared, F.array()), F.col(page)
     results = {
-        output: F.array_join(kept["text"], "\n"),
+        output: per_text(_assemble, "string", fields["lines"], fields["numbers"], flags),
         "n_shared": F.size(F.array_remove(flags, False)),
     }
     return (
         pages.withColumn(page, per_text(partial(_pages, use_markup), _PAGE, html))
-        .withColumn(key, _outline_key(host, F.col(page)["hashes"]))
-        .withColumn(page, F.col(page).dropFields("hashes"))
+        .withColumn(key, _outline_key(host, fields["hashes"]))
+        .withColumn(page, fields.dropFields("hashes"))
         .join(shared_lines.toDF(key, shared), key, "left")
         .withColumns(results)
         .drop(page, key, shared)
@@ -115,17 +111,32 @@ def _outlines(pages: Texts) -> pa.Array:
 
 
 def _pages(use_markup: bool, pages: Texts) -> pa.Array:
-    """Each page's line hashes, and the lines that may be kept."""
+    """Each page's line hashes, and the lines that may be kept, compressed for the shuffle.
+
+    ``numbers`` has each such line's place in the page, or null if it stays whatever is shared.
+    """
+    compress, hashes, texts, numbers = zstandard.ZstdCompressor().compress, [], [], []
+    for lines in _read(pages):
+        roles = [role if use_markup else Role.UNDECLARED for _, role in lines]
+        kept = [number for number, role in enumerate(roles) if role is not Role.FURNITURE]
+        hashes.append(_hashes(lines))
+        texts.append(compress("\n".join([lines[number][0] for number in kept]).encode()))
+        numbers.append([None if roles[number] is Role.PROSE else number for number in kept])
+    return struct_array(
+        hashes=pa.array(hashes, pa.binary()),
+        lines=pa.array(texts, pa.binary()),
+        numbers=pa.array(numbers, pa.list_(pa.int32())),
+    )
 
-    def candidates(lines: Sequence[tuple[str, Role]]) -> list[tuple[int, str, bool]]:
-        return [
-            (number, text, use_markup and role == Role.PROSE)
-            for number, (text, role) in enumerate(lines)
-            if not use_markup or role != Role.FURNITURE
-        ]
 
-    kind = pa.struct({"hashes": pa.binary(), "lines": pa.list_(_LINE)})
-    return pa.array([(_hashes(lines), candidates(lines)) for lines in _read(pages)], kind)
+def _assemble(packed: Texts, numbers: pa.Array, flags: pa.Array) -> pa.Array:
+    """Each page's text: the lines of ``_pages`` that its neighbour does not share."""
+    decompress, texts = zstandard.ZstdDecompressor().decompress, []
+    for row, (places, shared) in enumerate(zip(numbers.to_pylist(), flags.to_pylist())):
+        deleted = {number for number, is_shared in enumerate(shared) if is_shared}
+        lines = zip(places, decompress(packed[row]).split(b"\n"))
+        texts.append(b"\n".join([line for number, line in lines if number not in deleted]))
+    return pa.array(texts, pa.string())
 
 
 def _difference(outlines: Texts, paths: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:

@@ -1,16 +1,25 @@
 """The visible lines of a web page, and what its markup says about each."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from enum import IntEnum
-from html.parser import HTMLParser
+from html import unescape
+from itertools import zip_longest
+from operator import attrgetter
 from typing import NamedTuple
 
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?                               # a comment or declaration
+      | <(script|style|title)(?=[\s>])[^>]*+>.*?(?:</\1[^>]*+>?|\Z)     # an element of raw text
+      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?  # any other tag
+    """,
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+
 # HTML elements by kind.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = set(
-    "audio canvas iframe noscript object script style svg template title video".split()
-)
+_INVISIBLE = set("audio canvas iframe noscript object svg template video".split())
 _FURNITURE = set("aside button dialog footer form header menu nav search select textarea".split())
 _PROSE = set("article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _LAYOUT = set("address body br center details div dl figure hr main ol section table tr ul".split())
@@ -18,6 +27,7 @@ _BLOCKS = _FURNITURE | _PROSE | _LAYOUT
 # Elements whose end tag is optional, by the start tags that end them.
 _ENDS = {tag: kin for kin in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in kin}
 
+_NAMING = ("class", "id", "role", "itemprop")
 # Words in a class, id or role that declare a part of the page.
 _FURNITURE_WORD = re.compile(
     "ads?|adv|advert.*|alert|aside|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
@@ -30,7 +40,9 @@ _CONTENT_WORD = re.compile("article|content|entry|main|post|story")
 _MODIFIER = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_].*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MOSTLY_LINKS = 0.7
+# The share of a line that makes it a list of links, and the separator allowed after each link.
+_MOSTLY_LINKS, _LINK_GAP = 0.7, len(" | ")
+_ARTICLE = 2
 
 
 class Role(IntEnum):
@@ -52,9 +64,13 @@ class _Place(NamedTuple):
     content: int = 0
     link: bool = False
 
-    def enter(self, tag: str, attributes: dict[str, str | None]) -> "_Place":
+    def enter(self, tag: str, source: str) -> "_Place":
+        """The place inside a child element whose attributes are written as ``source``."""
+        attributes = {
+            name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)
+        }
         words = _declared_words(attributes) if attributes and tag not in ("html", "body") else []
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         is_main = tag == "main" or attributes.get("role") == "main"
         declared = tag in _FURNITURE or not is_main and any(map(_FURNITURE_WORD.fullmatch, words))
         named = is_main or not declared and any(map(_CONTENT_WORD.fullmatch, words))
@@ -67,83 +83,91 @@ class _Place(NamedTuple):
             self.invisible or tag in _INVISIBLE or bool(hidden),
             declared and not (own_header and tag == "h1") or self.furniture and not restored,
             own_header or self.heading_area and not declared,
-            max(self.content, 2 if tag == "article" else int(named)),
+            max(self.content, _ARTICLE if tag == "article" else int(named)),
             self.link or tag == "a" and "href" in attributes,
         )
 
 
-def _declared_words(attributes: dict[str, str | None]) -> list[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    plain = " ".join(_MODIFIER.sub("", name) for name in names.split())
-    return [word.lower() for word in _NAME_WORD.findall(plain)]
+def _declared_words(attributes: dict[str, str]) -> list[str]:
+    names = [name for key in _NAMING if key in attributes for name in attributes[key].split()]
+    return [word.lower() for name in names for word in _NAME_WORD.findall(_MODIFIER.sub("", name))]
+
 
+class _Line(NamedTuple):
+    """A block's text and place. ``kinship`` counts the elements it shares with the line before."""
 
-class _LineReader(HTMLParser):
-    """Collects each block's text, the place where it starts, and whether it is mostly links."""
+    text: str
+    place: _Place
+    mostly_links: bool
+    kinship: int
 
-    def __init__(self) -> None:
-        super().__init__()
-        self.lines: list[tuple[str, _Place, bool]] = []
-        self._stack, self._open, self._parts = [_Place()], Counter(), []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+class _LineReader:
+    """Walks a page's tags and collects its ``lines``."""
+
+    def __init__(self, html: str) -> None:
+        self.lines: list[_Line] = []
+        self._stack, self._open, self._parts, self._kinship = [_Place()], defaultdict(int), [], 0
+        pieces = _MARKUP.split(html)
+        for text, closing, tag, attributes in zip_longest(*(pieces[i::5] for i in (0, 2, 3, 4))):
+            if text and not self._stack[-1].invisible:
+                self._parts.append((unescape(text), self._stack[-1]))
+            if closing:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+        self._end_line()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            self.end_line()
+            self._end_line()
             if tag != "br" and self._stack[-1].block == "p":
-                self.handle_endtag("p")
+                self._end("p")
             if self._stack[-1].block in _ENDS.get(tag, ()):
-                self.handle_endtag(self._stack[-1].block)
-        if tag not in _VOID:
-            self._stack.append(self._stack[-1].enter(tag, dict(attrs)))
+                self._end(self._stack[-1].block)
+        if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
+            self._stack.append(self._stack[-1].enter(tag, attributes))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         closed = None
         while self._open[tag] and closed != tag:
-            closed = self._stack.pop().tag
+            if (closed := self._stack[-1].tag) in _BLOCKS:
+                self._end_line()
+            self._stack.pop()
             self._open[closed] -= 1
-            if closed in _BLOCKS:
-                self.end_line()
-
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].invisible:
-            self._parts.append((data, self._stack[-1]))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on most of its forms."""
-        return self.parse_bogus_comment(i, report)
+            self._kinship = min(self._kinship, len(self._stack))
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         parts, self._parts = self._parts, []
-        places = [place for data, place in parts if not data.isspace()]
-        if any(not place.furniture for place in places):
+        if not (places := [place for data, place in parts if data.strip()]):
+            return
+        start = min(places, key=attrgetter("furniture"))
+        if not start.furniture:
             parts = [(data, place) for data, place in parts if not place.furniture]
-        if text := " ".join("".join(data for data, _ in parts).split()):
-            linked = sum(len(data.strip()) + 3 for data, place in parts if place.link)
-            start = min(places, key=lambda place: place.furniture)
-            self.lines.append((text, start, linked > _MOSTLY_LINKS * len(text)))
+        text = " ".join("".join([data for data, _ in parts]).split())
+        linked = sum([len(data.strip()) + _LINK_GAP for data, place in parts if place.link])
+        self.lines.append(_Line(text, start, linked > _MOSTLY_LINKS * len(text), self._kinship))
+        self._kinship = len(self._stack)
 
 
 def read_lines(html: str) -> list[tuple[str, Role]]:
     """The text of each visible block in page order, with single spaces, and its role.
 
-    Where a page declares its content, all that lies outside the narrowest declaration is furniture.
-    Broken markup is read as a browser would roughly read it, and never fails.
+    All that lies outside the narrowest content that a page declares is furniture.
+    Broken markup is read roughly as a browser would, and never fails.
     """
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_line()
-    places = [place for _, place, links in reader.lines if not links]
-    narrowest = max((place.content for place in places if not place.furniture), default=None)
-    # Some sites wrap the whole page in a form, or leave a menu unclosed.
-    wrapped = narrowest is None
-
-    def role(place: _Place, links: bool) -> Role:
-        if place.content < (2 if wrapped else narrowest) or place.furniture and not wrapped:
+    lines = _LineReader(html).lines
+    plain = [line for line in lines if not (line.mostly_links or line.place.furniture)]
+    # Some sites wrap the whole page in a form or leave a menu unclosed. Then an article counts.
+    narrowest = max((line.place.content for line in plain), default=_ARTICLE)
+
+    def role(number: int, line: _Line) -> Role:
+        place = line.place
+        if place.content < narrowest or place.furniture and plain:
             return Role.FURNITURE
-        if links and (place.content < 2 or place.block in _LAYOUT):
+        if line.mostly_links and (place.content < _ARTICLE or place.block in _LAYOUT):
             return Role.FURNITURE
         return Role.PROSE if place.content and place.block in _PROSE else Role.UNDECLARED
 
-    return [(text, role(place, links)) for text, place, links in reader.lines]
+    return [(line.text, role(number, line)) for number, line in enumerate(lines)]
