@@ -154,20 +154,38 @@ class _LineReader:
 def read_lines(html: str) -> list[tuple[str, Role]]:
     """The text of each visible block in page order, with single spaces, and its role.
 
-    All that lies outside the narrowest content that a page declares is furniture.
+    All that lies outside the narrowest content that a page declares is furniture. Short of an
+    article element, so is what lies outside the element that holds the title and most of the text.
     Broken markup is read roughly as a browser would, and never fails.
     """
     lines = _LineReader(html).lines
     plain = [line for line in lines if not (line.mostly_links or line.place.furniture)]
     # Some sites wrap the whole page in a form or leave a menu unclosed. Then an article counts.
     narrowest = max((line.place.content for line in plain), default=_ARTICLE)
+    titled = range(len(lines)) if narrowest == _ARTICLE else _titled_element(lines)
 
     def role(number: int, line: _Line) -> Role:
         place = line.place
-        if place.content < narrowest or place.furniture and plain:
+        if place.content < narrowest or place.furniture and plain or number not in titled:
             return Role.FURNITURE
         if line.mostly_links and (place.content < _ARTICLE or place.block in _LAYOUT):
             return Role.FURNITURE
         return Role.PROSE if place.content and place.block in _PROSE else Role.UNDECLARED
 
     return [(line.text, role(number, line)) for number, line in enumerate(lines)]
+
+
+def _titled_element(lines: list[_Line]) -> range:
+    """The lines of the smallest element that holds the title and over half of the other text."""
+    sizes = [0 if line.mostly_links or line.place.furniture else len(line.text) for line in lines]
+    titles = [number for number, line in enumerate(lines) if line.place.block == "h1"]
+    if not titles:
+        return range(len(lines))
+    first, stop, sizes[titles[-1]] = titles[-1], titles[-1] + 1, 0
+    kinships, lacking = [*(line.kinship for line in lines), 0], sum(sizes) / 2
+    while lacking >= 0 and (depth := max(kinships[first], kinships[stop])):
+        while kinships[first] >= depth:
+            first, lacking = first - 1, lacking - sizes[first - 1]
+        while kinships[stop] >= depth:
+            stop, lacking = stop + 1, lacking - sizes[stop]
+    return range(first, stop)

@@ -52,7 +52,8 @@ def test_declared_furniture_goes_and_the_article_stays():
         <div id="cookieNotice">We use cookies</div><div class="page with-sidebar"><p>Stray words
         <article class="post tag-social"><header><h1>The  title</h1>By someone</header>
         <p class="ad-slot">Buy<p>Caf&eacute; &lt;b&gt;\n<b>bo</b>ld<span class="share">Tweet</span>
-        <br>Next<ul><li>One<li><a href="/2">Two</a></ul><p hidden>No<aside>More</aside><form>Mail</form>
+        <br>Next<ul><li>One<li><a href="/2">Two</a></ul><p hidden>No<aside>More</aside>
+        <form title="a>b">Mail</form><svg/>
         <section class="comments"><article><p>First!</article></section></article></div>
         <footer>End"""
     assert declared_text(page) == ["The title", "Café <b> bold", "Next", "One", "Two"]
@@ -63,6 +64,14 @@ def test_declared_furniture_goes_and_the_article_stays():
     assert declared_text("<nav>Menu</nav><footer>End</footer>") == []
 
 
+def test_without_declarations_the_title_shows_where_the_article_is():
+    page = """<div><h1>Site</h1></div><table><tr><td>Teaser<td><div><div><h1>Title</h1>Lead</div>
+        <div><p>{}</div><div><p>The second part</div></div><div><p>A reader writes</div></table>"""
+    story = ["Title", "Lead", prose(1, 20), "The second part"]
+    assert declared_text(page.format(story[2])) == story
+    assert "The second part" in declared_text(page.format(""))
+
+
 def test_differencing_finds_templates_that_no_markup_declares(spark):
     rows, expected = [], []
 
