@@ -39,7 +39,7 @@ _HELD_RECORDS = 2**19
 
 @dataclass(frozen=True)
 class Dealer:
-    """One pass of dealing ``total_bytes`` of passages, for windows of ``window`` bytes."""
+    """What tasks do to ``deal`` ``total_bytes`` of passages, for windows of ``window`` bytes."""
 
     window: int
     anchor_bytes: int
@@ -47,28 +47,12 @@ class Dealer:
     total_bytes: int
     seed: int
 
-    def deal(self, passages: DataFrame) -> tuple[DataFrame, int]:
-        """The pieces of passages that may hold a repeated window, and their bytes in all.
-
-        Both have ``key``, ``start`` and ``data``; pieces also have ``shard`` and ``partial``.
-        """
-        passages = passages.withColumn("address", F.xxhash64("key", "start", F.length("data")))
-        # What is salted depends on a task's batches, so the anchors are fixed by writing them down.
-        found = per_partition(passages.select("address", "data"), self._anchors, _PACKED)
-        with materialized(found) as anchors:
-            runs = per_group(anchors, ["bucket"], self._send_home, _PACKED)
-            per_passage = "address bigint, cuts binary, size bigint"
-            cuts = materialize(per_group(runs, ["bucket"], self._join_runs, per_passage))
-        size = cuts.agg(F.sum("size")).first()[0] or 0
-        schema = passages.drop("address").schema.toDDL() + ", shard bigint, partial boolean"
-        return per_partition(passages.join(cuts.drop("size"), "address"), self._cut, schema), size
-
     @property
     def _buckets(self) -> int:
         bytes_per_anchor = (self.window - self.anchor_bytes) // 2 + 1
         return self.total_bytes // bytes_per_anchor // _BUCKET_RECORDS + 1
 
-    def _anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every run of windows with one anchor, packed by the anchor's bucket."""
         held, count = [], 0
         for batch in batches:
@@ -115,7 +99,7 @@ class Dealer:
         runs["hash"] = anchors & 0xFFFFFFFF
         return _pack(runs, (anchors >> 32) % self._buckets)
 
-    def _send_home(self, bucket: pa.Table) -> pa.Table:
+    def send_home(self, bucket: pa.Table) -> pa.Table:
         """Give each run that may repeat its shard, odd if partial, and pack it by its passage."""
         runs = _unpack(bucket, _ANCHOR)
         runs = runs.take(np.argsort(runs["hash"]))
@@ -134,7 +118,7 @@ class Dealer:
             cuts[name] = runs[name][wanted]
         return pa.table(_pack(cuts, cuts["address"] % self._buckets))
 
-    def _join_runs(self, bucket: pa.Table) -> pa.Table:
+    def join_runs(self, bucket: pa.Table) -> pa.Table:
         """One row per passage, in which adjacent runs with one shard have become one cut."""
         runs = _unpack(bucket, _CUT)
         runs = runs.take(np.lexsort((runs["shard"], runs["address"])))
@@ -152,7 +136,7 @@ class Dealer:
             }
         )
 
-    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut each passage into its pieces."""
         for batch in batches:
             batch = batch.take(np.unique(batch["address"].to_numpy(), return_index=True)[1])
@@ -173,6 +157,23 @@ class Dealer:
             )
 
 
+def deal(passages: DataFrame, dealer: Dealer) -> tuple[DataFrame, int]:
+    """The pieces of passages that may hold a repeated window, and their bytes in all.
+
+    Both have ``key``, ``start`` and ``data``; pieces also have ``shard`` and ``partial``.
+    """
+    passages = passages.withColumn("address", F.xxhash64("key", "start", F.length("data")))
+    # What is salted depends on a task's batches, so the anchors are fixed by writing them down.
+    found = per_partition(passages.select("address", "data"), dealer.anchors, _PACKED)
+    with materialized(found) as anchors:
+        runs = per_group(anchors, ["bucket"], dealer.send_home, _PACKED)
+        per_passage = "address bigint, cuts binary, size bigint"
+        cuts = materialize(per_group(runs, ["bucket"], dealer.join_runs, per_passage))
+    size = cuts.agg(F.sum("size")).first()[0] or 0
+    schema = passages.drop("address").schema.toDDL() + ", shard bigint, partial boolean"
+    return per_partition(passages.join(cuts.drop("size"), "address"), dealer.cut, schema), size
+
+
 def _places(runs: np.ndarray) -> np.ndarray:
     """A hash of the stretch of text in which each run starts."""
     return mix(runs["address"] + runs["start"] // _HOME_BYTES)

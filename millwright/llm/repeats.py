@@ -31,7 +31,7 @@ from millwright.llm.columns import (
     text_without,
     unused_name,
 )
-from millwright.llm.repeat_shards import Dealer
+from millwright.llm.repeat_shards import Dealer, deal
 from millwright.llm.texts import Texts
 from millwright.sources.scratch import materialize, releasing_shuffles
 
@@ -96,7 +96,7 @@ def _passes(passages: DataFrame, length: int, fan_in: int) -> Iterator[DataFrame
             return
         # Later passes anchor a window by all its bytes, which parts texts that only share a phrase.
         anchor_bytes = length if number else max(length // 3 - 1, 1)
-        pieces, size = Dealer(length, anchor_bytes, fan_in, size, number).deal(passages)
+        pieces, size = deal(passages, Dealer(length, anchor_bytes, fan_in, size, number))
         indexes = pieces.withColumn("shard", F.pmod("shard", F.lit(size // _INDEX_BYTES + 1)))
         schema = passages.schema.toDDL() + ", end bigint"
         judged = materialize(per_group(indexes, ["shard"], partial(_judge, length), schema))

@@ -89,7 +89,8 @@ def test_odd_ids_decode_as_documented(spark, vocabulary):
 
 
 def test_only_the_key_and_the_seed_decide(spark, vocabulary, small_folder):
-    whole = dict(tuples(queries.sampled_segmentations(spark, small_folder), "*"))
+    report = tuples(queries.sampled_segmentations(spark, small_folder), "*")
+    whole = {doc_id: samples for doc_id, _, round_trip, samples in report if round_trip}
     rows = read_rows(small_folder, "documents", "doc_id", "text")
     assert len(whole) == len(rows)
     docs = frame(spark, [*rows[5:9], rows[5], (None, rows[5][1])]).withColumn(
