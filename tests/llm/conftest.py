@@ -4,13 +4,15 @@ import io
 import pickle
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 
 class _BareExecutor(pickle.Unpickler):
     def find_class(self, module: str, name: str) -> object:
         assert not module.startswith("millwright"), f"a task would have to import {module}.{name}"
-        return super().find_class(module, name)
+        # Only a real worker can turn the number of a broadcast back into its value.
+        return int if module == Broadcast.__module__ else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)
