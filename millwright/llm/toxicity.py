@@ -30,6 +30,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _FOLD = np.array([ord(c.lower()[0] if c.isalnum() else " ") for c in map(chr, range(2**16))], "u2")
 # Counts are taken relative to the text's length plus this many characters.
 _PRIOR_CHARACTERS = 500
+# The regression gets about so many examples at least, however many features each has.
+_MIN_ROWS = 50
 
 
 @dataclass(frozen=True)
@@ -86,9 +88,9 @@ class ToxicityModel:
             if len(sizes) < 2:
                 return cls(training.gram_sizes, weights, np.inf if True in sizes else -np.inf)
             buckets, ratios, entries = _log_count_ratios(examples, training)
-            share = training.max_entries / max(entries, 1)
+            share = max(training.max_entries / max(entries, 1), _MIN_ROWS / sum(sizes.values()))
             rows = _feature_rows(examples, buckets, training.gram_sizes, share)
-        coefficients, bias = _regress(rows, ratios, training.penalty)
+        coefficients, bias = _regress(*rows, ratios, training.penalty)
         weights[buckets] = coefficients * ratios
         return cls(training.gram_sizes, weights, bias)
 
@@ -214,8 +216,8 @@ def _log_count_ratios(
 
 def _feature_rows(
     examples: DataFrame, buckets: np.ndarray, sizes: tuple[int, ...], share: float
-) -> pa.Table:
-    """A share of the examples in a fixed order: ``toxic`` and relative counts of ``buckets``."""
+) -> tuple[np.ndarray, ...]:
+    """A share of the examples in a fixed order, as the sparse rows that ``_regress`` takes."""
     slots = np.full(_NO_GRAM + 1, -1, np.int32)
     slots[buckets] = np.arange(len(buckets))
     shipped = examples.sparkSession.sparkContext.broadcast(slots)
@@ -223,30 +225,41 @@ def _feature_rows(
     def features(texts: Texts) -> pa.Array:
         owners, found, counts, scales = _tally(texts, sizes)
         kept = np.flatnonzero(shipped.value[found] >= 0)
-        values = counts[kept] * scales[owners[kept]]
+        values = (counts[kept] * scales[owners[kept]]).astype(np.float32)
         entries = struct_array(slot=shipped.value[found[kept]], value=values)
         return list_array(entries, np.searchsorted(owners[kept], np.arange(len(texts) + 1)))
 
-    column = per_text(features, "array<struct<slot: int, value: double>>", "text")
+    column = per_text(features, "array<struct<slot: int, value: float>>", "text")
     turn = (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53).alias("turn")
     rows = examples.where(turn < share).select(turn, "toxic", column.alias("features")).toArrow()
     shipped.destroy()
-    return rows.sort_by("turn")
-
-
-def _regress(rows: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The coefficients and bias of a class-balanced logistic regression, by Newton steps."""
-    toxic, lists = rows["toxic"].to_numpy(), rows["features"].combine_chunks()
-    owners = lists.value_parent_indices().to_numpy()
-    slots, values = (field.to_numpy() for field in lists.flatten().flatten())
-    values = values * ratios[slots]
+    order = np.argsort(rows["turn"].to_numpy())
+    entries = [rows["features"][row].values for row in order.tolist()]
+    fields = (np.concatenate([entry.field(i).to_numpy() for entry in entries]) for i in (0, 1))
+    return rows["toxic"].to_numpy()[order], bounds_of([*map(len, entries)]), *fields
+
+
+def _regress(
+    toxic: np.ndarray,
+    bounds: np.ndarray,
+    slots: np.ndarray,
+    values: np.ndarray,
+    ratios: np.ndarray,
+    penalty: float,
+) -> tuple[np.ndarray, float]:
+    """The coefficients and bias of a class-balanced logistic regression, by Newton steps.
+
+    Example ``i`` has the relative counts ``values[bounds[i]:bounds[i + 1]]`` of those ``slots``.
+    """
     balance = len(toxic) / 2 / np.where(toxic, toxic.sum(), (~toxic).sum())
 
     def forward(model: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values * model[slots], len(toxic)) + model[-1]
+        return sums((model[:-1] * ratios)[slots] * values, bounds) + model[-1]
 
     def backward(errors: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(slots, values * errors[owners], len(ratios)), errors.sum())
+        totals = np.zeros(len(ratios))
+        np.add.at(totals, slots, np.repeat(errors, np.diff(bounds)) * values)
+        return np.append(totals * ratios, errors.sum())
 
     def loss(model: np.ndarray) -> float:
         margins = np.where(toxic, 1, -1) * forward(model)
