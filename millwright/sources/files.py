@@ -33,6 +33,10 @@ class Files:
         """Whether there is a file at ``path``."""
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(folder):

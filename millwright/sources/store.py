@@ -27,6 +27,7 @@ from millwright.sources.files import Files
 
 # The one partition of a table that is not partitioned.
 _WHOLE = ""
+_SMALL_WRITE_BYTES = 128 * 2**20
 
 
 class Store:
@@ -60,15 +61,9 @@ class Store:
         """A table, or only some of its partitions."""
         if table not in self:
             raise FileNotFoundError(f"no table {table} is published in {self.folder}")
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        base = f"{self.folder}/{table}"
-        wanted = entry["folders"] if partitions is None else set(partitions)
-        paths = [f"{base}/{path}" for value in wanted for path in entry["folders"].get(value, [])]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(entry["format"]).schema(schema).option("basePath", base)
-        return reader.load(paths).drop("write")
+        folders = self._tables[table]["folders"]
+        wanted = folders if partitions is None else set(partitions)
+        return self._read(table, [path for value in wanted for path in folders.get(value, [])])
 
     def refresh(self) -> bool:
         """Move on to the latest version and say whether there was a newer one."""
@@ -89,8 +84,7 @@ class Store:
         for table, entry in self._tables.items():
             used = {path.split("/")[0] for paths in entry["folders"].values() for path in paths}
             for write in self._files.names(f"{self.folder}/{table}"):
-                made_for = re.match(r"write=v(\d+)-", write)
-                if made_for and int(made_for[1]) <= self.version and write not in used:
+                if 0 < _made_for(write) <= self.version and write not in used:
                     unused.append(f"{self.folder}/{table}/{write}")
         return unused
 
@@ -112,6 +106,14 @@ class Store:
         self._files.publish_text(self._version_file(draft.version), content)
         self._load(draft.version)
 
+    def _read(self, table: str, subfolders: Sequence[str]) -> DataFrame:
+        entry, base = self._tables[table], f"{self.folder}/{table}"
+        schema = StructType.fromJson(entry["schema"])
+        if not subfolders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.format(entry["format"]).schema(schema).option("basePath", base)
+        return reader.load([f"{base}/{path}" for path in subfolders]).drop("write")
+
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/versions/{version:010d}.json"
 
@@ -191,11 +193,33 @@ class Draft(Store):
         for name in self._files.names(path):
             entry["folders"].setdefault(name.partition("=")[2], []).append(f"{write}/{name}")
 
+    def merge_small_writes(self, table: str, after: int) -> None:
+        """Put one write in place of the small ones that a partition got ``after`` some version."""
+        entry, merged = self._tables[table], []
+
+        def is_small(path: str) -> bool:
+            return self._files.size(f"{self.folder}/{table}/{path}") < _SMALL_WRITE_BYTES
+
+        for paths in entry["folders"].values():
+            small = [path for path in paths if _made_for(path) > after and is_small(path)]
+            if len(small) > 1:
+                merged += small
+                paths[:] = [path for path in paths if path not in small]
+        if merged:
+            entry["folders"] = {value: paths for value, paths in entry["folders"].items() if paths}
+            self.append(table, self._read(table, merged).hint("rebalance"), entry["partition_by"])
+
     def new_write(self) -> str:
         """A subfolder name that no earlier attempt at this version has used."""
         return f"write=v{self.version}-{uuid4().hex[:12]}"
 
 
+def _made_for(write: str) -> int:
+    """The version that a subfolder was written for; 0 if no draft named it."""
+    named = re.match(r"write=v(\d+)-", write)
+    return int(named[1]) if named else 0
+
+
 def save_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Publish ``rows`` as one table of a store, and read it back."""
     store = Store(rows.sparkSession, folder)

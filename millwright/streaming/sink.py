@@ -25,11 +25,18 @@ class Sink:
         checkpoint_folder: Spark's record of the stream's progress; by default inside the store.
         every: A trigger interval such as ``"1 minute"``. Without one, the stream processes what
             has arrived and stops.
+        merge_every: Every so many micro-batches their small files are merged, and every so many
+            merges their results. Small files thus grow with the logarithm of the stream's age.
     """
 
     output_folder: str
     checkpoint_folder: str | None = None
     every: str | None = None
+    merge_every: int = 16
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
 
     def start(
         self, stream: DataFrame, apply: Callable[[DataFrame, Draft], None], mode: str = "append"
@@ -48,9 +55,18 @@ class Sink:
                 return
             with scratch_scope(), store.update() as draft:
                 apply(batch, draft)
+                self._merge(draft)
                 draft.notes |= {"query": query, "batch": number}
 
         checkpoint = self.checkpoint_folder or f"{self.output_folder}/checkpoint"
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         return writer.trigger(**trigger).foreachBatch(apply_once).start()
+
+    def _merge(self, draft: Draft) -> None:
+        versions = 1
+        while draft.version % (versions * self.merge_every) == 0:
+            versions *= self.merge_every
+        if versions > 1:
+            for table in draft.tables:
+                draft.merge_small_writes(table, after=draft.version - versions)

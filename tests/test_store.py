@@ -62,6 +62,19 @@ def test_compaction_keeps_the_rows_and_names_what_may_be_deleted(spark, tmp_path
     assert store.superseded() == writes
 
 
+def test_merging_leaves_old_and_large_writes_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("millwright.sources.store._SMALL_WRITE_BYTES", 10_000)
+    store = Store(spark, str(tmp_path))
+    for size in (1, 20_000, 2, 3):
+        with store.update() as draft:
+            draft.append("rows", spark.range(size, numPartitions=1))
+    with store.update() as draft:
+        draft.merge_small_writes("rows", after=1)
+    writes = [Path(file).parent.name.split("-")[0] for file in store.read("rows").inputFiles()]
+    assert sorted(writes) == ["write=v1", "write=v2", "write=v5"]
+    assert store.read("rows").count() == 20_006
+
+
 def test_a_second_writer_and_other_columns_are_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.update() as draft:

@@ -5,6 +5,7 @@ from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -37,7 +38,7 @@ class Inbox:
 
     def __init__(self, spark, data_folder: str, folder: Path) -> None:
         self.spark, self.data_folder, self.folder = spark, data_folder, folder
-        self.sink = Sink(str(folder / "output"))
+        self.sink = Sink(str(folder / "output"), merge_every=2)
 
     def path(self, table: str) -> str:
         return str(self.folder / f"{table}.parquet")
@@ -122,6 +123,29 @@ def test_a_backlog_can_be_taken_in_steps(spark, inbox):
     assert_same_rows(store.read("readings").drop("date"), expected)
 
 
+def test_a_stream_merges_its_small_files_as_it_runs(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(13):
+        pq.write_table(pa.table({"id": [number]}), tmp_path / f"in/{number}.parquet")
+    reader = spark.readStream.schema("id LONG").option("maxFilesPerTrigger", 1)
+
+    def apply(batch, draft):
+        draft.append("plain", batch)
+        draft.append("parted", batch.selectExpr("id", "id % 2 = 0 AS even"), "even")
+        draft.append("empty", batch.where("id < 0"))
+
+    sink = Sink(str(tmp_path / "out"), merge_every=3)
+    sink.start(reader.parquet(str(tmp_path / "in")), apply).awaitTermination()
+    store = Store(spark, sink.output_folder)
+    assert sorted(store.read("plain").collect()) == [(i,) for i in range(13)]
+    assert sorted(store.read("parted").collect()) == [(i, i % 2 == 0) for i in range(13)]
+    assert store.read("empty").collect() == []
+    # Nine micro-batches, then three, then one.
+    assert len(store.read("plain").inputFiles()) == len(store.read("empty").inputFiles()) == 3
+    assert len(store.read("parted").inputFiles()) <= 5
+    assert Store(spark, sink.output_folder, version=8).read("plain").count() == 8
+
+
 def test_scoring_with_history_of_a_split_machine(spark, inbox, as_if_huge):
     forest = inputs.saved_forest(spark, inbox.data_folder)
     store = inbox.run_with_stops(
