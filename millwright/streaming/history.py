@@ -1,9 +1,9 @@
 """The training features of arriving readings, from each machine's recent history.
 
 The state is a table of every machine's last few readings. Each micro-batch runs the same windows
-as training over that table and the new rows, so serving cannot drift from training, and a busy
-machine is spread over many tasks where per-key stream state would give it to one. Rows that are
-delivered after later arrivals are set aside in ``out_of_order``.
+as training over the new rows and their machines' state, so serving cannot drift from training, and
+a busy machine is spread over many tasks where per-key stream state would give it to one. Rows that
+are delivered after later arrivals are set aside in ``out_of_order``.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from millwright.sources.store import Draft
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 from millwright.streaming.order import in_arrival_order
 from millwright.streaming.sink import Sink
+from millwright.streaming.state import MachineState
 
 
 def start_history_features(
@@ -59,9 +60,10 @@ def _complete(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def _advance(batch: DataFrame, draft: Draft, spec: FeatureSpec) -> DataFrame:
     """The batch with ``late`` and its history features. Moves the table ``history`` on."""
+    history = MachineState(draft, "history", spec.key)
     rows = in_arrival_order(batch, draft, ARRIVAL).withColumn("_new", F.lit(True))
-    if "history" in draft:
-        rows = rows.unionByName(draft.read("history").withColumn("_new", F.lit(False)))
+    if history.table in draft:
+        rows = rows.unionByName(history.of_machines_in(rows).withColumn("_new", F.lit(False)))
     series = (
         Series.of(rows, [spec.key], ["_new", ARRIVAL, *spec.ids])
         .scan({"_newest": scans.running_max(spec.time)})
@@ -70,6 +72,6 @@ def _advance(batch: DataFrame, draft: Draft, spec: FeatureSpec) -> DataFrame:
     )
     on_time = series.where(~F.col("late"))
     recent = last_rows(on_time.rows, series.keys, series.order, spec.look_back)
-    draft.replace("history", recent.select(batch.columns))
+    history.put(recent.select(batch.columns))
     late = series.rows.where("late")
     return add_history(on_time, spec).unionByName(late, allowMissingColumns=True).where("_new")
