@@ -52,12 +52,17 @@ def write_archives(
     writer.option("zlib.compress.level", "BEST_SPEED").text(folder, compression, _BLANK_LINE)
 
 
-def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+def index_archives(spark: SparkSession, folder: str, salvage: bool = False) -> DataFrame:
     """One row per record of every file below ``folder``.
 
     The columns are ``archive`` (the file's relative path), ``offset``, ``length``, ``digest`` (the
     record's SHA-256), ``record_id`` and ``target_uri``. Compressed files are measured and hashed as
-    they decompress, and one that does not decompress fails the job. Plain files are read in splits.
+    they decompress. Plain files are read in splits.
+
+    A file that cannot be read to its end fails the job. With ``salvage``, which is meant for a
+    replica under audit, it is listed as if it ended where the last read before the break did. The
+    audit then shows all later records as missing, and the one at the edge, whose last byte is not
+    counted, as altered. Never salvage the original: equal breaks would pass for intact.
 
     A record reaches to the next line that starts with a WARC version. No length field is trusted,
     so damage to one record cannot hide the others, and every byte belongs to exactly one row. Junk
@@ -65,7 +70,8 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     no rows.
     """
     separator, value = f"\n{_VERSION_PREFIX}", F.col("value")
-    pieces = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
+    reader = spark.read.option("ignoreCorruptFiles", salvage)
+    pieces = reader.text(folder, lineSep=separator, recursiveFileLookup=True)
     prefix = F.when(value.startswith(_VERSION_PREFIX), "").otherwise(_VERSION_PREFIX)
     record = F.concat(prefix, value, F.when(value.endswith("\n"), "").otherwise("\n"))
     header = F.substring_index(value, _BLANK_LINE, 1)

@@ -2,11 +2,13 @@
 
 import gzip
 import hashlib
+import random
 import re
 from datetime import UTC, datetime
 from itertools import accumulate
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm.fixity import MerkleTrees, audit, mismatching_ranges
@@ -23,12 +25,12 @@ def record(name, block):
     return header.encode() + block + b"\r\n\r\n"
 
 
-def trees_of(spark, folder, archives):
+def trees_of(spark, folder, archives, salvage=False):
     folder.mkdir()
     for name, records in archives.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(b"".join(records))
-    return MerkleTrees.of(index_archives(spark, str(folder)))
+    return MerkleTrees.of(index_archives(spark, str(folder), salvage))
 
 
 def test_written_pages_are_framed_by_their_lengths_and_indexed(spark, tmp_path):
@@ -108,6 +110,33 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     ]
 
 
+def test_breaks_in_compressed_archives_are_located(spark, tmp_path):
+    members = [gzip.compress(record(i, random.Random(i).randbytes(3_000))) for i in range(40)]
+    rotten = members[20][:500] + bytes(8) + members[20][508:]
+    replica = {
+        "sound.warc.gz": members,
+        "cut.warc.gz": [*members[:30], members[30][:100]],
+        "rotten.warc.gz": [*members[:20], rotten, *members[21:]],
+        "headless.warc.gz": [b"??", *members],
+    }
+    original = trees_of(spark, tmp_path / "a", dict.fromkeys(replica, members))
+    findings = audit(original, trees_of(spark, tmp_path / "b", replica, salvage=True))
+    summary = findings.groupBy("archive", "status").agg(
+        F.min(F.col("record_id").cast("int")).alias("first"), F.sum("records").alias("records")
+    )
+    assert set(tuples(summary, "archive", "status", "first", "records")) == {
+        ("sound.warc.gz", "intact", None, None),
+        ("cut.warc.gz", "altered", 29, 1),
+        ("cut.warc.gz", "missing", 30, 10),
+        # A record ends where the next one starts, and nothing of the rotten one can be read.
+        ("rotten.warc.gz", "altered", 18, 1),
+        ("rotten.warc.gz", "missing", 19, 21),
+        ("headless.warc.gz", "missing", 0, 40),
+    }
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        index_archives(spark, str(tmp_path / "b"))
+
+
 def test_odd_index_rows_and_empty_replicas(spark, tmp_path):
     empty = trees_of(spark, tmp_path / "empty", {})
     rows = [("x", 0, None, None, None, None)] * 2 + [
