@@ -45,10 +45,12 @@ def extract_main_text(
     the markup declares it a menu, header, footer, sidebar, notice, advert, form or comment. Without
     ``use_markup`` only the differencing decides. Scripts and styles never count as text.
 
-    The neighbour is the page before or after in the host's order of paths: the one that shares more
-    folders, and on a tie fewer lines. Pages with equal lines count as one, so copies and repeated
-    rows get the same text, and a page of the same path is no neighbour. A page without a neighbour
-    or without a readable URL is judged by its markup alone. Null or empty HTML gives an empty text.
+    The neighbour is the page with the path before or after in the host's order of paths: of those
+    that share a line, the one that shares more folders, and on a tie fewer lines. A path that was
+    crawled several times is represented by its version with the most lines, and a page without
+    lines is no neighbour. Pages with equal lines count as one, so copies and repeated rows get the
+    same text. A page without a neighbour or without a readable URL is judged by its markup alone.
+    Null or empty HTML gives an empty text.
     """
     host = F.lower(F.regexp_extract(url, _URL, 1))
     path = F.rtrim(F.regexp_extract(url, _URL, 2), F.lit("/"))
@@ -81,21 +83,25 @@ def _outline_key(host: Column, hashes: Column) -> Column:
 def _shared_lines(outlines: DataFrame) -> DataFrame:
     """For each distinct outline that has a neighbour, its key and which of its lines are shared."""
     first_paths = outlines.groupBy("host", "hashes").agg(F.min("path").alias("path"))
+    key = _outline_key(F.col("host"), F.col("hashes"))
+    shared = per_text(_difference, "array<boolean>", "hashes", "path", "before", "after")
     with materialized(first_paths) as distinct:
-        ordered = numbered(distinct, ["host", "path", "hashes"], "place")
+        distinct = distinct.where(F.length("hashes") > 0)
+        paired = distinct.join(_neighbours(distinct), ["host", "path"])
+        return materialize(paired.select(key.alias("key"), shared.alias("shared")))
 
-    def neighbours(name: str, step: int) -> DataFrame:
-        page = F.struct("path", "hashes").alias(name)
-        return ordered.select("host", (F.col("place") + step).alias("place"), page)
 
-    paired = ordered.join(neighbours("before", 1), ["host", "place"], "left")
-    paired = paired.join(neighbours("after", -1), ["host", "place"], "left")
-    shared = per_text(_difference, "array<boolean>", "hashes", "path", "before", "after")
-    return materialize(
-        paired.where("before IS NOT NULL OR after IS NOT NULL").select(
-            _outline_key(F.col("host"), F.col("hashes")).alias("key"), shared.alias("shared")
-        )
-    )
+def _neighbours(outlines: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` that is not alone, with the pages ``before`` and ``after`` it."""
+    fullest = F.max(F.struct(F.length("hashes"), "hashes"))["hashes"]
+    paths = outlines.groupBy("host", "path").agg(fullest.alias("hashes"))
+    ordered = numbered(paths, ["host", "path"], "place")
+    paired = ordered.drop("hashes")
+    for side, step in (("before", 1), ("after", -1)):
+        page = F.struct("path", "hashes").alias(side)
+        shifted = ordered.select("host", (F.col("place") + step).alias("place"), page)
+        paired = paired.join(shifted, ["host", "place"], "left")
+    return paired.where("before IS NOT NULL OR after IS NOT NULL").drop("place")
 
 
 def _read(pages: Texts) -> list[list[tuple[str, Role]]]:
@@ -144,10 +150,9 @@ def _difference(outlines: Texts, paths: pa.Array, before: pa.Array, after: pa.Ar
     flags, pages = [], zip(paths.to_pylist(), before.to_pylist(), after.to_pylist())
     for row, (path, *neighbours) in enumerate(pages):
         lines, choices = np.frombuffer(outlines[row], "<u4").tolist(), []
-        for other in neighbours:
-            if other and other["path"] != path:
+        for other in filter(None, neighbours):
+            if shared := common_subsequence(lines, np.frombuffer(other["hashes"], "<u4").tolist()):
                 folders = commonprefix([path.split("/")[:-1], other["path"].split("/")[:-1]])
-                shared = common_subsequence(lines, np.frombuffer(other["hashes"], "<u4").tolist())
                 choices.append((-len(folders), len(shared), shared))
         shared = set(min(choices)[2]) if choices else ()
         flags.append([number in shared for number in range(len(lines))])

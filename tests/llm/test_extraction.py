@@ -107,6 +107,21 @@ def test_differencing_finds_templates_that_no_markup_declares(spark):
     assert tuples(extracted, "page_id", "text") == in_order(expected)
 
 
+def test_every_version_of_a_page_is_compared_with_another_path(spark):
+    rows = [(i, f"http://a.example/news?visit={i}", plain_page("a", f"At {i}")) for i in range(40)]
+    rows.append((40, "http://a.example/other", plain_page("a", "At 40")))
+    found = tuples(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")
+    assert found == [(i, f"At {i}") for i in range(41)]
+
+
+def test_blank_and_unrelated_pages_do_not_hide_a_template(spark):
+    one, two, three = (plain_page("a", text) for text in ("One", "Two", "Three"))
+    pages = [None, one, "", two, three, "<div>Not found</div>"]
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = tuples(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")
+    assert found == list(enumerate(["", "One", "", "Two", "Three", "Not found"]))
+
+
 def test_markup_overrules_the_differencing_unless_turned_off(spark):
     page = '<div class="ad">Ad {0}</div><article><p>Story {0}<p>Quote</p><div>Print</div></article>'
     pages = frame(spark, [(i, f"http://a.example/{i}", page.format(i)) for i in range(2)], PAGES)
