@@ -10,8 +10,10 @@ a third of the web is spread over tasks like any other.
 """
 
 import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 from os.path import commonprefix
 
 import numpy as np
@@ -29,6 +31,7 @@ from millwright.sources.scratch import materialize, materialized, releasing_shuf
 # The host and the path of an absolute URL.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
 _PAGE = "hashes binary, lines binary, numbers array<int>"
+_STRIP_LINES = 2**13
 
 
 def extract_main_text(
@@ -175,8 +178,20 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
 
 
 def _lengths(own: Sequence[int], other: Sequence[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``own`` with each prefix of ``other``."""
-    items, row = np.array(other), np.zeros(len(other) + 1, np.int32)
-    for item in own:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (items == item)))
-    return row
+    """The length of the longest common subsequence of ``own`` with each prefix of ``other``.
+
+    A row of the usual table is one integer, with a bit set wherever the length stays flat
+    (Crochemore and others, 2001). ``other`` is taken in strips, which bounds the masks' memory.
+    """
+    carries, grows = [0] * len(own), [False]
+    for strip in batched(other, _STRIP_LINES):
+        width, masks = len(strip), defaultdict(int)
+        for at, item in enumerate(strip):
+            masks[item] |= 1 << at
+        flat = ones = (1 << width) - 1
+        for row, item in enumerate(own):
+            matched = flat & masks.get(item, 0)
+            total = flat + matched + carries[row]
+            flat, carries[row] = (total & ones) | (flat - matched), total >> width
+        grows += [bit == "0" for bit in reversed(f"{flat:0{width}b}")]
+    return np.cumsum(grows)

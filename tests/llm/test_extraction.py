@@ -2,6 +2,7 @@
 
 import html
 import re
+from unittest.mock import patch
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -27,14 +28,15 @@ def declared_text(page):
 
 
 @settings(deadline=None, max_examples=300)
-@given(*[st.lists(st.integers(0, 4), max_size=14)] * 2)
-def test_the_subsequence_is_common_and_longest(own, other):
+@given(*[st.lists(st.integers(0, 4), max_size=14)] * 2, st.sampled_from([1, 3, 64]))
+def test_the_subsequence_is_common_and_longest(own, other, strip_lines):
     row = [0] * (len(other) + 1)
     for item in own:
         above, row = row, [0]
         for at, candidate in enumerate(other):
             row.append(max(row[-1], above[at + 1], above[at] + (item == candidate)))
-    positions, rest = common_subsequence(own, other), iter(other)
+    with patch("millwright.llm.extraction._STRIP_LINES", strip_lines):
+        positions, rest = common_subsequence(own, other), iter(other)
     assert len(positions) == row[-1] and positions == sorted(set(positions))
     assert all(own[at] in rest for at in positions)
 
