@@ -7,7 +7,9 @@ one of the stretches of text where it occurs. The anchors of a copied passage ha
 the passage travels in one piece. Hashes only route text: a collision costs work, never a result.
 
 An anchor with more than ``fan_in`` occurrences is spread over several shards, which are marked as
-*partial*: a window that comes first in one of them may still have an earlier copy in another.
+*partial*: a window that comes first in one of them may still have an earlier copy in another. Its
+occurrences never gather in one task. They are salted where they are found if they are frequent
+there, and otherwise where they crowd a bucket.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from millwright.llm.arrays import GOLDEN, eight_bytes_from, merge_spans, mix, owners_of, run_bounds
 from millwright.llm.columns import per_group, per_partition
 from millwright.llm.texts import Texts
+from millwright.operators.skew import join_lookup
 from millwright.sources.scratch import materialize, materialized
 
 # A run of consecutive windows of the passage at an address. In an anchor, a run of no windows is
@@ -35,6 +38,7 @@ _STRETCH_BYTES = 2**16
 _HOME_BYTES = 2**13
 _BUCKET_RECORDS = 2**17
 _HELD_RECORDS = 2**19
+_CROWDED_RECORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,17 @@ class Dealer:
         runs["hash"] = anchors & 0xFFFFFFFF
         return _pack(runs, (anchors >> 32) % self._buckets)
 
+    def thin_out(self, part: pa.Table) -> pa.Table:
+        """Move the anchors that are frequent in a part of a bucket to that part's ``annex``."""
+        runs = _unpack(part, _ANCHOR)
+        distinct, kinds, counts = np.unique(runs["hash"], return_inverse=True, return_counts=True)
+        frequent = counts > self.fan_in
+        notices = np.zeros(frequent.sum(), _ANCHOR)
+        notices["hash"] = distinct[frequent]
+        moved = np.concatenate([frequent[kinds], np.repeat([True, False], len(notices))])
+        buckets = np.where(moved, part["annex"][0].as_py(), part["bucket"][0].as_py())
+        return pa.table(_pack(np.concatenate([runs, notices, notices]), buckets))
+
     def send_home(self, bucket: pa.Table) -> pa.Table:
         """Give each run that may repeat its shard, odd if partial, and pack it by its passage."""
         runs = _unpack(bucket, _ANCHOR)
@@ -165,8 +180,9 @@ def deal(passages: DataFrame, dealer: Dealer) -> tuple[DataFrame, int]:
     passages = passages.withColumn("address", F.xxhash64("key", "start", F.length("data")))
     # What is salted depends on a task's batches, so the anchors are fixed by writing them down.
     found = per_partition(passages.select("address", "data"), dealer.anchors, _PACKED)
-    with materialized(found) as anchors:
-        runs = per_group(anchors, ["bucket"], dealer.send_home, _PACKED)
+    origin = {"task": F.spark_partition_id(), "size": F.length("records")}
+    with materialized(found.withColumns(origin)) as anchors:
+        runs = per_group(_uncrowded(anchors, dealer), ["bucket"], dealer.send_home, _PACKED)
         per_passage = "address bigint, cuts binary, size bigint"
         cuts = materialize(per_group(runs, ["bucket"], dealer.join_runs, per_passage))
     size = cuts.agg(F.sum("size")).first()[0] or 0
@@ -174,6 +190,22 @@ def deal(passages: DataFrame, dealer: Dealer) -> tuple[DataFrame, int]:
     return per_partition(passages.join(cuts.drop("size"), "address"), dealer.cut, schema), size
 
 
+def _uncrowded(anchors: DataFrame, dealer: Dealer) -> DataFrame:
+    """The packed anchors, after thinning out each bucket that is too full for one task.
+
+    A line that every task sees a few times is frequent in none of them, and still fills its bucket.
+    """
+    parts = F.ceil(F.sum("size") / (_CROWDED_RECORDS * _ANCHOR.itemsize)).alias("parts")
+    crowded = anchors.groupBy("bucket").agg(parts).where("parts > 1")
+    if crowded.isEmpty():
+        return anchors.select("bucket", "records")
+    marked = join_lookup(anchors, materialize(crowded), ["bucket"], "left")
+    annex = F.xxhash64("bucket", F.pmod(F.xxhash64("task"), "parts")).alias("annex")
+    divided = marked.where("parts IS NOT NULL").select("bucket", annex, "records")
+    thinned = per_group(divided, ["bucket", "annex"], dealer.thin_out, _PACKED)
+    return marked.where("parts IS NULL").select("bucket", "records").union(thinned)
+
+
 def _places(runs: np.ndarray) -> np.ndarray:
     """A hash of the stretch of text in which each run starts."""
     return mix(runs["address"] + runs["start"] // _HOME_BYTES)

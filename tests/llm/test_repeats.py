@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millwright.llm import queries
+from millwright.llm import queries, repeat_shards
 from millwright.llm.bwt import common_prefixes, suffix_array
 from millwright.llm.repeats import find_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, read_rows, tuples
@@ -30,8 +30,9 @@ def brute_force(rows, length):
         yield doc_id, data, [run.span() for run in re.finditer(b"\1+", covered)]
 
 
-def assert_as_brute_force(spark, rows, length, **options):
-    found = tuples(find_repeats(frame(spark, rows), length, **options), "doc_id", "repeats")
+def assert_as_brute_force(spark, rows, length, tasks=3, **options):
+    docs = frame(spark, rows).repartition(tasks)
+    found = tuples(find_repeats(docs, length, **options), "doc_id", "repeats")
     found = [(doc_id, [(s["start"], s["end"]) for s in spans]) for doc_id, spans in found]
     assert found == [(doc_id, spans) for doc_id, _, spans in brute_force(rows, length)]
 
@@ -82,6 +83,25 @@ def test_many_copies_are_settled_over_several_passes(spark):
     assert_as_brute_force(spark, list(enumerate(texts)), 100, fan_in=4)
 
 
+def test_a_line_that_many_tasks_see_a_few_times_does_not_fill_one_bucket(spark, monkeypatch):
+    uncrowded, fullest = repeat_shards._uncrowded, []
+
+    def measured(anchors, dealer):
+        thinned = uncrowded(anchors, dealer)
+        for packed in (anchors, thinned):
+            sizes = packed.groupBy("bucket").agg(F.sum(F.length("records")))
+            fullest.append(max(size for _, size in sizes.collect()))
+        return thinned
+
+    monkeypatch.setattr(repeat_shards, "_CROWDED_RECORDS", 100)
+    monkeypatch.setattr(repeat_shards, "_uncrowded", measured)
+    line, rare = prose("line", 30)[:100], prose("rare", 40)
+    texts = [*[line] * 400, rare, f"{line} {rare}"]
+    assert_as_brute_force(spark, list(enumerate(texts)), 100, tasks=12)
+    before, after = fullest[:2]
+    assert after < 0.6 * before
+
+
 def test_short_windows_over_two_letters(spark):
     rows = [(i, prose(i, i % 9, "ab")) for i in range(60)]
     assert_as_brute_force(spark, rows, 9)
