@@ -132,6 +132,19 @@ def join_skewed(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner
     return rows.join(summary.withColumn(key, once(F.col(key))), key, how)
 
 
+def replicated(rows: DataFrame, key: str, count: str, number: str) -> DataFrame:
+    """Each row as often as its positive ``count`` says, with the copies' ``number`` from 0.
+
+    The copies are made in two steps with a shuffle on ``key`` between them, so a step makes only
+    the square root of a large count from any one row.
+    """
+    stride = F.ceil(F.sqrt(count))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seeds = rows.withColumn(number, F.explode(F.sequence(F.lit(0), stride - 1)))
+    onward = F.sequence(number, F.col(count) - 1, stride)
+    return seeds.repartition(tasks, key, number).withColumn(number, F.explode(onward))
+
+
 def bytes_without(text: Column | str, spans: Column | str) -> Column:
     """The UTF-8 bytes of ``text`` that lie outside ``spans``."""
 

@@ -21,6 +21,7 @@ from millwright.llm.columns import (
     join_skewed,
     per_group,
     per_text,
+    replicated,
     row_key,
     unused_name,
     with_fields,
@@ -163,19 +164,17 @@ def _links(
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), count)
 
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
     def link(tiles: DataFrame) -> DataFrame:
         join = partial(link_tile, similarity.min_collisions, similarity.ratio)
         schema = "hub bigint, node bigint, root bigint"
         return materialize(per_group(tiles, ["hub", "block", "turn"], join, schema))
 
     members = join_skewed(members, members.groupBy("hub").agg(blocks.alias("blocks")), "hub")
-    homes = F.when(F.col("node") == F.col("hub"), every("blocks")).otherwise(F.array(own("blocks")))
+    filled, everywhere = members.join(contents, "node"), F.expr("node = hub AND blocks > 1")
     near = link(
-        members.join(contents, "node")
-        .withColumn("block", F.explode(homes))
+        filled.where(~everywhere)
+        .withColumn("block", own("blocks"))
+        .unionByName(replicated(filled.where(everywhere), "node", "blocks", "block"))
         .withColumns({"turn": F.lit(0), "root": F.col("node"), "probe": F.lit(True)})
     )
 
@@ -189,9 +188,9 @@ def _links(
 
     turns = strays.groupBy("hub").agg(blocks.alias("turns"))
     crowd = join_skewed(crowd, turns, "hub").join(contents, "node")
-    probes = crowd.where("root != hub").withColumn("block", F.explode(every("blocks")))
+    probes = replicated(crowd.where("root != hub"), "node", "blocks", "block")
     probes = probes.withColumns({"turn": own("turns"), "probe": F.lit(True)})
-    listed = crowd.withColumn("turn", F.explode(every("turns")))
+    listed = crowd.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
     listed = listed.withColumns({"block": own("blocks"), "probe": F.lit(False)})
     return near.union(link(probes.unionByName(listed))).drop("hub")
 

@@ -112,9 +112,13 @@ def text_probabilities(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each document's class of near copies at a similarity of 0.85, and whether it is kept."""
+    """Each document's class of near copies at a similarity of 0.85, and whether it is kept.
+
+    All rows with the least id of their class are kept, should several have it.
+    """
     docs = read_table(spark, data_folder, "documents")
-    return cluster_near_duplicates(docs, Similarity(threshold=0.85, shingle_words=5))
+    classes = cluster_near_duplicates(docs, Similarity(threshold=0.85, shingle_words=5))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def main_texts(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import queries
+from millwright.llm.columns import replicated
 from millwright.llm.components import connected_components
 from millwright.llm.minhash import Similarity
 from millwright.llm.near_duplicates import cluster_near_duplicates, drop_near_duplicates
-from tests.llm.corpus import ODD_TEXTS, frame, prose, read_rows, tuples
+from tests.llm.corpus import ODD_TEXTS, frame, prose, read_rows, table, tuples, write_folder
 
 
 def brute_force(rows, percent):
@@ -69,6 +70,23 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert len(found) == 5
 
 
+def test_the_report_keeps_every_row_with_the_least_id_of_its_class(spark, tmp_path):
+    text = prose("shared id", 90)
+    folder = write_folder(tmp_path, documents=table([(1, text), (1, f"{text} more"), (2, text)]))
+    found = tuples(queries.near_duplicate_classes(spark, folder), "doc_id", "component_id", "kept")
+    assert found == [(1, 1, True), (1, 1, True), (2, 1, False)]
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    counts = [1, 2, 3, 9, 10, 2_000]
+    rows = spark.createDataFrame(enumerate(counts), "node long, n long").coalesce(1)
+    copies = replicated(rows, "node", "n", "copy").withColumn("task", F.spark_partition_id())
+    found = copies.toPandas()
+    expected = [(node, copy) for node, n in enumerate(counts) for copy in range(n)]
+    assert sorted(zip(found["node"], found["copy"])) == expected
+    assert found["task"].value_counts().max() < len(found) / 3
+
+
 def test_an_empty_table(spark):
     found = cluster_near_duplicates(frame(spark, []))
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"] and found.isEmpty()
