@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, sums
@@ -67,6 +67,15 @@ class LanguageModel:
         automata = per_group(passages, ["lang"], partial(_learn, sample_bytes), schema)
         return cls(automata.toArrow().sort_by("lang"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that ``save`` wrote to ``folder``."""
+        return cls(spark.read.parquet(folder).toArrow().sort_by("lang"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the automata to a new folder, as a Parquet table."""
+        spark.createDataFrame(self.automata).write.parquet(folder)
+
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add the language that parses each whole text into the fewest normalised phrases.
 

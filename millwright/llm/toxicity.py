@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import bounds_of, owners_of, run_bounds, sums
@@ -94,6 +94,20 @@ class ToxicityModel:
         weights[buckets] = coefficients * ratios
         return cls(training.gram_sizes, weights, bias)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that ``save`` wrote to ``folder``."""
+        saved, weights = spark.read.parquet(folder).first(), np.zeros(_NO_GRAM + 1, np.float32)
+        weights[saved.buckets] = saved.weights
+        return cls(tuple(saved.gram_sizes), weights, saved.bias)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as one Parquet row with the weights that are not 0."""
+        buckets = np.flatnonzero(self.weights)
+        row = list(self.gram_sizes), buckets.tolist(), self.weights[buckets].tolist(), self.bias
+        schema = "gram_sizes array<int>, buckets array<int>, weights array<float>, bias double"
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(folder)
+
     def score(self, docs: DataFrame, text: str = "text", output: str = "score") -> DataFrame:
         """Add ``output``, from 0 to 1: how likely each whole text is to be toxic.
 

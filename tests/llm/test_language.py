@@ -70,6 +70,13 @@ def test_the_sample_is_bounded_and_repeatable(spark):
         LanguageModel.fit(labelled, sample_bytes=2**24)
 
 
+def test_a_saved_model_comes_back_unchanged(spark, tmp_path):
+    model = LanguageModel.fit(frame(spark, [(name, prose(name, 50)) for name in "cab"], LABELLED))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert loaded.automata.to_pylist() == model.automata.to_pylist()
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(frame(spark, [], LABELLED))
     assert tuples(model.identify(frame(spark, [(1, "word")])), "score", "lang_pred") == [(0, "und")]

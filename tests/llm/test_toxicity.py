@@ -53,6 +53,15 @@ def test_odd_rows_and_whole_texts(spark, model):
     assert model.score(frame(spark, [])).collect() == []
 
 
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    untrained = ToxicityModel((3,), np.zeros_like(model.weights), -np.inf)
+    for name, saved in (("trained", model), ("untrained", untrained)):
+        saved.save(spark, f"{tmp_path}/{name}")
+        loaded = ToxicityModel.load(spark, f"{tmp_path}/{name}")
+        assert (loaded.gram_sizes, loaded.bias) == (saved.gram_sizes, saved.bias)
+        assert np.array_equal(loaded.weights, saved.weights)
+
+
 @pytest.mark.parametrize("labels, score", [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_fewer_than_two_classes(spark, labels, score):
     docs = frame(spark, [(1, "some text")])
