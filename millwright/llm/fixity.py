@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.sources.scratch import materialize
@@ -49,6 +49,16 @@ class MerkleTrees:
             levels.append(ranges.agg(digest.alias("digest"), F.lit(bits).alias("bits")))
         return cls(records, materialize(reduce(DataFrame.union, levels[1:])))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MerkleTrees:
+        """The trees that ``save`` wrote to ``folder``."""
+        return cls(spark.read.parquet(f"{folder}/records"), spark.read.parquet(f"{folder}/nodes"))
+
+    def save(self, folder: str) -> None:
+        """Write the trees to a new folder, so that later audits need not read the archives."""
+        self.records.write.parquet(f"{folder}/records")
+        self.nodes.write.parquet(f"{folder}/nodes")
+
     def level(self, bits: int) -> DataFrame:
         """The ``archive``, ``offset`` and ``digest`` of the ranges of one size."""
         return self.nodes.where(F.col("bits") == bits).drop("bits")
