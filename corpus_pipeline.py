@@ -5,6 +5,8 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 """
 
 import argparse
+import json
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from millwright.llm.pieces import Vocabulary
 from millwright.llm.repeats import remove_repeats
 from millwright.llm.segmentation import sample_segmentations
 from millwright.llm.toxicity import ToxicityModel
+from millwright.sources.files import Files
 from millwright.sources.scratch import releasing_shuffles, scratch_folder, scratch_scope
 from millwright.sources.tables import read_table
 
@@ -71,12 +74,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The results lie below ``spark.checkpoint.dir`` until Spark ends; write the last one to keep it.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    return run_in_folder(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_in_folder(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like ``run``, but the results stay in ``work_folder``, and finished stages are not repeated.
+
+    A stage is finished once its receipt, ``<name>.json``, names the subfolder with its result and
+    the number of documents in it. What a stopped attempt left behind is neither read nor removed.
+    A folder that was started on another data folder is refused.
+    """
+    docs, files = read_table(spark, sf_dir, "documents"), Files(spark, work_folder)
     for name, stage in STAGES:
-        with scratch_scope(), releasing_shuffles(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        receipt = f"{work_folder}/{name}.json"
+        if not files.exists(receipt):
+            attempt = f"{name}-{uuid4().hex[:12]}"
+            with scratch_scope(), releasing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{work_folder}/{attempt}")
+            kept = spark.read.parquet(f"{work_folder}/{attempt}").count()
+            facts = {"data_folder": sf_dir, "subfolder": attempt, "documents": kept}
+            files.publish_text(receipt, json.dumps(facts))
+        facts = json.loads(files.read_text(receipt))
+        if facts["data_folder"] != sf_dir:
+            raise ValueError(f"{work_folder} holds the results for {facts['data_folder']}")
+        docs = spark.read.parquet(f"{work_folder}/{facts['subfolder']}")
     return docs
 
 
@@ -85,9 +106,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_folder")
     parser.add_argument("output_folder", help="a new folder for the encoded documents")
+    parser.add_argument("--work-folder", help="keeps each stage's result, to resume after a stop")
     args = parser.parse_args()
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(spark, args.data_folder).write.parquet(args.output_folder)
+    work_folder = args.work_folder or scratch_folder(spark, "corpus")
+    run_in_folder(spark, args.data_folder, work_folder).write.parquet(args.output_folder)
 
 
 if __name__ == "__main__":

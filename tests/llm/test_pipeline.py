@@ -1,6 +1,9 @@
 """The corpus pipeline on made-up documents with one planted case per stage."""
 
+import json
+
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import prose, table, tuples, write_folder
@@ -43,5 +46,30 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert result.where("NOT forall(segmentations, s -> s.round_trip)").isEmpty()
 
 
+def test_a_stopped_run_resumes_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    data = write_folder(tmp_path, documents=table((i, prose(i, 3)) for i in range(6)))
+    work, calls = tmp_path / "work", []
+
+    def odd_ids(spark, docs, sf_dir):
+        calls.append("odd")
+        return docs.where("doc_id % 2 = 1")
+
+    def small_ids(spark, docs, sf_dir):
+        calls.append("small")
+        return docs.where("doc_id < 4" if len(calls) > 2 else "raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("odd", odd_ids), ("small", small_ids)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_in_folder(spark, data, str(work))
+    assert tuples(corpus_pipeline.run_in_folder(spark, data, str(work)), "doc_id") == [(1,), (3,)]
+    assert calls == ["odd", "small", "small"]
+    assert json.loads((work / "odd.json").read_text())["documents"] == 3
+
+    (tmp_path / "other").mkdir()
+    other = write_folder(tmp_path / "other", documents=table([]))
+    with pytest.raises(ValueError, match="holds the results"):
+        corpus_pipeline.run_in_folder(spark, other, str(work))
+
+
 def test_empty_tables(spark, tmp_path):
     assert run(spark, tmp_path, [], [], []).collect() == []
