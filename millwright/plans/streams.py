@@ -65,7 +65,7 @@ def stream_hourly_rollup(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_machine_state(spark: SparkSession, data_folder: str) -> DataFrame:
     """One current row per machine, with its latest known values and last failure."""
     store = _drain(spark, readings.start_machine_state, _arriving(spark, data_folder))
-    return store.read("machines")
+    return store.read("machines").drop("bucket")
 
 
 def stream_reporting_gaps(spark: SparkSession, data_folder: str) -> DataFrame:

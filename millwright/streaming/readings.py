@@ -2,9 +2,10 @@
 
 A reading counts however late it comes, so its own time can carry no watermark. Where Spark's state
 would then grow for ever, the output table is the state, and only touched dates are read back.
+Tables with one row per machine are hashed into buckets, and only touched buckets are rewritten.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,11 +18,18 @@ from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 from millwright.streaming.order import in_arrival_order
 from millwright.streaming.sink import Sink
 
+MACHINE_BUCKETS = 16
+
 
 def _keyed(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     return readings.where(present(spec.key, spec.time)).withColumns(known_values(spec.signals))
 
 
+def _bucket(draft: Draft, spec: FeatureSpec, buckets: int) -> Column:
+    """The bucket of a row's machine. The stream's first micro-batch fixes how many there are."""
+    return F.pmod(F.xxhash64(spec.key), F.lit(draft.notes.setdefault("buckets", buckets)))
+
+
 def start_ingest(readings: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD) -> StreamingQuery:
     """Land the first arrival of each machine and time in ``readings``, partitioned by ``date``.
 
@@ -91,12 +99,12 @@ def hourly_rollup(store: Store, spec: FeatureSpec = STANDARD) -> DataFrame:
 
 
 def start_machine_state(
-    readings: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD
+    readings: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD, buckets: int = MACHINE_BUCKETS
 ) -> StreamingQuery:
     """Keep each machine's latest reading, known values and failure in ``machines``.
 
     Latest goes by the time of measurement, so a late arrival never overwrites newer values.
-    Spark's state holds one row per machine.
+    Spark's state holds one row per machine, and the table is partitioned by ``bucket``.
     """
     order = F.struct(*spec.order)
     state = (
@@ -112,13 +120,19 @@ def start_machine_state(
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert("machines", materialize(batch), [spec.key])
+        changed = batch.withColumn("bucket", _bucket(draft, spec, buckets))
+        gathered = materialize(changed.hint("rebalance", "bucket"))
+        draft.upsert("machines", gathered, [spec.key], partition_by="bucket")
 
     return sink.start(state, apply, mode="update")
 
 
 def start_reporting_gaps(
-    readings: DataFrame, sink: Sink, spec: FeatureSpec = STANDARD, silence: int = HOUR
+    readings: DataFrame,
+    sink: Sink,
+    spec: FeatureSpec = STANDARD,
+    silence: int = HOUR,
+    buckets: int = MACHINE_BUCKETS,
 ) -> StreamingQuery:
     """Keep every silence of more than ``silence`` microseconds between arrivals in ``gaps``.
 
@@ -138,9 +152,14 @@ def start_reporting_gaps(
         )
         clock = draft.notes["clocks"].get(ARRIVAL)
         spans = spans.where(F.isnotnull(spec.key))
-        if "last_arrivals" in draft:
-            spans = spans.unionByName(draft.read("last_arrivals").selectExpr("*", "last AS first"))
-        draft.replace("last_arrivals", spans.groupBy(spec.key).agg(F.max("last").alias("last")))
+        spans = spans.withColumn("bucket", _bucket(draft, spec, buckets))
+        touched = partition_values(spans, "bucket") if "last_arrivals" in draft else []
+        if touched:
+            known = draft.read("last_arrivals", touched)
+            spans = spans.unionByName(known.selectExpr("*", "last AS first"))
+        latest = spans.groupBy(spec.key, "bucket").agg(F.max("last").alias("last"))
+        latest = latest.hint("rebalance", "bucket")
+        draft.replace_partitions("last_arrivals", latest, "bucket", touched)
 
         before = F.lag("last").over(Window.partitionBy(spec.key).orderBy("first", "last"))
         closed = spans.select(spec.key, before.alias("last"), F.col("first").alias("resumed"))

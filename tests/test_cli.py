@@ -63,7 +63,7 @@ def test_the_table_commands_publish_what_their_jobs_define(spark, awkward_folder
         (features, "features", "training_features"),
         (state, "machines", "stream_machine_state"),
     ):
-        published = Store(spark, folder).read(table).drop("date")
+        published = Store(spark, folder).read(table).drop("date", "bucket")
         assert_same_rows(published, defined(name, awkward_folder))
     main(["tables", state])
     assert "last_failure_ts" in capsys.readouterr().out

@@ -102,7 +102,28 @@ def inbox(spark, awkward_folder, tmp_path) -> Inbox:
 )
 def test_stream_equals_its_definition(inbox, name, start, sources, table):
     store = inbox.run_with_stops(lambda: start(*map(inbox.stream, sources.split()), inbox.sink))
-    assert_same_rows(store.read(table).drop("date", "is_open"), defined(name, inbox.data_folder))
+    published = store.read(table).drop("date", "is_open", "bucket")
+    assert_same_rows(published, defined(name, inbox.data_folder))
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(readings.start_machine_state, "machines"), (readings.start_reporting_gaps, "last_arrivals")],
+)
+def test_one_reading_rewrites_one_bucket_of_machines(spark, inbox, start, table):
+    inbox.deliver(0, ["sensor_readings"])
+    start(inbox.stream(), Sink(inbox.sink.output_folder), buckets=4).awaitTermination()
+    before = set(Store(spark, inbox.sink.output_folder).read(table).inputFiles())
+    later = (pc.field("received_at") >= EDGES[1]) & pc.field("ts").is_valid()
+    rows = pq.read_table(f"{inbox.data_folder}/sensor_readings.parquet")
+    reading = rows.filter(later & pc.field("machine_id").is_valid()).slice(0, 1)
+    pq.write_table(reading, f"{inbox.path('sensor_readings')}/1.parquet")
+    start(inbox.stream(), Sink(inbox.sink.output_folder), buckets=999).awaitTermination()
+
+    machines = Store(spark, inbox.sink.output_folder).read(table)
+    after = set(machines.inputFiles())
+    assert len({Path(file).parent for file in after - before}) == 1 and after & before
+    assert machines.where("bucket < 4").count() == machines.select("machine_id").distinct().count()
 
 
 def test_hourly_rollup_counts_late_readings_once(inbox):
