@@ -16,9 +16,13 @@ from millwright.operators import scans
 from millwright.operators.impute import timed_series
 from millwright.operators.runs import runs
 from millwright.operators.series import BLOCK, Series
+from millwright.operators.skew import GroupSizes, in_bounded_tasks
 from millwright.sources.scratch import materialize
 from millwright.spec import FeatureSpec
 
+# A stretch of the grid is so many times as long as a value is held.
+_HOLDS_PER_STRETCH = 16
+
 
 def _timed(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     keyed = spec.adopt(readings).where(present(spec.key, spec.time))
@@ -31,22 +35,32 @@ def resample(
     """Each signal's last known value at every multiple of ``step`` microseconds.
 
     A value is held for ``steps_held`` grid times, so long idle periods give no rows. Readings are
-    first reduced to one row per grid time; only those rows are repeated.
+    first reduced to one row per grid time; only those rows are repeated. Both steps share one
+    shuffle by machine and stretch of the grid, which also gets the readings held over into it.
     """
+    timed, length = _timed(readings, spec), _HOLDS_PER_STRETCH * steps_held
     slot = period_number(epoch_micros(spec.time) + (step - 1), step)
+    reached = (period_number(F.col("_slot") + ahead, length) for ahead in (0, steps_held - 1))
+    placed = timed.withColumn("_slot", slot).withColumn("_stretch", F.explode(F.sequence(*reached)))
+    keys, total = [spec.key, "_stretch"], timed.count()
+    series = Series.of(placed, keys, spec.order, GroupSizes(total, total))
 
     def latest(order: str) -> list:
         return [F.expr(f"max_by({s}, IF({s} IS NULL, NULL, {order})) AS {s}") for s in spec.signals]
 
     slots = (
-        _timed(readings, spec)
-        .groupBy(spec.key, slot.alias("_slot"))
+        series.spread(total * steps_held)
+        .rows.groupBy(*series.block_keys, "_slot")
         .agg(F.count("*").alias("_readings"), *latest(f"struct({', '.join(spec.order)})"))
     )
+    if series.is_split:
+        slots = in_bounded_tasks(slots, keys, total * steps_held)
+    recency = f"_slot * {series.last_block + 1} + {BLOCK}"
     grid = (
         slots.withColumn("_grid", F.expr(f"explode(sequence(_slot, _slot + {steps_held - 1}))"))
-        .groupBy(spec.key, "_grid")
-        .agg(F.expr("sum(IF(_grid = _slot, _readings, 0)) AS new_readings"), *latest("_slot"))
+        .where(period_number(F.col("_grid"), length) == F.col("_stretch"))
+        .groupBy(*keys, "_grid")
+        .agg(F.expr("sum(IF(_grid = _slot, _readings, 0)) AS new_readings"), *latest(recency))
     )
     grid_time = from_epoch_micros(F.col("_grid") * step)
     return grid.select(spec.key, grid_time.alias("grid_ts"), "new_readings", *spec.signals)
