@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators import scans
 from millwright.operators.series import Series
+from millwright.operators.skew import GroupSizes, in_bounded_tasks, task_rows
 from millwright.sources.scratch import materialize
 
 
@@ -22,10 +23,26 @@ def ranked_values(
     ``count`` is how often the value occurs, ``rank`` how many known values are at most as great,
     and ``known`` how many the group has. ``also`` adds further scans over these rows.
     """
-    counts = materialize(values.groupBy(*keys, "value").count())
+    counts = materialize(_value_counts(values.select(*keys, "value")))
     weight = F.expr("IF(value IS NULL, 0, count)")
     ranks = {"rank": scans.running_sum(weight), "known": scans.overall(F.sum, weight)}
-    return Series.of(counts, keys, ["value"]).scan({**ranks, **(also or {})}).rows
+    series = Series.of(counts, keys, ["value"])
+    return series.scanner({**ranks, **(also or {})})(series.spread(counts.count())).rows
+
+
+def _value_counts(values: DataFrame) -> DataFrame:
+    """The distinct rows with their ``count``.
+
+    A partial aggregate keeps every distinct row of an input split, so it suits only few or very
+    frequent values. The others are counted after a shuffle into tasks of bounded size.
+    """
+    columns = values.columns
+    total, distinct = values.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("*"))).first()
+    if distinct <= task_rows(values.sparkSession):
+        return values.groupBy(columns).count()
+    frequent = Series.of(values, columns, ["value"], GroupSizes(total, total)).is_hot
+    rare = in_bounded_tasks(values.where(~frequent), columns, total)
+    return rare.groupBy(columns).count().union(values.where(frequent).groupBy(columns).count())
 
 
 def at_rank(rank: Column, column: str = "value") -> Column:
