@@ -7,8 +7,10 @@ delivery therefore recomputes only the cells that it adds to or whose context it
 gives exactly the table that a rebuild would.
 
 The store holds the delivered ``readings``, the ``cells``, those that the last delivery had
-``recomputed``, and the ``features``. Machines are hashed into buckets, and a delivery reads and
-rewrites only the buckets and periods that it reaches.
+``recomputed``, and the ``features``. Machines are hashed into buckets, and a delivery reads only
+the buckets and periods that it reaches. A few late readings reach nearly every period, so
+recomputed rows are appended and the cells whose older rows they have ``replaced`` are listed
+for ``read_features``. A partition is rewritten once half of its older rows are replaced.
 """
 
 from dataclasses import dataclass
@@ -17,12 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.values import known_values
+from millwright.jobs.feature_table import without_replaced
 from millwright.operators import scans
 from millwright.operators.features import labelled_features
 from millwright.operators.impute import forward_fill
 from millwright.operators.series import Series
 from millwright.operators.skew import GroupSizes, join_lookup, not_stored
-from millwright.sources.scratch import materialize, scratch_scope
+from millwright.sources.scratch import materialize, plain_doubles, scratch_scope
 from millwright.sources.store import Draft, Store, partition_values
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 
@@ -212,13 +215,13 @@ def _with_context(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _update_cells(draft: Draft, touched: _Selection, spec: FeatureSpec) -> DataFrame:
-    """Update the touched machines' cells and return those that changed, with ``old_part``."""
+    """Update the touched machines' cells; return the changed ones with their old part and size."""
     cell = _cell(spec)
     summaries = _summaries(touched.readings(draft, spec), touched.sizes, spec)
     if "cells" not in draft:
         first = _with_context(summaries, spec).withColumn("shelf", F.col("_bucket"))
         draft.replace("cells", first, partition_by="shelf")
-        return draft.read("cells").selectExpr(*cell, "part AS old_part")
+        return draft.read("cells").selectExpr(*cell, "part AS old_part", "0L AS old_size")
 
     stored = draft.read("cells", touched.buckets).drop("shelf")
     machines = touched.cells.select(spec.key)
@@ -232,7 +235,8 @@ def _update_cells(draft: Draft, touched: _Selection, spec: FeatureSpec) -> DataF
     state = "struct(size, context, part)"
     compared = current.join(stored.selectExpr(*cell, f"{state} AS _old"), cell, "left")
     changed = compared.where(f"NOT {state} <=> _old")
-    return changed.selectExpr(*cell, "coalesce(_old.part, part) AS old_part")
+    before = "coalesce(_old.part, part) AS old_part", "coalesce(_old.size, 0) AS old_size"
+    return changed.selectExpr(*cell, *before)
 
 
 def _update_features(draft: Draft, changed: DataFrame, spec: FeatureSpec) -> None:
@@ -245,25 +249,55 @@ def _update_features(draft: Draft, changed: DataFrame, spec: FeatureSpec) -> Non
     stale = cells.join(changed, cell, "left").where(
         " OR ".join(["old_part IS NOT NULL", *(f"_filled.{column} IS NULL" for column in moved)])
     )
-    needed = [*cell, "size", "context", "mean_filled", "part", "old_part"]
+    needed = [*cell, "size", "context", "mean_filled", "part", "old_part", "old_size"]
     draft.replace("recomputed", stale.select(needed))
     stale = _Selection.of(draft.read("recomputed"), F.col("mean_filled"))
 
     own = stale.readings(draft, spec, "part", F.col("context.opening").alias("_opening"))
     # The history rows have no label, so they feed the windows and are then dropped.
-    history = stale.cells.select(*cell, F.inline("context.history"))
-    series = Series.of(own.unionByName(history, True), cell, spec.order, stale.sizes)
+    history = stale.cells.select(*cell, "part", F.inline("context.history"))
+    # Windows that sort by part first spare the writer a sort of the wide rows.
+    series = Series.of(own.unionByName(history, True), ["part", *cell], spec.order, stale.sizes)
     filled = forward_fill(series, spec.measured).with_columns(
         {c: F.coalesce(c, f"_opening.{c}", F.lit(means[c])) for c in spec.measured}
     )
     features = labelled_features(filled, spec, "period", "part")
 
-    parts = []
     if "features" in draft:
-        either = stale.cells.selectExpr("explode(array(part, coalesce(old_part, part))) AS part")
-        parts, keys = partition_values(either, "part"), [spec.key, "period"]
-        kept = join_lookup(
-            draft.read("features", parts), stale.cells.select(keys), keys, "left_anti"
+        _retire_features(draft, stale.cells, spec)
+    stamped = features.withColumn("_version", F.lit(draft.version))
+    draft.append("features", stamped, "part", **plain_doubles(stamped))
+
+
+def _retire_features(draft: Draft, stale: DataFrame, spec: FeatureSpec) -> None:
+    """List the stale cells' stored rows as replaced, and rewrite the parts that they half fill."""
+    if "_version" not in draft.read("features", []).columns:
+        draft.replace("features", draft.read("features").withColumn("_version", F.lit(0)), "part")
+    replaced = stale.select(
+        spec.key,
+        "period",
+        F.coalesce("old_part", "part").alias("part"),
+        F.lit(draft.version).alias("_valid_from"),
+        F.coalesce("old_size", "size").alias("_rows"),
+    ).where("_rows > 0")
+    if "replaced" in draft:
+        replaced = (
+            replaced.unionByName(draft.read("replaced"))
+            .groupBy(spec.key, "period", "part")
+            .agg(F.max("_valid_from").alias("_valid_from"), F.sum("_rows").alias("_rows"))
         )
-        features = features.unionByName(kept)
-    draft.replace_partitions("features", features, "part", parts)
+    # One row per part.
+    due = (
+        replaced.selectExpr("part", "0L AS kept", "_rows AS gone")
+        .union(draft.read("cells").selectExpr("part", "size", "0L"))
+        .union(stale.selectExpr("part", "-size", "0L"))
+        .groupBy("part")
+        .agg(F.sum("kept").alias("kept"), F.sum("gone").alias("gone"))
+        .where("gone > 0 AND gone >= kept")
+        .collect()
+    )
+    if due:
+        kept = draft.read("features", [str(row.part) for row in due if row.kept])
+        parts = [str(row.part) for row in due]
+        draft.replace_partitions("features", without_replaced(kept, replaced), "part", parts)
+    draft.replace("replaced", replaced.where(~F.col("part").isin([row.part for row in due])))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from millwright.operators.features import training_features
+from millwright.operators.skew import join_lookup
 from millwright.sources.scratch import scratch_scope
 from millwright.sources.store import Store
 from millwright.spec import STANDARD, FeatureSpec
@@ -20,4 +21,14 @@ def write_features(readings: DataFrame, output_folder: str, spec: FeatureSpec =
 
 def read_features(store: Store) -> DataFrame:
     """The table that ``write_features`` or ``refresh_features`` keeps."""
-    return store.read("features").drop("period", "part")
+    rows = store.read("features")
+    if "replaced" in store:
+        rows = without_replaced(rows, store.read("replaced"))
+    return rows.drop("period", "part", "_version")
+
+
+def without_replaced(rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Stored feature rows, less those of a cell that a later version has computed again."""
+    marks = replaced.drop("_rows")
+    marked = join_lookup(rows, marks, marks.drop("_valid_from").columns, "left")
+    return marked.where("_version >= coalesce(_valid_from, 0)").select(rows.columns)
