@@ -2,10 +2,12 @@
 
 from threading import Event
 
+from millwright.jobs import promotion
 from millwright.jobs.training import train_model
-from millwright.models.forest import ForestSettings
+from millwright.models.forest import ForestClassifier, ForestSettings
 from millwright.plans import inputs
 from millwright.sources.store import Draft
+from millwright.sources.tables import read_table
 
 SMALL_FOREST = ForestSettings(trees=2, max_depth=2)
 
@@ -25,3 +27,25 @@ def test_reports_on_the_data_do_not_wait_for_the_scores(
     readings = inputs.readings(spark, awkward_folder)
     store = train_model(readings, str(tmp_path), settings=SMALL_FOREST)
     assert {"metrics", "classification_report", "splits", "missing_values"} <= set(store.tables)
+
+
+def test_the_serving_model_is_judged_during_the_fit(spark, awkward_folder, monkeypatch):
+    judged, fit = Event(), ForestClassifier.fit
+
+    def judge(scored):
+        judged.set()
+        return 1.0
+
+    def fit_last(*arguments):
+        assert judged.wait(120)
+        return fit(*arguments)
+
+    monkeypatch.setattr(promotion, "overall_auc", judge)
+    monkeypatch.setattr(ForestClassifier, "fit", fit_last)
+    store = promotion.retrain_and_promote(
+        inputs.readings(spark, awkward_folder),
+        read_table(spark, awkward_folder, "label_reports"),
+        inputs.saved_forest_folder(spark, awkward_folder),
+        SMALL_FOREST,
+    )
+    assert store.read("comparison").where("serving").first().model == "current"
