@@ -46,3 +46,10 @@ def test_a_whole_node_of_one_class_fills_no_histogram(rows):
     rows["target"], rows["codes"][:, NUMBERS] = 0, NUMBERS
     bag = Bag(numbers_only, Pool(rows), 0)
     assert len(bag.tally(whole=True)[0]) == 1 < len(bag.tally()[0])
+
+
+@pytest.mark.parametrize("tree", range(3))
+def test_a_whole_node_of_one_class_counts_no_category(rows, tree):
+    rows["target"] = 0
+    bag = Bag(GROWTH, Pool(rows), tree)
+    assert len(bag.tally(whole=True)[0]) == 1 < len(bag.tally()[0])
