@@ -13,10 +13,12 @@ recomputed rows are appended and the cells whose older rows they have ``replaced
 for ``read_features``. A partition is rewritten once half of its older rows are replaced.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType
 
 from millwright.functions.values import known_values
 from millwright.jobs.feature_table import without_replaced
@@ -24,8 +26,8 @@ from millwright.operators import scans
 from millwright.operators.features import labelled_features
 from millwright.operators.impute import forward_fill
 from millwright.operators.series import Series
-from millwright.operators.skew import GroupSizes, join_lookup, not_stored
-from millwright.sources.scratch import materialize, plain_doubles, scratch_scope
+from millwright.operators.skew import GroupSizes, join_lookup, json_literal, not_stored
+from millwright.sources.scratch import materialize, plain_doubles, scratch_folder, scratch_scope
 from millwright.sources.store import Draft, Store, partition_values
 from millwright.spec import ARRIVAL, STANDARD, FeatureSpec
 
@@ -36,6 +38,8 @@ _UNTIMED_PERIOD = 2**31 - 1
 _MEAN_FILLED_PERIOD = -(2**31) + 1
 _MAX_BUCKETS = 10_000
 _READINGS_PER_BUCKET = 50_000_000
+_PERIOD_DAYS = 7
+_DELIVERY = "_delivery"
 
 
 @scratch_scope()
@@ -44,7 +48,7 @@ def refresh_features(
     delivery: str,
     readings: DataFrame,
     spec: FeatureSpec = STANDARD,
-    period_days: int = 7,
+    period_days: int = _PERIOD_DAYS,
     buckets: int | None = None,
 ) -> None:
     """Add a named delivery of new or late readings.
@@ -52,11 +56,9 @@ def refresh_features(
     A delivery that is already applied is skipped; if it has grown since, its new readings are
     added. The first delivery fixes the number of machine ``buckets``, by default from its own size.
     """
-    settings = {"spec": spec.to_dict(), "period_days": period_days}
-    if store.version and store.notes.get("settings") != settings:
-        raise ValueError(f"the table in {store.folder} was built with other settings")
+    settings = _checked_settings(store, spec, period_days)
     applied = store.notes.get("deliveries", {})
-    content = list(readings.agg(F.count("*"), F.bit_xor(F.xxhash64(*spec.ids))).first())
+    content = readings.agg(_fingerprint(spec)).first()[0]
     if applied.get(delivery) == content:
         return
 
@@ -69,7 +71,7 @@ def refresh_features(
     new = (
         spec.adopt(readings)
         .where(F.isnotnull(spec.key))
-        .select(*spec.row_keys, *spec.measured, *spec.texts, *spec.flags, spec.label)
+        .select(_stored_columns(spec))
         .withColumns(known_values(spec.measured) | place)
     )
     if delivery in applied:
@@ -82,20 +84,61 @@ def refresh_features(
         draft.notes["deliveries"] = applied | {delivery: content}
 
 
+@scratch_scope()
 def refresh_monthly(store: Store, readings: DataFrame, spec: FeatureSpec = STANDARD) -> None:
     """Apply each calendar month of arrivals as a delivery, oldest first.
 
-    The last month need not be over: the next run adds what has arrived since.
+    The last month need not be over: the next run adds what has arrived since. However many months
+    there are, one scan of ``readings`` finds the new or grown ones and a second sets them apart.
     """
-    months = readings.select(F.trunc(F.to_date(ARRIVAL), "month").alias("month"))
-    for month in sorted(partition_values(months, "month")):
-        start = f"TIMESTAMP_NTZ '{month}'"
-        arrived = readings.where(f"{ARRIVAL} >= {start} AND {ARRIVAL} < {start} + INTERVAL 1 MONTH")
-        refresh_features(store, month.removesuffix("-01"), arrived, spec)
+    _checked_settings(store, spec, _PERIOD_DAYS)
+    month = F.trunc(F.to_date(ARRIVAL), "month").cast("string")
+    name = F.left(month, F.length(month) - len("-01")).alias(_DELIVERY)
+    arrivals = spec.adopt(readings).select(*_stored_columns(spec), name)
+    if pending := _pending_deliveries(store, arrivals, spec):
+        inbox = _by_delivery(arrivals.where(F.col(_DELIVERY).isin(pending)))
+        for delivery in pending:
+            refresh_features(store, delivery, inbox.where(F.col(_DELIVERY) == delivery), spec)
     if not store.version:
         refresh_features(store, "empty", readings, spec)
 
 
+def _checked_settings(store: Store, spec: FeatureSpec, period_days: int) -> dict:
+    settings = {"spec": spec.to_dict(), "period_days": period_days}
+    if store.version and store.notes.get("settings") != settings:
+        raise ValueError(f"the table in {store.folder} was built with other settings")
+    return settings
+
+
+def _fingerprint(spec: FeatureSpec) -> Column:
+    """The aggregate by which a delivery that is already applied is recognised."""
+    return F.array(F.count("*"), F.bit_xor(F.xxhash64(*spec.ids)))
+
+
+def _pending_deliveries(store: Store, arrivals: DataFrame, spec: FeatureSpec) -> list[str]:
+    """The names of the deliveries that are not applied yet or have changed since, in order."""
+    noted = json.dumps(store.notes.get("deliveries", {}))
+    applied = json_literal(noted, MapType(StringType(), ArrayType(LongType())))
+    contents = arrivals.groupBy(_DELIVERY).agg(_fingerprint(spec).alias("content"))
+    is_applied = F.col("content").eqNullSafe(applied[F.col(_DELIVERY)])
+    names = partition_values(contents.where(~is_applied), _DELIVERY)
+    if None in names:
+        raise ValueError(f"readings without {ARRIVAL} belong to no delivery")
+    return sorted(names)
+
+
+def _by_delivery(arrivals: DataFrame) -> DataFrame:
+    """A scratch copy with a folder for each delivery, so that reading one skips the others."""
+    spark = arrivals.sparkSession
+    path = f"{scratch_folder(spark, 'inbox')}/rows"
+    arrivals.write.options(**plain_doubles(arrivals)).partitionBy(_DELIVERY).parquet(path)
+    return spark.read.schema(arrivals.schema).parquet(path)
+
+
+def _stored_columns(spec: FeatureSpec) -> list[str]:
+    return [*spec.row_keys, *spec.measured, *spec.texts, *spec.flags, spec.label]
+
+
 def _cell(spec: FeatureSpec) -> list[str]:
     return [spec.key, "_bucket", "period"]
 
@@ -297,7 +340,9 @@ def _retire_features(draft: Draft, stale: DataFrame, spec: FeatureSpec) -> None:
         .collect()
     )
     if due:
-        kept = draft.read("features", [str(row.part) for row in due if row.kept])
-        parts = [str(row.part) for row in due]
-        draft.replace_partitions("features", without_replaced(kept, replaced), "part", parts)
+        partly_kept = [str(row.part) for row in due if row.kept]
+        kept = draft.read("features", partly_kept)
+        if partly_kept:
+            kept = without_replaced(kept, replaced)
+        draft.replace_partitions("features", kept, "part", [str(row.part) for row in due])
     draft.replace("replaced", replaced.where(~F.col("part").isin([row.part for row in due])))

@@ -1,7 +1,7 @@
 """Circumstances under which a test can run a job."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 import pytest
@@ -34,9 +34,18 @@ def stop_before_publishing() -> Iterator[None]:
         yield
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that in the end holds the rows that each stage of the block wrote to a shuffle."""
+    return _stage_counts(spark, "shuffleWriteRecords")
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that in the end holds the rows that each stage of the block read from tables."""
+    return _stage_counts(spark, "inputRecords")
+
+
+@contextmanager
+def _stage_counts(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -48,4 +57,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
         if tracker.getStageInfo(stage):
-            counts.append(stages.lastStageAttempt(stage).shuffleWriteRecords())
+            counts.append(getattr(stages.lastStageAttempt(stage), metric)())

@@ -1,13 +1,17 @@
-"""A late delivery writes what it changes, not the periods that it happens to reach."""
+"""A delivery reads its own readings and writes what it changes, not all that it may reach."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from millwright.jobs.feature_refresh import refresh_features
+from millwright.jobs.feature_refresh import refresh_features, refresh_monthly
 from millwright.jobs.feature_table import read_features
 from millwright.operators.features import training_features
+from millwright.sources.scratch import materialize
 from millwright.sources.store import Store
 from millwright.spec import FeatureSpec
 from tests.compare import assert_same_rows
+from tests.conditions import scanned_rows
 from tests.fleet import hourly_readings
 
 SPEC = FeatureSpec(signals=("sensor_1",))
@@ -25,3 +29,54 @@ def test_a_late_reading_leaves_other_machines_rows_where_they_are(spark, tmp_pat
     refresh_features(store, "many late", readings.where("reading_id BETWEEN 201 AND 206"), SPEC)
     assert (store.read("features").count(), store.read("replaced").count()) == (350, 0)
     assert_same_rows(read_features(store), training_features(readings, SPEC))
+
+
+def arriving_over(readings, months):
+    arrival = f"TIMESTAMP_NTZ '2024-03-01' + make_ym_interval(0, int(reading_id % {months}))"
+    return readings.withColumn("received_at", F.expr(arrival))
+
+
+def test_the_readings_are_not_scanned_again_for_each_month(spark, tmp_path):
+    readings = materialize(arriving_over(hourly_readings(spark, 600), 3))
+    # Readings without a machine are never stored, so only a scan of the input has 1,000 rows.
+    nameless = readings.limit(400).withColumn("machine_id", F.lit(None).cast("string"))
+    readings, store = materialize(readings.union(nameless)), Store(spark, str(tmp_path))
+    with scanned_rows(spark) as first:
+        refresh_monthly(store, readings, SPEC)
+    with scanned_rows(spark) as again:
+        refresh_monthly(store, readings, SPEC)
+
+    assert (first.count(1000), sum(again)) == (2, 1000)
+    assert (store.version, [*store.notes["deliveries"]]) == (3, ["2024-03", "2024-04", "2024-05"])
+    assert_same_rows(read_features(store), training_features(readings, SPEC))
+    with pytest.raises(ValueError, match="other settings"):
+        refresh_monthly(store, readings, FeatureSpec(signals=("sensor_2",)))
+
+
+def test_months_keep_repeated_readings_and_those_without_keys(spark, tmp_path):
+    spec = FeatureSpec(signals=("oil level",), texts=("shift",))
+    odd = {
+        "machine_id": F.expr("IF(reading_id % 17 = 0, NULL, machine_id)"),
+        "ts": F.expr("IF(reading_id % 19 = 0, NULL, ts)"),
+        "shift": F.expr("IF(reading_id % 5 = 0, NULL, '')"),
+        "oil level": F.col("sensor_1"),
+    }
+    once = arriving_over(hourly_readings(spark, 120, 3), 2).withColumns(odd)
+    readings, store = once.union(once.where("reading_id % 7 = 0")), Store(spark, str(tmp_path))
+    refresh_monthly(store, readings, spec)
+
+    assert [size for size, _ in store.notes["deliveries"].values()] == [69, 69]
+    assert_same_rows(read_features(store), training_features(readings, spec))
+
+
+def test_no_readings_give_an_empty_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    refresh_monthly(store, hourly_readings(spark, 0), SPEC)
+    assert (read_features(store).count(), store.notes["deliveries"]) == (0, {"empty": [0, None]})
+
+
+def test_a_reading_without_an_arrival_is_not_lost_in_silence(spark, tmp_path):
+    arrival = F.expr("IF(reading_id = 3, NULL, received_at)")
+    readings = hourly_readings(spark, 20).withColumn("received_at", arrival)
+    with pytest.raises(ValueError, match="without received_at"):
+        refresh_monthly(Store(spark, str(tmp_path)), readings, SPEC)
