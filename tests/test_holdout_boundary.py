@@ -3,8 +3,9 @@
 import pytest
 
 from millwright.operators import split
+from millwright.sources.scratch import materialize
 from millwright.spec import STANDARD
-from tests.conditions import shuffled_rows
+from tests.conditions import scanned_rows, shuffled_rows
 from tests.fleet import hourly_readings
 
 
@@ -25,3 +26,22 @@ def test_a_holdout_shuffles_one_summary_per_task(spark, by):
         train, _ = split.train_and_test(split.holdout(readings, STANDARD, by))
     assert max(counts) <= readings.rdd.getNumPartitions()
     assert train.count() == 48_000
+
+
+@pytest.mark.parametrize("by", split.SPLIT_METHODS)
+def test_the_pass_that_counts_around_the_boundary_also_finds_it(spark, by):
+    readings = materialize(hourly_readings(spark, 60_001))
+    with scanned_rows(spark) as counts:
+        train, _ = split.train_and_test(split.holdout(readings, STANDARD, by))
+    assert sum(counts) == 3 * 60_001
+    assert train.count() == 48_000
+
+
+@pytest.mark.parametrize("position", [1, 2, 150, 330, 480, 599, 600])
+def test_a_short_stretch_gives_the_exact_key_among_repeats_and_nulls(spark, monkeypatch, position):
+    monkeypatch.setattr(split, "_KEYS_TO_SORT", 200)
+    value = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 100 != 7 THEN string(id % 200) END AS value"
+    rows = spark.range(0, 600, 1, 3).selectExpr(value)
+    ordered = sorted((row.value is None, row.value) for row in rows.collect())
+    key = split.key_at(rows, ["value"], position, len(ordered))
+    assert tuple(rows.select(key).first()[0]) == ordered[position - 1]
