Score deliveries without writing tables only to read them back

Symptom: score_csv_deliveries wrote a new history, read it back and wrote it again with the CSV lines, then wrote the features and scanned them twice.
Evidence: On 2.02 million readings and 0.6 million lines, the history write that the merge replaced took 173 of 534 MB of shuffle; the features were 104 MB written and 1.1 million rows read back.
Fix: A new history is grouped and written once, together with its first lines. Features go straight to the model, and incomplete rows have their scores blanked. The unused label is dropped so that the fills and their mean share a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 1021 s, shuffle 5.13 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 2.73 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5124 -> 3965 s, shuffle 32.37 -> 22.60 GB, spill 0.59 -> 0.00 GB, read 32.91 -> 16.38 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1007 -> 604 MB; with hot keys, at 1 GB of input CPU 1266 -> 956 s, shuffle 4.84 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 2.67 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,15 +3,17 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.functions.clock import calendar_fields
 from millwright.functions.values import present
-from millwright.jobs.ingest import load_history, merge_deliveries
+from millwright.jobs.ingest import load_history
+from millwright.models.forest import PREDICTION_COLUMNS
 from millwright.models.registry import Classifier, load_model
 from millwright.operators.impute import impute
 from millwright.operators.rolling import add_history
 from millwright.sources.csv import LINE_KEYS, CsvFormat, read_csv_lines
-from millwright.sources.scratch import materialize, scratch_scope
+from millwright.sources.scratch import scratch_scope
 from millwright.sources.store import Store
 
 
@@ -49,15 +51,16 @@ def score_deliveries(
     order or grouping, or twice.
     """
     spec = replace(model.spec, ids=LINE_KEYS)
-    store = load_history(history, output_folder, model.spec)
-    merge_deliveries(store, lines, spec, csv_format)
+    store = load_history(history, output_folder, model.spec, lines, csv_format)
 
     keys, complete = [spec.key, spec.time, *LINE_KEYS], present(*spec.history_features)
-    filled = impute(store.read("readings"), spec, spec.look_back)
+    # With a column that scoring never reads, the fills and their mean would not share a shuffle.
+    filled = impute(store.read("readings").drop(spec.label), spec, spec.look_back)
     delivered = add_history(filled, spec).where(present("file_id"))
-    features = materialize(delivered.withColumns(calendar_fields(spec.time)))
-    scored = model.score(features.where(complete), keys)
-    unscored = features.where(~complete).select(keys)
+    features = delivered.withColumns(calendar_fields(spec.time) | {"_complete": complete})
+    # Blanking the scores of the few incomplete rows spares a second pass over the features.
+    scored = model.score(features, [*keys, "_complete"])
+    answers = (F.when(F.col("_complete"), F.col(name)).alias(name) for name in PREDICTION_COLUMNS)
     with store.update() as draft:
-        draft.replace("predictions", scored.unionByName(unscored, allowMissingColumns=True))
+        draft.replace("predictions", scored.select(*keys, *answers))
     return store

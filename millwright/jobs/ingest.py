@@ -2,7 +2,7 @@
 
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.values import is_labelled, known_values, present
@@ -75,35 +75,37 @@ def ingested_lines(store: Store) -> DataFrame:
     return rejected.unionByName(store.read("readings"), allowMissingColumns=True)
 
 
-def load_history(readings: DataFrame, output_folder: str, spec: FeatureSpec = STANDARD) -> Store:
+def load_history(
+    readings: DataFrame,
+    output_folder: str,
+    spec: FeatureSpec = STANDARD,
+    lines: DataFrame | None = None,
+    csv_format: CsvFormat = CsvFormat(),
+) -> Store:
     """Start a table with one reading per machine and time: the last one received.
 
-    Readings that lack either go to ``keyless_readings``. A folder that is already started is left
-    alone, since deliveries may have been merged into it.
+    Readings that lack either go to ``keyless_readings``. A folder that is already started is not
+    loaded again, since deliveries may have been merged into it.
+
+    Any CSV ``lines`` go to ``merge_deliveries``. A new table is then grouped and written once,
+    together with them, rather than written, read back and written again.
     """
-    store = Store(readings.sparkSession, output_folder)
-    if "readings" in store:
-        return store
-    has_key = present(spec.key, spec.time)
-    label = F.when(is_labelled(spec.label), F.col(spec.label))
-    latest = (
-        spec.adopt(readings)
-        .where(has_key)
-        .withColumns({**known_values(spec.measured), spec.label: label})
-        .groupBy(spec.key, spec.time)
-        .agg(F.max_by(F.struct(*_content(spec)), F.struct(ARRIVAL, *spec.ids)).alias("v"))
-        .selectExpr(
-            spec.key,
-            spec.time,
-            "v.*",
-            *(f"bigint(NULL) AS {column}" for column in LINE_KEYS),
-            "true AS in_history",
-            f"date({spec.time}) AS date",
+    store, received = Store(readings.sparkSession, output_folder), None
+    if "readings" not in store:
+        has_key = present(spec.key, spec.time)
+        label = F.when(is_labelled(spec.label), F.col(spec.label))
+        received = (
+            spec.adopt(readings)
+            .where(has_key)
+            .withColumns({**known_values(spec.measured), spec.label: label, **_receipt(spec)})
+            .select(spec.key, spec.time, *_content(spec), *_receipt(spec))
         )
-    )
-    with store.update() as draft:
-        draft.replace("readings", latest, partition_by="date")
-        draft.replace("keyless_readings", readings.where(~has_key))
+        with store.update() as draft:
+            if lines is None:
+                draft.replace("readings", _last_received(received, spec), partition_by="date")
+            draft.replace("keyless_readings", readings.where(~has_key))
+    if lines is not None:
+        merge_deliveries(store, lines, spec, csv_format, received)
     return store
 
 
@@ -113,25 +115,30 @@ def merge_deliveries(
     lines: DataFrame,
     spec: FeatureSpec = STANDARD,
     csv_format: CsvFormat = CsvFormat(),
+    received: DataFrame | None = None,
 ) -> None:
     """Upsert CSV lines into the table of ``load_history``, rewriting only the dates they touch.
 
     The last line of the greatest file wins. Each row remembers its line, so files can be merged in
     any order or grouping, or again. Bad lines and those without a key go to ``quarantine``.
+    ``load_history`` passes the ``received`` readings of a table that it has not written yet.
     """
     parsed = materialize(parse_lines(lines, spec, csv_format, require_key=True))
-    delivered = accepted_lines(parsed).withColumns(
-        {"in_history": F.lit(False), "date": F.to_date(spec.time)}
-    )
-    dates = partition_values(delivered, "date")
-    # Stored readings have no line, and null sorts below every line.
-    winner = F.max_by(F.struct(*_content(spec), *LINE_KEYS), F.struct(*LINE_KEYS))
+    delivered, date = accepted_lines(parsed), F.to_date(spec.time).alias("date")
+    dates = partition_values(delivered.select(date), "date")
+    if received is None:
+        earlier, order = store.read("readings", dates), LINE_KEYS
+        in_history = F.col("in_history").eqNullSafe(True)
+    else:
+        earlier, order = received, (*LINE_KEYS, *_receipt(spec))
+        in_history = F.isnull("file_id")
+    # Readings of the history have no line, and null sorts below every line.
+    winner = F.max_by(F.struct(*_content(spec), *LINE_KEYS), F.struct(*order))
     merged = (
-        store.read("readings", dates)
-        .unionByName(delivered)
-        .groupBy(spec.key, spec.time, "date")
-        .agg(winner.alias("winner"), F.bool_or("in_history").alias("in_history"))
-        .select(spec.key, spec.time, "winner.*", "in_history", "date")
+        earlier.unionByName(delivered, allowMissingColumns=True)
+        .groupBy(spec.key, spec.time)
+        .agg(winner.alias("winner"), F.bool_or(in_history).alias("in_history"))
+        .select(spec.key, spec.time, "winner.*", "in_history", date)
     )
     rejected = rejected_lines(parsed)
     if "quarantine" in store:
@@ -151,3 +158,23 @@ def merged_readings(store: Store, spec: FeatureSpec = STANDARD) -> DataFrame:
 
 def _content(spec: FeatureSpec) -> list[str]:
     return [*spec.measured, *spec.texts, *spec.flags, spec.label]
+
+
+def _receipt(spec: FeatureSpec) -> dict[str, Column]:
+    """The order in which readings were received, under names that no CSV line has."""
+    return {f"_{column}": F.col(column) for column in (ARRIVAL, *spec.ids)}
+
+
+def _last_received(received: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return (
+        received.groupBy(spec.key, spec.time)
+        .agg(F.max_by(F.struct(*_content(spec)), F.struct(*_receipt(spec))).alias("v"))
+        .selectExpr(
+            spec.key,
+            spec.time,
+            "v.*",
+            *(f"bigint(NULL) AS {column}" for column in LINE_KEYS),
+            "true AS in_history",
+            f"date({spec.time}) AS date",
+        )
+    )
