@@ -39,7 +39,7 @@ _MEAN_FILLED_PERIOD = -(2**31) + 1
 _MAX_BUCKETS = 10_000
 _READINGS_PER_BUCKET = 50_000_000
 _PERIOD_DAYS = 7
-_DELIVERY = "_delivery"
+_MONTH = "_arrival_month"
 
 
 @scratch_scope()
@@ -78,8 +78,8 @@ def refresh_features(
         shelves = partition_values(new.select(F.explode(_shelves(F.lit(False)))), "col")
         new = materialize(not_stored(new, store.read("readings", shelves), spec.ids))
     with store.update() as draft:
-        changed = _update_cells(draft, _add_readings(draft, new, spec), spec)
-        _update_features(draft, changed, spec)
+        cells = _update_cells(draft, _add_readings(draft, new, spec), spec)
+        _update_features(draft, cells, spec)
         draft.notes |= {"settings": settings, "buckets": buckets}
         draft.notes["deliveries"] = applied | {delivery: content}
 
@@ -92,13 +92,13 @@ def refresh_monthly(store: Store, readings: DataFrame, spec: FeatureSpec = STAND
     there are, one scan of ``readings`` finds the new or grown ones and a second sets them apart.
     """
     _checked_settings(store, spec, _PERIOD_DAYS)
-    month = F.trunc(F.to_date(ARRIVAL), "month").cast("string")
-    name = F.left(month, F.length(month) - len("-01")).alias(_DELIVERY)
-    arrivals = spec.adopt(readings).select(*_stored_columns(spec), name)
-    if pending := _pending_deliveries(store, arrivals, spec):
-        inbox = _by_delivery(arrivals.where(F.col(_DELIVERY).isin(pending)))
-        for delivery in pending:
-            refresh_features(store, delivery, inbox.where(F.col(_DELIVERY) == delivery), spec)
+    first_day = F.trunc(F.to_date(ARRIVAL), "month").alias(_MONTH)
+    arrivals = spec.adopt(readings).select(*_stored_columns(spec), first_day)
+    if pending := _pending_months(store, arrivals, spec):
+        inbox = _by_month(arrivals.where(F.col(_MONTH).isin(pending)))
+        for month in pending:
+            arrived = inbox.where(F.col(_MONTH) == month)
+            refresh_features(store, month.removesuffix("-01"), arrived, spec)
     if not store.version:
         refresh_features(store, "empty", readings, spec)
 
@@ -115,23 +115,23 @@ def _fingerprint(spec: FeatureSpec) -> Column:
     return F.array(F.count("*"), F.bit_xor(F.xxhash64(*spec.ids)))
 
 
-def _pending_deliveries(store: Store, arrivals: DataFrame, spec: FeatureSpec) -> list[str]:
-    """The names of the deliveries that are not applied yet or have changed since, in order."""
-    noted = json.dumps(store.notes.get("deliveries", {}))
-    applied = json_literal(noted, MapType(StringType(), ArrayType(LongType())))
-    contents = arrivals.groupBy(_DELIVERY).agg(_fingerprint(spec).alias("content"))
-    is_applied = F.col("content").eqNullSafe(applied[F.col(_DELIVERY)])
-    names = partition_values(contents.where(~is_applied), _DELIVERY)
-    if None in names:
+def _pending_months(store: Store, arrivals: DataFrame, spec: FeatureSpec) -> list[str]:
+    """The first day of each month that is not applied yet or has changed since, in order."""
+    noted = {f"{name}-01": content for name, content in store.notes.get("deliveries", {}).items()}
+    applied = json_literal(json.dumps(noted), MapType(StringType(), ArrayType(LongType())))
+    contents = arrivals.groupBy(_MONTH).agg(_fingerprint(spec).alias("content"))
+    is_applied = F.col("content").eqNullSafe(applied[F.col(_MONTH).cast("string")])
+    months = partition_values(contents.where(~is_applied), _MONTH)
+    if None in months:
         raise ValueError(f"readings without {ARRIVAL} belong to no delivery")
-    return sorted(names)
+    return sorted(months)
 
 
-def _by_delivery(arrivals: DataFrame) -> DataFrame:
-    """A scratch copy with a folder for each delivery, so that reading one skips the others."""
+def _by_month(arrivals: DataFrame) -> DataFrame:
+    """A scratch copy with a folder for each month, so that reading one skips the others."""
     spark = arrivals.sparkSession
     path = f"{scratch_folder(spark, 'inbox')}/rows"
-    arrivals.write.options(**plain_doubles(arrivals)).partitionBy(_DELIVERY).parquet(path)
+    arrivals.write.option("parquet.enable.dictionary", False).partitionBy(_MONTH).parquet(path)
     return spark.read.schema(arrivals.schema).parquet(path)
 
 
@@ -258,38 +258,41 @@ def _with_context(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _update_cells(draft: Draft, touched: _Selection, spec: FeatureSpec) -> DataFrame:
-    """Update the touched machines' cells; return the changed ones with their old part and size."""
+    """Update the touched machines' cells; return all, the changed ones with old part and size."""
     cell = _cell(spec)
     summaries = _summaries(touched.readings(draft, spec), touched.sizes, spec)
     if "cells" not in draft:
         first = _with_context(summaries, spec).withColumn("shelf", F.col("_bucket"))
         draft.replace("cells", first, partition_by="shelf")
-        return draft.read("cells").selectExpr(*cell, "part AS old_part", "0L AS old_size")
+        return draft.read("cells").selectExpr("*", "part AS old_part", "0L AS old_size")
 
     stored = draft.read("cells", touched.buckets).drop("shelf")
     machines = touched.cells.select(spec.key)
     old = stored.join(machines, spec.key, "left_semi")
     untouched = old.join(touched.cells.select(cell), cell, "left_anti").select(summaries.columns)
-    current = materialize(_with_context(summaries.unionByName(untouched), spec))
+    current = _with_context(summaries.unionByName(untouched), spec)
     cells = current.unionByName(stored.join(machines, spec.key, "left_anti"))
     shelved = cells.withColumn("shelf", F.col("_bucket"))
     draft.replace_partitions("cells", shelved, "shelf", touched.buckets)
 
-    state = "struct(size, context, part)"
-    compared = current.join(stored.selectExpr(*cell, f"{state} AS _old"), cell, "left")
-    changed = compared.where(f"NOT {state} <=> _old")
-    before = "coalesce(_old.part, part) AS old_part", "coalesce(_old.size, 0) AS old_size"
-    return changed.selectExpr(*cell, *before)
+    state, updated = "struct(size, context, part)", draft.read("cells", touched.buckets)
+    compared = updated.join(stored.selectExpr(*cell, f"{state} AS _old"), cell, "left").selectExpr(
+        *updated.columns,
+        f"IF({state} <=> _old, NULL, coalesce(_old.part, part)) AS old_part",
+        f"IF({state} <=> _old, NULL, coalesce(_old.size, 0)) AS old_size",
+    )
+    other_buckets = set(draft.partitions("cells")) - set(touched.buckets)
+    return compared.unionByName(draft.read("cells", other_buckets), allowMissingColumns=True)
 
 
-def _update_features(draft: Draft, changed: DataFrame, spec: FeatureSpec) -> None:
+def _update_features(draft: Draft, cells: DataFrame, spec: FeatureSpec) -> None:
     """Recompute the rows of the changed cells, and of those that a changed mean fills."""
-    cell, cells = _cell(spec), draft.read("cells")
+    cell, stored = _cell(spec), draft.read("cells")
     mean = "try_divide(sum(_filled.{0}), sum(IF(_filled.{0} IS NULL, 0, size)))"
-    means = dict(zip(spec.measured, cells.selectExpr(*map(mean.format, spec.measured)).first()))
+    means = dict(zip(spec.measured, stored.selectExpr(*map(mean.format, spec.measured)).first()))
     moved = [c for c in spec.measured if means[c] != draft.notes.get("means", means)[c]]
     draft.notes["means"] = means
-    stale = cells.join(changed, cell, "left").where(
+    stale = cells.where(
         " OR ".join(["old_part IS NOT NULL", *(f"_filled.{column} IS NULL" for column in moved)])
     )
     needed = [*cell, "size", "context", "mean_filled", "part", "old_part", "old_size"]

@@ -8,10 +8,11 @@ from millwright.jobs.feature_refresh import refresh_features, refresh_monthly
 from millwright.jobs.feature_table import read_features
 from millwright.operators.features import training_features
 from millwright.sources.scratch import materialize
-from millwright.sources.store import Store
+from millwright.sources.store import Draft, Store
 from millwright.spec import FeatureSpec
 from tests.compare import assert_same_rows
 from tests.conditions import scanned_rows
+from tests.explained import explained
 from tests.fleet import hourly_readings
 
 SPEC = FeatureSpec(signals=("sensor_1",))
@@ -31,6 +32,27 @@ def test_a_late_reading_leaves_other_machines_rows_where_they_are(spark, tmp_pat
     assert_same_rows(read_features(store), training_features(readings, SPEC))
 
 
+def test_the_cells_to_recompute_are_found_with_one_join_at_most(spark, tmp_path, monkeypatch):
+    joins, replace = [], Draft.replace
+
+    def counting_joins(draft, table, rows, *layout, **named):
+        if table == "recomputed":
+            joins.append(explained(rows).count("Join "))
+        replace(draft, table, rows, *layout, **named)
+
+    monkeypatch.setattr(Draft, "replace", counting_joins)
+    # The late reading moves the mean that fills the mute machines, also in buckets it never meets.
+    value = F.expr("IF(machine_id = '0', double(reading_id), NULL)")
+    readings = hourly_readings(spark, 120, 6).withColumn("sensor_1", value)
+    store = Store(spark, str(tmp_path))
+    refresh_features(store, "most", readings.where("reading_id != 12"), SPEC, buckets=4)
+    refresh_features(store, "late", readings.where("reading_id = 12"), SPEC)
+
+    assert store.read("recomputed").select("_bucket").distinct().count() > 1
+    assert_same_rows(read_features(store), training_features(readings, SPEC))
+    assert joins == [0, 1]
+
+
 def arriving_over(readings, months):
     arrival = f"TIMESTAMP_NTZ '2024-03-01' + make_ym_interval(0, int(reading_id % {months}))"
     return readings.withColumn("received_at", F.expr(arrival))
